@@ -30,13 +30,18 @@ _CYCLE_LENGTHS = {"month": 12, "day": 31, "dayofweek": 7}
 _MONTH_START_DAY, _MONTH_END_DAY = 5, 25
 
 
-def date_parts(date: Column, names: Iterable[str]) -> dict[str, Column]:
-    """The named parts of a date. Weekdays count from Monday = 0 and weeks follow ISO 8601."""
+def date_part_names(names: Iterable[str]) -> list[str]:
+    """The columns that the named parts become. Unknown names are rejected."""
     names = [_DATE_PART_ALIASES.get(name, name) for name in names]
     unknown = [name for name in names if name not in DATE_PARTS]
     if unknown:
         raise ValueError(f"Unknown date parts: {', '.join(unknown)}")
-    return {name: DATE_PARTS[name](date) for name in names}
+    return names
+
+
+def date_parts(date: Column, names: Iterable[str]) -> dict[str, Column]:
+    """The named parts of a date. Weekdays count from Monday = 0 and weeks follow ISO 8601."""
+    return {name: DATE_PARTS[name](date) for name in date_part_names(names)}
 
 
 def cycles(date: Column) -> dict[str, Column]:

@@ -1,76 +1,61 @@
 """The United States federal holidays as a rule on the date, valid for any year and needing no join."""
 
-import operator
+import datetime
 from calendar import FRIDAY, MONDAY, THURSDAY
-from collections.abc import Iterable
-from functools import reduce
+from collections import defaultdict
 from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-class _FixedHoliday(NamedTuple):
-    month: int
-    day: int
-    first_year: int = 1
-
-
-class _WeekdayHoliday(NamedTuple):
-    """Falls on the first ``weekday`` on or after ``earliest_day``: a third Monday is the one from the 15th."""
+class _Holiday(NamedTuple):
+    """Falls on ``day``, or, given a ``weekday``, on the first such day from it: a third Monday is from the 15th."""
 
     month: int
-    weekday: int
-    earliest_day: int
-    first_year: int = 1
-
-
-_FIXED_HOLIDAYS = {
-    "New Year's Day": _FixedHoliday(1, 1),
-    "Juneteenth": _FixedHoliday(6, 19, first_year=2021),
-    "Independence Day": _FixedHoliday(7, 4),
-    "Veterans Day": _FixedHoliday(11, 11),
-    "Christmas Day": _FixedHoliday(12, 25),
-}
-_WEEKDAY_HOLIDAYS = {
-    "Martin Luther King Jr. Day": _WeekdayHoliday(1, MONDAY, 15, first_year=1986),
-    "Washington's Birthday": _WeekdayHoliday(2, MONDAY, 15),
-    "Memorial Day": _WeekdayHoliday(5, MONDAY, 25),
-    "Labor Day": _WeekdayHoliday(9, MONDAY, 1),
-    "Columbus Day": _WeekdayHoliday(10, MONDAY, 8),
-    "Thanksgiving": _WeekdayHoliday(11, THURSDAY, 22),
+    day: int
+    weekday: int | None = None
+    first_year: int = datetime.MINYEAR
+
+    def days_off(self) -> list[tuple[int, int, int]]:
+        """Every (month, day, weekday) on which the holiday falls or is observed."""
+        if self.weekday is not None:
+            return [(self.month, self.day + later, self.weekday) for later in range(7)]
+        # Any year will do, as no fixed holiday lies next to 29 February.
+        date, one_day = datetime.date(2001, self.month, self.day), datetime.timedelta(days=1)
+        observed = [(date - one_day, FRIDAY), (date + one_day, MONDAY)]
+        actual = [(date, weekday) for weekday in range(7)]
+        return [(day.month, day.day, weekday) for day, weekday in actual + observed]
+
+
+_FEDERAL_HOLIDAYS = {
+    "New Year's Day": _Holiday(1, 1),
+    "Martin Luther King Jr. Day": _Holiday(1, 15, MONDAY, first_year=1986),
+    "Washington's Birthday": _Holiday(2, 15, MONDAY),
+    "Memorial Day": _Holiday(5, 25, MONDAY),
+    "Juneteenth": _Holiday(6, 19, first_year=2021),
+    "Independence Day": _Holiday(7, 4),
+    "Labor Day": _Holiday(9, 1, MONDAY),
+    "Columbus Day": _Holiday(10, 8, MONDAY),
+    "Veterans Day": _Holiday(11, 11),
+    "Thanksgiving": _Holiday(11, 22, THURSDAY),
+    "Christmas Day": _Holiday(12, 25),
 }
 
 
 def is_federal_holiday(date: Column) -> Column:
     """Whether the date is a holiday, or the Friday or Monday on which a weekend holiday is observed."""
-    weekday = F.weekday(date)
-    return (
-        _is_weekday_holiday(date)
-        | _is_fixed_holiday(date)
-        | ((weekday == int(FRIDAY)) & _is_fixed_holiday(F.date_add(date, 1)))
-        | ((weekday == int(MONDAY)) & _is_fixed_holiday(F.date_sub(date, 1)))
-    )
-
-
-def _is_fixed_holiday(date: Column) -> Column:
-    year, month, day = F.year(date), F.month(date), F.dayofmonth(date)
-    return _any_of(
-        (month == rule.month) & (day == rule.day) & (year >= rule.first_year)
-        for rule in _FIXED_HOLIDAYS.values()
-    )
-
+    codes_by_first_year = defaultdict(list)
+    for holiday in _FEDERAL_HOLIDAYS.values():
+        codes_by_first_year[holiday.first_year] += [_code(*day) for day in holiday.days_off()]
 
-def _is_weekday_holiday(date: Column) -> Column:
-    year, month, day, weekday = F.year(date), F.month(date), F.dayofmonth(date), F.weekday(date)
-    return _any_of(
-        (weekday == int(rule.weekday))
-        & (month == rule.month)
-        & day.between(rule.earliest_day, rule.earliest_day + 6)
-        & (year >= rule.first_year)
-        for rule in _WEEKDAY_HOLIDAYS.values()
-    )
+    code = _code(F.month(date), F.dayofmonth(date), F.weekday(date))
+    is_holiday = F.lit(False)
+    for first_year, codes in codes_by_first_year.items():
+        is_holiday |= code.isin(codes) & (F.year(date) >= first_year)
+    return is_holiday
 
 
-def _any_of(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.or_, conditions)
+def _code(month: Column | int, day: Column | int, weekday: Column | int) -> Column | int:
+    """The three as one number, MMDDW, so that a set lookup can stand in for dozens of comparisons."""
+    return month * 1000 + day * 10 + weekday

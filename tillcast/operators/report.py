@@ -114,7 +114,7 @@ def _time_section(days: Row, date_col: str) -> list[Metric]:
 
 def _quality_issues(metrics: list[Metric]) -> list[str]:
     wording = {
-        "duplicate_rows": "{value:.0f} rows are repeats",
+        "duplicate_rows": "repeated rows: {value:.0f}",
         "below_minimum": "{column} has values below its minimum",
         "above_maximum": "{column} has values above its maximum",
     }

@@ -107,7 +107,7 @@ def add_split(
     Only the two rows at the cuts are looked for. The table itself is labelled by comparing with them,
     which neither sorts nor shuffles it.
     """
-    days = df.groupBy(order_cols[0]).count().collect()
+    days = df.groupBy(F.to_date(order_cols[0])).count().collect()
     days.sort(key=lambda day: (day[0] is None, day[0]))
     row_count = sum(count for _, count in days)
     train_rows = int(row_count * (1 - settings.test_size - settings.validation_size))
@@ -133,7 +133,7 @@ def _rows_at(keys: DataFrame, days: Sequence[Row], positions: Sequence[int]) ->
     kept_starts = dict(zip(kept, accumulate((days[index][1] for index in kept), initial=0), strict=False))
     places = [kept_starts[day] + at - starts[day] for day, at in zip(day_indexes, positions, strict=True)]
 
-    date, dates = F.col(keys.columns[0]), [days[index][0] for index in kept]
+    date, dates = F.to_date(keys.columns[0]), [days[index][0] for index in kept]
     on_kept_days = keys.where(date.isin(dates) | date.isNull() if None in dates else date.isin(dates))
     found = number_rows(on_kept_days, keys.columns, "_place").where(F.col("_place").isin(places)).collect()
     by_place = {row["_place"]: row for row in found}

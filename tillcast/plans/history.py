@@ -12,6 +12,8 @@ from tillcast.operators.rollups import daily_revenue
 from tillcast.operators.series import CHAIN, STORE_PRODUCTS, STORES, LongSeries
 from tillcast.sources.tables import read_table
 
+_WHOLE_TABLE = LongSeries(tiebreak_cols=STORE_PRODUCTS.group_cols)
+
 
 def lag_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Product-days with the sales of earlier rows of the same store and product."""
@@ -55,13 +57,23 @@ def fill_forward_backward(spark: SparkSession, data_dir: str, settings: Settings
 
 def ungrouped_series_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Position, lags and rolling means with all product-days taken as one series in date order."""
-    whole_table = LongSeries(tiebreak_cols=STORE_PRODUCTS.group_cols)
     features = replace(settings.features, rolling_statistics=("mean",))
 
     def steps(rows: DataFrame) -> DataFrame:
-        return add_history(whole_table.numbered(rows, "trend"), whole_table, settings=features)
+        return add_history(_WHOLE_TABLE.numbered(rows, "trend"), _WHOLE_TABLE, settings=features)
+
+    return _WHOLE_TABLE.arranged(_product_days(spark, data_dir), steps)
+
+
+def ungrouped_smoothed_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Filled lags and weighted averages, which both look back without limit, over that same single series."""
+    features = replace(settings.features, rolling_windows=())
+
+    def steps(rows: DataFrame) -> DataFrame:
+        filled = add_filled_history(rows, _WHOLE_TABLE, settings=features)
+        return windows.add_ewm(filled, _WHOLE_TABLE, "sales", features.ewm_spans)
 
-    return whole_table.arranged(_product_days(spark, data_dir), steps)
+    return _WHOLE_TABLE.arranged(_product_days(spark, data_dir), steps)
 
 
 def calendar_day_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -14,6 +14,8 @@ from tillcast.plans.shared_sql import (
 )
 
 _PRODUCT_DAYS = daily_sales("store_id", "product_id")
+_AS_ONE_SERIES = "ORDER BY date, store_id, product_id"
+_WEIGHTED_AVERAGES = {f"sales_ewm_{span}": weighted_average(span) for span in (7, 14)}
 
 _EVERY_PRODUCT_DAY = f"""(
     SELECT store_id, product_id, date, coalesce(sales, 0) AS sales
@@ -33,7 +35,7 @@ ROLLING_FEATURES_SQL = _per_product(rolling(["mean", "std", "min", "max"]))
 
 ROLLING_MEDIAN_SQL = _per_product(rolling(["median"]))
 
-EWM_FEATURES_SQL = _per_product({f"sales_ewm_{span}": weighted_average(span) for span in (7, 14)})
+EWM_FEATURES_SQL = _per_product(_WEIGHTED_AVERAGES)
 
 TREND_VELOCITY_FEATURES_SQL = _per_product(TREND_AND_DIFFERENCES)
 
@@ -46,9 +48,11 @@ FILL_FORWARD_BACKWARD_SQL = "SELECT * FROM " + with_filled_columns(
 )
 
 UNGROUPED_SERIES_FEATURES_SQL = "SELECT * FROM " + with_columns(
-    _PRODUCT_DAYS,
-    {"trend": "row_number() OVER w - 1"} | lags() | rolling(["mean"]),
-    "ORDER BY date, store_id, product_id",
+    _PRODUCT_DAYS, {"trend": "row_number() OVER w - 1"} | lags() | rolling(["mean"]), _AS_ONE_SERIES
+)
+
+UNGROUPED_SMOOTHED_FEATURES_SQL = "SELECT * FROM " + with_columns(
+    with_filled_columns(_PRODUCT_DAYS, lags(), _AS_ONE_SERIES), _WEIGHTED_AVERAGES, _AS_ONE_SERIES
 )
 
 LEAK_FREE_FEATURES_SQL = "SELECT * FROM " + with_filled_columns(

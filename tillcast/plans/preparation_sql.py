@@ -40,8 +40,9 @@ _ADVANCED_HISTORY = (
 )
 
 
-def _split_with_history(table: str) -> str:
-    return with_split(with_filled_columns(table, _HISTORY, BY_STORE), "date, store_id")
+def _split_with_history(table: str, leak_free: bool = False) -> str:
+    history = lags() | rolling(skip=int(leak_free))
+    return with_split(with_filled_columns(table, history, BY_STORE, backward=not leak_free), "date, store_id")
 
 
 ALL_FEATURES_SQL = f"""
@@ -75,3 +76,10 @@ SELECT date, store_id, split, sales, has_promotion, quantity_sold, profit,
        coalesce(location, 'nan') || '_' || coalesce(size, 'nan') AS location_size_interaction
 FROM {_split_with_history(f"({TRAINING_TABLE_SQL})")} LEFT JOIN stores USING (store_id)
 """
+
+LEAK_FREE_TRAINING_SETS_SQL = f"""
+SELECT date, store_id, split, sales, has_promotion,
+       coalesce(customer_traffic, avg(customer_traffic) FILTER (split = 'train') OVER ()) AS customer_traffic,
+       is_holiday, {_FEATURES}
+FROM {_split_with_history(f"({TRAINING_TABLE_SQL})", leak_free=True)}
+"""

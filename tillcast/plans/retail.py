@@ -5,7 +5,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.operators import retail
-from tillcast.operators.calendars import expand_planned_events, expand_promotion_rules
+from tillcast.operators.calendars import expand_planned_events, expand_promotion_rules, expand_standard_campaigns
 from tillcast.operators.rollups import STORE_DAY, summarize_traffic
 from tillcast.plans.outputs import output_folder
 from tillcast.sources.tables import read_table, read_tables, write_table
@@ -74,6 +74,16 @@ def promotion_calendar(
     return write_table(calendar, f"{output_folder(spark, output_dir, 'calendar')}/promotion_calendar")
 
 
+def standard_promotion_calendar(
+    spark: SparkSession,
+    data_dir: str,
+    start: datetime.date = datetime.date(2024, 1, 1),
+    end: datetime.date = datetime.date(2025, 12, 31),
+) -> DataFrame:
+    """The usual yearly campaigns, from New Year to Christmas, per day and catalog product."""
+    return expand_standard_campaigns(read_table(spark, data_dir, "products"), start, end)
+
+
 def expand_store_events(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, end: datetime.date = datetime.date(2024, 12, 31)
 ) -> DataFrame:

@@ -1,6 +1,7 @@
 """Jobs that build a streaming job's tables from history, by replaying a raw table in its order of arrival.
 
-Afterwards the job carries on from its saved progress with whatever else arrives in ``inbox``.
+Called again with the same ``output_dir``, a job carries on from its saved progress. It then takes in the
+rows that the raw table has gained, and any other files that were put into the folder ``inbox`` there.
 """
 
 import datetime

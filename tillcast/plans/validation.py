@@ -12,8 +12,8 @@ from tillcast.operators.audit import audit_register, summarize_audit
 from tillcast.operators.missing import drop_missing_keys
 from tillcast.operators.quantiles import Distribution
 from tillcast.operators.report import validate
-from tillcast.operators.reshape import stack
-from tillcast.operators.series import STORE_PRODUCTS
+from tillcast.operators.reshape import melt_measures, stack
+from tillcast.operators.series import CHAIN, STORE_PRODUCTS
 from tillcast.session import side_by_side
 from tillcast.sources.tables import SALES_MEASURES, SIDE_TABLES, read_table, read_tables, table_path
 
@@ -56,6 +56,11 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(dict(zip(feeds, profiles, strict=True)), "table_name")
 
 
+def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact null counts and exact distinct values of every sales column."""
+    return profile.profile_columns(read_table(spark, data_dir, "store_sales"))
+
+
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact null counts and estimated distinct values of every sales column, in one scan."""
     return profile.profile_columns_approximately(read_table(spark, data_dir, "store_sales"))
@@ -68,6 +73,12 @@ def duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack({name: profile.count_duplicates(rows) for name, rows in entries.items()}, "table_name")
 
 
+def outliers_iqr(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact quartiles of each sales measure that has values, and the values beyond the interquartile bounds."""
+    cells = melt_measures(read_table(spark, data_dir, "store_sales"), SALES_MEASURES)
+    return outliers.iqr_outliers(Distribution.of_values(cells, ["column_name"], "value")).drop("unique_values")
+
+
 def outliers_iqr_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's exact revenue quartiles and the revenues beyond the interquartile bounds."""
     sales = drop_missing_keys(read_table(spark, data_dir, "store_sales"), ["product_id"])
@@ -90,6 +101,11 @@ def gaps_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     return continuity.summarize_gaps(read_table(spark, data_dir, "store_sales"), STORE_PRODUCTS)
 
 
+def gaps_overall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stretch in which the whole chain has no sales: the date they resume and the length of the step."""
+    return continuity.list_gaps(read_table(spark, data_dir, "store_sales"), CHAIN)
+
+
 def date_range_and_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each dated feed's range, and the dates on which it resumed after delivering nothing at all."""
     feeds = ("store_sales", "store_traffic", "inventory")

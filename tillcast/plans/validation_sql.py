@@ -154,11 +154,27 @@ QUALITY_REPORT_SQL = appended(
     for column in others + numeric
 )
 
+COLUMN_PROFILE_SQL = appended(
+    f"""SELECT column_name, total_rows, null_count, null_percentage, unique_values
+        FROM ({_profile(_FEEDS["store_sales"], name, False)})"""
+    for name in ("sale_id", "date", "store_id", "product_id", "category", *MEASURES, "file_id", "received_at")
+)
+
 DUPLICATE_ROWS_SQL = appended(
     f"SELECT '{name}' AS table_name, count(*) AS total_rows, {_duplicates(feed)} AS duplicate_rows FROM {feed}"
     for name, feed in _FEEDS.items()
 )
 
+OUTLIERS_IQR_SQL = appended(
+    f"""SELECT '{name}' AS column_name, count(*) AS value_count, q1, q3, lower_bound, upper_bound,
+               count(*) FILTER (x < lower_bound OR x > upper_bound) AS outliers
+        FROM (SELECT x, quantile_cont(x, 0.25) OVER () AS q1, quantile_cont(x, 0.75) OVER () AS q3,
+                     q1 - 1.5 * (q3 - q1) AS lower_bound, q3 + 1.5 * (q3 - q1) AS upper_bound
+              FROM (SELECT {number(name)} AS x FROM store_sales) WHERE x IS NOT NULL)
+        GROUP BY ALL"""
+    for name in MEASURES
+)
+
 OUTLIERS_IQR_BY_PRODUCT_SQL = """
 WITH revenues AS (
     SELECT product_id, revenue FROM store_sales WHERE product_id IS NOT NULL AND NOT isnan(revenue)
@@ -186,6 +202,10 @@ FROM (SELECT *, date - lag(date) OVER (PARTITION BY store_id, product_id ORDER B
 WHERE step > 1 GROUP BY ALL
 """
 
+GAPS_OVERALL_SQL = """
+SELECT date, (date - lag(date) OVER (ORDER BY date))::INT AS gap_days FROM store_sales QUALIFY gap_days > 1
+"""
+
 DATE_RANGE_AND_GAPS_SQL = appended(
     f"SELECT '{table}' AS table_name, * FROM ({_coverage(table)})"
     for table in ("store_sales", "store_traffic", "inventory")

@@ -27,7 +27,7 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
 
     Markers, checksums and files of zero bytes are left out.
     """
-    return _reader(spark).format("binaryFile").load(root).select("_metadata.file_path")
+    return _reader(spark).format("binaryFile").load(_literally(root)).select("_metadata.file_path")
 
 
 def describe_files(spark: SparkSession, root: str) -> DataFrame:
@@ -66,7 +66,7 @@ def read_described(root: str, files: DataFrame, schema: StructType, skip_unreada
             continue
         if stored is None:
             raise ValueError(f"Not a Parquet file: {example}")
-        paths = [root] if len(variants) == 1 else _literal_paths(files.where(F.col("stored") == F.lit(stored)))
+        paths = [root] if len(variants) == 1 else _paths_of(files.where(F.col("stored") == F.lit(stored)))
         parts.append(_read_as(spark, paths, stored, schema))
     return union_all(parts)
 
@@ -83,9 +83,14 @@ def _stored_type(column: StructField) -> Column:
     )
 
 
-def _literal_paths(files: DataFrame) -> list[str]:
-    """The files' names in the form Spark's reader takes: not URL-encoded, with glob characters escaped."""
-    return [re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(path)) for (path,) in files.select("file_path").collect()]
+def _paths_of(files: DataFrame) -> list[str]:
+    """The files' names, which Spark's reader would list and hold in the same way."""
+    return [unquote(uri) for (uri,) in files.select("file_path").collect()]
+
+
+def _literally(path: str) -> str:
+    """The path with the characters escaped that Spark's reader would take for a pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
 
 
 def _read_as(spark: SparkSession, paths: list[str], stored_types: Sequence[str], schema: StructType) -> DataFrame:
@@ -101,7 +106,8 @@ def _read_as(spark: SparkSession, paths: list[str], stored_types: Sequence[str],
             fields.append(f"`{column.name}` {stored}")
         values.append(value.cast(column.dataType).alias(column.name))
     stored_schema = StructType.fromDDL(", ".join(fields)) if fields else StructType()
-    return _reader(spark).schema(stored_schema).parquet(*paths).select(*values, "_metadata.file_path")
+    rows = _reader(spark).schema(stored_schema).parquet(*map(_literally, paths))
+    return rows.select(*values, "_metadata.file_path")
 
 
 def _from_nanoseconds(ticks: Column, type_name: str) -> Column:

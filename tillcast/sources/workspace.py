@@ -37,3 +37,11 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     path = new_folder(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` in the shared folder. Unlike ``materialize``, this keeps its partitions as they are."""
+    context, folder = df.sparkSession.sparkContext, shared_folder(df.sparkSession)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return df.checkpoint()

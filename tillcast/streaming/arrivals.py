@@ -2,12 +2,13 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from tillcast.sources import filesystem
+from tillcast.sources.folders import read_paths
 from tillcast.sources.tables import write_table
 
 
@@ -19,11 +20,6 @@ def read_arrivals(
     return reader.schema(schema).parquet(inbox)
 
 
-def for_each_batch(stream: DataFrame, progress_dir: str, apply: Callable[[DataFrame, int], None]) -> DataStreamWriter:
-    """A sink that hands each batch to ``apply``, which must give the same result when a batch is repeated."""
-    return stream.writeStream.option("checkpointLocation", progress_dir).foreachBatch(apply)
-
-
 def append_to(stream: DataFrame, progress_dir: str, path: str, levels: Sequence[str] = ()) -> DataStreamWriter:
     """A sink that appends to a Parquet table exactly once.
 
@@ -47,22 +43,31 @@ def drain(*sinks: DataStreamWriter) -> None:
             query.stop()
 
 
-def replay(table: DataFrame, arrival_col: str, inbox: str, job: Callable[[DataFrame], None], waves: int = 3) -> None:
-    """Feed a stored table through a streaming job in its order of arrival, to build the job's tables from history.
+def replay(
+    table: DataFrame, arrival_col: str, inbox: str, job: Callable[[DataFrame], None], waves: int = 3
+) -> None:
+    """Feed a stored table through a streaming job in its order of arrival, to catch the job up with history.
 
-    ``arrival_col``, a time or a serial number, is cut into ``waves`` equal spans. After each span's rows are
-    delivered to ``inbox``, unchanged, ``job`` is started again, as a scheduled run would be. Waves that an
-    earlier call delivered are not delivered twice.
+    ``arrival_col``, a time or a serial number that is never null, is cut into ``waves`` equal spans. Each
+    span's rows are delivered to ``inbox`` unchanged, and ``job`` is then started anew, as a scheduled run
+    would be. A later call delivers only the rows that arrived after those delivered before.
     """
     spark, arrival = table.sparkSession, F.col(arrival_col)
-    first, last = table.agg(F.min(arrival), F.max(arrival)).first()
-    cuts = [] if first is None else [first + (last - first) * wave // waves for wave in range(1, waves)]
-    is_later = [arrival > F.lit(str(cut)).cast(table.schema[arrival_col].dataType) for cut in cuts]
-    for wave in range(len(cuts) + 1):
-        rows = table.where(is_later[wave - 1]) if wave > 0 else table
-        rows = rows.where(~is_later[wave] | arrival.isNull()) if wave < len(cuts) else rows
-        folder = f"{inbox}/wave-{wave}"
-        if not filesystem.exists(spark, f"{folder}/_delivered"):
-            write_table(rows, folder)
-            filesystem.touch(spark, f"{folder}/_delivered")
+
+    def after(moment: object) -> Column:
+        return arrival > F.lit(str(moment)).cast(table.schema[arrival_col].dataType)
+
+    delivered = [marker.removesuffix("/_delivered") for marker in filesystem.glob(spark, f"{inbox}/*/_delivered")]
+    (newest,) = read_paths(spark, delivered, table.schema).agg(F.max(arrival)).first() if delivered else (None,)
+    pending = table if newest is None else table.where(after(newest))
+    first, last = pending.agg(F.min(arrival), F.max(arrival)).first()
+    ends = [] if first is None else [first + (last - first) * wave // waves for wave in range(1, waves + 1)]
+
+    filesystem.make_folder(spark, inbox)
+    for number, end in enumerate(ends, start=len(delivered)):
+        write_table(pending.where(~after(end)), f"{inbox}/wave-{number}")
+        filesystem.touch(spark, f"{inbox}/wave-{number}/_delivered")
+        pending = table.where(after(end))
+        job(read_arrivals(spark, inbox, table.schema))
+    if not ends:
         job(read_arrivals(spark, inbox, table.schema))

@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,9 +18,8 @@ from tillcast.operators.reshape import melt_measures
 from tillcast.operators.rollups import STORE_DAY, daily_revenue
 from tillcast.operators.series import STORES
 from tillcast.session import cached
-from tillcast.sources.folders import WEEKLY, read_folders, write_folders
-from tillcast.streaming.arrivals import drain, for_each_batch
-from tillcast.streaming.state import Ledger
+from tillcast.sources.folders import WEEKLY, write_folders
+from tillcast.streaming.state import Ledger, MaintainedTable
 
 _MEAN_SHIFT_SCHEMA = """product_id string, week_start date, column_name string, value_count bigint,
     current_mean double, train_mean double, train_std double, shifted boolean"""
@@ -29,28 +28,21 @@ _PERFORMANCE_SCHEMA = """model_name string, week_start date, pair_count bigint,
 
 
 @dataclass(frozen=True)
-class MeanShiftMonitor:
+class MeanShiftMonitor(MaintainedTable):
     """Flags the weeks in which a product's mean of one of ``columns`` leaves its training statistics.
 
     ``statistics`` has a ``mean`` and a ``std`` per ``product_id`` and ``column_name``.
     """
 
-    spark: SparkSession
-    root: str
     statistics: DataFrame
     columns: Sequence[str]
     stds: float
 
-    def run(self, sales: DataFrame) -> None:
-        """Take in the sales of the stream that earlier runs have not."""
-        drain(for_each_batch(sales, f"{self.root}/progress", self.apply))
-
     def apply(self, sales: DataFrame, batch_id: int) -> None:
-        """Take in one batch of sales."""
         keys = ["product_id", "week_start", "column_name"]
         values = drop_missing_keys(melt_measures(_with_week(sales), self.columns, keys[:2]), [*keys, "value"])
         partials = values.groupBy(*keys).agg(F.count("*").alias("count"), F.sum("value").alias("sum"))
-        ledger = Ledger.record(partials, batch_id, f"{self.root}/ledger", "week_start")
+        ledger = Ledger.record(partials, batch_id, self.ledger_dir, "week_start")
 
         count = F.sum("count")
         weeks = ledger.touched_entries().groupBy(*keys)
@@ -59,47 +51,40 @@ class MeanShiftMonitor:
             "product_id", "column_name", F.col("mean").alias("train_mean"), F.col("std").alias("train_std")
         )
         shifted = is_shifted(F.col("current_mean"), F.col("train_mean"), F.col("train_std"), self.stds, EPSILON)
-        _replace_weeks(attach(weeks, trained, ["product_id", "column_name"]).withColumn("shifted", shifted), self.root)
+        _replace_weeks(attach(weeks, trained, ["product_id", "column_name"]).withColumn("shifted", shifted), self.table_dir)
 
-    def table(self) -> DataFrame:
-        """The stored weekly results."""
-        return read_folders(self.spark, f"{self.root}/table", StructType.fromDDL(_MEAN_SHIFT_SCHEMA))
+    @property
+    def schema(self) -> StructType:
+        return StructType.fromDDL(_MEAN_SHIFT_SCHEMA)
 
 
 @dataclass(frozen=True)
-class PerformanceMonitor:
+class PerformanceMonitor(MaintainedTable):
     """Scores each tool's issued forecasts by week as the actual sales come in, and raises ``alert``.
 
     A late row corrects its store-day's actual, so the ledger holds store-day sums and not errors.
     """
 
-    spark: SparkSession
-    root: str
     forecasts: DataFrame
     limits: Mapping[str, Bounds]
 
-    def run(self, sales: DataFrame) -> None:
-        """Take in the sales of the stream that earlier runs have not."""
-        drain(for_each_batch(sales, f"{self.root}/progress", self.apply))
-
     def apply(self, sales: DataFrame, batch_id: int) -> None:
-        """Take in one batch of sales."""
         partials = _with_week(daily_revenue(sales, STORES))
-        ledger = Ledger.record(partials, batch_id, f"{self.root}/ledger", "week_start")
+        ledger = Ledger.record(partials, batch_id, self.ledger_dir, "week_start")
         actuals = ledger.touched_entries().groupBy(*STORE_DAY).agg(F.sum("sales").alias("sales"))
         pairs = add_actuals(ledger.on_touched_dates(_with_week(self.forecasts)), actuals)
         weeks = score_errors(pairs, "actual", "predicted_sales", ["model_name", "week_start"])
-        _replace_weeks(weeks.withColumn("alert", breaks_a_limit(self.limits)), self.root)
+        _replace_weeks(weeks.withColumn("alert", breaks_a_limit(self.limits)), self.table_dir)
 
-    def table(self) -> DataFrame:
-        """The stored weekly metrics."""
-        return read_folders(self.spark, f"{self.root}/table", StructType.fromDDL(_PERFORMANCE_SCHEMA))
+    @property
+    def schema(self) -> StructType:
+        return StructType.fromDDL(_PERFORMANCE_SCHEMA)
 
 
 def _with_week(df: DataFrame) -> DataFrame:
     return df.withColumn("week_start", week_start(F.col("date")))
 
 
-def _replace_weeks(weeks: DataFrame, root: str) -> None:
+def _replace_weeks(weeks: DataFrame, table_dir: str) -> None:
     with cached(weeks):
-        write_folders(weeks, f"{root}/table", WEEKLY, "week_start")
+        write_folders(weeks, table_dir, WEEKLY, "week_start")

@@ -2,8 +2,9 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillcast.config import FeatureSettings
 from tillcast.operators.features import add_history
@@ -17,67 +18,51 @@ from tillcast.operators.rollups import (
 )
 from tillcast.operators.series import STORES
 from tillcast.session import cached
-from tillcast.sources.folders import MONTHLY, read_folders, write_folders
+from tillcast.sources.folders import MONTHLY, write_folders
 from tillcast.sources.tables import SCHEMAS
-from tillcast.streaming.arrivals import drain, for_each_batch
-from tillcast.streaming.state import Ledger, upsert
+from tillcast.streaming.state import Ledger, MaintainedTable, upsert
 
 _SUMMED = ("sales", "quantity_sold", "profit")
 
 
 @dataclass(frozen=True)
-class TrainingTableRefresh:
+class TrainingTableRefresh(MaintainedTable):
     """Keeps the store-day training table in daily folders, replacing only the dates a batch touches.
 
     The promotion share counts distinct products, so the ledger holds product-days.
     """
 
-    spark: SparkSession
-    root: str
     promotions: DataFrame | None = None
     traffic: DataFrame | None = None
 
-    def run(self, sales: DataFrame) -> None:
-        """Take in the sales of the stream that earlier runs have not."""
-        drain(for_each_batch(sales, f"{self.root}/progress", self.apply))
-
     def apply(self, sales: DataFrame, batch_id: int) -> None:
-        """Take in one batch of sales."""
         partials = roll_up_product_days(sales).select(*PRODUCT_DAY, *_SUMMED)
-        ledger = Ledger.record(partials, batch_id, f"{self.root}/ledger")
+        ledger = Ledger.record(partials, batch_id, self.ledger_dir)
         sums = [F.sum(name).alias(name) for name in _SUMMED]
         product_days = ledger.touched_entries().groupBy(*PRODUCT_DAY).agg(*sums)
         promotions, traffic = (
             None if side is None else ledger.on_touched_dates(side) for side in (self.promotions, self.traffic)
         )
         with cached(roll_up_store_days(product_days, promotions, traffic)) as store_days:
-            write_folders(store_days, f"{self.root}/table")
+            write_folders(store_days, self.table_dir)
 
-    def table(self) -> DataFrame:
-        """The stored training table."""
-        schema = build_training_table(small_table(self.spark, [], SCHEMAS["store_sales"])).schema
-        return read_folders(self.spark, f"{self.root}/table", schema)
+    @property
+    def schema(self) -> StructType:
+        return build_training_table(small_table(self.spark, [], SCHEMAS["store_sales"])).schema
 
 
 @dataclass(frozen=True)
-class FeatureRefresh:
+class FeatureRefresh(MaintainedTable):
     """Keeps store-day sales with their unfilled lags and rolling statistics in monthly folders.
 
     A late row changes its own store-day and the later rows that look back on it. Only the stores of a
     batch are recomputed, from their daily totals, and only the rows that can differ are upserted.
     """
 
-    spark: SparkSession
-    root: str
     settings: FeatureSettings
 
-    def run(self, sales: DataFrame) -> None:
-        """Take in the sales of the stream that earlier runs have not."""
-        drain(for_each_batch(sales, f"{self.root}/progress", self.apply))
-
     def apply(self, sales: DataFrame, batch_id: int) -> None:
-        """Take in one batch of sales."""
-        entries = Ledger.record(daily_revenue(sales, STORES), batch_id, f"{self.root}/ledger").all_entries()
+        entries = Ledger.record(daily_revenue(sales, STORES), batch_id, self.ledger_dir).all_entries()
         is_new = F.col("batch_id") == batch_id
         stores = entries.where(is_new).select("store_id").distinct().hint("rebalance")
         store_days = (
@@ -88,10 +73,9 @@ class FeatureRefresh:
         sees_a_change = F.bool_or("changed").over(STORES.window.rowsBetween(-self.settings.lookback, 0))
         features = add_history(store_days.withColumn("changed", sees_a_change), STORES, settings=self.settings)
         with cached(features.where("changed").drop("changed")) as changes:
-            upsert(changes, STORES.key_cols, f"{self.root}/table", MONTHLY, f"{self.root}/staging", batch_id)
+            upsert(changes, STORES.key_cols, self.table_dir, MONTHLY, f"{self.root}/staging", batch_id)
 
-    def table(self) -> DataFrame:
-        """The stored feature table."""
+    @property
+    def schema(self) -> StructType:
         no_days = daily_revenue(small_table(self.spark, [], SCHEMAS["store_sales"]), STORES)
-        schema = add_history(no_days, STORES, settings=self.settings).schema
-        return read_folders(self.spark, f"{self.root}/table", schema)
+        return add_history(no_days, STORES, settings=self.settings).schema

@@ -6,6 +6,7 @@ result when Spark repeats a batch after a failure.
 """
 
 import datetime
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -16,6 +17,41 @@ from pyspark.sql.types import StructType
 from tillcast.sources import filesystem
 from tillcast.sources.folders import MONTHLY, Layout, read_dates, read_folders, read_paths, write_folders
 from tillcast.sources.tables import write_table
+from tillcast.streaming.arrivals import drain
+
+
+@dataclass(frozen=True)
+class MaintainedTable(ABC):
+    """A table in dated folders that a stream of sales keeps current. Table, state and progress lie in ``root``."""
+
+    spark: SparkSession
+    root: str
+
+    @property
+    def table_dir(self) -> str:
+        return f"{self.root}/table"
+
+    @property
+    def ledger_dir(self) -> str:
+        return f"{self.root}/ledger"
+
+    @property
+    @abstractmethod
+    def schema(self) -> StructType:
+        """The columns of the table."""
+
+    @abstractmethod
+    def apply(self, sales: DataFrame, batch_id: int) -> None:
+        """Take in one batch of sales."""
+
+    def run(self, sales: DataFrame) -> None:
+        """Take in what the stream holds now and earlier runs have not, then stop."""
+        filesystem.make_folder(self.spark, self.table_dir)
+        drain(sales.writeStream.option("checkpointLocation", f"{self.root}/progress").foreachBatch(self.apply))
+
+    def table(self) -> DataFrame:
+        """The table as it is stored now."""
+        return read_folders(self.spark, self.table_dir, self.schema)
 
 
 @dataclass(frozen=True)
