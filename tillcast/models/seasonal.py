@@ -1,7 +1,7 @@
 """A model per series: a trend that may change slope, times weekly and yearly seasonality.
 
-It follows the decomposition of Taylor and Letham, "Forecasting at Scale" (2018), with Gaussian priors so
-that each part is a ridge regression. A series has one row per day, so each fit is small; Spark spreads
+It follows the decomposition of Taylor and Letham, "Forecasting at Scale" (2018), fitted by reweighted
+ridge regressions. A series has one row per day, so each fit is small; Spark spreads
 the series over the executors.
 """
 
@@ -25,7 +25,13 @@ _YEARLY = (365.25, 10, 365)
 _CHANGEPOINTS, _CHANGEPOINT_RANGE = 25, 0.8
 # Shorter histories get a level without a slope, which would mostly extrapolate noise.
 _MIN_DAYS_FOR_SLOPE = 90
-_SWEEPS = 10
+# The last slope carries a forecast as far as it would in this many days.
+_SLOPE_LIFETIME = 14
+# Residuals beyond this many standard deviations, such as bulk orders and closures, lose weight.
+_OUTLIER_SPREADS = 1.5
+_MAX_PERSISTENCE = 0.8
+_LEAST_NOISE = 1e-4
+_SWEEPS = 8
 
 
 def forecast_seasonally(
@@ -57,33 +63,42 @@ def _extrapolate(
 ) -> np.ndarray:
     """Fit ``trend * (1 + season)`` by solving for each factor in turn. Days count from the origin, day 0."""
     unit = np.abs(values).max() or 1.0
-    observed, known = values / unit, slice(len(days))
-    timeline = np.concatenate([days, np.arange(1.0, horizon + 1)])
-    trend_basis, trend_scales = _trend_basis(timeline, days, horizon, changepoint_scale)
-    season_basis = _season_basis(timeline, days, cycles)
-    season_scales = np.full(season_basis.shape[1], seasonality_scale)
+    observed, future = values / unit, np.arange(1.0, horizon + 1)
+    trend_basis, season_basis = _trend_basis(days, days), _season_basis(days, days, cycles)
+    trend_priors = np.array([np.inf, 1.0, *[changepoint_scale] * _CHANGEPOINTS])[: trend_basis.shape[1]]
+    season_priors = np.full(season_basis.shape[1], float(seasonality_scale))
 
-    season, noise = np.ones(len(timeline)), observed.std()
+    trend = np.full(len(days), observed.mean())
+    noise = np.full(len(days), observed.std() + _LEAST_NOISE)
     for _ in range(_SWEEPS):
-        trend = trend_basis @ _ridge(trend_basis[known] * season[known, None], observed, noise, trend_scales)
-        unexplained = observed - trend[known]
-        season = 1 + season_basis @ _ridge(season_basis[known] * trend[known, None], unexplained, noise, season_scales)
-        noise = (observed - (trend * season)[known]).std()
-    return unit * (trend * season)[len(days) :]
-
-
-def _trend_basis(
-    timeline: np.ndarray, days: np.ndarray, horizon: int, changepoint_scale: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """Columns for the level, the slope and each change of slope, with the prior scale of each."""
+        waves = _ridge(season_basis * trend[:, None], observed - trend, noise, season_priors)
+        season = 1 + season_basis @ waves
+        slopes = _ridge(trend_basis * season[:, None], observed, noise, trend_priors)
+        trend = trend_basis @ slopes
+        noise = _noise_per_day(observed - trend * season)
+        # Refitting with these scales converges on a Laplace prior, which leaves most changes of slope at zero.
+        trend_priors[2:] = np.sqrt(changepoint_scale * np.abs(slopes[2:])) + _LEAST_NOISE
+    return unit * (_trend_basis(future, days) @ slopes) * (1 + _season_basis(future, days, cycles) @ waves)
+
+
+def _noise_per_day(residuals: np.ndarray) -> np.ndarray:
+    """How little each day is trusted: less if it is an outlier, and all less if errors run on for days."""
+    spread = residuals.std() + _LEAST_NOISE
+    persistence = np.clip(residuals[1:] @ residuals[:-1] / (len(residuals) * spread**2), 0, _MAX_PERSISTENCE)
+    excess = np.maximum(1, np.abs(residuals) / (_OUTLIER_SPREADS * spread))
+    return spread * np.sqrt(excess * (1 + persistence) / (1 - persistence))
+
+
+def _trend_basis(timeline: np.ndarray, days: np.ndarray) -> np.ndarray:
+    """Columns for the level, the slope and each change of slope. After the last known day the slope fades."""
     level = np.ones((len(timeline), 1))
     if len(days) < _MIN_DAYS_FOR_SLOPE:
-        return level, np.array([np.inf])
-    # A series that ended long before the origin follows its last slope for one horizon only.
-    progress = (np.minimum(timeline, days[-1] + horizon) - days[0]) / (days[-1] - days[0])
+        return level
+    ahead = np.maximum(timeline - days[-1], 0)
+    damped = timeline - ahead + _SLOPE_LIFETIME * (1 - np.exp(-ahead / _SLOPE_LIFETIME))
+    progress = (damped - days[0]) / (days[-1] - days[0])
     changepoints = np.linspace(0, _CHANGEPOINT_RANGE, _CHANGEPOINTS + 1)
-    hinges = np.maximum(progress[:, None] - changepoints, 0)
-    return np.hstack([level, hinges]), np.array([np.inf, 1.0, *[changepoint_scale] * _CHANGEPOINTS])
+    return np.hstack([level, np.maximum(progress[:, None] - changepoints, 0)])
 
 
 def _season_basis(timeline: np.ndarray, days: np.ndarray, cycles: list[tuple[float, int, int]]) -> np.ndarray:
@@ -98,10 +113,11 @@ def _season_basis(timeline: np.ndarray, days: np.ndarray, cycles: list[tuple[flo
     return np.hstack([np.sin(angles), np.cos(angles)])
 
 
-def _ridge(design: np.ndarray, observed: np.ndarray, noise: float, prior_scales: np.ndarray) -> np.ndarray:
-    """The most probable coefficients under Gaussian noise and zero-centred Gaussian priors."""
-    penalty = np.diag((noise / prior_scales) ** 2 + 1e-9)
-    return np.linalg.solve(design.T @ design + penalty, design.T @ observed)
+def _ridge(design: np.ndarray, observed: np.ndarray, noise: np.ndarray, priors: np.ndarray) -> np.ndarray:
+    """The most probable coefficients, given each row's Gaussian noise and each column's zero-centred prior."""
+    weighted = design.T / noise**2
+    precision = weighted @ design + np.diag(priors**-2 + _LEAST_NOISE)
+    return np.linalg.solve(precision, weighted @ observed)
 
 
 # The helpers travel to the executors with the task, so this package need not be installed there.
