@@ -13,7 +13,7 @@ from tillcast.sources.tables import SCHEMAS, table_path
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run a statement in an in-process DuckDB, with the raw tables as views."""
-    with duckdb.connect() as database:
+    with duckdb.connect(config={"memory_limit": "4GB"}) as database:
         for name in SCHEMAS:
             path = Path(table_path(data_dir, name))
             files = path / "*.parquet" if path.is_dir() else path

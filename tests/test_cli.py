@@ -28,3 +28,9 @@ def test_options_reach_the_job_and_the_result_is_shown(spark, small_chain, tmp_p
 def test_a_job_refuses_options_it_does_not_have(small_chain):
     with pytest.raises(SystemExit):
         main(["training_table", small_chain, "--days", "3"])
+
+
+def test_a_job_asks_for_the_options_it_needs(small_chain, capsys):
+    with pytest.raises(SystemExit):
+        main(["forecast_with_chosen_model", small_chain])
+    assert "required: --model-dir" in capsys.readouterr().err

@@ -25,8 +25,8 @@ def test_target_encodings_shrink_towards_the_overall_mean(spark, sales, smoothin
 
 def test_label_codes_follow_code_points_and_read_null_as_nan(spark):
     labels = ["b", "B", None, "nan", "Ａ", "\U0001f3ea", "", "b"]
-    rows = small_table(spark, [(place, label, 9 + place % 2) for place, label in enumerate(labels)], "n int, value string, code int")
-    coded = encoding.add_label_codes(rows, ["value", "code"])
+    rows = [(place, label, 9 + place % 2) for place, label in enumerate(labels)]
+    coded = encoding.add_label_codes(small_table(spark, rows, "n int, value string, code int"), ["value", "code"])
     assert values(coded, "value_code", "n") == [2, 1, 3, 3, 4, 5, 0, 2]
     assert values(coded, "code_code", "n") == [1, 0] * 4
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.frames import by, values
-from tests.made_up import day
+from tests.made_up import day, sale, write_tables
 from tillcast.config import DEFAULTS, BoostingPreset
 from tillcast.models.backtest import compare_presets, cross_validate, load_latest_choice
 from tillcast.models.boosting import Forecaster, ModelInputs, add_model_inputs
@@ -20,6 +20,7 @@ from tillcast.operators.reshape import small_table
 from tillcast.operators.series import STORES
 from tillcast.operators.splits import TrainingSets, add_split
 from tillcast.operators.windows import ROLLING_STATISTICS
+from tillcast.plans import forecasting
 
 SCHEMA = "store_id string, date date, sales double"
 DAYS = 210
@@ -91,9 +92,9 @@ def test_recursion_equals_appending_each_prediction_to_the_history(history, mode
 
 def test_backtests_ignore_what_happened_after_the_origin(history, model):
     origin = F.lit(day(150))
-    known = history.where(F.col("date") <= origin)
-    assert_same_rows(*[forecast_recursively(model, days, STORES, origin, SETTINGS) for days in (history, known)])
-    assert_same_rows(*[forecast_seasonally(days, STORES, "sales", origin, 7, DEFAULTS.seasonal) for days in (history, known)])
+    both = history, history.where(F.col("date") <= origin)
+    assert_same_rows(*[forecast_recursively(model, days, STORES, origin, SETTINGS) for days in both])
+    assert_same_rows(*[forecast_seasonally(days, STORES, "sales", origin, 7, DEFAULTS.seasonal) for days in both])
 
 
 def test_the_direct_forecast_has_nested_bands_that_grow_with_the_store(history):
@@ -139,6 +140,15 @@ def test_the_better_preset_is_chosen_recorded_and_reloaded(spark, sets, model, t
     assert_same_rows(load_latest_choice(spark, str(tmp_path)).predict(sets.test), model.predict(sets.test))
 
 
+def test_the_model_that_a_retraining_kept_forecasts_the_coming_days(spark, history, tmp_path):
+    sales = [sale(0, date, store_id=store, revenue=revenue) for store, date, revenue in history.collect()]
+    data_dir = write_tables(tmp_path / "raw", store_sales=sales)
+    settings = replace(SETTINGS, presets={"small": SMALL_PRESET})
+    forecasting.retrain_and_compare_models(spark, data_dir, f"{tmp_path}/models", settings)
+    forecast = forecasting.forecast_with_chosen_model(spark, data_dir, f"{tmp_path}/models", settings)
+    assert_follows_the_week(forecast, tolerance=0.1)
+
+
 def test_presets_are_not_trained_on_a_table_that_lacks_their_columns(sets):
     with pytest.raises(ValueError, match="sales_lag_7"):
         compare_presets(TrainingSets(sets.rows.drop("sales_lag_7")), INPUTS, DEFAULTS.presets)

@@ -12,15 +12,15 @@ from pyspark.sql.types import StructType
 
 from tests import made_up
 from tests.compare import assert_same_rows, run_sql
-from tests.frames import by, configured, raw, values
+from tests.frames import configured, raw, values
 from tests.made_up import NAN, day, sale
 from tillcast.operators.audit import audit_days, audit_files, summarize_audit
 from tillcast.plans import storage
-from tillcast.sources import folders
+from tillcast.sources import filesystem, folders
 from tillcast.sources.files import scan_files
 from tillcast.sources.landing import LAYOUTS
-from tillcast.sources.tables import SCHEMAS
-from tillcast.sources.workspace import materialize, shared_folder
+from tillcast.sources.tables import SCHEMAS, write_table
+from tillcast.sources.workspace import discard_working_tables, materialize, new_folder, shared_folder
 
 SALES = SCHEMAS["store_sales"]
 # Made up for the tests: a file that only pretends to be Parquet.
@@ -157,6 +157,14 @@ def test_working_tables_lie_in_the_checkpoint_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in path
 
 
+def test_discarding_working_tables_spares_results(spark):
+    result = write_table(materialize(spark.range(3), "trial"), new_folder(spark, "result"))
+    (working_file,) = materialize(spark.range(1, numPartitions=1), "trial").inputFiles()
+    discard_working_tables(spark)
+    assert not filesystem.exists(spark, working_file)
+    assert result.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     cluster.sparkContext.master = "yarn"

@@ -175,3 +175,10 @@ def test_a_second_replay_takes_in_only_the_rows_the_table_has_gained(spark, tmp_
         data_dir = made_up.write_tables(tmp_path / f"raw-{known}", store_sales=sales[:known])
         table = streams.incremental_refresh(spark, data_dir, f"{tmp_path}/job")
         assert_matches_sql(table, TRAINING_TABLE_SQL, data_dir)
+
+
+def test_a_job_with_an_inbox_needs_no_raw_tables(spark, inbox, tmp_path):
+    for rows in (ON_TIME, LATE):
+        inbox.deliver(rows)
+        table = streams.incremental_refresh(spark, f"{tmp_path}/nothing", f"{tmp_path}/job", str(inbox.folder))
+    assert_same_rows(table, build_training_table(raw(spark, "store_sales", ON_TIME + LATE)))

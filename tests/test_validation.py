@@ -2,9 +2,7 @@
 
 import datetime
 
-import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tests import made_up
 from tests.compare import assert_matches_sql

@@ -24,6 +24,7 @@ from tillcast.plans import (
     weekly,
 )
 from tillcast.session import build_session
+from tillcast.sources.workspace import discard_working_tables
 
 _JOB_MODULES = (
     weekly,
@@ -47,10 +48,12 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
 }
 
-# How each optional parameter of a job is given on the command line.
+# How each further parameter of a job is given on the command line.
 _OPTIONS = {
     "settings": {"type": load_settings, "metavar": "YAML", "help": "file that overrides the default settings"},
     "output_dir": {"help": "where the job stores its tables (default: a new folder in spark.checkpoint.dir)"},
+    "inbox": {"help": "folder in which new Parquet files arrive (default: replay the raw table)"},
+    "model_dir": {"help": "output folder of retrain_and_compare_models"},
     "run_id": {"help": "name of the run; repeat it to resume after a failure"},
     "days": {"type": int, "help": "number of days"},
     "start": {"type": datetime.date.fromisoformat, "metavar": "YYYY-MM-DD", "help": "first date"},
@@ -67,8 +70,13 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("data_dir", help="folder that holds the raw tables as NAME.parquet")
         command.add_argument("--save", metavar="PATH", help="write the result to a new Parquet table, not the screen")
-        for parameter in list(inspect.signature(job).parameters)[2:]:
-            command.add_argument(f"--{parameter.replace('_', '-')}", default=argparse.SUPPRESS, **_OPTIONS[parameter])
+        for parameter in list(inspect.signature(job).parameters.values())[2:]:
+            command.add_argument(
+                f"--{parameter.name.replace('_', '-')}",
+                required=parameter.default is parameter.empty,
+                default=argparse.SUPPRESS,
+                **_OPTIONS[parameter.name],
+            )
     return parser
 
 
@@ -78,8 +86,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tillcast").setLevel(logging.INFO)
     job, destination = JOBS[options.pop("job")], options.pop("save")
-    result = job(build_session(), **options)
-    if destination:
-        result.write.parquet(destination)
-    else:
-        result.show(truncate=False)
+    spark = build_session()
+    try:
+        result = job(spark, **options)
+        if destination:
+            result.write.parquet(destination)
+        else:
+            result.show(truncate=False)
+    finally:
+        discard_working_tables(spark)

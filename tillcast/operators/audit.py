@@ -4,13 +4,16 @@ An audit reports; it never stops a run or removes a row. An empty delivery gets
 neither do the amounts of a column that is missing.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillcast.functions.numeric import flag, holds, measure, or_zero, total
 from tillcast.functions.text import names_where
-from tillcast.operators.joins import attach
+from tillcast.operators.joins import attach, attach_summary
 from tillcast.operators.reshape import named
 from tillcast.sources.files import describe_files, read_described
 from tillcast.sources.folders import day_of_path
@@ -64,7 +67,7 @@ def summarize_audit(audit: DataFrame, listed_issues: int = 5) -> DataFrame:
         total("row_count").alias("total_rows"),
         total("issue_count").alias("issues_found"),
     )
-    return attach(totals, first.agg(F.array_join(worded, ";").alias("first_issues")), ())
+    return attach_summary(totals, first.agg(F.array_join(worded, ";").alias("first_issues")))
 
 
 def _stored_files(spark: SparkSession, root: str) -> DataFrame:
@@ -72,7 +75,9 @@ def _stored_files(spark: SparkSession, root: str) -> DataFrame:
     schema = StructType([BOOKED_SALES[name] for name in _AMOUNT_CHECKS.values()])
     files = describe_files(spark, root)
     rows = read_described(root, files, schema, skip_unreadable=True)
-    return attach(files, rows.groupBy("file_path").agg(*_negative_amounts()), ["file_path"])
+    # The filter reaches the scan, which then skips the row groups without a negative minimum.
+    negative = rows.where(reduce(or_, [F.col(name) < 0 for name in schema.names]))
+    return attach(files, negative.groupBy("file_path").agg(*_negative_amounts()), ["file_path"])
 
 
 def _negative_amounts() -> list[Column]:

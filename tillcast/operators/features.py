@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tillcast.config import DEFAULTS, FeatureSettings
-from tillcast.functions.dates import calendar_position, cycles, date_parts
+from tillcast.functions.dates import calendar_position, cycles, date_part_names, date_parts
 from tillcast.operators import windows
 from tillcast.operators.encoding import add_interactions
 from tillcast.operators.missing import fillable_columns, impute_means
-from tillcast.operators.series import DailySeries, Series
+from tillcast.operators.reshape import lead_with
+from tillcast.operators.series import Series
+
+_EQUAL_TO_A_LONE_VALUE = ("mean", "median", "min", "max", "sum")
 
 
 def parse_dates(df: DataFrame, date_col: str = "date") -> DataFrame:
@@ -60,13 +63,8 @@ def add_history(
     leak_free: bool = False,
 ) -> DataFrame:
     """Add the configured lags and rolling statistics, unfilled."""
-
-    def step(rows: DataFrame, stretch: DailySeries) -> DataFrame:
-        rows = windows.add_lags(rows, stretch, target, settings.lags)
-        sizes, statistics = settings.rolling_windows, settings.rolling_statistics
-        return windows.add_rolling(rows, stretch, target, sizes, statistics, leak_free)
-
-    return series.trailing(df, settings.lookback, step)
+    sizes, statistics = settings.rolling_windows, settings.rolling_statistics
+    return windows.add_lags_and_rolling(df, series, target, settings.lags, sizes, statistics, leak_free)
 
 
 def add_filled_history(
@@ -81,10 +79,19 @@ def add_filled_history(
     A hole takes the nearest earlier value, else the nearest later one. ``leak_free`` never looks ahead:
     it leaves the current row out of every window and leading holes open.
     """
+    # The nearest window with values, seen from an empty one, has just one. So all these columns fill their
+    # holes with the same number, and only the first, whose window is the narrowest, has to look for it.
+    alike = [
+        windows.rolling_name(target, size, statistic)
+        for size in sorted(settings.rolling_windows)
+        for statistic in settings.rolling_statistics
+        if statistic in _EQUAL_TO_A_LONE_VALUE
+    ]
+    searched = [name for name in history_names(target, settings) if name not in alike] + alike[:1]
 
     def steps(rows: DataFrame) -> DataFrame:
-        rows = add_history(rows, series, target, settings, leak_free)
-        return series.filled(rows, history_names(target, settings), backward=not leak_free)
+        rows = series.filled(add_history(rows, series, target, settings, leak_free), searched, backward=not leak_free)
+        return rows.withColumns({name: F.coalesce(name, alike[0]) for name in alike[1:]})
 
     return series.arranged(df, steps)
 
@@ -99,8 +106,10 @@ def add_default_features(
 ) -> DataFrame:
     """Add date parts, filled lags and rolling statistics, cycles and crosses of the categorical columns."""
     return (
-        df.transform(add_date_parts, settings.date_parts, series.date_col)
+        df.transform(parse_dates, series.date_col)
         .transform(add_filled_history, series, target, settings, leak_free)
+        .transform(add_date_parts, settings.date_parts, series.date_col)
+        .transform(lead_with, [*df.columns, *date_part_names(settings.date_parts)])
         .transform(add_cycles, series.date_col)
         .transform(add_interactions, categorical_cols)
     )
@@ -148,7 +157,7 @@ def add_advanced_features(
     ewm_names = [f"{target}_ewm_{span}" for span in settings.ewm_spans]
     ratio_names = [f"{target}_ratio_to_{size}d" for size in settings.ratio_windows]
     return (
-        features.select(*dict.fromkeys([*df.columns, *ewm_names, *features.columns]))
+        lead_with(features, [*df.columns, *ewm_names])
         .withColumns({name: F.col(f"{name}_avg") for name in ratio_names})
         .transform(add_calendar_position, series.date_col)
         .transform(add_promotion_weekend)

@@ -1,4 +1,8 @@
-"""Lookups that stay balanced when one key holds a large share of the rows."""
+"""Adding looked-up columns to a table without adding or losing a row.
+
+Lookups grow with the data, so none is forced into a broadcast here: Spark broadcasts one that it finds under
+``spark.sql.autoBroadcastJoinThreshold``. Otherwise it shuffles, and adaptive execution splits a hot key.
+"""
 
 from collections.abc import Sequence
 
@@ -10,20 +14,24 @@ def attach(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], match_nulls
     """Add the columns of ``lookup``, which has at most one row per key, to every row of ``facts``.
 
     Rows without a match get nulls, and columns of the same name in ``facts`` are replaced. A null key
-    matches nothing unless ``match_nulls`` is set. Without keys the lookup is one row that applies to all.
-
-    Lookups grow with the data, so none is forced into a broadcast: Spark broadcasts one that it finds
-    under ``spark.sql.autoBroadcastJoinThreshold`` and shuffles otherwise. Adaptive execution splits a hot
-    key only if both sides come straight from the join's own shuffle, which a lookup aggregated on the
-    same keys would skip. Rebalancing it first keeps that shuffle in the plan.
+    matches nothing unless ``match_nulls`` is set.
     """
     added = [name for name in lookup.columns if name not in keys]
-    if not keys:
-        only_row = lookup.select(F.struct(*added)).scalar()
-        return facts.drop(*added).withColumn("_lookup", only_row).select("*", "_lookup.*").drop("_lookup")
-
     own_keys = {key: f"_lookup_{key}" for key in keys}
     equal = F.equal_null if match_nulls else lambda left, right: left == right
     matches = [equal(F.col(key), F.col(own_key)) for key, own_key in own_keys.items()]
-    spread = lookup.withColumnsRenamed(own_keys).hint("rebalance")
-    return facts.drop(*added).join(spread, matches, "left").drop(*own_keys.values())
+    return facts.drop(*added).join(lookup.withColumnsRenamed(own_keys), matches, "left").drop(*own_keys.values())
+
+
+def attach_summary(
+    facts: DataFrame, summary: DataFrame, keys: Sequence[str] = (), match_nulls: bool = False
+) -> DataFrame:
+    """``attach`` for a lookup that was just aggregated on ``keys``, and facts that may crowd on one key.
+
+    A hot key is split only if both sides come straight from the join's own shuffle, which such a lookup would
+    skip. Rebalancing it keeps that shuffle in the plan. Without keys the summary is one row that applies to all.
+    """
+    if keys:
+        return attach(facts, summary.hint("rebalance"), keys, match_nulls)
+    only_row = summary.select(F.struct(*summary.columns)).scalar()
+    return facts.drop(*summary.columns).withColumn("_lookup", only_row).select("*", "_lookup.*").drop("_lookup")

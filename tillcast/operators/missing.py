@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from tillcast.functions.numeric import measure
-from tillcast.operators.joins import attach
+from tillcast.operators.joins import attach_summary
 from tillcast.operators.reshape import numeric_columns
 
 
@@ -36,7 +36,7 @@ def impute_means(
     fitted_on = df if fitted_on is None else fitted_on
     means = fitted_on.agg(*[F.avg(measure(name)).alias(f"_mean_{name}") for name in columns])
     filled = {name: F.coalesce(measure(name), f"_mean_{name}") for name in columns}
-    return attach(df, means, ()).withColumns(filled).drop(*means.columns)
+    return attach_summary(df, means).withColumns(filled).drop(*means.columns)
 
 
 def drop_missing_target(df: DataFrame, target: str) -> DataFrame:

@@ -5,10 +5,10 @@ of similar size, whatever their keys. Each block is processed alone and correcte
 from every block before it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
@@ -55,46 +55,57 @@ def running_counts(blocks: DataFrame, group_cols: Sequence[str], count_cols: Seq
 
     ``blocks`` must have been sorted by the group columns first.
     """
-    keys = [BLOCK, *group_cols]
+    so_far, whole_block = _within_block(group_cols)
     earlier_blocks, all_blocks = _across_blocks(group_cols)
-    sums = blocks.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in count_cols])
-    carried = sums.select(
-        *keys,
-        *[or_zero(F.sum(name).over(earlier_blocks)).alias(f"{name}_so_far") for name in count_cols],
-        *[F.sum(name).over(all_blocks).alias(f"{name}_total") for name in count_cols],
-    )
-    so_far = _within_block(group_cols)
-    return attach(blocks, carried, keys, match_nulls=True).withColumns(
-        {f"{name}_so_far": F.col(f"{name}_so_far") + F.sum(name).over(so_far) for name in count_cols}
-    )
+    carried, counts = {}, {}
+    for name in count_cols:
+        carried[f"{name}_so_far"] = F.sum(name).over(earlier_blocks)
+        carried[f"{name}_total"] = F.sum(name).over(all_blocks)
+        counts[f"{name}_so_far"] = or_zero(f"{name}_so_far") + F.sum(name).over(so_far)
+        counts[f"{name}_total"] = F.coalesce(f"{name}_total", F.sum(name).over(whole_block))
+    sums = [F.sum(name).alias(name) for name in count_cols]
+    return _carry_over(blocks, group_cols, sums, carried).withColumns(counts)
 
 
-def fill_blocks(
-    blocks: DataFrame, group_cols: Sequence[str], columns: Sequence[str], backward: bool
-) -> DataFrame:
+def fill_blocks(blocks: DataFrame, group_cols: Sequence[str], columns: Sequence[str], backward: bool) -> DataFrame:
     """Fill nulls with the group's nearest earlier value and, if ``backward``, leading ones with its first."""
-    keys = [BLOCK, *group_cols]
+    so_far, whole_block = _within_block(group_cols)
     earlier_blocks, all_blocks = _across_blocks(group_cols)
-    ends = []
-    carried = {}
+    ends, carried, filled = [], {}, {}
     for name in columns:
         place = F.when(F.col(name).isNotNull(), F.col(ROW_ORDER))
         ends += [F.min_by(name, place).alias(f"_first_{name}"), F.max_by(name, place).alias(f"_last_{name}")]
-        value = F.last(f"_last_{name}", ignorenulls=True).over(earlier_blocks)
+        elsewhere = [F.last(f"_last_{name}", ignorenulls=True).over(earlier_blocks)]
+        choices = [F.last(name, ignorenulls=True).over(so_far), F.col(f"_carried_{name}")]
         if backward:
-            value = F.coalesce(value, F.first(f"_first_{name}", ignorenulls=True).over(all_blocks))
-        carried[f"_carried_{name}"] = value
+            elsewhere.append(F.first(f"_first_{name}", ignorenulls=True).over(all_blocks))
+            choices.append(F.first(name, ignorenulls=True).over(whole_block))
+        carried[f"_carried_{name}"] = F.coalesce(*elsewhere)
+        filled[name] = F.coalesce(*choices)
+    return _carry_over(blocks, group_cols, ends, carried).withColumns(filled).drop(*carried)
 
-    summaries = blocks.groupBy(*keys).agg(*ends).withColumns(carried).select(*keys, *carried)
-    so_far = _within_block(group_cols)
-    filled = {
-        name: F.coalesce(F.last(name, ignorenulls=True).over(so_far), f"_carried_{name}") for name in columns
-    }
-    return attach(blocks, summaries, keys, match_nulls=True).withColumns(filled).drop(*carried)
 
+def _carry_over(
+    blocks: DataFrame, group_cols: Sequence[str], summary: Sequence[Column], carried: Mapping[str, Column]
+) -> DataFrame:
+    """Add ``carried``, computed over each block's ``summary`` of a group; null if the group lies in one block.
 
-def _within_block(group_cols: Sequence[str]) -> WindowSpec:
-    return Window.partitionBy(BLOCK, *group_cols).orderBy(ROW_ORDER).rowsBetween(Window.unboundedPreceding, 0)
+    Only one group can cross the limit between two blocks, so at most two rows per block are broadcast.
+    """
+    keys = [BLOCK, *group_cols]
+    _, all_blocks = _across_blocks(group_cols)
+    summaries = blocks.groupBy(*keys).agg(*summary).withColumns({**carried, "_blocks": F.count("*").over(all_blocks)})
+    crossing = summaries.where(F.col("_blocks") > 1).select(*keys, *carried)
+    return attach(blocks, F.broadcast(crossing), keys, match_nulls=True)
+
+
+def _within_block(group_cols: Sequence[str]) -> tuple[WindowSpec, WindowSpec]:
+    """Frames over a group's rows in one block: those up to the current row, and all."""
+    in_order = Window.partitionBy(BLOCK, *group_cols).orderBy(ROW_ORDER)
+    return (
+        in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow),
+        in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing),
+    )
 
 
 def _across_blocks(group_cols: Sequence[str]) -> tuple[WindowSpec, WindowSpec]:

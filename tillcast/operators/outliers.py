@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.numeric import measure, total
-from tillcast.operators.joins import attach
+from tillcast.operators.joins import attach_summary
 from tillcast.operators.quantiles import Distribution
 from tillcast.operators.reshape import aggregate_per_column
 
@@ -24,7 +24,7 @@ def iqr_outliers(distribution: Distribution, tolerance: float = 0.0) -> DataFram
     fences = distribution.quantiles(QUARTILES).withColumns({"lower_bound": lower, "upper_bound": upper})
     outside = ~F.col("value").between(F.col("lower_bound") - tolerance, F.col("upper_bound") + tolerance)
     return (
-        attach(distribution.blocks, fences, distribution.group_cols, match_nulls=True)
+        attach_summary(distribution.blocks, fences, distribution.group_cols, match_nulls=True)
         .groupBy(*fences.columns)
         .agg(total(F.when(outside, F.col("frequency"))).alias("outliers"), F.count("*").alias("unique_values"))
     )

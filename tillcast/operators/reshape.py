@@ -34,6 +34,11 @@ def stack(frames: Mapping[str, DataFrame], name_col: str) -> DataFrame:
     return union_all(df.select(F.lit(name).alias(name_col), "*") for name, df in frames.items())
 
 
+def lead_with(df: DataFrame, names: Iterable[str]) -> DataFrame:
+    """Put the named columns first; the others keep their order."""
+    return df.select(*dict.fromkeys([*names, *df.columns]))
+
+
 def melt_measures(df: DataFrame, columns: Sequence[str], id_cols: Sequence[str] = ()) -> DataFrame:
     """One row per cell of the numeric ``columns``: ``column_name`` and ``value``, with NaN as null."""
     measures = df.select(*id_cols, *[measure(name).alias(name) for name in columns])

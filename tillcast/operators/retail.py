@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillcast.functions import demand
 from tillcast.functions.numeric import EPSILON, measure, or_zero
-from tillcast.operators.joins import attach
+from tillcast.operators.joins import attach, attach_summary
 from tillcast.operators.missing import drop_missing_keys, nan_to_null
 from tillcast.operators.rollups import OFFER_DAY, STORE_DAY, summarize_traffic
 from tillcast.session import wide_task_count
@@ -40,9 +40,11 @@ def add_days_of_supply(inventory: DataFrame, sales: DataFrame) -> DataFrame:
     """Add the day's ``quantity_sold`` and how long the stock lasts at that rate, or at one unit a day."""
     keys = ["date", "store_id", "product_id"]
     sold = sales.groupBy(*keys).agg(F.sum("quantity_sold").alias("quantity_sold"))
+    # Stock is counted on few days. Both sides are partitioned alike here, so the rest goes without a shuffle.
+    sold = sold.join(inventory.select(*keys).distinct(), keys, "left_semi")
     quantity = or_zero("quantity_sold")
     lasts = F.col("inventory_level") / F.greatest(quantity, F.lit(1))
-    return attach(inventory, sold, keys).withColumns({"quantity_sold": quantity, "days_of_supply": lasts})
+    return attach_summary(inventory, sold, keys).withColumns({"quantity_sold": quantity, "days_of_supply": lasts})
 
 
 def ruling_promotions(promotions: DataFrame) -> DataFrame:
@@ -56,7 +58,7 @@ def add_promotion_uplift(facts: DataFrame, promotions: DataFrame) -> DataFrame:
     """Add the ruling offer's id and discount, and the ``promotion_factor`` by which it lifts demand."""
     discount = or_zero("promotion_discount")
     uplift = {"promotion_discount": discount, "promotion_factor": demand.promotion_factor(discount)}
-    return attach(facts, ruling_promotions(promotions), OFFER_DAY).withColumns(uplift)
+    return attach_summary(facts, ruling_promotions(promotions), OFFER_DAY).withColumns(uplift)
 
 
 def add_event_impact(facts: DataFrame, events: DataFrame) -> DataFrame:
@@ -73,7 +75,7 @@ def add_event_impact(facts: DataFrame, events: DataFrame) -> DataFrame:
         "event_type": event["event_type"],
         "event_factor": demand.event_factor(event["impact"]),
     }
-    return attach(facts, ruling, STORE_DAY).withColumns(columns).drop("_event")
+    return attach_summary(facts, ruling, STORE_DAY).withColumns(columns).drop("_event")
 
 
 def add_calendar_factors(facts: DataFrame, products: DataFrame) -> DataFrame:
@@ -115,8 +117,8 @@ def expected_demand(
         .withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
     )
     product_slices = (
-        add_product_attributes(attach(carried, slices, ["store_id"]), products, "price", "seasonality")
-        .transform(attach, offers, ["product_id"])
+        add_product_attributes(attach_summary(carried, slices, ["store_id"]), products, "price", "seasonality")
+        .transform(attach_summary, offers, ["product_id"])
         .withColumn("slice", F.pmod(F.xxhash64("product_id"), F.col("slices")))
         .repartition(wide_task_count(traffic.sparkSession), "store_id", "slice")
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.numeric import measure, or_zero, total
-from tillcast.operators.joins import attach
+from tillcast.operators.joins import attach, attach_summary
 from tillcast.operators.missing import drop_missing_keys
 from tillcast.operators.series import Series
 
@@ -60,15 +60,14 @@ def add_promotion_flag(product_days: DataFrame, promotions: DataFrame | None) ->
     if promotions is None:
         return product_days.withColumn("has_promotion", F.lit(0))
     offers = summarize_promotions(promotions).drop("discount_percent")
-    return attach(product_days, offers, OFFER_DAY).withColumn("has_promotion", or_zero("has_promotion"))
+    return attach_summary(product_days, offers, OFFER_DAY).withColumn("has_promotion", or_zero("has_promotion"))
 
 
-def add_traffic(df: DataFrame, traffic: DataFrame | None) -> DataFrame:
+def add_traffic(product_days: DataFrame, traffic: DataFrame | None) -> DataFrame:
     """Add the store-day's ``customer_traffic`` and ``is_holiday``; both are null if it was not counted."""
     if traffic is None:
-        unknown = F.lit(None)
-        return df.withColumns({"customer_traffic": unknown.cast("long"), "is_holiday": unknown.cast("boolean")})
-    return attach(df, summarize_traffic(traffic), STORE_DAY)
+        return _uncounted(product_days)
+    return attach_summary(product_days, summarize_traffic(traffic), STORE_DAY)
 
 
 def roll_up_store_days(
@@ -76,7 +75,7 @@ def roll_up_store_days(
 ) -> DataFrame:
     """Totals per day and store, with the share of its product-days on promotion, traffic and holiday.
 
-    Traffic is constant within a store-day, so it is joined after the rollup, to far fewer rows.
+    Traffic is constant within a store-day, so it is joined after the rollup, which has partitioned for it already.
     """
     store_days = (
         add_promotion_flag(product_days, promotions)
@@ -88,7 +87,7 @@ def roll_up_store_days(
             total("profit").alias("profit"),
         )
     )
-    return add_traffic(store_days, traffic)
+    return _uncounted(store_days) if traffic is None else attach(store_days, summarize_traffic(traffic), STORE_DAY)
 
 
 def build_training_table(
@@ -96,3 +95,8 @@ def build_training_table(
 ) -> DataFrame:
     """The store-day table that models train on. Promotions and traffic are optional."""
     return roll_up_store_days(roll_up_product_days(sales), promotions, traffic)
+
+
+def _uncounted(df: DataFrame) -> DataFrame:
+    unknown = F.lit(None)
+    return df.withColumns({"customer_traffic": unknown.cast("long"), "is_holiday": unknown.cast("boolean")})

@@ -20,7 +20,7 @@ from pyspark.sql.types import (
 from tillcast.config import Contract
 from tillcast.functions.numeric import broken_bound, measure
 from tillcast.functions.text import names_where, parse
-from tillcast.operators.joins import attach
+from tillcast.operators.joins import attach_summary
 from tillcast.operators.reshape import aggregate_per_column, named
 
 
@@ -124,7 +124,7 @@ def coerce_groups(df: DataFrame, contract: Contract, group_cols: Sequence[str],
         has_failed = F.array_contains("_failed", name)
         typed[name] = F.when(has_failed, None).otherwise(typed_cell(df, name, type_name))
         texts[f"{name}_text"] = F.when(has_failed, cell(df, name).cast("string"))
-    return attach(df, failed, group_cols, match_nulls=True).withColumns(typed | texts).drop("_failed")
+    return attach_summary(df, failed, group_cols, match_nulls=True).withColumns(typed | texts).drop("_failed")
 
 
 def list_violations(df: DataFrame, contract: Contract, id_cols: Sequence[str]) -> DataFrame:

@@ -8,8 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
-from tillcast.operators.joins import attach
+from tillcast.operators.joins import attach_summary
 from tillcast.operators.ordering import BLOCK, ROW_ORDER, fill_blocks, number_blocks, sort_into_blocks
+from tillcast.session import wide_task_count
+from tillcast.sources.workspace import materialize
 
 _TABLE_POSITION = "_table_position"
 
@@ -68,7 +70,8 @@ class DailySeries(Series):
         return Window.partitionBy(*self.group_cols).orderBy(F.asc_nulls_last(self.date_col))
 
     def arranged(self, df: DataFrame, steps: Step) -> DataFrame:
-        return steps(df)
+        # The rows are shuffled while narrow and grow many times wider in the steps.
+        return steps(df.repartition(wide_task_count(df.sparkSession), *self.group_cols) if self.group_cols else df)
 
     def trailing(self, df: DataFrame, lookback: int, step: TrailingStep) -> DataFrame:
         return step(df, self)
@@ -127,7 +130,7 @@ class LongSeries(Series):
             if not self.group_cols:
                 return rows.withColumn(name, F.col(_TABLE_POSITION))
             starts = rows.groupBy(*self.group_cols).agg(F.min(_TABLE_POSITION).alias(name))
-            rows = attach(rows, starts, self.group_cols, match_nulls=True)
+            rows = attach_summary(rows, starts, self.group_cols, match_nulls=True)
             return rows.withColumn(name, F.col(_TABLE_POSITION) - F.col(name))
 
         return self.arranged(df, from_series_start)
@@ -135,6 +138,8 @@ class LongSeries(Series):
     def filled(self, df: DataFrame, columns: Sequence[str], backward: bool = False) -> DataFrame:
         if not columns:
             return df
+        # Filling reads its input twice, so the result of earlier steps is stored and not computed again.
+        df = materialize(df, "unfilled") if _TABLE_POSITION in df.columns else df
         return self.arranged(df, lambda rows: fill_blocks(rows, self.group_cols, columns, backward))
 
 

@@ -6,6 +6,7 @@ Lags, windows and spans count rows, not days, and a row with a missing target ta
 
 import math
 from collections.abc import Callable, Iterator, Sequence
+from itertools import product
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -40,13 +41,7 @@ def rolling_name(target: str, rows: int, statistic: str) -> str:
 
 def add_lags(df: DataFrame, series: Series, target: str, lags: Sequence[int]) -> DataFrame:
     """Add the target of each given number of rows earlier; null where the series is too short."""
-    value = measure(target)
-
-    def step(rows: DataFrame, stretch: DailySeries) -> DataFrame:
-        window = stretch.window
-        return rows.withColumns({lag_name(target, lag): F.lag(value, lag).over(window) for lag in lags})
-
-    return series.trailing(df, max(lags, default=0), step)
+    return add_lags_and_rolling(df, series, target, lags, (), ())
 
 
 def add_rolling(
@@ -61,37 +56,48 @@ def add_rolling(
 
     One value is enough, except for ``std`` and ``var``, which are the sample forms and need two.
     """
+    return add_lags_and_rolling(df, series, target, (), windows, statistics, leak_free)
+
+
+def add_lags_and_rolling(
+    df: DataFrame,
+    series: Series,
+    target: str,
+    lags: Sequence[int],
+    windows: Sequence[int],
+    statistics: Sequence[str],
+    leak_free: bool = False,
+) -> DataFrame:
+    """``add_lags`` and ``add_rolling`` in a single pass over each series."""
     unknown = [name for name in statistics if name not in ROLLING_STATISTICS]
     if unknown:
         raise ValueError(f"Unknown rolling statistics: {', '.join(unknown)}")
     value = F.col("_value")
+    medians = [rolling_name(target, size, "median") for size in windows if "median" in statistics]
 
     def step(rows: DataFrame, stretch: DailySeries) -> DataFrame:
+        window = stretch.window
         frames = {size: _frame(stretch, size, leak_free) for size in windows}
-        features = {
-            rolling_name(target, size, name): (
-                median_of_sorted(F.col(f"_sorted_{size}"))
-                if name == "median"
-                else _AGGREGATES[name](value).over(frame).cast("double")
-            )
-            for size, frame in frames.items()
-            for name in statistics
-        }
-        rows = rows.withColumn("_value", measure(target))
-        sorted_frames = _sorted_frames(value, frames) if "median" in statistics else {}
-        return rows.withColumns(sorted_frames).withColumns(features).drop("_value", *sorted_frames)
-
-    return series.trailing(df, max(windows), step) if windows else df
-
-
-def _sorted_frames(value: Column, frames: dict[int, WindowSpec]) -> dict[str, Column]:
-    """The sorted non-null values of each frame, cut from the tail of one list for the widest frame."""
-    widest = F.collect_list(value).over(frames[max(frames)])
-    columns = {}
-    for size, frame in frames.items():
-        count = F.count(value).over(frame).cast("int")
-        columns[f"_sorted_{size}"] = F.sort_array(F.slice(widest, F.size(widest) - count + 1, count))
-    return columns
+        features = {lag_name(target, lag): F.lag(value, lag).over(window) for lag in lags}
+        for (size, frame), name in product(frames.items(), statistics):
+            # A median starts as its frame's number of values, which it then takes from the widest frame's list.
+            aggregate = F.count if name == "median" else _AGGREGATES[name]
+            features[rolling_name(target, size, name)] = aggregate(value).over(frame).cast("double")
+        if medians:
+            features["_recent"] = F.collect_list(value).over(frames[max(windows)])
+        return (
+            rows.withColumn("_value", measure(target))
+            .withColumns(features)
+            .withColumns({name: _sorted_tail(F.col("_recent"), F.col(name).cast("int")) for name in medians})
+            .withColumns({name: median_of_sorted(F.col(name)) for name in medians})
+            .drop("_value", "_recent")
+        )
+
+    return series.trailing(df, max([*lags, *windows]), step) if lags or windows else df
+
+
+def _sorted_tail(values: Column, count: Column) -> Column:
+    return F.sort_array(F.slice(values, F.size(values) - count + 1, count))
 
 
 def add_trend(df: DataFrame, series: Series) -> DataFrame:
@@ -142,21 +148,26 @@ def add_ewm(
     spans_by_name = {f"{target}_ewm_{span}": span for span in spans}
 
     def step(rows: DataFrame, stretch: DailySeries) -> DataFrame:
-        rows = rows.drop(*spans_by_name)
+        rows = rows.drop(*spans_by_name).withColumn("_value", _earlier(target, stretch, int(leak_free)))
         schema = StructType([*rows.schema, *[StructField(name, DoubleType()) for name in spans_by_name]])
-        marked = rows.withColumns(
-            {"_value": _earlier(target, stretch, int(leak_free)), "_row": F.row_number().over(stretch.window)}
-        )
+        marked = rows.withColumn("_row", F.row_number().over(stretch.window))
         in_order = marked.sortWithinPartitions(*stretch.group_cols, F.asc_nulls_last(stretch.date_col))
         return in_order.mapInArrow(_smoother(spans_by_name), schema)
 
-    # However nulls are spread, a value's weight shrinks by at least exp(-a*a) per row, so after this
-    # many rows it is below what a double can resolve.
-    memory = math.ceil(64 * math.log(2) * ((max(spans) + 1) / 2) ** 2)
     if isinstance(series, DailySeries):
-        return series.trailing(df, memory, step)
-    # A segment that lies inside a long run of nulls sees no value and takes the average from before it.
-    return series.arranged(df, lambda rows: series.filled(series.trailing(rows, memory, step), [*spans_by_name]))
+        return step(df, series).drop("_value")
+
+    # However nulls are spread, a value's weight in a later one's average shrinks by at least exp(-a*a) per
+    # row between them, so after this many rows it is below what a double can resolve.
+    memory = math.ceil(64 * math.log(2) * ((max(spans) + 1) / 2) ** 2)
+
+    def by_segment(rows: DataFrame) -> DataFrame:
+        # That bound holds for rows with a value. The others repeat an average from any distance.
+        at_values = {name: F.when(F.col("_value").isNotNull(), F.col(name)) for name in spans_by_name}
+        averaged = series.trailing(rows, memory, step).withColumns(at_values).drop("_value")
+        return series.filled(averaged, [*spans_by_name])
+
+    return series.arranged(df, by_segment)
 
 
 def _smoother(spans_by_name: dict[str, int]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -165,7 +176,7 @@ def _smoother(spans_by_name: dict[str, int]) -> Callable[[Iterator[pa.RecordBatc
     def with_averages(stretches: pa.RecordBatch) -> pa.RecordBatch:
         stretch_number = (stretches["_row"].to_numpy() == 1).cumsum()
         values = stretches["_value"].to_pandas().groupby(stretch_number)
-        result = stretches.drop_columns(["_value", "_row"])
+        result = stretches.drop_columns(["_row"])
         for name, span in spans_by_name.items():
             averages = values.ewm(span=span, adjust=False).mean()
             result = result.append_column(name, pa.array(averages, pa.float64()))

@@ -51,9 +51,39 @@ UNGROUPED_SERIES_FEATURES_SQL = "SELECT * FROM " + with_columns(
     _PRODUCT_DAYS, {"trend": "row_number() OVER w - 1"} | lags() | rolling(["mean"]), _AS_ONE_SERIES
 )
 
-UNGROUPED_SMOOTHED_FEATURES_SQL = "SELECT * FROM " + with_columns(
-    with_filled_columns(_PRODUCT_DAYS, lags(), _AS_ONE_SERIES), _WEIGHTED_AVERAGES, _AS_ONE_SERIES
+
+def _unrolled_average(span: int) -> str:
+    """The weighted average at each ``place`` of ``known``, as a sum, since a fold per row would be quadratic.
+
+    ``faded`` is the logarithm of the weight that the first value has left. Each value leaves at most 13/15 of
+    the weight to those before it, so the terms more than 300 values back vanish in a double.
+    """
+    a = f"(2 / {span + 1})"
+    return f"""(
+        WITH terms AS (
+            SELECT place, nth, CASE WHEN nth = 1 THEN sales ELSE sales * {a} / ((1 - {a}) ** gap + {a}) END AS term,
+                   coalesce(fsum(gap * ln(1 - {a}) - ln((1 - {a}) ** gap + {a})) OVER (ORDER BY nth), 0) AS faded
+            FROM known
+        )
+        SELECT now.place, sum(past.term * exp(now.faded - past.faded)) AS sales_ewm_{span}
+        FROM (SELECT *, unnest(range(nth - 300, nth + 1)) AS back FROM terms) now
+        JOIN terms past ON past.nth = now.back GROUP BY ALL
+    )"""
+
+
+UNGROUPED_SMOOTHED_FEATURES_SQL = f"""
+WITH filled AS (
+    SELECT *, row_number() OVER ({_AS_ONE_SERIES}) AS place
+    FROM {with_filled_columns(_PRODUCT_DAYS, lags(), _AS_ONE_SERIES)}
+), known AS (
+    SELECT place, sales, row_number() OVER w AS nth, place - lag(place) OVER w AS gap
+    FROM filled WHERE sales IS NOT NULL WINDOW w AS (ORDER BY place)
 )
+SELECT filled.* EXCLUDE (place), sales_ewm_7, sales_ewm_14
+FROM filled
+ASOF LEFT JOIN {_unrolled_average(7)} week ON filled.place >= week.place
+ASOF LEFT JOIN {_unrolled_average(14)} fortnight ON filled.place >= fortnight.place
+"""
 
 LEAK_FREE_FEATURES_SQL = "SELECT * FROM " + with_filled_columns(
     daily_sales("store_id"), lags() | rolling(skip=1), BY_STORE, backward=False

@@ -10,7 +10,7 @@ from tillcast.operators.rollups import STORE_DAY, daily_revenue
 from tillcast.operators.series import STORES
 from tillcast.operators.splits import split_recent
 from tillcast.plans.outputs import output_folder
-from tillcast.sources.tables import SALES_MEASURES, read_table, read_tables, write_table
+from tillcast.sources.tables import SALES_MEASURES, read_table, read_tables, write_table_once
 
 _TOOL_AND_STORE = ("model_name", "store_id")
 
@@ -51,10 +51,13 @@ def ks_drift_by_product(spark: SparkSession, data_dir: str, settings: Settings =
 def approx_ks_drift(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Drift of the recent days from a small stored summary of history, which later checks can reuse."""
+    """Drift of the recent days from a small stored summary of history.
+
+    Later checks with the same ``output_dir`` reuse the summary and read the measures of the recent days only.
+    """
     history, recent = split_recent(read_table(spark, data_dir, "store_sales"), settings.monitoring.recent_days)
     path = f"{output_folder(spark, output_dir, 'drift')}/baseline_summary"
-    baseline = write_table(drift.summarize_distributions(history, SALES_MEASURES), path)
+    baseline = write_table_once(drift.summarize_distributions(history, SALES_MEASURES), path)
     current = drift.summarize_distributions(recent, SALES_MEASURES)
     return drift.ks_distances_of_summaries(baseline, current, settings.monitoring.drift_threshold)
 

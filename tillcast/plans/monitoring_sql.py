@@ -18,11 +18,12 @@ def _distances(columns: Sequence[str], keys: str) -> str:
            gap / nullif(baseline_count * current_count, 0) AS ks_distance,
            10 * gap > nullif(baseline_count * current_count, 0) AS drift
     FROM (SELECT {keys},
-                 count(*) FILTER (NOT is_current) OVER (PARTITION BY {keys}) AS baseline_count,
-                 count(*) FILTER (is_current) OVER (PARTITION BY {keys}) AS current_count,
-                 count(*) FILTER (NOT is_current) OVER (PARTITION BY {keys} ORDER BY x) AS baseline_below,
-                 count(*) FILTER (is_current) OVER (PARTITION BY {keys} ORDER BY x) AS current_below
-          FROM ({cells}) WHERE x IS NOT NULL)
+                 (sum(earlier) OVER (PARTITION BY {keys}))::BIGINT AS baseline_count,
+                 (sum(recent) OVER (PARTITION BY {keys}))::BIGINT AS current_count,
+                 sum(earlier) OVER up_to_x AS baseline_below, sum(recent) OVER up_to_x AS current_below
+          FROM (SELECT {keys}, x, count(*) FILTER (NOT is_current) AS earlier, count(*) FILTER (is_current) AS recent
+                FROM ({cells}) WHERE x IS NOT NULL GROUP BY ALL)
+          WINDOW up_to_x AS (PARTITION BY {keys} ORDER BY x ROWS UNBOUNDED PRECEDING))
     GROUP BY {keys}, baseline_count, current_count
     """
 

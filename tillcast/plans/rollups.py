@@ -4,12 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.operators import rollups
 from tillcast.operators.continuity import build_dense_panel
-from tillcast.sources.tables import read_table, read_tables
+from tillcast.sources.tables import read_optional_table, read_table, read_tables
 
 
 def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store-day sales with promotion share, traffic and holiday: the table that models train on."""
-    return rollups.build_training_table(*read_tables(spark, data_dir, "store_sales", "promotions", "store_traffic"))
+    """Store-day sales with promotion share, traffic and holiday: the table that models train on.
+
+    Promotions and traffic are optional. Without them the share is 0, and traffic and holiday are null.
+    """
+    promotions, traffic = (read_optional_table(spark, data_dir, name) for name in ("promotions", "store_traffic"))
+    return rollups.build_training_table(read_table(spark, data_dir, "store_sales"), promotions, traffic)
 
 
 def product_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:

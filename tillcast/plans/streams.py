@@ -1,7 +1,8 @@
-"""Jobs that build a streaming job's tables from history, by replaying a raw table in its order of arrival.
+"""Streaming jobs. Each takes in the rows that have arrived since its last run, updates its tables and stops.
 
-Called again with the same ``output_dir``, a job carries on from its saved progress. It then takes in the
-rows that the raw table has gained, and any other files that were put into the folder ``inbox`` there.
+With ``inbox``, a job reads the Parquet files that appear below that folder. Without it, the job catches up with
+the raw table in ``data_dir`` by replaying it in its order of arrival. Progress is saved in ``output_dir``, so give
+every run of a job the same ``output_dir`` and the same source.
 """
 
 import datetime
@@ -17,37 +18,47 @@ from tillcast.functions.numeric import measure, total
 from tillcast.operators.profile import profile_numbers
 from tillcast.operators.reshape import stack
 from tillcast.plans.outputs import output_folder
-from tillcast.sources.tables import read_table, write_table
-from tillcast.streaming.arrivals import replay
+from tillcast.sources.tables import SCHEMAS, read_optional_table, read_table, write_table_once
+from tillcast.streaming.arrivals import read_arrivals, replay
 from tillcast.streaming.intake import SalesIntake, UploadIntake
 from tillcast.streaming.monitors import MeanShiftMonitor, PerformanceMonitor
 from tillcast.streaming.refresh import FeatureRefresh, TrainingTableRefresh
 
+_ARRIVAL_ORDER = {"store_sales": "received_at", "sales_uploads": "row_id"}
 
-def incremental_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+
+def incremental_refresh(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, inbox: str | None = None
+) -> DataFrame:
     """The store-day training table, kept up to date as sales arrive, late ones included."""
     root = output_folder(spark, output_dir, "training-table")
-    sides = (read_table(spark, data_dir, name) for name in ("promotions", "store_traffic"))
+    sides = (read_optional_table(spark, data_dir, name) for name in ("promotions", "store_traffic"))
     refresh = TrainingTableRefresh(spark, root, *sides)
-    _replay_sales(spark, data_dir, root, refresh.run)
+    _feed(spark, data_dir, "store_sales", inbox, root, refresh.run)
     return refresh.table()
 
 
 def stream_feature_refresh(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    inbox: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Store-day lags and rolling means, with later days corrected when a late row changes an earlier one."""
     root = output_folder(spark, output_dir, "feature-table")
     refresh = FeatureRefresh(spark, root, replace(settings.features, rolling_statistics=("mean",)))
-    _replay_sales(spark, data_dir, root, refresh.run)
+    _feed(spark, data_dir, "store_sales", inbox, root, refresh.run)
     return refresh.table()
 
 
-def stream_land_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_land_sales(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, inbox: str | None = None
+) -> DataFrame:
     """Land arriving sales in their daily folders exactly once, and count each day's rows, repeats and late rows."""
     root = output_folder(spark, output_dir, "sales")
     intake = SalesIntake(spark, root)
-    _replay_sales(spark, data_dir, root, intake.run)
+    _feed(spark, data_dir, "store_sales", inbox, root, intake.run)
     return (
         intake.dated()
         .unionByName(intake.undated())
@@ -62,12 +73,16 @@ def stream_land_sales(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def stream_upload_quarantine(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    inbox: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Hold arriving upload rows to the contract, storing the good ones typed and quarantining the rest."""
     root = output_folder(spark, output_dir, "uploads")
     intake = UploadIntake(spark, root, settings.contract)
-    replay(read_table(spark, data_dir, "sales_uploads"), "row_id", f"{root}/inbox", intake.run)
+    _feed(spark, data_dir, "sales_uploads", inbox, root, intake.run)
     outcomes = {
         "accepted": intake.accepted().withColumn("failed_columns", F.lit("")),
         "quarantined": intake.quarantined().select("row_id", "upload_id", "failed_columns"),
@@ -79,6 +94,7 @@ def stream_mean_shift(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
+    inbox: str | None = None,
     settings: Settings = DEFAULTS,
     start: datetime.date = datetime.date(2024, 1, 1),
 ) -> DataFrame:
@@ -86,22 +102,31 @@ def stream_mean_shift(
     root = output_folder(spark, output_dir, "mean-shift")
     watched = ("quantity_sold", "unit_price")
     training = read_table(spark, data_dir, "store_sales").where(F.col("date") < start)
-    statistics = write_table(profile_numbers(training, watched, ["product_id"]), f"{root}/training_statistics")
+    statistics = write_table_once(profile_numbers(training, watched, ["product_id"]), f"{root}/training_statistics")
     monitor = MeanShiftMonitor(spark, root, statistics, watched, settings.monitoring.shift_stds)
-    _replay_sales(spark, data_dir, root, lambda sales: monitor.run(sales.where(F.col("date") >= start)))
+    _feed(spark, data_dir, "store_sales", inbox, root, lambda sales: monitor.run(sales.where(F.col("date") >= start)))
     return monitor.table()
 
 
 def stream_performance_monitor(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    inbox: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Each planning tool's weekly forecast errors and alerts, updated as the actual sales arrive."""
     root = output_folder(spark, output_dir, "performance")
     forecasts = read_table(spark, data_dir, "issued_forecasts")
     monitor = PerformanceMonitor(spark, root, forecasts, settings.monitoring.error_limits)
-    _replay_sales(spark, data_dir, root, monitor.run)
+    _feed(spark, data_dir, "store_sales", inbox, root, monitor.run)
     return monitor.table().drop("mse")
 
 
-def _replay_sales(spark: SparkSession, data_dir: str, root: str, job: Callable[[DataFrame], None]) -> None:
-    replay(read_table(spark, data_dir, "store_sales"), "received_at", f"{root}/inbox", job)
+def _feed(
+    spark: SparkSession, data_dir: str, table: str, inbox: str | None, root: str, job: Callable[[DataFrame], None]
+) -> None:
+    if inbox:
+        job(read_arrivals(spark, inbox, SCHEMAS[table]))
+    else:
+        replay(read_table(spark, data_dir, table), _ARRIVAL_ORDER[table], f"{root}/inbox", job)

@@ -9,7 +9,7 @@ from tillcast.operators import schema
 from tillcast.operators.drift import gate_for_scoring
 from tillcast.operators.profile import profile_numbers
 from tillcast.plans.outputs import output_folder
-from tillcast.sources.tables import read_table, write_table
+from tillcast.sources.tables import read_table, write_table, write_table_once
 
 log = logging.getLogger(__name__)
 
@@ -52,9 +52,12 @@ def range_check(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
 def validate_prediction_data(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Gate each upload before scoring: check its schema, and its means against stored training statistics."""
+    """Gate each upload before scoring: check its schema, and its means against stored training statistics.
+
+    Later calls with the same ``output_dir`` reuse the statistics and do not scan the sales again.
+    """
     training = read_table(spark, data_dir, "store_sales").withColumnRenamed("revenue", "sales")
     statistics = profile_numbers(training, ["sales", "quantity_sold", "discount_percent"])
-    stored = write_table(statistics, f"{output_folder(spark, output_dir, 'uploads')}/training_statistics")
+    stored = write_table_once(statistics, f"{output_folder(spark, output_dir, 'uploads')}/training_statistics")
     uploads = read_table(spark, data_dir, "sales_uploads")
     return gate_for_scoring(uploads, stored, settings.contract, settings.monitoring.shift_stds, _UPLOAD)

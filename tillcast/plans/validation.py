@@ -15,7 +15,7 @@ from tillcast.operators.report import validate
 from tillcast.operators.reshape import melt_measures, stack
 from tillcast.operators.series import CHAIN, STORE_PRODUCTS
 from tillcast.session import side_by_side
-from tillcast.sources.tables import SALES_MEASURES, SIDE_TABLES, read_table, read_tables, table_path
+from tillcast.sources.tables import SALES_MEASURES, SIDE_TABLES, read_as_stored, read_table, read_tables
 
 log = logging.getLogger(__name__)
 
@@ -32,16 +32,15 @@ def audit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and stored columns of the promotions, store events and traffic."""
-    return profile.describe_shapes({name: spark.read.parquet(table_path(data_dir, name)) for name in SIDE_TABLES})
+    return profile.describe_shapes({name: read_as_stored(spark, data_dir, name) for name in SIDE_TABLES})
 
 
 def validation_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The full validation report on sales: size, schema, column quality, ranges and continuity in time.
 
-    The sales are read as stored, since a declared schema would hide a missing column. The time of the run
-    and the data's estimated size are logged and attached to the metadata of the ``value`` column.
+    The time of the run and the data's estimated size are logged and attached to the metadata of ``value``.
     """
-    sales = spark.read.parquet(table_path(data_dir, "store_sales"))
+    sales = read_as_stored(spark, data_dir, "store_sales")
     booked = sales.drop("sale_id", "file_id", "received_at").withColumnRenamed("revenue", "sales")
     report = validate(booked, settings.contract)
     run = {"generated_at": report.generated_at.isoformat(), "estimated_megabytes": report.estimated_megabytes}

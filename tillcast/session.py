@@ -11,11 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# Adaptive execution sizes the shuffles and splits hot join keys; the operators are laid out for it.
 _SESSION_OPTIONS = {
+    # Adaptive execution sizes the shuffles and splits hot join keys; the operators are laid out for it.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Tree learners shuffle large histograms, on which Java serialization spends more time than the learning.
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
+    # One stage of window features needs nearly the default of 100, and evicted classes are compiled per task.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -30,8 +35,9 @@ def build_session(master: str | None = None, options: Mapping[str, str] | None =
 
 
 def wide_task_count(spark: SparkSession) -> int:
-    """Tasks for a stage whose output dwarfs its input, which adaptive execution would size too small."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    """Tasks for a stage whose output dwarfs its input, so that adaptive execution must not merge any."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def side_by_side(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

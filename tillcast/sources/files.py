@@ -14,6 +14,7 @@ from pyspark.sql.types import StructField, StructType
 
 from tillcast.operators.missing import nan_to_null
 from tillcast.operators.reshape import small_table, union_all
+from tillcast.session import wide_task_count
 from tillcast.sources.workspace import materialize
 
 _DESCRIPTION = "file_path string, row_count bigint, column_names array<string>, column_types array<string>"
@@ -27,7 +28,9 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
 
     Markers, checksums and files of zero bytes are left out.
     """
-    return _reader(spark).format("binaryFile").load(_literally(root)).select("_metadata.file_path")
+    files = _reader(spark).format("binaryFile").load(_literally(root))
+    # Spark plans tasks by the files' sizes, which would give every large file one of its own.
+    return files.select("_metadata.file_path").coalesce(wide_task_count(spark))
 
 
 def describe_files(spark: SparkSession, root: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.functions.dates import is_sunday
-from tillcast.operators.joins import attach
+from tillcast.operators.joins import attach_summary
 from tillcast.operators.reshape import stack
 from tillcast.session import side_by_side
 from tillcast.sources.files import list_files
@@ -90,4 +90,4 @@ class LandedDataset:
             F.count_distinct("store_id").alias("n_stores"),
             F.count_distinct("product_id").alias("n_products"),
         )
-        return write_table(attach(sales, file_counts, ()), self.path("manifest"))
+        return write_table(attach_summary(sales, file_counts), self.path("manifest"))

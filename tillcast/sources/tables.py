@@ -14,6 +14,8 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+from tillcast.sources import filesystem
+
 _BOOLEAN, _DATE, _DOUBLE = BooleanType(), DateType(), DoubleType()
 _LONG, _TEXT, _TIME = LongType(), StringType(), TimestampNTZType()
 
@@ -42,17 +44,13 @@ SCHEMAS = {
     "store_traffic": _schema(
         date=_DATE, store_id=_TEXT, customer_traffic=_LONG, weather_impact=_DOUBLE, is_holiday=_BOOLEAN
     ),
-    "inventory": _schema(
-        date=_DATE, store_id=_TEXT, product_id=_TEXT, inventory_level=_LONG, reorder_point=_LONG
-    ),
+    "inventory": _schema(date=_DATE, store_id=_TEXT, product_id=_TEXT, inventory_level=_LONG, reorder_point=_LONG),
     "promotions": _schema(
         promotion_id=_LONG, date=_DATE, product_id=_TEXT, promotion_type=_TEXT, discount_percent=_DOUBLE
     ),
     "store_events": _schema(event_id=_LONG, store_id=_TEXT, date=_DATE, event_type=_TEXT, impact=_DOUBLE),
     "stores": _schema(store_id=_TEXT, location=_TEXT, size=_TEXT, base_traffic=_LONG),
-    "products": _schema(
-        product_id=_TEXT, name=_TEXT, category=_TEXT, price=_LONG, margin=_DOUBLE, seasonality=_TEXT
-    ),
+    "products": _schema(product_id=_TEXT, name=_TEXT, category=_TEXT, price=_LONG, margin=_DOUBLE, seasonality=_TEXT),
     "promotion_rules": _schema(
         rule_id=_LONG,
         promotion_type=_TEXT,
@@ -103,10 +101,20 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a raw table with its declared schema, values unchanged."""
+    """Read a raw table with its declared schema, values unchanged. A column that is not stored reads as null."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_optional_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
+    """Read a raw table if the folder has it."""
+    return read_table(spark, data_dir, name) if filesystem.exists(spark, table_path(data_dir, name)) else None
+
+
+def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a raw table with the columns it really has, for checks that a declared schema would blind."""
+    return spark.read.parquet(table_path(data_dir, name))
+
+
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Read several raw tables, in the order given."""
     return [read_table(spark, data_dir, name) for name in names]
@@ -116,3 +124,11 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     """Store ``df`` as one table in place of its previous version, and return it read back."""
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def write_table_once(df: DataFrame, path: str) -> DataFrame:
+    """The table at ``path``. ``df`` is computed and stored only if no earlier run has completed it."""
+    spark = df.sparkSession
+    if filesystem.exists(spark, f"{path}/_SUCCESS"):
+        return spark.read.schema(df.schema).parquet(path)
+    return write_table(df, path)

@@ -5,6 +5,11 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillcast.sources import filesystem
+
+# Only this process knows the name, so the folder holds nothing but the working tables that it made.
+_OWN_WORKING_FOLDER = f"working-{uuid.uuid4().hex}"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -23,9 +28,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder, below a folder per application that can be expired as one."""
-    application = spark.sparkContext.applicationId
-    return f"{shared_folder(spark)}/tillcast/{application}/{purpose}-{uuid.uuid4().hex}"
+    """An unused path in the shared folder for results that are to outlast the run."""
+    return f"{_application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
@@ -34,14 +38,24 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     The rows are then fixed even if executors are lost, the lineage is cut, and Spark knows the table's
     real size when it decides whether to broadcast it.
     """
-    path = new_folder(df.sparkSession, purpose)
+    path = f"{_application_folder(df.sparkSession)}/{_OWN_WORKING_FOLDER}/{purpose}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def discard_working_tables(spark: SparkSession) -> None:
+    """Remove what ``materialize`` has stored in this run. Frames that were built on it cannot be read again."""
+    file_system, folder = filesystem.resolve(spark, f"{_application_folder(spark)}/{_OWN_WORKING_FOLDER}")
+    file_system.delete(folder, True)
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Checkpoint ``df`` in the shared folder. Unlike ``materialize``, this keeps its partitions as they are."""
     context, folder = df.sparkSession.sparkContext, shared_folder(df.sparkSession)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return df.checkpoint()
+
+
+def _application_folder(spark: SparkSession) -> str:
+    return f"{shared_folder(spark)}/tillcast/{spark.sparkContext.applicationId}"

@@ -51,7 +51,8 @@ class MeanShiftMonitor(MaintainedTable):
             "product_id", "column_name", F.col("mean").alias("train_mean"), F.col("std").alias("train_std")
         )
         shifted = is_shifted(F.col("current_mean"), F.col("train_mean"), F.col("train_std"), self.stds, EPSILON)
-        _replace_weeks(attach(weeks, trained, ["product_id", "column_name"]).withColumn("shifted", shifted), self.table_dir)
+        compared = attach(weeks, trained, ["product_id", "column_name"])
+        _replace_weeks(compared.withColumn("shifted", shifted), self.table_dir)
 
     @property
     def schema(self) -> StructType:

@@ -9,8 +9,9 @@ import datetime
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -89,7 +90,11 @@ class Ledger:
 
     def on_touched_dates(self, df: DataFrame) -> DataFrame:
         """The rows of ``df`` on the dates that the latest batch touched."""
-        return df.where(F.col(self.date_col).isin(self.touched))
+        return df.where(self._is_touched)
+
+    @cached_property
+    def _is_touched(self) -> Column:
+        return F.col(self.date_col).isin(self.touched)
 
 
 def upsert(
