@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillcast.functions.numeric import measure, total
 from tillcast.operators.joins import attach_summary
 from tillcast.operators.quantiles import Distribution
-from tillcast.operators.reshape import aggregate_per_column
+from tillcast.operators.reshape import aggregate_per_column, sketch_per_column
 
 QUARTILES = {"q1": 0.25, "q3": 0.75}
 # A value is an outlier beyond this many interquartile ranges from the quartiles.
@@ -40,7 +40,7 @@ def approximate_iqr_outliers(df: DataFrame, columns: Sequence[str], rank_error:
         for name in columns
     }
     counts = {}
-    for name, quartiles in aggregate_per_column(df, sketch).collect():
+    for name, quartiles in sketch_per_column(df, sketch).collect():
         q1, q3 = (F.lit(quartile).cast("double") for quartile in quartiles or (None, None))
         value = measure(name)
         outliers = F.count_if(~value.between(*_fences(q1, q3)))

@@ -11,6 +11,8 @@ from pyspark.sql.types import NumericType, StructType
 
 from tillcast.functions.numeric import measure
 
+_MAX_SKETCHING_TASKS = 8192
+
 
 def numeric_columns(df: DataFrame) -> list[str]:
     """Names of the integer, floating and decimal columns."""
@@ -54,8 +56,11 @@ def aggregate_per_column(
     df: DataFrame, aggregates: Mapping[str, Mapping[str, Column]], group_cols: Sequence[str] = ()
 ) -> DataFrame:
     """Compute the same-named aggregates for many columns in one pass; one row per group and column_name."""
-    summaries = [
-        F.struct(F.lit(name).alias("column_name"), *named(columns)) for name, columns in aggregates.items()
-    ]
+    summaries = [F.struct(F.lit(name).alias("column_name"), *named(columns)) for name, columns in aggregates.items()]
     wide = df.groupBy(*group_cols).agg(F.array(*summaries).alias("_columns"))
     return wide.select(*group_cols, F.inline("_columns"))
+
+
+def sketch_per_column(df: DataFrame, aggregates: Mapping[str, Mapping[str, Column]]) -> DataFrame:
+    """``aggregate_per_column`` for sketches. One task merges those of all others, so their number is bounded."""
+    return aggregate_per_column(df.coalesce(_MAX_SKETCHING_TASKS), aggregates)

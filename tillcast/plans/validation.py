@@ -16,6 +16,7 @@ from tillcast.operators.reshape import melt_measures, stack
 from tillcast.operators.series import CHAIN, STORE_PRODUCTS
 from tillcast.session import side_by_side
 from tillcast.sources.tables import SALES_MEASURES, SIDE_TABLES, read_as_stored, read_table, read_tables
+from tillcast.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -27,7 +28,7 @@ def audit_sales_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The file audit in one row for the log: files, rows, issue count and the first five issues."""
-    return summarize_audit(audit_sales_files(spark, data_dir))
+    return summarize_audit(materialize(audit_sales_files(spark, data_dir), "audit"))
 
 
 def table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,6 +61,12 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.profile_columns(read_table(spark, data_dir, "store_sales"))
 
 
+def numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, spread and extremes of each sales measure per product: what new sales are compared with."""
+    sales = drop_missing_keys(read_table(spark, data_dir, "store_sales"), ["product_id"])
+    return profile.profile_numbers(sales, SALES_MEASURES, ["product_id"])
+
+
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact null counts and estimated distinct values of every sales column, in one scan."""
     return profile.profile_columns_approximately(read_table(spark, data_dir, "store_sales"))

@@ -160,6 +160,13 @@ COLUMN_PROFILE_SQL = appended(
     for name in ("sale_id", "date", "store_id", "product_id", "category", *MEASURES, "file_id", "received_at")
 )
 
+NUMERIC_PROFILE_SQL = appended(
+    f"""SELECT product_id, '{name}' AS column_name, count(x) AS value_count, avg(x) AS mean, stddev_samp(x) AS std,
+               min(x) AS min, max(x) AS max
+        FROM (SELECT product_id, {number(name)} AS x FROM store_sales WHERE product_id IS NOT NULL) GROUP BY ALL"""
+    for name in MEASURES
+)
+
 DUPLICATE_ROWS_SQL = appended(
     f"SELECT '{name}' AS table_name, count(*) AS total_rows, {_duplicates(feed)} AS duplicate_rows FROM {feed}"
     for name, feed in _FEEDS.items()

@@ -21,6 +21,8 @@ _DESCRIPTION = "file_path string, row_count bigint, column_names array<string>,
 # Spark has no nanosecond timestamps. Their types carry this suffix and are read as tick counts.
 _NANOSECONDS = "_ns"
 _NO_VALUES = "void"
+# Fewer are read in less time than a Python worker needs to start.
+_MIN_FOOTERS_PER_TASK = 500
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
@@ -39,7 +41,9 @@ def describe_files(spark: SparkSession, root: str) -> DataFrame:
     The executors read only the footers, and only once: the result is stored.
     """
     schema = StructType.fromDDL(_DESCRIPTION)
-    footers = list_files(spark, root).mapInArrow(_footer_reader(to_arrow_schema(schema)), schema)
+    files = list_files(spark, root)
+    tasks = files.count() // _MIN_FOOTERS_PER_TASK + 1
+    footers = files.coalesce(tasks).mapInArrow(_footer_reader(to_arrow_schema(schema)), schema)
     return materialize(footers, "footers")
 
 

@@ -4,6 +4,7 @@ import datetime
 import math
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from tillcast.operators.reshape import small_table
 from tillcast.sources import filesystem
 
 # A folder is split into several files above the first size if cores are idle, and always above the second.
-_MIN_ROWS_PER_FILE, _MAX_ROWS_PER_FILE = 50_000, 10_000_000
+_MIN_ROWS_TO_SPLIT, _MAX_ROWS_PER_TASK = 50_000, 10_000_000
 
 
 @dataclass(frozen=True)
@@ -70,26 +71,27 @@ def write_folders(df: DataFrame, root: str, layout: Layout = DAILY, date_col: st
         raise ValueError(f"These columns have the names of folder levels: {', '.join(clashing)}")
     filesystem.make_folder(df.sparkSession, root)
     date = F.col(date_col)
-    rows = _spread_over_files(df.where(date.isNotNull()), layout.period(date)).withColumns(layout.columns(date))
+    rows = _spread_over_tasks(df.where(date.isNotNull()), layout.period(date)).withColumns(layout.columns(date))
     rows.write.option("partitionOverwriteMode", "dynamic").parquet(root, "overwrite", layout.levels)
 
 
-def _spread_over_files(df: DataFrame, period: Column) -> DataFrame:
+def _spread_over_tasks(df: DataFrame, period: Column) -> DataFrame:
+    """Lay the folders end to end and give each task an equal stretch, cutting through large folders only."""
     spark = df.sparkSession
     rows = df.withColumn("_period", period)
-    sizes = dict(rows.groupBy("_period").count().collect())
-    total, cores = sum(sizes.values()), spark.sparkContext.defaultParallelism
-    rows_per_file = min(max(total // cores, _MIN_ROWS_PER_FILE), _MAX_ROWS_PER_FILE)
-    tasks = max(1, min(cores, len(sizes)), math.ceil(total / rows_per_file))
-
-    large = [(start, math.ceil(size / rows_per_file)) for start, size in sizes.items() if size > rows_per_file]
-    if not large:
-        return rows.repartition(tasks, "_period").select(*df.columns)
+    sizes = dict(sorted(rows.groupBy("_period").count().collect()))
+    total = max(1, sum(sizes.values()))
+    rows_per_task = min(math.ceil(total / spark.sparkContext.defaultParallelism), _MAX_ROWS_PER_TASK)
+    largest_whole = max(rows_per_task, _MIN_ROWS_TO_SPLIT)
+    stretches = [
+        (start, offset, size if size > largest_whole else 1)
+        for (start, size), offset in zip(sizes.items(), accumulate(sizes.values(), initial=0), strict=False)
+    ]
     # At most one row per calendar day.
-    file_counts = F.broadcast(small_table(spark, large, "_period date, _files int"))
-    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *df.columns), F.col("_files"))
-    salted = rows.join(file_counts, "_period", "left").withColumn("_salt", salt)
-    return salted.repartition(tasks, "_period", "_salt").select(*df.columns)
+    stretches = F.broadcast(small_table(spark, stretches, "_period date, _offset bigint, _length bigint"))
+    place = F.col("_offset") + F.pmod(F.xxhash64(F.spark_partition_id(), *df.columns), F.col("_length"))
+    placed = rows.join(stretches, "_period", "left").withColumn("_task", (place / rows_per_task).cast("int"))
+    return placed.repartitionById(math.ceil(total / rows_per_task), "_task").select(*df.columns)
 
 
 def list_folders(spark: SparkSession, root: str, layout: Layout = DAILY) -> list[str]:
