@@ -25,6 +25,11 @@ def test_options_reach_the_job_and_the_result_is_shown(spark, small_chain, tmp_p
     assert "promotion_type" in capsys.readouterr().out
 
 
+def test_spark_options_reach_the_session(spark, small_chain):
+    main(["table_shapes", small_chain, "--conf", "spark.tillcast.trial=a=b"])
+    assert spark.conf.get("spark.tillcast.trial") == "a=b"
+
+
 def test_a_job_refuses_options_it_does_not_have(small_chain):
     with pytest.raises(SystemExit):
         main(["training_table", small_chain, "--days", "3"])

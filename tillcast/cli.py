@@ -70,6 +70,9 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("data_dir", help="folder that holds the raw tables as NAME.parquet")
         command.add_argument("--save", metavar="PATH", help="write the result to a new Parquet table, not the screen")
+        command.add_argument(
+            "--conf", action="append", default=[], type=_spark_option, metavar="KEY=VALUE", help="a Spark option"
+        )
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             command.add_argument(
                 f"--{parameter.name.replace('_', '-')}",
@@ -86,7 +89,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tillcast").setLevel(logging.INFO)
     job, destination = JOBS[options.pop("job")], options.pop("save")
-    spark = build_session()
+    spark = build_session(options=dict(options.pop("conf")))
     try:
         result = job(spark, **options)
         if destination:
@@ -95,3 +98,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
             result.show(truncate=False)
     finally:
         discard_working_tables(spark)
+
+
+def _spark_option(text: str) -> tuple[str, str]:
+    key, separator, value = text.partition("=")
+    if not separator:
+        raise argparse.ArgumentTypeError(f"{text} is not KEY=VALUE")
+    return key, value

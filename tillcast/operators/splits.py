@@ -14,6 +14,7 @@ from tillcast.config import DEFAULTS, Settings, TrainingSettings
 from tillcast.operators.features import add_default_features, parse_dates
 from tillcast.operators.missing import drop_missing_target, fillable_columns, impute_means
 from tillcast.operators.ordering import number_rows
+from tillcast.operators.reshape import lead_with
 from tillcast.operators.schema import require_columns
 from tillcast.operators.series import Series
 
@@ -84,9 +85,8 @@ def prepare_training_sets(
     """
     require_columns(df, [*series.key_cols, target, *categorical_cols])
     df = parse_dates(df.drop(*outcome_cols), series.date_col)
-    rows = add_split(df, series.time_order, settings.training)
     keys = [name for name in df.columns if name in series.key_cols]
-    rows = rows.select(*keys, "split", *[name for name in df.columns if name not in keys])
+    rows = lead_with(add_split(df, series.time_order, settings.training), [*keys, "split"])
     features = add_default_features(rows, series, target, settings.features, categorical_cols, leak_free)
 
     if imputed_cols is None:
@@ -96,9 +96,7 @@ def prepare_training_sets(
     return TrainingSets(drop_missing_target(features, target))
 
 
-def add_split(
-    df: DataFrame, order_cols: Sequence[str], settings: TrainingSettings = DEFAULTS.training
-) -> DataFrame:
+def add_split(df: DataFrame, order_cols: Sequence[str], settings: TrainingSettings = DEFAULTS.training) -> DataFrame:
     """Add ``split``: the earliest rows are ``train``, the next ``validation`` and the rest ``test``.
 
     ``order_cols`` is the date followed by the columns that break its ties; nulls come last. The sizes

@@ -15,18 +15,28 @@ _CATEGORIES = ("store_id", "product_id", "category")
 
 
 def date_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Every sales row with its calendar parts and their cyclical encodings."""
+    """Every sales row with its calendar parts and their cyclical encodings.
+
+    The cycles let a model see that December borders on January and Sunday on Monday. An undated row gets nulls, and 0
+    for ``is_weekend``.
+    """
     sales = read_table(spark, data_dir, "store_sales").select("sale_id", "date")
     return add_cycles(add_date_parts(sales, settings.features.date_parts))
 
 
 def holiday_flag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every door count with the store's own holiday flag replaced by the United States federal calendar."""
+    """Every door count with the store's own holiday flag replaced by the United States federal calendar.
+
+    Stores disagree about what a holiday is; one calendar makes them comparable and is known for future dates too.
+    """
     return add_date_parts(read_table(spark, data_dir, "store_traffic").drop("weather_impact"), ["is_holiday"])
 
 
 def interaction_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every sales row with the pairwise crosses of its store, its category and the store's size."""
+    """Every sales row with the pairwise crosses of its store, its category and the store's size.
+
+    A cross lets a model learn that a category sells differently in one store, or in stores of one size.
+    """
     sales, stores = read_tables(spark, data_dir, "store_sales", "stores")
     crossed = ["store_id", "category", "size"]
     sized = add_store_attributes(sales, stores, "size").select("sale_id", *crossed)
@@ -34,19 +44,29 @@ def interaction_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def impute_mean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every sales row with its missing measures replaced by their whole-table means."""
+    """Every sales row with its missing measures replaced by their whole-table means.
+
+    This serves learners that cannot take nulls, and leaves each column's mean as it was.
+    """
     sales = read_table(spark, data_dir, "store_sales")
     return impute_means(sales.select("sale_id", "date", "store_id", "product_id", *SALES_MEASURES), SALES_MEASURES)
 
 
 def label_encode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every sales row with dense integer codes for its store, product and category."""
+    """Every sales row with dense integer codes for its store, product and category.
+
+    Tree learners need numbers. Codes follow the sorted text, so they do not depend on the order of the rows.
+    """
     sales = read_table(spark, data_dir, "store_sales").select("sale_id", *_CATEGORIES)
     return encoding.add_label_codes(sales, _CATEGORIES)
 
 
 def target_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every sales row with the smoothed mean revenue of its store, product and category."""
+    """Every sales row with the smoothed mean revenue of its store, product and category.
+
+    One number per id stands in for thousands of indicator columns. A row's own revenue is part of its encoding;
+    ``target_encoding_holdout`` avoids that.
+    """
     sales = read_table(spark, data_dir, "store_sales").select("sale_id", *_CATEGORIES, "revenue")
     return encoding.add_target_encodings(sales, "revenue", _CATEGORIES).drop("revenue")
 

@@ -16,12 +16,18 @@ _WHOLE_TABLE = LongSeries(tiebreak_cols=STORE_PRODUCTS.group_cols)
 
 
 def lag_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Product-days with the sales of earlier rows of the same store and product."""
+    """Product-days with the sales of earlier rows of the same store and product.
+
+    A lag counts the days on which the product sold. ``calendar_day_features`` counts calendar days instead.
+    """
     return windows.add_lags(_product_days(spark, data_dir), STORE_PRODUCTS, "sales", settings.features.lags)
 
 
 def rolling_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Product-days with the trailing mean, spread, minimum and maximum of their series."""
+    """Product-days with the trailing mean, spread, minimum and maximum of their series.
+
+    They give a model the product's recent level and how much it varies. Each window ends on its own row.
+    """
     sizes, statistics = settings.features.rolling_windows, ["mean", "std", "min", "max"]
     return windows.add_rolling(_product_days(spark, data_dir), STORE_PRODUCTS, "sales", sizes, statistics)
 
@@ -33,30 +39,45 @@ def rolling_median(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 
 
 def ewm_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Product-days with exponentially weighted averages over their series' whole history."""
+    """Product-days with exponentially weighted averages over their series' whole history.
+
+    They follow a change of level sooner than a plain mean does, and no value drops out of them abruptly.
+    """
     return windows.add_ewm(_product_days(spark, data_dir), STORE_PRODUCTS, "sales", settings.features.ewm_spans)
 
 
 def trend_velocity_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Product-days with their position in the series and the first and second difference of sales."""
+    """Product-days with their position in the series and the first and second difference of sales.
+
+    Together they tell a model how long a product has been selling, and whether it is rising or levelling off.
+    """
     with_trend = windows.add_trend(_product_days(spark, data_dir), STORE_PRODUCTS)
     return windows.add_differences(with_trend, STORE_PRODUCTS, "sales")
 
 
 def ratio_to_rolling_mean(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Product-days with their sales relative to the series' recent average."""
+    """Product-days with their sales relative to the series' recent average.
+
+    The ratio puts a good day of a slow seller and of a staple on one scale.
+    """
     sizes = settings.features.ratio_windows
     return windows.add_ratios(_product_days(spark, data_dir), STORE_PRODUCTS, "sales", sizes)
 
 
 def fill_forward_backward(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Product-days with lags and a short rolling spread, their holes filled from the same series."""
+    """Product-days with lags and a short rolling spread, their holes filled from the same series.
+
+    Every series starts with rows that have no history; filling keeps them usable for training.
+    """
     features = replace(settings.features, rolling_windows=(3,), rolling_statistics=("std",))
     return add_filled_history(_product_days(spark, data_dir), STORE_PRODUCTS, settings=features)
 
 
 def ungrouped_series_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Position, lags and rolling means with all product-days taken as one series in date order."""
+    """Position, lags and rolling means with all product-days taken as one series in date order.
+
+    This is what the features mean when no group columns are given. Store and product break ties within a day.
+    """
     features = replace(settings.features, rolling_statistics=("mean",))
 
     def steps(rows: DataFrame) -> DataFrame:

@@ -16,31 +16,46 @@ _TOOL_AND_STORE = ("model_name", "store_id")
 
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Errors of the issued forecasts against actual sales, per planning tool and store."""
+    """Errors of the issued forecasts against actual sales, per planning tool and store.
+
+    Every revision of a forecast is scored. Forecasts for store-days without revenue are left out.
+    """
     return metrics.score_errors(_with_actuals(spark, data_dir), "actual", "predicted_sales", _TOOL_AND_STORE)
 
 
 def performance_alerts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """An alert for each tool, store and error metric that breaks its configured limit."""
+    """An alert for each tool, store and error metric that breaks its configured limit.
+
+    An empty result means that all tools are within their limits. An undefined metric raises nothing.
+    """
     errors = regression_metrics(spark, data_dir)
     return metrics.list_alerts(errors, settings.monitoring.error_limits, _TOOL_AND_STORE)
 
 
 def prediction_intervals(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The recent issued forecasts with bands taken from their tool's earlier errors."""
+    """The recent issued forecasts with bands taken from their tool's earlier errors.
+
+    The tools give single figures; the bands say how far off each has been, without assuming normal errors.
+    """
     earlier, recent = split_recent(_with_actuals(spark, data_dir), settings.monitoring.recent_days)
     levels = settings.forecast.interval_levels
     return metrics.add_bands(recent, earlier, "actual", "predicted_sales", levels, ["model_name"])
 
 
 def ks_drift(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The exact Kolmogorov-Smirnov distance of each sales measure between history and the recent days."""
+    """The exact Kolmogorov-Smirnov distance of each sales measure between history and the recent days.
+
+    It notices any change of a distribution's shape, such as a new discount, and so tells when to retrain.
+    """
     periods = split_recent(read_table(spark, data_dir, "store_sales"), settings.monitoring.recent_days)
     return drift.ks_distances(*periods, SALES_MEASURES, settings.monitoring.drift_threshold)
 
 
 def ks_drift_by_product(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The same distance for the quantities and revenues of each product that has them in both periods."""
+    """The same distance for the quantities and revenues of each product that has them in both periods.
+
+    A price change of one product vanishes in the chain's totals. Small counts give large distances, so weigh them.
+    """
     periods = split_recent(read_table(spark, data_dir, "store_sales"), settings.monitoring.recent_days)
     history, recent = (drop_missing_keys(period, ["product_id"]) for period in periods)
     threshold = settings.monitoring.drift_threshold

@@ -12,7 +12,10 @@ from tillcast.sources.tables import read_table, read_tables, write_table
 
 
 def join_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every sales row with the attributes of its product and its store."""
+    """Every sales row with the attributes of its product and its store.
+
+    The category is the catalog's, not the one the store booked. An unknown id keeps its row and gets nulls.
+    """
     sales, products, stores = read_tables(spark, data_dir, "store_sales", "products", "stores")
     return (
         sales.select("sale_id", "date", "store_id", "product_id")
@@ -22,42 +25,63 @@ def join_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_economics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue, cost and profit of the sold quantities at today's list price and margin."""
+    """Revenue, cost and profit of the sold quantities at today's list price and margin.
+
+    This shows what past volumes and discounts would earn now. Returns and zero quantities are left out.
+    """
     valued = retail.value_at_list_price(*read_tables(spark, data_dir, "store_sales", "products"))
     return valued.select("sale_id", "product_id", "quantity_sold", "list_revenue", "list_cost", "list_profit")
 
 
 def days_of_supply(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many days each counted stock level lasts at that day's sales."""
+    """How many days each counted stock level lasts at that day's sales.
+
+    A low figure warns of an empty shelf. A product that did not sell is taken to sell one unit a day.
+    """
     return retail.add_days_of_supply(*read_tables(spark, data_dir, "inventory", "store_sales"))
 
 
 def promotion_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every sales row with the discount and expected demand uplift of the offer that has priority."""
+    """Every sales row with the discount and expected demand uplift of the offer that has priority.
+
+    Where offers overlap, the lowest ``promotion_id`` rules, even if another discount is deeper.
+    """
     sales, promotions = read_tables(spark, data_dir, "store_sales", "promotions")
     return retail.add_promotion_uplift(sales.select("sale_id", "date", "product_id"), promotions)
 
 
 def store_event_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every counted store-day with the closure or other event that rules it, and its factor on visits."""
+    """Every counted store-day with the closure or other event that rules it, and its factor on visits.
+
+    The factor tells a quiet day that had a known cause from one that did not. It is 1 without an event.
+    """
     traffic, events = read_tables(spark, data_dir, "store_traffic", "store_events")
     return retail.add_event_impact(summarize_traffic(traffic).select(*STORE_DAY), events)
 
 
 def seasonality_factor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every sales row with its product's seasonal index and the weekday index."""
+    """Every sales row with its product's seasonal index and the weekday index.
+
+    Dividing by them takes the calendar's expected effect out of a quantity.
+    """
     sales, products = read_tables(spark, data_dir, "store_sales", "products")
     return retail.add_calendar_factors(sales.select("sale_id", "date", "product_id"), products)
 
 
 def baseline_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every door count beside the visitors that the planning rules expect for the store that day."""
+    """Every door count beside the visitors that the planning rules expect for the store that day.
+
+    A count far from its expectation points to a faulty counter or to an event that nobody recorded.
+    """
     expected = retail.add_expected_traffic(*read_tables(spark, data_dir, "store_traffic", "stores", "store_events"))
     return expected.select(*STORE_DAY, "customer_traffic", "expected_traffic")
 
 
 def baseline_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The demand that the planning rules expect for every stocked product on every counted store-day."""
+    """The demand that the planning rules expect for every stocked product on every counted store-day.
+
+    It needs no sales history, so it also covers new products. ``expected_quantity`` is the demand in whole units.
+    """
     tables = read_tables(spark, data_dir, "store_traffic", "inventory", "stores", "products", "promotions")
     return retail.expected_demand(*tables)
 
@@ -69,7 +93,10 @@ def promotion_calendar(
     start: datetime.date = datetime.date(2024, 1, 1),
     end: datetime.date = datetime.date(2025, 12, 31),
 ) -> DataFrame:
-    """Spell the yearly promotion rules out per day and product, and store the calendar."""
+    """Spell the yearly promotion rules out per day and product, and store the calendar.
+
+    The result has the grain of ``promotions``, so coming offers can be joined to forecasts like past ones to sales.
+    """
     calendar = expand_promotion_rules(read_table(spark, data_dir, "promotion_rules"), start, end)
     return write_table(calendar, f"{output_folder(spark, output_dir, 'calendar')}/promotion_calendar")
 
@@ -87,6 +114,9 @@ def standard_promotion_calendar(
 def expand_store_events(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, end: datetime.date = datetime.date(2024, 12, 31)
 ) -> DataFrame:
-    """Spell the planned closures, renovations and fairs out per day, and store the days."""
+    """Spell the planned closures, renovations and fairs out per day, and store the days.
+
+    The result has the grain of ``store_events``. Overlapping plans all keep their rows.
+    """
     days = expand_planned_events(read_table(spark, data_dir, "planned_events"), end)
     return write_table(days, f"{output_folder(spark, output_dir, 'calendar')}/event_days")

@@ -17,17 +17,27 @@ def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales totals and mean discount and price per day, store, product and category."""
+    """Sales totals and mean discount and price per day, store, product and category.
+
+    Second tills, returns and repeated deliveries merge into one row. Rows that lack one of the four keys are left
+    out.
+    """
     return rollups.roll_up_product_days(read_table(spark, data_dir, "store_sales"))
 
 
 def promotion_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Overlapping offers reduced to the deepest discount per day and product."""
+    """Overlapping offers reduced to the deepest discount per day and product.
+
+    With one row per key, offers can be joined to sales without multiplying them.
+    """
     return rollups.summarize_promotions(read_table(spark, data_dir, "promotions"))
 
 
 def traffic_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Door counts added up to visitors per store and day."""
+    """Door counts added up to visitors per store and day.
+
+    A day is a holiday if any of the store's doors says so.
+    """
     return rollups.summarize_traffic(read_table(spark, data_dir, "store_traffic"))
 
 
@@ -42,5 +52,9 @@ def enriched_product_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dense_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales zero-filled to every day and every product that a store has sold or stocked."""
+    """Sales zero-filled to every day and every product that a store has sold or stocked.
+
+    Tills record no zeros, so a model fitted on their rows alone overestimates slow sellers. ``observed`` marks the
+    days that had a row.
+    """
     return build_dense_panel(*read_tables(spark, data_dir, "store_sales", "inventory"))

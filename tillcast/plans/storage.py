@@ -15,7 +15,10 @@ from tillcast.sources.tables import BOOKED_SALES, read_table
 
 
 def land_retail_dataset(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Land the five raw tables with a manifest, and list the rows and dates in each folder."""
+    """Land the five raw tables with a manifest, and list the rows and dates in each folder.
+
+    Dated folders let later jobs read, and a rerun replace, single days. The listing is read back from the files.
+    """
     landed = _land(spark, data_dir, output_dir)
     landed.write_manifest()
     return landed.folder_contents()
@@ -30,7 +33,10 @@ def dataset_manifest(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def weekly_inventory_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep the Sunday stock counts in weekly folders, and return them with their folder's ISO year and week."""
+    """Keep the Sunday stock counts in weekly folders, and return them with their folder's ISO year and week.
+
+    Stock is a level and cannot be added up, so the week's last day stands for it.
+    """
     root = output_folder(spark, output_dir, "inventory")
     inventory = read_table(spark, data_dir, "inventory")
     write_weekly_snapshot(inventory, root)
@@ -62,7 +68,10 @@ def first_n_partitions(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def order_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number all sales rows in series order, by store, product and date, for export."""
+    """Number all sales rows in series order, by store, product and date, for export.
+
+    ``position`` runs from 0 without gaps, so a consumer can restore the order from any set of files.
+    """
     order = ["store_id", "product_id", "date", "sale_id"]
     sales = nan_to_null(read_table(spark, data_dir, "store_sales").select(*order, "revenue"))
     return number_rows(sales, order).select("position", "sale_id", "store_id", "product_id", "date", "revenue")

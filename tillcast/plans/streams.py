@@ -30,7 +30,10 @@ _ARRIVAL_ORDER = {"store_sales": "received_at", "sales_uploads": "row_id"}
 def incremental_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, inbox: str | None = None
 ) -> DataFrame:
-    """The store-day training table, kept up to date as sales arrive, late ones included."""
+    """The store-day training table, kept up to date as sales arrive, late ones included.
+
+    It equals ``training_table``, but a run rewrites only the days for which sales have come in.
+    """
     root = output_folder(spark, output_dir, "training-table")
     sides = (read_optional_table(spark, data_dir, name) for name in ("promotions", "store_traffic"))
     refresh = TrainingTableRefresh(spark, root, *sides)
@@ -45,7 +48,10 @@ def stream_feature_refresh(
     inbox: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Store-day lags and rolling means, with later days corrected when a late row changes an earlier one."""
+    """Store-day lags and rolling means, with later days corrected when a late row changes an earlier one.
+
+    Models can then read current features without waiting for a batch run over all sales.
+    """
     root = output_folder(spark, output_dir, "feature-table")
     refresh = FeatureRefresh(spark, root, replace(settings.features, rolling_statistics=("mean",)))
     _feed(spark, data_dir, "store_sales", inbox, root, refresh.run)
@@ -79,7 +85,10 @@ def stream_upload_quarantine(
     inbox: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Hold arriving upload rows to the contract, storing the good ones typed and quarantining the rest."""
+    """Hold arriving upload rows to the contract, storing the good ones typed and quarantining the rest.
+
+    A bad line does not hold up the rest of its sheet. The quarantine keeps its text for correction.
+    """
     root = output_folder(spark, output_dir, "uploads")
     intake = UploadIntake(spark, root, settings.contract)
     _feed(spark, data_dir, "sales_uploads", inbox, root, intake.run)
@@ -98,7 +107,10 @@ def stream_mean_shift(
     settings: Settings = DEFAULTS,
     start: datetime.date = datetime.date(2024, 1, 1),
 ) -> DataFrame:
-    """Each product's weekly mean quantity and price from ``start`` on, against its statistics from before."""
+    """Each product's weekly mean quantity and price from ``start`` on, against its statistics from before.
+
+    A week marked ``shifted`` means that a model trained before ``start`` no longer knows the product.
+    """
     root = output_folder(spark, output_dir, "mean-shift")
     watched = ("quantity_sold", "unit_price")
     training = read_table(spark, data_dir, "store_sales").where(F.col("date") < start)
@@ -115,7 +127,10 @@ def stream_performance_monitor(
     inbox: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Each planning tool's weekly forecast errors and alerts, updated as the actual sales arrive."""
+    """Each planning tool's weekly forecast errors and alerts, updated as the actual sales arrive.
+
+    A tool that goes wrong shows within the week. Late sales correct the weeks they belong to.
+    """
     root = output_folder(spark, output_dir, "performance")
     forecasts = read_table(spark, data_dir, "issued_forecasts")
     monitor = PerformanceMonitor(spark, root, forecasts, settings.monitoring.error_limits)

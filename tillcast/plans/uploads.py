@@ -17,7 +17,10 @@ _UPLOAD = ("upload_id",)
 
 
 def validate_upload_schema(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """For each upload and required column: whether it is there and all its values fit its type."""
+    """For each upload and required column: whether it is there and all its values fit its type.
+
+    ``status`` is ``ok``, ``missing`` or ``unconvertible``, and tells the sender which column to correct.
+    """
     verdicts = schema.check_schema(read_table(spark, data_dir, "sales_uploads"), settings.contract, _UPLOAD)
     return verdicts.withColumnRenamed("is_valid", "upload_is_valid")
 
@@ -38,13 +41,19 @@ def coerce_types(
 
 
 def contract_violations(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Every uploaded cell that breaks its declared type or bounds."""
+    """Every uploaded cell that breaks its declared type or bounds.
+
+    Each row names the line, the column, the rule and the text as it was typed, so the sender can fix that cell.
+    """
     uploads = read_table(spark, data_dir, "sales_uploads")
     return schema.list_violations(uploads, settings.contract, ["row_id", *_UPLOAD])
 
 
 def range_check(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The uploads whose least or greatest sales amount leaves the allowed range."""
+    """The uploads whose least or greatest sales amount leaves the allowed range.
+
+    This catches sheets filled in cents or with flipped signs. Text that is no number is left to the schema check.
+    """
     sales_range = Contract(ranges={"sales": settings.contract.ranges["sales"]})
     return schema.range_issues(read_table(spark, data_dir, "sales_uploads"), sales_range, _UPLOAD).drop("column_name")
 

@@ -22,7 +22,10 @@ log = logging.getLogger(__name__)
 
 
 def audit_sales_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every delivered sales file, checked for emptiness, missing required columns and negative amounts."""
+    """Every delivered sales file, checked for emptiness, missing required columns and negative amounts.
+
+    The findings tell which deliveries to ask for again. They neither stop a run nor remove a row.
+    """
     return audit_register(*read_tables(spark, data_dir, "sales_files", "store_sales"))
 
 
@@ -32,7 +35,10 @@ def audit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows and stored columns of the promotions, store events and traffic."""
+    """Rows and stored columns of the promotions, store events and traffic.
+
+    A glance at them before training shows a feed that came empty or has changed its columns.
+    """
     return profile.describe_shapes({name: read_as_stored(spark, data_dir, name) for name in SIDE_TABLES})
 
 
@@ -50,14 +56,20 @@ def validation_report(spark: SparkSession, data_dir: str, settings: Settings = D
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nulls, distinct values, moments, outliers and duplicates of every traffic and inventory column."""
+    """Nulls, distinct values, moments, outliers and duplicates of every traffic and inventory column.
+
+    It is the first place to look for a broken door counter or a doubled stock count. All figures are exact.
+    """
     feeds = ("store_traffic", "inventory")
     profiles = side_by_side(spark, profile.profile_quality, read_tables(spark, data_dir, *feeds))
     return stack(dict(zip(feeds, profiles, strict=True)), "table_name")
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact null counts and exact distinct values of every sales column."""
+    """Exact null counts and exact distinct values of every sales column.
+
+    Exact counts shuffle every distinct value; ``approx_column_profile`` is the cheap routine check.
+    """
     return profile.profile_columns(read_table(spark, data_dir, "store_sales"))
 
 
@@ -73,7 +85,10 @@ def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of each feed that were delivered or entered more than once, whatever number an entry got."""
+    """The rows of each feed that were delivered or entered more than once, whatever number an entry got.
+
+    The rollups count every copy, so this is how far their totals are inflated.
+    """
     feeds = ("store_sales", "store_traffic", "inventory", "promotions", "store_events", "sales_uploads")
     entries = {name: read_table(spark, data_dir, name).drop("promotion_id", "event_id", "row_id") for name in feeds}
     return stack({name: profile.count_duplicates(rows) for name, rows in entries.items()}, "table_name")
@@ -86,24 +101,36 @@ def outliers_iqr(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def outliers_iqr_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's exact revenue quartiles and the revenues beyond the interquartile bounds."""
+    """Each product's exact revenue quartiles and the revenues beyond the interquartile bounds.
+
+    Bounds per product find the bulk order of a cheap article that bounds over all products would miss.
+    """
     sales = drop_missing_keys(read_table(spark, data_dir, "store_sales"), ["product_id"])
     revenues = Distribution.of_values(sales, ["product_id"], "revenue")
     return outliers.iqr_outliers(revenues, tolerance=EPSILON).drop("unique_values")
 
 
 def approx_outliers_iqr(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sales measure's approximate quartiles and the values beyond the interquartile bounds."""
+    """Each sales measure's approximate quartiles and the values beyond the interquartile bounds.
+
+    It sorts nothing, so it suits routine checks where ``outliers_iqr`` would cost too much.
+    """
     return outliers.approximate_iqr_outliers(read_table(spark, data_dir, "store_sales"), SALES_MEASURES)
 
 
 def outliers_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sales measure's mean, spread and values more than three standard deviations out."""
+    """Each sales measure's mean, spread and values more than three standard deviations out.
+
+    Extreme values widen the spread themselves, so this rule tends to report fewer than the interquartile rule.
+    """
     return outliers.zscore_outliers(read_table(spark, data_dir, "store_sales"), SALES_MEASURES)
 
 
 def gaps_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The store-product series that skip days, with the number of gaps and the longest."""
+    """The store-product series that skip days, with the number of gaps and the longest.
+
+    In such a series a lag of seven rows is more than a week, so it may need zero-filling first.
+    """
     return continuity.summarize_gaps(read_table(spark, data_dir, "store_sales"), STORE_PRODUCTS)
 
 
@@ -113,7 +140,10 @@ def gaps_overall(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def date_range_and_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each dated feed's range, and the dates on which it resumed after delivering nothing at all."""
+    """Each dated feed's range, and the dates on which it resumed after delivering nothing at all.
+
+    A day that a whole feed lacks is almost always a lost delivery, and worth a backfill.
+    """
     feeds = ("store_sales", "store_traffic", "inventory")
     coverage = {name: continuity.date_coverage(read_table(spark, data_dir, name)) for name in feeds}
     as_text = F.array_join(F.col("gap_dates").cast("array<string>"), ",")
@@ -121,6 +151,9 @@ def date_range_and_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def explain_store_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days missing from each store's sales, with what tells a closure from lost data."""
+    """The days missing from each store's sales, with what tells a closure from lost data.
+
+    Zero is the right figure for a closed store, but not for one whose doors counted visitors.
+    """
     tables = read_tables(spark, data_dir, "store_sales", "store_events", "store_traffic")
     return continuity.explain_missing_days(*tables)

@@ -16,6 +16,8 @@ _SESSION_OPTIONS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A lookup too large to broadcast is hashed per partition if that fits, which spares sorting the facts.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Tree learners shuffle large histograms, on which Java serialization spends more time than the learning.
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     # One stage of window features needs nearly the default of 100, and evicted classes are compiled per task.
