@@ -122,14 +122,14 @@ def build_feature_table(
     settings: FeatureSettings = DEFAULTS.features,
     categorical_cols: Sequence[str] = (),
 ) -> DataFrame:
-    """The default features, after which the table's own numeric columns, target included, get their means.
+    """The default features, after which holes in the table's own measures, target included, get their means.
 
     The features see the current row's target, so this table describes the past. To forecast, use
     ``tillcast.operators.splits.prepare_training_sets`` with ``leak_free``.
     """
     features = add_default_features(df, series, target, settings, categorical_cols)
-    own_columns = [name for name in fillable_columns(df) if name not in settings.date_parts]
-    return impute_means(features, own_columns, fitted_on=df)
+    kept_as_is = {*series.key_cols, *categorical_cols, *settings.date_parts}
+    return impute_means(features, [name for name in fillable_columns(df) if name not in kept_as_is], fitted_on=df)
 
 
 def add_advanced_features(

@@ -53,21 +53,26 @@ UNGROUPED_SERIES_FEATURES_SQL = "SELECT * FROM " + with_columns(
 
 
 def _unrolled_average(span: int) -> str:
-    """The weighted average at each ``place`` of ``known``, as a sum, since a fold per row would be quadratic.
+    """The weighted average at each ``place`` of ``known`` from running sums, as a fold per row would be quadratic.
 
-    ``faded`` is the logarithm of the weight that the first value has left. Each value leaves at most 13/15 of
-    the weight to those before it, so the terms more than 300 values back vanish in a double.
+    The first value has ``exp(-faded)`` of its weight left. To stay within doubles, the sums restart with a new
+    ``era`` each time ``faded`` grows by 50; what lies two eras back is too small to matter.
     """
     a = f"(2 / {span + 1})"
     return f"""(
         WITH terms AS (
-            SELECT place, nth, CASE WHEN nth = 1 THEN sales ELSE sales * {a} / ((1 - {a}) ** gap + {a}) END AS term,
-                   coalesce(fsum(gap * ln(1 - {a}) - ln((1 - {a}) ** gap + {a})) OVER (ORDER BY nth), 0) AS faded
+            SELECT place, coalesce(sales * {a} / ((1 - {a}) ** gap + {a}), sales) AS term,
+                   coalesce(fsum(ln((1 - {a}) ** gap + {a}) - gap * ln(1 - {a})) OVER (ORDER BY place), 0) AS faded
             FROM known
+        ), sums AS (
+            SELECT place, floor(faded / 50) AS era, exp(faded - 50 * era) AS growth,
+                   sum(term * growth) OVER (PARTITION BY era ORDER BY place) AS so_far
+            FROM terms
+        ), ends AS (
+            SELECT era + 1 AS next_era, arg_max(so_far, place) * exp(-50) AS carried FROM sums GROUP BY era
         )
-        SELECT now.place, sum(past.term * exp(now.faded - past.faded)) AS sales_ewm_{span}
-        FROM (SELECT *, unnest(range(nth - 300, nth + 1)) AS back FROM terms) now
-        JOIN terms past ON past.nth = now.back GROUP BY ALL
+        SELECT place, (so_far + coalesce(carried, 0)) / growth AS sales_ewm_{span}
+        FROM sums LEFT JOIN ends ON era = next_era
     )"""
 
 
@@ -76,8 +81,7 @@ WITH filled AS (
     SELECT *, row_number() OVER ({_AS_ONE_SERIES}) AS place
     FROM {with_filled_columns(_PRODUCT_DAYS, lags(), _AS_ONE_SERIES)}
 ), known AS (
-    SELECT place, sales, row_number() OVER w AS nth, place - lag(place) OVER w AS gap
-    FROM filled WHERE sales IS NOT NULL WINDOW w AS (ORDER BY place)
+    SELECT place, sales, place - lag(place) OVER (ORDER BY place) AS gap FROM filled WHERE sales IS NOT NULL
 )
 SELECT filled.* EXCLUDE (place), sales_ewm_7, sales_ewm_14
 FROM filled

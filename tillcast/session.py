@@ -22,6 +22,8 @@ _SESSION_OPTIONS = {
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     # One stage of window features needs nearly the default of 100, and evicted classes are compiled per task.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM never compiles a longer method, which a wide feature vector would otherwise end up in.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -36,10 +38,19 @@ def build_session(master: str | None = None, options: Mapping[str, str] | None =
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def wide_task_count(spark: SparkSession) -> int:
     """Tasks for a stage whose output dwarfs its input, so that adaptive execution must not merge any."""
-    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+    for key in ("spark.sql.adaptive.coalescePartitions.initialPartitionNum", "spark.sql.shuffle.partitions"):
+        if chosen := spark.conf.get(key, None):
+            return int(chosen)
+    cores = spark.sparkContext.defaultParallelism
+    # A cluster may still be growing, so it gets no fewer than Spark's default.
+    return cores if is_local(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def side_by_side(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

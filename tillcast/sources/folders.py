@@ -8,7 +8,7 @@ from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import IntegerType, IntegralType, StringType, StructField, StructType
 
 from tillcast.functions.dates import iso_week_year, week_start
 from tillcast.operators.reshape import small_table
@@ -89,7 +89,9 @@ def _spread_over_tasks(df: DataFrame, period: Column) -> DataFrame:
     ]
     # At most one row per calendar day.
     stretches = F.broadcast(small_table(spark, stretches, "_period date, _offset bigint, _length bigint"))
-    place = F.col("_offset") + F.pmod(F.xxhash64(F.spark_partition_id(), *df.columns), F.col("_length"))
+    # A repeated task must place each row as before, and a recomputed floating sum may differ in its last digit.
+    stable = [column.name for column in df.schema if isinstance(column.dataType, IntegralType | StringType)]
+    place = F.col("_offset") + F.pmod(F.xxhash64(F.spark_partition_id(), *stable), F.col("_length"))
     placed = rows.join(stretches, "_period", "left").withColumn("_task", (place / rows_per_task).cast("int"))
     return placed.repartitionById(math.ceil(total / rows_per_task), "_task").select(*df.columns)
 

@@ -5,10 +5,11 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillcast.session import is_local
 from tillcast.sources import filesystem
 
-# Only this process knows the name, so the folder holds nothing but the working tables that it made.
-_OWN_WORKING_FOLDER = f"working-{uuid.uuid4().hex}"
+# The folders that `materialize` has made in this run.
+_working_tables: list[str] = []
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -21,15 +22,16 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can read and write")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tillcast-"))
     return context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder for results that are to outlast the run."""
-    return f"{_application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """An unused path in the shared folder, below a folder per application that can be expired as one."""
+    application = spark.sparkContext.applicationId
+    return f"{shared_folder(spark)}/tillcast/{application}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
@@ -38,15 +40,17 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     The rows are then fixed even if executors are lost, the lineage is cut, and Spark knows the table's
     real size when it decides whether to broadcast it.
     """
-    path = f"{_application_folder(df.sparkSession)}/{_OWN_WORKING_FOLDER}/{purpose}-{uuid.uuid4().hex}"
+    path = new_folder(df.sparkSession, purpose)
     df.write.parquet(path)
+    _working_tables.append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def discard_working_tables(spark: SparkSession) -> None:
     """Remove what ``materialize`` has stored in this run. Frames that were built on it cannot be read again."""
-    file_system, folder = filesystem.resolve(spark, f"{_application_folder(spark)}/{_OWN_WORKING_FOLDER}")
-    file_system.delete(folder, True)
+    while _working_tables:
+        file_system, folder = filesystem.resolve(spark, _working_tables.pop())
+        file_system.delete(folder, True)
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
@@ -55,7 +59,3 @@ def checkpoint(df: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return df.checkpoint()
-
-
-def _application_folder(spark: SparkSession) -> str:
-    return f"{shared_folder(spark)}/tillcast/{spark.sparkContext.applicationId}"

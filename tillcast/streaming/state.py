@@ -57,13 +57,13 @@ class MaintainedTable(ABC):
 
 @dataclass(frozen=True)
 class Ledger:
-    """The partial sums of all batches so far, filed by month and batch; ``touched`` are the latest one's dates."""
+    """The partial sums of all batches so far, filed by month and batch. ``batch_id`` is the latest."""
 
     spark: SparkSession
     root: str
     schema: StructType
     date_col: str
-    touched: Sequence[datetime.date]
+    batch_id: int
 
     @classmethod
     def record(cls, partials: DataFrame, batch_id: int, root: str, date_col: str = "date") -> "Ledger":
@@ -74,10 +74,14 @@ class Ledger:
         filesystem.make_folder(spark, root)
         writer = entries.withColumns(folders).sortWithinPartitions(*folders, date_col).write
         writer.option("partitionOverwriteMode", "dynamic").parquet(root, "overwrite", [*folders])
+        return cls(spark, root, entries.schema, date_col, batch_id)
 
-        own_folders = filesystem.glob(spark, f"{root}/*/*/batch={batch_id}")
-        dates = read_paths(spark, own_folders, entries.schema).select(date_col).distinct().collect()
-        return cls(spark, root, entries.schema, date_col, [date for (date,) in dates])
+    @cached_property
+    def touched(self) -> list[datetime.date]:
+        """The dates for which the latest batch has entries."""
+        own_folders = filesystem.glob(self.spark, f"{self.root}/*/*/batch={self.batch_id}")
+        dates = read_paths(self.spark, own_folders, self.schema).select(self.date_col).distinct()
+        return [date for (date,) in dates.collect()]
 
     def touched_entries(self) -> DataFrame:
         """Every batch's entries for the dates that the latest batch touched."""
