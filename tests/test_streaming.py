@@ -1,5 +1,7 @@
 """Streams lose and double nothing across batches, failures and restarts, and rewrite no more than they must."""
 
+import os
+import time
 from dataclasses import replace
 from pathlib import Path
 
@@ -26,6 +28,8 @@ from tillcast.streaming.intake import SalesIntake, UploadIntake
 from tillcast.streaming.monitors import MeanShiftMonitor, PerformanceMonitor
 from tillcast.streaming.refresh import FeatureRefresh, TrainingTableRefresh
 
+pytestmark = pytest.mark.slow
+
 FEATURES = replace(DEFAULTS.features, lags=(1, 2), rolling_windows=(2,))
 ON_TIME = [
     sale(offset, day(offset), store_id=store, revenue=float(offset))
@@ -160,6 +164,17 @@ def test_sales_land_exactly_once_after_a_failed_batch(spark, inbox, tmp_path):
     assert (tmp_path / "sales/dated/year=2024/month=01/day=30").is_dir()
 
 
+def test_a_file_that_was_written_long_before_it_arrived_is_taken_in(spark, inbox, tmp_path):
+    intake = SalesIntake(spark, f"{tmp_path}/sales")
+    inbox.deliver(ON_TIME)
+    intake.run(inbox.stream())
+    inbox.deliver(LATE)
+    months_ago = time.time() - 90 * 86_400
+    os.utime(inbox.folder / "1.parquet", (months_ago, months_ago))
+    intake.run(inbox.stream())
+    assert intake.dated().count() + intake.undated().count() == len(ON_TIME + LATE)
+
+
 def test_quarantined_rows_keep_their_original_text(spark, tmp_path):
     # Made up for the test: one clean row and one with a foreign date and a negative amount.
     rows = [{"row_id": 1, "date": "2024-01-01", "sales": "5"}, {"row_id": 2, "date": "1.1.24 ", "sales": "-5"}]

@@ -28,6 +28,13 @@ def test_one_bad_value_leaves_its_whole_column_unconverted(spark):
     assert [tuple(row) for row in converted.collect()] == [(day(4), "1", 2, 3.5), (None, "store_001", None, None)]
 
 
+def test_a_contract_may_name_its_types_as_pandas_does(spark):
+    table = small_table(spark, [("2024-01-05", "7", "1d")], "date string, store_id string, sales string")
+    contract = Contract(types={"date": "datetime64[ns]", "store_id": "int64", "sales": "float64"})
+    converted, failed = schema.coerce_types(table, contract)
+    assert (tuple(converted.first()), failed) == ((datetime.datetime(2024, 1, 5), 7, "1d"), ["sales"])
+
+
 def test_absent_columns_are_missing_only_if_required(spark):
     contract = Contract(required=("id", "sales"), types={"sales": "double", "tip": "double"})
     verdicts = schema.check_schema(spark.range(3), contract)

@@ -45,6 +45,8 @@ def test_issues_are_reported_but_remove_no_rows(spark, data_dir, tmp_path, caplo
     assert values(table, "sales", "date") == [10, -3]
     assert "'issues_found': 1" in caplog.text and "'table_name': 'store_events'" in caplog.text
     assert values(spark.read.parquet(f"{tmp_path}/out/runs/week-1/audit"), "issue_count", "file_path") == [0, 1]
+    assert values(spark.read.parquet(f"{tmp_path}/out/runs/week-1/audit_summary"), "total_rows") == [2]
+    assert values(spark.read.parquet(f"{tmp_path}/out/runs/week-1/table_shapes"), "column_count") == [5, 5, 5]
 
 
 def test_a_failed_stage_is_retried_alone(spark, data_dir, outage):

@@ -8,6 +8,9 @@ from typing import Any
 
 import yaml
 
+# Other spellings of Spark's types, so that a contract written for pandas can be used as it is.
+_TYPE_ALIASES = {"long": "bigint", "int64": "bigint", "float64": "double", "datetime64[ns]": "timestamp_ntz"}
+
 
 @dataclass(frozen=True)
 class Bounds:
@@ -25,6 +28,10 @@ class Contract:
     types: Mapping[str, str] = field(default_factory=dict)
     ranges: Mapping[str, Bounds] = field(default_factory=dict)
 
+    def __post_init__(self) -> None:
+        types = {name: _TYPE_ALIASES.get(spelling.lower(), spelling.lower()) for name, spelling in self.types.items()}
+        object.__setattr__(self, "types", types)
+
     @property
     def columns(self) -> list[str]:
         """The columns that are required or have a declared type."""

@@ -22,9 +22,7 @@ def fillable_columns(df: DataFrame) -> list[str]:
     return [name for name in numeric_columns(df) if df.schema[name].nullable or name in floating]
 
 
-def impute_means(
-    df: DataFrame, columns: Sequence[str] | None = None, fitted_on: DataFrame | None = None
-) -> DataFrame:
+def impute_means(df: DataFrame, columns: Sequence[str] | None = None, fitted_on: DataFrame | None = None) -> DataFrame:
     """Fill null and NaN with the column's mean; filled columns become doubles.
 
     The means come from ``fitted_on``, by default ``df`` itself, in one pass for all columns. A column

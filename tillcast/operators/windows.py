@@ -134,9 +134,7 @@ def add_ratios(
     return series.trailing(df, max(windows, default=0), step)
 
 
-def add_ewm(
-    df: DataFrame, series: Series, target: str, spans: Sequence[int], leak_free: bool = False
-) -> DataFrame:
+def add_ewm(df: DataFrame, series: Series, target: str, spans: Sequence[int], leak_free: bool = False) -> DataFrame:
     """Add exponentially weighted averages of the target over the series' whole history.
 
     With ``a = 2 / (span + 1)``, a value ``x`` that comes ``k`` rows after the previous one moves the

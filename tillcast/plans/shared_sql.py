@@ -40,9 +40,7 @@ def lags() -> dict[str, str]:
     return {f"sales_lag_{rows}": f"lag(sales, {rows}) OVER w" for rows in LAGS}
 
 
-def rolling(
-    statistics: Iterable[str] = STATISTICS, windows: Iterable[int] = WINDOWS, skip: int = 0
-) -> dict[str, str]:
+def rolling(statistics: Iterable[str] = STATISTICS, windows: Iterable[int] = WINDOWS, skip: int = 0) -> dict[str, str]:
     """Statistics of ``sales`` over the window ``w``, in frames that end ``skip`` rows back, by column name."""
     return {
         f"sales_rolling_{rows}_{name}": f"{STATISTICS[name]}(sales) OVER "

@@ -63,12 +63,13 @@ class WeeklyRun:
         self.landed.write(name, read_table(self.spark, self.data_dir, name))
 
     def audit(self) -> None:
-        """Store the findings on every landed sales file, and log their summary and the side tables' shapes."""
+        """Store the findings on every landed sales file. Store and log their summary and the side tables' shapes."""
         findings = audit_files(self.spark, self.landed.path("store_sales"))
         findings = write_table(findings, f"{self.run_folder}/audit")
-        summary = summarize_audit(findings).first()
+        summary = write_table(summarize_audit(findings), f"{self.run_folder}/audit_summary").first()
         log.log(logging.WARNING if summary.issues_found else logging.INFO, "Sales audit: %s", summary.asDict())
-        for shape in describe_shapes({name: self.landed.read(name) for name in SIDE_TABLES}).collect():
+        shapes = describe_shapes({name: self.landed.read(name) for name in SIDE_TABLES})
+        for shape in write_table(shapes, f"{self.run_folder}/table_shapes").collect():
             log.info("Landed table: %s", shape.asDict())
 
     def publish(self) -> None:

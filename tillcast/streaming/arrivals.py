@@ -17,7 +17,8 @@ def read_arrivals(
 ) -> DataFrame:
     """The Parquet files that appear below ``inbox``, as a stream. A large backlog takes several batches."""
     reader = spark.readStream.options(maxBytesPerTrigger=max_bytes_per_batch, recursiveFileLookup=True)
-    return reader.schema(schema).parquet(inbox)
+    # By default Spark ignores a file that was last changed more than a week before the newest one.
+    return reader.option("maxFileAge", "36500d").schema(schema).parquet(inbox)
 
 
 def append_to(stream: DataFrame, progress_dir: str, path: str, levels: Sequence[str] = ()) -> DataStreamWriter:
@@ -43,9 +44,7 @@ def drain(*sinks: DataStreamWriter) -> None:
             query.stop()
 
 
-def replay(
-    table: DataFrame, arrival_col: str, inbox: str, job: Callable[[DataFrame], None], waves: int = 3
-) -> None:
+def replay(table: DataFrame, arrival_col: str, inbox: str, job: Callable[[DataFrame], None], waves: int = 3) -> None:
     """Feed a stored table through a streaming job in its order of arrival, to catch the job up with history.
 
     ``arrival_col``, a time or a serial number that is never null, is cut into ``waves`` equal spans. Each

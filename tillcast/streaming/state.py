@@ -101,9 +101,7 @@ class Ledger:
         return F.col(self.date_col).isin(self.touched)
 
 
-def upsert(
-    changes: DataFrame, keys: Sequence[str], root: str, layout: Layout, staging_dir: str, batch_id: int
-) -> None:
+def upsert(changes: DataFrame, keys: Sequence[str], root: str, layout: Layout, staging_dir: str, batch_id: int) -> None:
     """Insert or replace rows of a dated table, rewriting only the folders they fall into.
 
     The merged folders are staged before any stored one is replaced. A batch that failed while replacing
