@@ -66,7 +66,7 @@ def largest_share(df, part=None):
         ("ewm_features", 2, 1),
         ("calendar_day_features", 2, 2),
         ("dense_panel", 2, 1),
-        ("chronological_split", 1, 0),
+        ("chronological_split", 0, 0),
         ("date_features", 0, 0),
         ("holiday_flag", 0, 0),
         ("contract_violations", 0, 0),

@@ -103,7 +103,7 @@ def add_split(df: DataFrame, order_cols: Sequence[str], settings: TrainingSettin
     count rows, so a date can lie in two sets, but rows that tie in every column stay together.
 
     Only the two rows at the cuts are looked for. The table itself is labelled by comparing with them,
-    which neither sorts nor shuffles it.
+    which neither sorts nor shuffles it. The search reads the order columns twice, so store a costly ``df`` first.
     """
     days = df.groupBy(F.to_date(order_cols[0])).count().collect()
     days.sort(key=lambda day: (day[0] is None, day[0]))

@@ -101,8 +101,8 @@ def _sorted_tail(values: Column, count: Column) -> Column:
 
 
 def add_trend(df: DataFrame, series: Series) -> DataFrame:
-    """Add ``trend``, the row's position in its series from 0, and ``trend_squared``."""
-    return series.numbered(df, "trend").withColumn("trend_squared", F.col("trend") * F.col("trend"))
+    """Add ``trend``, the row's position in its series from 0, and ``trend_squared``, null beyond 64 bits."""
+    return series.numbered(df, "trend").withColumn("trend_squared", F.try_multiply("trend", "trend"))
 
 
 def add_differences(df: DataFrame, series: Series, target: str, leak_free: bool = False) -> DataFrame:

@@ -1,7 +1,7 @@
 """Ready-made jobs over a folder of raw retail tables.
 
-Every job takes ``(spark, data_dir)`` and returns a DataFrame. Jobs with parameters also accept
-``settings``. Jobs that store something accept ``output_dir``; without it they write to a new folder
+Every job starts with the arguments ``(spark, data_dir)`` and returns a DataFrame. Jobs with parameters also
+accept ``settings``. Jobs that store something accept ``output_dir``; without it they write to a new folder
 under ``spark.checkpoint.dir``.
 
 A module ``x_sql`` states the results of module ``x`` in plain DuckDB SQL, and the tests hold the jobs to it.
