@@ -1,10 +1,24 @@
 """Reports on a whole corpus: each job applies one operator to the tables in ``data_dir``."""
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.llm import exact_dedup, line_dedup
+from tillcast.llm import decontamination, exact_dedup, line_dedup, near_dedup, packing, pseudonyms, secret_scan
 from tillcast.llm.documents import read_corpus_table, whole_text
+from tillcast.llm.language_model import LanguageModel
+from tillcast.llm.license_scan import find_licenses
+from tillcast.llm.tokenizing import default_encoder
+from tillcast.llm.toxicity import ToxicityModel
+
+REJECTED_CATEGORIES = ("toxic",)
+PSEUDONYM_KEY_OPTION = "spark.tillcast.pseudonyms.secret"
+
+_TRIAL_KEY = "public key for trial runs"
+_FOLDS, _HELD_OUT_FOLD = 5, 1
+
+_log = logging.getLogger(__name__)
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,3 +32,111 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus_table(spark, data_dir).select("doc_id", "text")
     reduced = line_dedup.apply_bitmaps(docs, line_dedup.keep_bitmaps(docs))
     return reduced.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, the smallest id among those that share 80% of their four-word shingles, link by link."""
+    found = near_dedup.find_near_copies(read_corpus_table(spark, data_dir), near_dedup.MinHash(shingle_words=4))
+    return found.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def packed_pieces(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where every piece of every document lies in sequences of 2,048 tokens."""
+    return packing_layout(read_corpus_table(spark, data_dir), tokenizer_dir)
+
+
+def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack ``docs``, and return the placed pieces with a CRC-32 in place of their ids."""
+    pieces = packing.cut_pieces(docs, default_encoder(tokenizer_dir))
+    return packing.place_pieces(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, the benchmark items that it quotes, word for word or nearly."""
+    docs, benchmark = read_corpus_table(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark")
+    marked = decontamination.mark_contaminated(docs, benchmark)
+    return marked.select("doc_id", "contaminated", "item_ids", "matched_chars")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability under a suffix tree that has learnt from four fifths of the ids."""
+    docs = read_corpus_table(spark, data_dir)
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % _FOLDS).eqNullSafe(_HELD_OUT_FOLD)
+    scores = LanguageModel.fit(docs.where(~held_out)).score(docs)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probabilities of being of low quality and toxic, and whether it counts as toxic."""
+    docs = read_corpus_table(spark, data_dir)
+    scored = fit_toxicity(docs, read_corpus_table(spark, data_dir, "labels")).score(docs, REJECTED_CATEGORIES)
+    return scored.select(
+        "doc_id",
+        F.col("rejected").alias("toxic"),
+        F.col("probabilities.toxic").alias("p_toxic"),
+        F.col("probabilities.low_quality").alias("p_low_quality"),
+    )
+
+
+def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """The chain over the two categories of the ``labels`` table: low quality first, then toxic."""
+    categories = labels.select("doc_id", (1 - F.col("quality")).alias("low_quality"), "toxic")
+    return ToxicityModel.fit(docs, categories, ("low_quality", "toxic"))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, where its secrets are, with counts and a SHA-256 of the spans of the generic kinds."""
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    generic = [rule.kind for rule in secret_scan.GENERIC_RULES]
+    return secret_scan.find_secrets(read_corpus_table(spark, data_dir)).select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in generic),
+        F.sha2(listed(of_kind(*generic)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
+def pseudonymised_texts(spark: SparkSession, data_dir: str, *, key: str | None = None) -> DataFrame:
+    """Every document's text with pseudonyms for its personal data, and the number of values of each kind.
+
+    Without ``key``, the Spark option ``spark.tillcast.pseudonyms.secret`` supplies it.
+    """
+    key = key or spark.conf.get(PSEUDONYM_KEY_OPTION, None)
+    if not key:
+        _log.warning("%s is not set: anyone can undo these pseudonyms", PSEUDONYM_KEY_OPTION)
+    counts = {kind: F.size("pii_kinds") - F.size(F.array_remove("pii_kinds", kind)) for kind in pseudonyms.KINDS}
+    return pseudonyms.pseudonymise(read_corpus_table(spark, data_dir), key or _TRIAL_KEY).select(
+        "doc_id",
+        "text",
+        F.size("pii_kinds").cast("long").alias("n_pii"),
+        *(count.cast("long").alias(f"n_{kind}") for kind, count in counts.items()),
+    )
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, the licenses that it names or quotes, and its best containment of a template.
+
+    ``n_base``, ``first_word``, ``last_word`` and ``base_labels`` cover the names that stand in it verbatim.
+    """
+
+    def listed(matches: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(matches["label"])), ",")
+
+    matches = F.col("licenses")
+    names = F.filter(matches, lambda match: match["verbatim"])
+    return find_licenses(read_corpus_table(spark, data_dir)).select(
+        "doc_id",
+        "n_words",
+        F.size(names).cast("long").alias("n_base"),
+        F.array_min(names["word"]).alias("first_word"),
+        F.array_max(names["word"]).alias("last_word"),
+        listed(names).alias("base_labels"),
+        listed(matches).alias("labels"),
+        F.zeroifnull(F.array_max(matches["containment"])).alias("score"),
+    )
