@@ -29,7 +29,9 @@ def corrupted(text, edits, kinds, rng):
     # Deliberately corrupted for the test, with the edits spread out so that they destroy the most q-grams.
     chars = list(text)
     for place in np.linspace(4, len(text) - 5, edits).astype(int):
-        chars[place] = rng.choice([{"delete": "", "replace": "z", "insert": chars[place] + "z"}[kind] for kind in kinds])
+        chars[place] = rng.choice(
+            [{"delete": "", "replace": "z", "insert": chars[place] + "z"}[kind] for kind in kinds]
+        )
     return "".join(chars)
 
 
@@ -65,7 +67,12 @@ def test_case_layout_and_partial_quotes_are_caught_and_a_few_words_are_not(spark
     ]
     marked = mark_contaminated(documents(spark, rows).coalesce(1), benchmark(spark, [(10, ITEM), (20, OTHER_ITEM)]))
     clean = [(doc_id, False, []) for doc_id in (4, 5, 6)]
-    assert rows_of(marked, "doc_id", "contaminated", "item_ids") == [(1, True, [10]), (2, True, [10]), (3, True, [10, 20]), *clean]
+    assert rows_of(marked, "doc_id", "contaminated", "item_ids") == [
+        (1, True, [10]),
+        (2, True, [10]),
+        (3, True, [10, 20]),
+        *clean,
+    ]
 
 
 def test_odd_rows_on_both_sides_and_clashing_columns(spark):

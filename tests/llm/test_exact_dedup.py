@@ -9,7 +9,8 @@ from tillcast.llm import exact_dedup
 from tillcast.llm.exact_dedup import drop_copies, mark_copies
 
 # With blocks of four bytes: the same blocks in other orders and numbers, and differences in the last byte.
-TRICKY = ["abcd", "abcdabcd", "abcd" * 3, "abcd" * 4, "abcdefgh", "efghabcd", "abcde", "abcdf", "abcd\x00", "abcé", "ABCD"]
+TRICKY = ["abcd", "abcdabcd", "abcd" * 3, "abcd" * 4, "abcdefgh", "efghabcd"]
+TRICKY += ["abcde", "abcdf", "abcd\x00", "abcé", "ABCD"]
 RESULT = ("doc_id", "text", "keep_id", "group_size", "kept")
 
 

@@ -72,7 +72,9 @@ def test_every_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
         "decontamination": [leak],
     }
 
-    docs = read_corpus_table(spark, data_dir).selectExpr("*", "map(1, 2) AS doc", "1 AS row", "2 AS kept", "3 AS length")
+    docs = read_corpus_table(spark, data_dir).selectExpr(
+        "*", "map(1, 2) AS doc", "1 AS row", "2 AS kept", "3 AS length"
+    )
     columns, (*filters, (_, pack)) = docs.columns, corpus_pipeline.STAGES
     for name, stage in filters:
         docs = materialize(stage(spark, docs, data_dir), name)

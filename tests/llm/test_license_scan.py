@@ -19,7 +19,9 @@ def brute_force(text):
     for template in TEMPLATES:
         wanted = words_of(template.text)
         if template.verbatim:
-            found += [(template.label, at, 1.0, True) for at in range(len(words)) if words[at : at + len(wanted)] == wanted]
+            found += [
+                (template.label, at, 1.0, True) for at in range(len(words)) if words[at : at + len(wanted)] == wanted
+            ]
             continue
         stride = 1 << (len(wanted) - 1).bit_length()
         for start in range(0, len(words), stride):
@@ -40,7 +42,10 @@ def garbled(seed):
     parts = []
     for template in rng.choices(TEMPLATES, k=3):
         loss = rng.choice([0, 0.1, 0.25])
-        parts += [prose(rng.random(), rng.randrange(9)), *(word for word in template.text.split() if rng.random() >= loss)]
+        parts += [
+            prose(rng.random(), rng.randrange(9)),
+            *(word for word in template.text.split() if rng.random() >= loss),
+        ]
     return rng.choice([" ", "\n", " * "]).join(parts)
 
 
@@ -65,7 +70,9 @@ def test_names_must_stand_in_a_row_within_one_text(spark):
 
 def test_odd_rows_and_clashing_columns(spark):
     rows = [*ODD_ROWS, (None, f"{LONG_TEXT} MIT License")]
-    assert scanned(spark, rows, "licenses", "n_words") == in_order((doc_id, *brute_force(text)) for doc_id, text in rows)
+    assert scanned(spark, rows, "licenses", "n_words") == in_order(
+        (doc_id, *brute_force(text)) for doc_id, text in rows
+    )
     assert scanned(spark, []) == []
 
 

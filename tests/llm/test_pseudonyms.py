@@ -71,8 +71,8 @@ def test_invalid_values_stay(spark):
 
 def test_the_network_permutes_its_whole_domain_and_depends_on_the_key(spark):
     symbols = F.array(F.col("id") % 7, F.floor(F.col("id") / 7) % 10, F.floor(F.col("id") / 70))
-    radices = F.lit([7, 10, 3])
-    rows = spark.range(210).select(symbols, Feistel(KEY)(symbols, radices), Feistel("other")(symbols, radices)).collect()
+    permuted = [Feistel(key)(symbols, F.lit([7, 10, 3])) for key in (KEY, "another key")]
+    rows = spark.range(210).select(symbols, *permuted).collect()
     plain, ours, others = ([tuple(row[column]) for row in rows] for column in range(3))
     assert sorted(ours) == sorted(plain)
     assert sum(a == b for a, b in zip(ours, others)) < 8
@@ -80,7 +80,9 @@ def test_the_network_permutes_its_whole_domain_and_depends_on_the_key(spark):
 
 def test_the_key_restores_every_text_odd_ones_too(spark):
     everything = "; ".join(value for examples in VALID.values() for value in examples)
-    numbers = " ".join(f"{n:03}-{n % 99 + 1:02}-{n * 11:04} 10.{n % 256}.7.1 19{n % 100:02}-03-04T10:00" for n in range(1, 900))
+    numbers = " ".join(
+        f"{n:03}-{n % 99 + 1:02}-{n * 11:04} 10.{n % 256}.7.1 19{n % 100:02}-03-04T10:00" for n in range(1, 900)
+    )
     rows = [*ODD_ROWS, (1, everything), (None, f"{LONG_TEXT} {everything}"), (2, INVALID), (3, numbers)]
     hidden = pseudonymise(documents(spark, rows, "pii_kinds"), KEY)
     stored = rows_of(hidden, "doc_id", "text")

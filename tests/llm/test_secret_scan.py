@@ -25,9 +25,15 @@ def scanned(spark, rows, *clashing):
 
 
 def brute_force(text):
-    matches = ((n, rule, match) for n, rule in enumerate(GENERIC_RULES) for match in re.finditer(rule.pattern, text, re.A))
+    matches = (
+        (n, rule, match) for n, rule in enumerate(GENERIC_RULES) for match in re.finditer(rule.pattern, text, re.A)
+    )
     least = {"assign": (2, 8), "access": (0, 16), "hex": (0, 32)}
-    spans = [(m.start(), n, rule.kind, m.end()) for n, rule, m in matches if len(m[least[rule.kind][0]]) >= least[rule.kind][1]]
+    spans = [
+        (m.start(), n, rule.kind, m.end())
+        for n, rule, m in matches
+        if len(m[least[rule.kind][0]]) >= least[rule.kind][1]
+    ]
     return [(kind, start, end) for start, _, kind, end in sorted(spans)]
 
 
@@ -48,7 +54,9 @@ def test_tokens_count_only_with_the_right_checksum(spark):
     body = "MadeUpForTheTest".ljust(30, "x")
     checked = body + encode(zlib.crc32(body.encode()), BASE62, 6)
     payload = bytes.fromhex("0488ade4") + bytes(74)
-    wallet = encode(int.from_bytes(payload + hashlib.sha256(hashlib.sha256(payload).digest()).digest()[:4]), BASE58, 111)
+    wallet = encode(
+        int.from_bytes(payload + hashlib.sha256(hashlib.sha256(payload).digest()).digest()[:4]), BASE58, 111
+    )
     tokens = {"github": f"ghp_{checked}", "npm": f"npm_{checked}", "wallet": wallet}
     rows = [(n, f"{token} {token[:20]}Z{token[21:]}") for n, token in enumerate(tokens.values())]
     assert scanned(spark, rows) == [(n, [(kind, 0, len(token))]) for n, (kind, token) in enumerate(tokens.items())]

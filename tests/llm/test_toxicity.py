@@ -1,11 +1,11 @@
 """The classifier chain is accurate on documents whose labels it has not seen."""
 
-import os
 import random
 
 import numpy as np
 import pytest
 
+from tests.conftest import sample_folder
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, in_order, prose, rows_of
 from tillcast.llm import jobs
 from tillcast.llm.classifier_chain import Presence, fit_chain, out_of_fold, predict_chain
@@ -20,7 +20,9 @@ LABELS = "doc_id long, insult int, threat int, toxic int"
 def model(spark):
     # Made up for the test: "grobnik" with any ending is an insult, and "zappling" a threat.
     flags = [(n, int(n % 5 == 0), int(n % 7 == 0)) for n in range(600)]
-    rows = [(n, prose(n, 40) + f" Grobnik{prose(-n, 1)}," * insult + " zappling" * threat) for n, insult, threat in flags]
+    rows = [
+        (n, prose(n, 40) + f" Grobnik{prose(-n, 1)}," * insult + " zappling" * threat) for n, insult, threat in flags
+    ]
     labels = [(n, insult, None if n % 11 == 0 else threat, insult | threat) for n, insult, threat in flags]
     labels += [labels[0], (5, 0, 0, 0), (None, 1, 1, 1), (10**6, 1, 1, 1), (906, 0, 0, 0), (901, None, None, None)]
     docs = documents(spark, rows + ODD_ROWS, "labels", "fold", "toxic")
@@ -36,7 +38,9 @@ def test_each_category_is_found_from_one_word_in_a_text_of_any_length(spark, mod
 
 def test_odd_rows_and_clashing_columns(spark, model):
     docs = documents(spark, [*ODD_ROWS, (None, "zappling"), (906, "grobnik")], "probabilities", "rejected")
-    assert sorted(row.rejected for row in model.score(docs, ["toxic"]).collect()) == [False] * len(ODD_ROWS) + [True] * 2
+    assert sorted(
+        row.rejected for row in model.score(docs, ["toxic"]).collect()
+    ) == [False] * len(ODD_ROWS) + [True] * 2
     kept = model.drop_rejected(docs, ["toxic"])
     assert kept.columns == docs.columns and rows_of(kept, "doc_id", "text") == in_order(ODD_ROWS)
 
@@ -71,8 +75,8 @@ def test_out_of_fold_probabilities_ignore_the_labels_of_their_own_fold():
     assert (before == after)[folds == 0].all() and (before != after)[folds != 0].all()
 
 
-def test_held_out_accuracy_on_the_sample_corpus(spark, medium_chain):
-    data_dir = os.path.join(os.path.dirname(medium_chain), "sf0.1")
+def test_held_out_accuracy_on_the_sample_corpus(spark):
+    data_dir = sample_folder("sf0.1")
     docs, labels = read_corpus_table(spark, data_dir), read_corpus_table(spark, data_dir, "labels")
     fitted = jobs.fit_toxicity(docs, labels.where("doc_id % 5 > 0"))
     scored = fitted.score(docs.join(labels.where("doc_id % 5 = 0"), "doc_id"), ["toxic"])

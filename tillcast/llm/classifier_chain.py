@@ -99,4 +99,5 @@ def _fit_link(presence: Presence, earlier: np.ndarray, labels: np.ndarray, min_e
             margins[at] += step * values
         if np.abs(weights - before).max() < _TOLERANCE:
             break
-    return Link(np.bincount(chosen, weights[: len(chosen)], presence.width), weights[len(chosen) : -1], prior + weights[-1])
+    of_features, of_earlier, (shift,) = np.split(weights, [len(chosen), -1])
+    return Link(np.bincount(chosen, of_features, presence.width), of_earlier, prior + shift)

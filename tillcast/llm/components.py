@@ -13,7 +13,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     most with the square of the logarithm of the nodes. Every step is stored, so lineage stays short, and no
     node's neighbours are ever gathered: minima are aggregated, and a hub is split in the joins.
     """
-    edges = links.where(F.col("a") != F.col("b")).select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
+    edges = links.where("a != b").select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
     while True:
         minima, is_final = _neighbourhood_minima(edges)
         if is_final:

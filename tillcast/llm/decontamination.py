@@ -82,7 +82,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
 
 
 def mark_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """Add ``contaminated``, the sorted ``item_ids`` and the sum of ``matched_chars`` from ``find_leaks`` to every row."""
+    """Add ``contaminated``, the sorted ``item_ids`` and the total ``matched_chars`` of ``find_leaks`` to every row."""
     ids = F.sort_array(F.collect_list(F.struct("item_id")))["item_id"]
     leaks = find_leaks(docs, benchmark, matching).groupBy("doc")
     marked = attach(docs, leaks.agg(ids.alias("item_ids"), F.sum("matched_chars").alias("matched_chars")))

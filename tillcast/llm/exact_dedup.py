@@ -95,11 +95,12 @@ def _adjacent_pairs(named: DataFrame) -> DataFrame:
     """The next level's values: two adjacent names each, or one at the end of an odd number."""
     is_left = F.col("position") % 2 == 0
     left, right = F.max(F.when(is_left, F.col("name"))), F.max(F.when(~is_left, F.col("name")))
-    return named.groupBy("doc", F.shiftright("position", 1).alias("pair")).agg(
+    pairs = named.groupBy("doc", F.shiftright("position", 1).alias("pair")).agg(
         F.shiftright(F.max("parts") + 1, 1).alias("parts"),
         F.sum(F.when(is_left, F.col("copies"))).alias("copies"),
         F.concat_ws(" ", F.hex(left), F.hex(right)).cast("binary").alias("value"),
-    ).withColumnRenamed("pair", "position")
+    )
+    return pairs.withColumnRenamed("pair", "position")
 
 
 def _name_values(values: DataFrame, level: int) -> tuple[DataFrame, int]:

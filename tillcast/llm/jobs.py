@@ -48,7 +48,8 @@ def packed_pieces(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | No
 def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack ``docs``, and return the placed pieces with a CRC-32 in place of their ids."""
     pieces = packing.cut_pieces(docs, default_encoder(tokenizer_dir))
-    return packing.place_pieces(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return packing.place_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

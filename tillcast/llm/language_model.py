@@ -172,7 +172,8 @@ def _split_vocabulary(vocabulary: DataFrame, options: TreeOptions) -> tuple[Lexi
     common = common.sort_by([("is_end", "descending"), ("count", "descending"), ("word", "ascending")])
     common = common if tokens else pa.table({"word": [_END_WORD], "count": [0]})
     counts = common["count"].to_numpy()
-    lexicon = Lexicon(common["word"].combine_chunks(), counts, 1 + int((counts[1:] >= frequent).sum()), tokens, distinct)
+    rare_symbol = 1 + np.count_nonzero(counts[1:] >= frequent)
+    lexicon = Lexicon(common["word"].combine_chunks(), counts, int(rare_symbol), tokens, distinct)
     return lexicon, vocabulary.where(~is_common)
 
 

@@ -39,12 +39,8 @@ def keep_bitmaps(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
         .groupBy("doc", F.shiftright("position", _WORD_SHIFT).alias("word"))
         .agg(F.bit_or(bit).alias("dropped"))
     )
-    return words.groupBy("doc").agg(
-        F.sum(F.bit_count("dropped")).alias("n_dropped"),
-        F.map_from_entries(F.sort_array(F.collect_list(F.struct("word", F.bitwise_not("dropped"))))).alias(
-            "keep_bitmap"
-        ),
-    )
+    bitmap = F.map_from_entries(F.sort_array(F.collect_list(F.struct("word", F.bitwise_not("dropped")))))
+    return words.groupBy("doc").agg(F.sum(F.bit_count("dropped")).alias("n_dropped"), bitmap.alias("keep_bitmap"))
 
 
 def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
@@ -68,10 +64,11 @@ def _split_lines() -> Column:
 def _kept_lines(lines: Column, bitmap: Column) -> Column:
     numbers = F.sequence(F.lit(0), F.shiftright(F.size(lines) - 1, _WORD_SHIFT))
     all_words = F.transform(numbers, lambda word: F.coalesce(F.try_element_at(bitmap, word), F.lit(_ALL_KEPT)))
-    return let(
-        all_words,
-        lambda words: F.filter(lines, lambda _, at: F.getbit(words[F.shiftright(at, _WORD_SHIFT)], at % _WORD_BITS) == 1),
-    )
+
+    def is_kept(words: Column, position: Column) -> Column:
+        return F.getbit(words[F.shiftright(position, _WORD_SHIFT)], position % _WORD_BITS) == 1
+
+    return let(all_words, lambda words: F.filter(lines, lambda _, position: is_kept(words, position)))
 
 
 def _line_hashes(docs: DataFrame, min_chars: int) -> DataFrame:

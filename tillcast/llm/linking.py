@@ -39,7 +39,9 @@ def link_within_groups(
     payload. ``payloads`` has one row per ``node`` with the columns that ``matcher`` reads.
     """
     groups = members.groupBy("group").agg(
-        F.count("*").alias("size"), F.min("node").alias("pivot"), _block_count(F.lit(True), block_weight).alias("blocks")
+        F.count("*").alias("size"), F.min("node").alias("pivot"), _block_count(
+            F.lit(True), block_weight
+        ).alias("blocks")
     )
     seen = Observation()
     groups = groups.observe(seen, F.count_if(F.col("blocks") > 1).alias("large"))

@@ -84,7 +84,9 @@ def find_near_copies(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame
     sketched = texts.mapInArrow(lambda batches: _sketch(batches, minhash), _SKETCH)
     # Storing the table fixes the row numbers, whatever tasks are repeated later.
     sketches = materialize(sketched.withColumn("row", F.monotonically_increasing_id()), "sketches")
-    sets = sketches.where("n_shingles > 0").groupBy(*_SET).agg(F.min("row").alias("node"), F.min("doc.doc_id").alias("least_id"))
+    sets = sketches.where("n_shingles > 0").groupBy(*_SET).agg(
+        F.min("row").alias("node"), F.min("doc.doc_id").alias("least_id")
+    )
     sets = materialize(sets, "shingle-sets")
     nodes = sketches.withColumnRenamed("row", "node").join(sets, "node", "left_semi")
 

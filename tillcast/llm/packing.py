@@ -173,6 +173,6 @@ def _rank_by_length(rows: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
 
     before = F.sum("count").over(Window.partitionBy("length").orderBy("lane")) - F.col("count")
     lane_starts = dealt.groupBy("length", "lane").count().select("length", "lane", before.alias("before"))
-    numbered = dealt.withColumn("place", F.row_number().over(Window.partitionBy("length", "lane").orderBy("draw", "piece")))
-    ranked = numbered.join(F.broadcast(lane_starts), ["length", "lane"])
+    place = F.row_number().over(Window.partitionBy("length", "lane").orderBy("draw", "piece"))
+    ranked = dealt.withColumn("place", place).join(F.broadcast(lane_starts), ["length", "lane"])
     return ranked.select("length", "piece", (F.col("before") + F.col("place") - 1).alias("rank"))

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.llm.expressions import let
+from tillcast.operators.reshape import named
 
 _ROUNDS = 10
 # The years 1900 to 2099 have 17 * 4297 days, so two symbols name one of them and nothing else.
@@ -48,8 +49,8 @@ class Feistel:
                 lambda digest: F.transform(state, lambda symbol, place: shifted(digest, symbol, place)),
             )
 
-        start = symbols.cast("array<long>")
-        return let(radices, lambda limits: F.aggregate(F.lit(list(rounds)), start, lambda s, n: one_round(limits, s, n)))
+        numbers, start = F.lit(list(rounds)), symbols.cast("array<long>")
+        return let(radices, lambda limits: F.aggregate(numbers, start, partial(one_round, limits)))
 
 
 def _digits(value: Column) -> Column:
@@ -109,7 +110,8 @@ def _phone(value: Column, cipher: Feistel) -> Column:
 
 def _ssn(value: Column, cipher: Feistel) -> Column:
     def written(new: Column) -> Column:
-        return F.format_string("%03d-%02d-%04d", new[0] + 1 + (new[0] + 1 >= _UNUSED_AREA).cast("int"), new[1] + 1, new[2] + 1)
+        new_area = new[0] + 1 + (new[0] + 1 >= _UNUSED_AREA).cast("int")
+        return F.format_string("%03d-%02d-%04d", new_area, new[1] + 1, new[2] + 1)
 
     area, group, serial = (_numbers(value)[place] for place in range(3))
     symbols = F.array(area - 1 - (area > _UNUSED_AREA).cast("int"), group - 1, serial - 1)
@@ -195,20 +197,18 @@ def _rewrite(docs: DataFrame, cipher: Feistel) -> DataFrame:
         raise ValueError("The key must not be empty")
 
     def judged(value: Column) -> Column:
-        outcomes = [
-            F.when(
-                value.rlike(f"^(?:{pattern})$"),
-                F.struct(F.lit(kind).alias("kind"), permute(value, replace(cipher, tweak=kind)).alias("new"), value.alias("old")),
-            )
-            for kind, pattern, permute in _FORMATS
-        ]
+        outcomes = []
+        for kind, pattern, permute in _FORMATS:
+            outcome = {"kind": F.lit(kind), "new": permute(value, replace(cipher, tweak=kind)), "old": value}
+            outcomes.append(F.when(value.rlike(f"^(?:{pattern})$"), F.struct(*named(outcome))))
         return F.coalesce(*outcomes)
 
+    def rejoined(gap: Column, value: Column) -> Column:
+        return F.concat_ws("", gap, F.coalesce(value["new"], value["old"]))
+
     text, found = F.col("text"), F.col("pii_kinds")
     candidates = F.when(text.rlike("[0-9@]"), F.regexp_extract_all(text, F.lit(_CANDIDATE), 0)).otherwise(F.array())
-    pieces = F.zip_with(
-        F.split(text, _CANDIDATE), found, lambda gap, value: F.concat_ws("", gap, F.coalesce(value["new"], value["old"]))
-    )
+    pieces = F.zip_with(F.split(text, _CANDIDATE), found, rejoined)
     return docs.withColumn("pii_kinds", F.transform(candidates, judged)).withColumns(
         {
             "text": F.when(F.size(found) > 0, F.array_join(pieces, "")).otherwise(text),

@@ -62,20 +62,10 @@ class ToxicityModel:
         """
         sample = _labelled_sample(docs, labels, categories, training)
         features, considered = _shortlist(sample, len(categories), training.max_features)
-
-        @F.arrow_udf("array<int>")
-        def shortlisted(texts: pa.Array) -> pa.Array:
-            found = _presence(texts, features)
-            by_text = found.features[np.argsort(found.rows, kind="stable")].astype(np.int32)
-            return arrays.lists(by_text, np.bincount(found.rows, minlength=len(texts)))
-
-        table = sample.select("doc_id", "fold", "labels", shortlisted("text").alias("found")).toArrow().sort_by("doc_id")
-        found = table["found"].combine_chunks()
-        presence = _sorted_presence(found.value_parent_indices().to_numpy(), found.flatten().to_numpy(), len(table), len(features))
-        targets = table["labels"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, len(categories))
         # Among so many features, chance alone gives the best one about this log-likelihood ratio.
         min_evidence = math.log(max(considered, 2))
-        return cls(tuple(categories), features, tuple(fit_chain(presence, targets, table["fold"].to_numpy(), min_evidence)))
+        links = fit_chain(*_collect_examples(sample, features, len(categories)), min_evidence)
+        return cls(tuple(categories), features, tuple(links))
 
     def probabilities(self, text: Column) -> Column:
         """A struct with the probability of each category. A null text is scored as an empty one."""
@@ -105,7 +95,7 @@ def _exceeds(probabilities: Column, categories: Sequence[str], threshold: float)
 
 
 def _labelled_sample(docs: DataFrame, labels: DataFrame, categories: Sequence[str], training: Training) -> DataFrame:
-    """``doc_id``, ``text``, ``labels`` and ``fold`` of the labelled ids with the smallest hashes. Copies share a fold."""
+    """``doc_id``, ``text``, ``labels`` and ``fold`` of the labelled ids with the least hashes. Copies share a fold."""
     texts = ids_and_texts(docs)
     highest = F.array(*(F.max((F.col(name).cast("int") > 0).cast("double")) for name in categories))
     labelled = labels.groupBy("doc_id").agg(highest.alias("labels")).join(texts, "doc_id", "left_semi")
@@ -120,7 +110,7 @@ def _shortlist(sample: DataFrame, n_categories: int, max_features: int) -> tuple
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.batch_slices(batches, _COUNT_BYTES):
-            labels = batch["labels"].flatten().to_numpy(zero_copy_only=False).reshape(-1, n_categories) == 1
+            labels = _label_matrix(batch["labels"], n_categories) == 1
             for rows, hashes in _features(batch["text"]):
                 coded = pa.array(hashes.view(np.int64)).dictionary_encode()
                 found = _sorted_presence(rows, coded.indices.to_numpy(), len(batch), len(coded.dictionary))
@@ -144,6 +134,28 @@ def _shortlist(sample: DataFrame, n_categories: int, max_features: int) -> tuple
     return arrays.distinct(np.array(best, np.int64).view(np.uint64)), totals.count()
 
 
+def _collect_examples(sample: DataFrame, features: np.ndarray, n_categories: int) -> tuple[
+    Presence, np.ndarray, np.ndarray
+]:
+    """The shortlisted features, the labels and the fold of each document in the sample. Texts stay behind."""
+
+    @F.arrow_udf("array<int>")
+    def shortlisted(texts: pa.Array) -> pa.Array:
+        found = _presence(texts, features)
+        by_text = found.features[np.argsort(found.rows, kind="stable")].astype(np.int32)
+        return arrays.lists(by_text, np.bincount(found.rows, minlength=len(texts)))
+
+    table = sample.select("doc_id", "fold", "labels", shortlisted("text").alias("found")).toArrow().sort_by("doc_id")
+    found, labels = table["found"].combine_chunks(), table["labels"].combine_chunks()
+    rows, places = found.value_parent_indices().to_numpy(), found.flatten().to_numpy()
+    presence = _sorted_presence(rows, places, len(table), len(features))
+    return presence, _label_matrix(labels, n_categories), table["fold"].to_numpy()
+
+
+def _label_matrix(labels: pa.Array, n_categories: int) -> np.ndarray:
+    return labels.flatten().to_numpy(zero_copy_only=False).reshape(-1, n_categories)
+
+
 def _features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each sort of feature, the text's number and the hash of every occurrence."""
     lowered = pc.utf8_lower(texts)
