@@ -12,7 +12,8 @@ from tillcast.sources.workspace import materialize
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn from the labelled documents, and drop all that the classifier chain rejects."""
-    return jobs.fit_toxicity(docs, read_corpus_table(spark, sf_dir, "labels")).drop_rejected(docs, jobs.REJECTED_CATEGORIES)
+    model = jobs.fit_toxicity(docs, read_corpus_table(spark, sf_dir, "labels"))
+    return model.drop_rejected(docs, jobs.REJECTED_CATEGORIES)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
