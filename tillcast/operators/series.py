@@ -13,7 +13,9 @@ from tillcast.operators.ordering import BLOCK, ROW_ORDER, fill_blocks, number_bl
 from tillcast.session import wide_task_count
 from tillcast.sources.workspace import materialize
 
-_TABLE_POSITION = "_table_position"
+TABLE_POSITION = "_table_position"
+
+_SEVERAL_ROWS = "A DailySeries has several rows for %s: roll them up first, or use a LongSeries with tiebreak_cols"
 
 Step = Callable[[DataFrame], DataFrame]
 TrailingStep = Callable[[DataFrame, "DailySeries"], DataFrame]
@@ -61,7 +63,7 @@ class DailySeries(Series):
     """Series with at most one row per day, as after a daily rollup.
 
     The calendar bounds their length however much a store sells, so each fits a task, and all operators
-    share one shuffle and one sort.
+    share one shuffle and one sort. A second row for a day fails the job; such tables need a ``LongSeries``.
     """
 
     @property
@@ -74,10 +76,11 @@ class DailySeries(Series):
         return steps(df.repartition(wide_task_count(df.sparkSession), *self.group_cols) if self.group_cols else df)
 
     def trailing(self, df: DataFrame, lookback: int, step: TrailingStep) -> DataFrame:
-        return step(df, self)
+        return self._checked(df, lambda rows: step(rows, self))
 
     def numbered(self, df: DataFrame, name: str) -> DataFrame:
-        return df.withColumn(name, F.row_number().over(self.window).cast("bigint") - 1)
+        position = F.row_number().over(self.window).cast("bigint") - 1
+        return self._checked(df, lambda rows: rows.withColumn(name, position))
 
     def filled(self, df: DataFrame, columns: Sequence[str], backward: bool = False) -> DataFrame:
         so_far = self.window.rowsBetween(Window.unboundedPreceding, 0)
@@ -88,7 +91,15 @@ class DailySeries(Series):
             # Only leading nulls have no earlier value, and their nearest later one is the series' first.
             return F.coalesce(earlier, F.first(name, ignorenulls=True).over(all_rows)) if backward else earlier
 
-        return df.withColumns({name: nearest(name) for name in columns})
+        return self._checked(df, lambda rows: rows.withColumns({name: nearest(name) for name in columns}))
+
+    def _checked(self, df: DataFrame, step: Step) -> DataFrame:
+        """Apply a step, and in the same pass over the sorted rows make sure that no day comes twice."""
+        day = F.to_date(self.date_col)
+        problem = F.format_string(_SEVERAL_ROWS, F.to_json(F.struct(*self.key_cols)))
+        rows = step(df.withColumn("_day_before", F.lag(self.date_col).over(self.window)))
+        is_fine = F.when(F.to_date("_day_before") == day, F.raise_error(problem)).otherwise(True)
+        return rows.where(is_fine).drop("_day_before")
 
 
 @dataclass(frozen=True)
@@ -107,17 +118,17 @@ class LongSeries(Series):
         return (*self.group_cols, self.date_col, *self.tiebreak_cols)
 
     def arranged(self, df: DataFrame, steps: Step) -> DataFrame:
-        if _TABLE_POSITION in df.columns:
+        if TABLE_POSITION in df.columns:
             return steps(df)
-        rows = number_blocks(sort_into_blocks(df, self.key_cols), _TABLE_POSITION)
-        return steps(rows).drop(BLOCK, ROW_ORDER, _TABLE_POSITION)
+        rows = number_blocks(sort_into_blocks(df, self.key_cols), TABLE_POSITION)
+        return steps(rows).drop(BLOCK, ROW_ORDER, TABLE_POSITION)
 
     def trailing(self, df: DataFrame, lookback: int, step: TrailingStep) -> DataFrame:
         size = max(self.segment_rows, 4 * lookback)
-        offset = F.col(_TABLE_POSITION) % size
-        home = F.col(_TABLE_POSITION) - offset
+        offset = F.col(TABLE_POSITION) % size
+        home = F.col(TABLE_POSITION) - offset
         segments = F.when(offset >= size - lookback, F.array(home, home + size)).otherwise(F.array(home))
-        stretch = DailySeries(("_segment", *self.group_cols), _TABLE_POSITION)
+        stretch = DailySeries(("_segment", *self.group_cols), TABLE_POSITION)
 
         def by_segment(rows: DataFrame) -> DataFrame:
             overlapping = rows.withColumn("_segment", F.explode(segments))
@@ -128,10 +139,10 @@ class LongSeries(Series):
     def numbered(self, df: DataFrame, name: str) -> DataFrame:
         def from_series_start(rows: DataFrame) -> DataFrame:
             if not self.group_cols:
-                return rows.withColumn(name, F.col(_TABLE_POSITION))
-            starts = rows.groupBy(*self.group_cols).agg(F.min(_TABLE_POSITION).alias(name))
+                return rows.withColumn(name, F.col(TABLE_POSITION))
+            starts = rows.groupBy(*self.group_cols).agg(F.min(TABLE_POSITION).alias(name))
             rows = attach_summary(rows, starts, self.group_cols, match_nulls=True)
-            return rows.withColumn(name, F.col(_TABLE_POSITION) - F.col(name))
+            return rows.withColumn(name, F.col(TABLE_POSITION) - F.col(name))
 
         return self.arranged(df, from_series_start)
 
@@ -139,7 +150,7 @@ class LongSeries(Series):
         if not columns:
             return df
         # Filling reads its input twice, so the result of earlier steps is stored and not computed again.
-        df = materialize(df, "unfilled") if _TABLE_POSITION in df.columns else df
+        df = materialize(df, "unfilled") if TABLE_POSITION in df.columns else df
         return self.arranged(df, lambda rows: fill_blocks(rows, self.group_cols, columns, backward))
 
 

@@ -4,17 +4,15 @@ Lags, windows and spans count rows, not days, and a row with a missing target ta
 ``leak_free`` a feature describes the series as it stood one row earlier, so it is known before the target.
 """
 
-import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from itertools import product
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
 from pyspark.sql.window import WindowSpec
 
 from tillcast.functions.numeric import EPSILON, measure, median_of_sorted
+from tillcast.operators import smoothing
 from tillcast.operators.series import DailySeries, Series
 
 _AGGREGATES: dict[str, Callable[[Column], Column]] = {
@@ -135,63 +133,22 @@ def add_ratios(
 
 
 def add_ewm(df: DataFrame, series: Series, target: str, spans: Sequence[int], leak_free: bool = False) -> DataFrame:
-    """Add exponentially weighted averages of the target over the series' whole history.
-
-    With ``a = 2 / (span + 1)``, a value ``x`` that comes ``k`` rows after the previous one moves the
-    average ``y`` to ``(b*y + a*x) / (b + a)``, where ``b = (1 - a)**k``. A row without a value repeats ``y``.
-    No window aggregate can state this recursion, so it runs on Arrow batches of the sorted partitions.
-    """
+    """Add exponentially weighted averages of the target over the series' whole history; see ``smoothing``."""
     if not spans:
         return df
     spans_by_name = {f"{target}_ewm_{span}": span for span in spans}
+    df = df.drop(*spans_by_name)
 
-    def step(rows: DataFrame, stretch: DailySeries) -> DataFrame:
-        rows = rows.drop(*spans_by_name).withColumn("_value", _earlier(target, stretch, int(leak_free)))
-        schema = StructType([*rows.schema, *[StructField(name, DoubleType()) for name in spans_by_name]])
-        marked = rows.withColumn("_row", F.row_number().over(stretch.window))
-        in_order = marked.sortWithinPartitions(*stretch.group_cols, F.asc_nulls_last(stretch.date_col))
-        return in_order.mapInArrow(_smoother(spans_by_name), schema)
+    def with_value(rows: DataFrame, stretch: DailySeries) -> DataFrame:
+        return rows.withColumn(smoothing.VALUE, _earlier(target, stretch, int(leak_free)))
+
+    def by_block(rows: DataFrame) -> DataFrame:
+        rows = series.trailing(rows, 1, with_value) if leak_free else rows.withColumn(smoothing.VALUE, measure(target))
+        return smoothing.smooth_blocks(rows, series.group_cols, spans_by_name)
 
     if isinstance(series, DailySeries):
-        return step(df, series).drop("_value")
-
-    # However nulls are spread, a value's weight in a later one's average shrinks by at least exp(-a*a) per
-    # row between them, so after this many rows it is below what a double can resolve.
-    memory = math.ceil(64 * math.log(2) * ((max(spans) + 1) / 2) ** 2)
-
-    def by_segment(rows: DataFrame) -> DataFrame:
-        # That bound holds for rows with a value. The others repeat an average from any distance.
-        at_values = {name: F.when(F.col("_value").isNotNull(), F.col(name)) for name in spans_by_name}
-        averaged = series.trailing(rows, memory, step).withColumns(at_values).drop("_value")
-        return series.filled(averaged, [*spans_by_name])
-
-    return series.arranged(df, by_segment)
-
-
-def _smoother(spans_by_name: dict[str, int]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The task body of ``add_ewm``. It is self-contained, so executors need not have this package."""
-
-    def with_averages(stretches: pa.RecordBatch) -> pa.RecordBatch:
-        stretch_number = (stretches["_row"].to_numpy() == 1).cumsum()
-        values = stretches["_value"].to_pandas().groupby(stretch_number)
-        result = stretches.drop_columns(["_row"])
-        for name, span in spans_by_name.items():
-            averages = values.ewm(span=span, adjust=False).mean()
-            result = result.append_column(name, pa.array(averages, pa.float64()))
-        return result
-
-    def smooth(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # A batch may end in the middle of a stretch, so its last stretch waits for the next batch.
-        waiting = []
-        for batch in batches:
-            rows = pa.concat_batches([*waiting, batch])
-            complete = len(rows) - rows["_row"][-1].as_py()
-            if complete:
-                yield with_averages(rows[:complete])
-            waiting = [rows[complete:]]
-        yield from map(with_averages, waiting)
-
-    return smooth
+        return smoothing.smooth(series.trailing(df, 1, with_value), series, spans_by_name).drop(smoothing.VALUE)
+    return series.arranged(df, by_block).drop(smoothing.VALUE)
 
 
 def _frame(stretch: DailySeries, size: int, leak_free: bool) -> WindowSpec:
