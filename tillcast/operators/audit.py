@@ -1,11 +1,10 @@
-"""Auditing delivered sales files for emptiness, missing columns and negative amounts.
+"""Auditing delivered sales files for damage, emptiness, missing or mistyped columns and negative amounts.
 
-An audit reports; it never stops a run or removes a row. An empty delivery gets no further check, and
-neither do the amounts of a column that is missing.
+An audit reports; it never stops a run or removes a row. An empty or damaged delivery gets no further check,
+and neither do the amounts of a column that is missing or mistyped.
 """
 
-from functools import reduce
-from operator import or_
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,51 +13,65 @@ from pyspark.sql.types import StructType
 from tillcast.functions.numeric import flag, holds, measure, or_zero, total
 from tillcast.functions.text import names_where
 from tillcast.operators.joins import attach, attach_summary
-from tillcast.operators.reshape import named
-from tillcast.sources.files import describe_files, read_described
+from tillcast.operators.reshape import named, union_all
+from tillcast.sources.files import UNREADABLE, inspect_files
 from tillcast.sources.folders import day_of_path
+from tillcast.sources.listing import list_folder
 from tillcast.sources.tables import BOOKED_SALES
 
 # The columns that every sales file must have.
 REQUIRED_COLUMNS = ("date", "store_id", "product_id", "quantity_sold", "revenue")
 # Each finding of negative amounts, with the column it is about.
 _AMOUNT_CHECKS = {"negative_quantity": "quantity_sold", "negative_revenue": "revenue"}
+_AUDITED = StructType([BOOKED_SALES[name] for name in REQUIRED_COLUMNS])
 
 
 def audit_register(files: DataFrame, sales: DataFrame) -> DataFrame:
     """Audit each file of a delivery register (``file_id``, ``file_path``, ``column_names``) by its sales rows."""
-    contents = sales.groupBy("file_id").agg(F.count("*").alias("row_count"), *_negative_amounts())
+    negative = [F.bool_or(measure(name) < 0).alias(finding) for finding, name in _AMOUNT_CHECKS.items()]
+    contents = sales.groupBy("file_id").agg(F.count("*").alias("row_count"), *negative)
     return _findings(attach(files, contents, ["file_id"]), "file_id", "file_path")
 
 
 def audit_files(spark: SparkSession, root: str) -> DataFrame:
-    """Audit each Parquet file under ``root``. A file that cannot be read yields no rows and counts as empty."""
-    return _findings(_stored_files(spark, root), "file_path")
+    """Audit each file under ``root`` by its footer and the values of its required columns."""
+    return audit_inspected(inspect_files(root, list_folder(spark, root), _AUDITED))
+
+
+def audit_inspected(files: DataFrame) -> DataFrame:
+    """The audit of the result of ``inspect_files``. It adds ``unreadable_files`` and ``unconvertible_columns``."""
+    return _findings(_with_faults(files), "file_path", "status")
 
 
 def audit_days(spark: SparkSession, root: str) -> DataFrame:
-    """Audit each daily folder under ``root``. A column is missing if any of its files with rows lacks it."""
-    has_rows = F.col("row_count") > 0
-    present = [
-        F.when(F.bool_and(F.when(has_rows, F.array_contains("column_names", name))), name)
-        for name in REQUIRED_COLUMNS
-    ]
-    days = (
-        _stored_files(spark, root)
-        .groupBy(day_of_path(F.col("file_path")).alias("date"))
-        .agg(
-            F.sum("row_count").alias("row_count"),
-            F.array(*present).alias("column_names"),
-            *[F.bool_or(finding).alias(finding) for finding in _AMOUNT_CHECKS],
-        )
+    """Audit each daily folder under ``root``, also one without files; files elsewhere count under a null date.
+
+    A column is missing or unconvertible if it is so in any of the folder's files with rows.
+    """
+    listing, day = list_folder(spark, root), day_of_path(F.concat(F.lit(f"{root}/"), "file_path"))
+    folders = listing.where(F.col("is_folder") & day.isNotNull()).select("file_path")
+    files = _with_faults(inspect_files(root, listing, _AUDITED))
+
+    def in_any_file(condition: Column) -> Column:
+        return holds(F.bool_or((F.col("row_count") > 0) & condition))
+
+    present = [F.when(~in_any_file(~F.array_contains("column_names", name)), name) for name in REQUIRED_COLUMNS]
+    mistyped = [F.when(in_any_file(F.array_contains("unconvertible_columns", name)), name) for name in REQUIRED_COLUMNS]
+    days = union_all([files, folders]).groupBy(day.alias("date"))
+    totals = days.agg(
+        F.sum("row_count").alias("row_count"),
+        F.array(*present).alias("column_names"),
+        *[F.bool_or(finding).alias(finding) for finding in _AMOUNT_CHECKS],
+        total("unreadable_files").alias("unreadable_files"),
+        F.array(*mistyped).alias("unconvertible_columns"),
     )
-    return _findings(days, "date")
+    return _findings(totals, "date")
 
 
 def summarize_audit(audit: DataFrame, listed_issues: int = 5) -> DataFrame:
     """One row for the log: files, rows, the number of issues, and the first few as ``issue:path``."""
     order = [name for name in ("file_path", "file_id") if name in audit.columns] + ["issue"]
-    names = F.array_compact(F.array(*[F.when(found, name) for name, found in _issues().items()]))
+    names = F.array_compact(F.array(*[F.when(found, name) for name, found in _issues(audit.columns).items()]))
     first = audit.withColumn("issue", F.explode(names)).orderBy(*order).limit(listed_issues)
     in_order = F.sort_array(F.collect_list(F.struct(*order)))
     worded = F.transform(in_order, lambda found: F.concat_ws(":", found["issue"], found["file_path"]))
@@ -70,23 +83,18 @@ def summarize_audit(audit: DataFrame, listed_issues: int = 5) -> DataFrame:
     return attach_summary(totals, first.agg(F.array_join(worded, ";").alias("first_issues")))
 
 
-def _stored_files(spark: SparkSession, root: str) -> DataFrame:
-    """Rows and columns come from the footers, which tell an absent column from one that is all null."""
-    schema = StructType([BOOKED_SALES[name] for name in _AMOUNT_CHECKS.values()])
-    files = describe_files(spark, root)
-    rows = read_described(root, files, schema, skip_unreadable=True)
-    # The filter reaches the scan, which then skips the row groups without a negative minimum.
-    negative = rows.where(reduce(or_, [F.col(name) < 0 for name in schema.names]))
-    return attach(files, negative.groupBy("file_path").agg(*_negative_amounts()), ["file_path"])
-
-
-def _negative_amounts() -> list[Column]:
-    return [F.bool_or(measure(name) < 0).alias(finding) for finding, name in _AMOUNT_CHECKS.items()]
+def _with_faults(files: DataFrame) -> DataFrame:
+    negative = {finding: F.array_contains("negative_columns", name) for finding, name in _AMOUNT_CHECKS.items()}
+    return files.withColumns({**negative, "unreadable_files": flag(F.col("status") == UNREADABLE)})
 
 
-def _issues() -> dict[str, Column]:
-    amounts = {finding: F.col(finding) for finding in _AMOUNT_CHECKS}
-    return {"empty": F.col("is_empty"), "missing_columns": F.col("missing_columns") != "", **amounts}
+def _issues(columns: Collection[str]) -> dict[str, Column]:
+    """When a row of an audit with these columns has each issue. Only files on disk can have the last two."""
+    issues = {"empty": F.col("is_empty"), "missing_columns": F.col("missing_columns") != ""}
+    issues |= {finding: F.col(finding) for finding in _AMOUNT_CHECKS}
+    if "unreadable_files" in columns:
+        issues |= {"unreadable": F.col("unreadable_files") > 0, "unconvertible": F.col("unconvertible_columns") != ""}
+    return issues
 
 
 def _findings(deliveries: DataFrame, *key_cols: str) -> DataFrame:
@@ -98,5 +106,11 @@ def _findings(deliveries: DataFrame, *key_cols: str) -> DataFrame:
         "missing_columns": names_where({name: has_rows & ~listed[name] for name in REQUIRED_COLUMNS}),
         **{finding: listed[name] & holds(F.col(finding)) for finding, name in _AMOUNT_CHECKS.items()},
     }
-    issue_count = sum(flag(found) for found in _issues().values())
+    if "unreadable_files" in deliveries.columns:
+        findings |= {
+            "is_empty": ~has_rows & (F.col("unreadable_files") == 0),
+            "unreadable_files": F.col("unreadable_files"),
+            "unconvertible_columns": F.concat_ws(",", "unconvertible_columns"),
+        }
+    issue_count = sum(flag(found) for found in _issues(findings).values())
     return deliveries.select(*key_cols, *named(findings)).withColumn("issue_count", issue_count)

@@ -1,162 +1,214 @@
-"""Parquet files as they are: listing them, describing them by their footers, and reading unlike ones."""
+"""Parquet files as they were delivered: inspecting each one, and reading unlike ones as one table.
 
+Columns are matched by exact name, and one that a file lacks is null. A column stored in another type is
+converted, such as a date stored as a timestamp, in nanoseconds too. The executors list and open the files.
+"""
+
+import io
+import math
 import re
-from collections.abc import Callable, Iterator, Sequence
-from urllib.parse import unquote
+import sys
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tillcast.operators.missing import nan_to_null
-from tillcast.operators.reshape import small_table, union_all
-from tillcast.session import wide_task_count
+from tillcast.sources.listing import Folder, folder_at, list_folder
 from tillcast.sources.workspace import materialize
 
-_DESCRIPTION = "file_path string, row_count bigint, column_names array<string>, column_types array<string>"
-# Spark has no nanosecond timestamps. Their types carry this suffix and are read as tick counts.
-_NANOSECONDS = "_ns"
-_NO_VALUES = "void"
-# Fewer are read in less time than a Python worker needs to start.
-_MIN_FOOTERS_PER_TASK = 500
+EMPTY, UNREADABLE, UNCONVERTIBLE, USABLE = "empty", "unreadable", "unconvertible", "usable"
 
+_NAMES = pa.list_(pa.string())
+_FINDINGS = pa.schema(
+    {
+        "file_path": pa.string(),
+        "bytes": pa.int64(),
+        "status": pa.string(),
+        "row_count": pa.int64(),
+        "column_names": _NAMES,
+        "is_as_declared": pa.bool_(),
+        "unconvertible_columns": _NAMES,
+        "negative_columns": _NAMES,
+    }
+)
+_BYTES_PER_TASK, _FILES_PER_TASK = 128 * 2**20, 128
 
-def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """The ``file_path`` of each data file under ``root``, without reading any.
 
-    Markers, checksums and files of zero bytes are left out.
-    """
-    files = _reader(spark).format("binaryFile").load(_literally(root))
-    # Spark plans tasks by the files' sizes, which would give every large file one of its own.
-    return files.select("_metadata.file_path").coalesce(wide_task_count(spark))
+class StorageError(Exception):
+    """The storage failed to deliver a file's bytes. Unlike damage, this says nothing about the file."""
 
 
-def describe_files(spark: SparkSession, root: str) -> DataFrame:
-    """Each file's ``row_count``, ``column_names`` and Spark ``column_types``; null if it is not Parquet.
+def inspect_files(root: str, listing: DataFrame, schema: StructType, read_values: bool = True) -> DataFrame:
+    """One stored row per file of ``listing``, which ``list_folder`` made of ``root``.
 
-    The executors read only the footers, and only once: the result is stored.
+    ``status`` is the first that applies of ``empty`` (no bytes or no rows), ``unreadable``, ``unconvertible``
+    (see ``unconvertible_columns``) and ``usable``. A readable file also has its ``row_count``, ``column_names``
+    and the ``negative_columns`` that hold a value below 0. Only the columns of ``schema`` are decoded, and
+    without ``read_values`` only the footer. A storage outage fails the task and is not blamed on the file.
     """
-    schema = StructType.fromDDL(_DESCRIPTION)
-    files = list_files(spark, root)
-    tasks = files.count() // _MIN_FOOTERS_PER_TASK + 1
-    footers = files.coalesce(tasks).mapInArrow(_footer_reader(to_arrow_schema(schema)), schema)
-    return materialize(footers, "footers")
-
+    reader = _reader(listing.sparkSession, root, schema)
+    files = _dealt_out(listing.where(~F.col("is_folder")))
+    findings = files.mapInArrow(lambda batches: reader.inspect(batches, read_values), from_arrow_schema(_FINDINGS))
+    return materialize(findings, "file-findings")
 
-def scan_files(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
-    """Read all Parquet files under ``root`` as one table of the declared schema, keeping repeated rows.
 
-    Columns are matched by exact name, and one that a file lacks is null. A column stored in another type is
-    converted, such as a date stored as a timestamp, in nanoseconds too. NaN becomes null.
-    """
-    files = describe_files(spark, root)
-    return nan_to_null(read_described(root, files, schema, skip_unreadable=False).drop("file_path"))
+def read_files(root: str, files: DataFrame, schema: StructType) -> DataFrame:
+    """The rows of the inspected ``files`` in the declared schema, each with its ``file_path``."""
+    reader = _reader(files.sparkSession, root, schema)
+    return _dealt_out(files).mapInArrow(reader.read, StructType([*schema, files.schema["file_path"]]))
 
 
-def read_described(root: str, files: DataFrame, schema: StructType, skip_unreadable: bool) -> DataFrame:
-    """The rows of the ``files`` that ``describe_files`` found under ``root``, each with its ``file_path``.
+def scan_files(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
+    """Read all Parquet files under ``root`` as one table, keeping repeated rows. NaN becomes null.
 
-    Files that store the declared columns in the same types are read together, usually all in one scan.
+    Spark scans the folder itself if no file needs a conversion. A file that is damaged, or has a value that
+    does not fit, fails the scan with its name; ``inspect_files`` tells all such files beforehand.
     """
-    spark = files.sparkSession
-    stored_types = F.array(*[_stored_type(column) for column in schema])
-    files = files.withColumn("stored", F.when(F.col("row_count").isNotNull(), stored_types))
-    variants = files.groupBy("stored").agg(F.min("file_path").alias("example")).collect()
-
-    parts = [small_table(spark, [], StructType([*schema, files.schema["file_path"]]))]
-    for stored, example in variants:
-        if stored is None and skip_unreadable:
-            continue
-        if stored is None:
-            raise ValueError(f"Not a Parquet file: {example}")
-        paths = [root] if len(variants) == 1 else _paths_of(files.where(F.col("stored") == F.lit(stored)))
-        parts.append(_read_as(spark, paths, stored, schema))
-    return union_all(parts)
-
-
-def _stored_type(column: StructField) -> Column:
-    """The type to read a declared column in. Spark would match a name in another case, so that is not read."""
-    names = F.col("column_names")
-    place = F.array_position(names, column.name).cast("int")
-    has_look_alike = F.array_contains(F.transform(names, lambda name: F.lower(name)), column.name.lower())
-    return (
-        F.when(place > 0, F.get("column_types", place - 1))
-        .when(has_look_alike, _NO_VALUES)
-        .otherwise(column.dataType.simpleString())
-    )
-
-
-def _paths_of(files: DataFrame) -> list[str]:
-    """The files' names, which Spark's reader would list and hold in the same way."""
-    return [unquote(uri) for (uri,) in files.select("file_path").collect()]
-
-
-def _literally(path: str) -> str:
-    """The path with the characters escaped that Spark's reader would take for a pattern."""
-    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
-
-
-def _read_as(spark: SparkSession, paths: list[str], stored_types: Sequence[str], schema: StructType) -> DataFrame:
-    fields, values = [], []
-    for column, stored in zip(schema, stored_types, strict=True):
-        value = F.col(column.name)
-        if stored == _NO_VALUES:
-            value = F.lit(None)
-        elif stored.endswith(_NANOSECONDS):
-            fields.append(f"`{column.name}` bigint")
-            value = _from_nanoseconds(value, stored.removesuffix(_NANOSECONDS))
-        else:
-            fields.append(f"`{column.name}` {stored}")
-        values.append(value.cast(column.dataType).alias(column.name))
-    stored_schema = StructType.fromDDL(", ".join(fields)) if fields else StructType()
-    rows = _reader(spark).schema(stored_schema).parquet(*map(_literally, paths))
-    return rows.select(*values, "_metadata.file_path")
-
-
-def _from_nanoseconds(ticks: Column, type_name: str) -> Column:
-    instant = F.timestamp_micros(F.call_function("div", ticks - F.pmod(ticks, 1000), F.lit(1000)))
-    if type_name == "timestamp":
-        return instant
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.lit("1970-01-01").cast("timestamp_ntz"))
-
-
-def _reader(spark: SparkSession) -> DataFrameReader:
-    return spark.read.option("recursiveFileLookup", True)
-
-
-def _footer_reader(schema: pa.Schema) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The task body of ``describe_files``. It is self-contained, so executors need not have this package."""
-
-    def type_name(footer: pq.FileMetaData, column: pa.Field) -> str:
-        if any(leaf.path == column.name and leaf.physical_type == "INT96" for leaf in footer.schema):
-            return "timestamp"
+    files = inspect_files(root, list_folder(spark, root), schema, read_values=False)
+    damaged = F.min(F.when(F.col("status") == UNREADABLE, F.col("file_path")))
+    example, unlike = files.agg(damaged, F.count_if(~F.col("is_as_declared"))).first()
+    if example:
+        raise ValueError(f"Not a Parquet file: {root}/{example}")
+    if unlike:
+        return nan_to_null(read_files(root, files.where(F.col("status") == USABLE), schema).drop("file_path"))
+    # Spark's reader would take these characters for a pattern.
+    literally = re.sub(r"[][{}*?\\]", r"\\\g<0>", root)
+    return nan_to_null(spark.read.option("recursiveFileLookup", True).schema(schema).parquet(literally))
+
+
+def _reader(spark: SparkSession, root: str, schema: StructType) -> "_Reader":
+    return _Reader(folder_at(spark, root), to_arrow_schema(schema), spark.conf.get("spark.sql.session.timeZone"))
+
+
+def _dealt_out(files: DataFrame) -> DataFrame:
+    count, size = files.agg(F.count("*"), F.sum("bytes")).first()
+    tasks = max(1, math.ceil(count / _FILES_PER_TASK), min(count, (size or 0) // _BYTES_PER_TASK))
+    return files.select("file_path", "bytes").repartition(tasks)
+
+
+@dataclass(frozen=True)
+class _Reader:
+    """The task bodies. Files are decoded batch by batch, so their size does not matter."""
+
+    folder: Folder
+    schema: pa.Schema
+    time_zone: str
+
+    def inspect(self, batches: Iterator[pa.RecordBatch], read_values: bool) -> Iterator[pa.RecordBatch]:
+        file_system, base = self.folder.resolve()
+        for batch in batches:
+            findings = [
+                file | (self._examine(file_system, base + file["file_path"], read_values) if file["bytes"] else {})
+                for file in batch.append_column("status", pa.repeat(EMPTY, len(batch))).to_pylist()
+            ]
+            yield pa.RecordBatch.from_pylist(findings, _FINDINGS)
+
+    def read(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, base = self.folder.resolve()
+        for path in (path for batch in batches for path in batch["file_path"].to_pylist()):
+            with _opened(file_system, base + path) as file:
+                for columns in self._converted(file):
+                    if failed := [name for name, values in columns.items() if values is None]:
+                        raise ValueError(f"{path} has values that do not fit the type of {', '.join(failed)}")
+                    rows = pa.record_batch(columns)
+                    yield rows.append_column("file_path", pa.repeat(path, len(rows)))
+
+    def _examine(self, file_system: FileSystem, path: str, read_values: bool) -> dict:
+        failed, negative = set(), set()
         try:
-            name = from_arrow_type(column.type, prefer_timestamp_ntz=True).simpleString()
-        except TypeError:
-            return str(column.type)
-        return name + _NANOSECONDS if pa.types.is_timestamp(column.type) and column.type.unit == "ns" else name
-
-    def describe(uri: str) -> dict:
-        # Arrow knows Hadoop's s3a scheme as s3.
-        file_system, path = FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
-        try:
-            footer = pq.read_metadata(path, filesystem=file_system)
-        except pa.ArrowInvalid:
-            return {"file_path": uri}
-        columns = footer.schema.to_arrow_schema()
+            with _opened(file_system, path) as file:
+                row_count, stored = file.metadata.num_rows, file.schema_arrow
+                for columns in self._converted(file) if read_values else ():
+                    failed |= {name for name, values in columns.items() if values is None}
+                    negative |= {name for name, values in columns.items() if _has_negatives(values)}
+        # Arrow reports a damaged footer or page as one of these.
+        except (pa.ArrowInvalid, pa.ArrowNotImplementedError, OSError, UnicodeDecodeError):
+            return {"status": UNREADABLE}
+        # Spark's own scan would also match a name in another case.
+        declared = {column.name.lower(): (column.name, column.type) for column in self.schema}
+        alike = [column for column in stored if column.name.lower() in declared]
         return {
-            "file_path": uri,
-            "row_count": footer.num_rows,
-            "column_names": columns.names,
-            "column_types": [type_name(footer, column) for column in columns],
+            "status": EMPTY if not row_count else UNCONVERTIBLE if failed else USABLE,
+            "row_count": row_count,
+            "column_names": stored.names,
+            "is_as_declared": all(declared[column.name.lower()] == (column.name, column.type) for column in alike),
+            "unconvertible_columns": [name for name in self.schema.names if name in failed],
+            "negative_columns": sorted(negative - failed),
         }
 
-    def read_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for files in batches:
-            yield pa.RecordBatch.from_pylist([describe(uri) for uri in files["file_path"].to_pylist()], schema)
+    def _converted(self, file: pq.ParquetFile) -> Iterator[dict[str, pa.Array | None]]:
+        """The declared columns of each batch of rows; ``None`` for one with a value that does not fit."""
+        present = [name for name in self.schema.names if name in file.schema_arrow.names]
+        for rows in file.iter_batches(columns=present, use_threads=False):
+            stored, absent = dict(zip(rows.schema.names, rows.columns, strict=True)), pa.nulls(len(rows))
+            yield {column.name: self._convert(stored.get(column.name, absent), column.type) for column in self.schema}
+
+    def _convert(self, values: pa.Array, declared: pa.DataType) -> pa.Array | None:
+        if values.type == declared:
+            return values
+        if pa.types.is_floating(values.type) and not pa.types.is_floating(declared):
+            values = pc.if_else(pc.is_nan(values), None, values)
+        if getattr(values.type, "tz", None) and not getattr(declared, "tz", None):
+            values = pc.local_timestamp(values.cast(pa.timestamp(values.type.unit, self.time_zone)))
+        try:
+            return pc.cast(values, options=pc.CastOptions(declared, allow_time_truncate=True))
+        except (pa.ArrowInvalid, pa.ArrowNotImplementedError):
+            return None
+
+
+def _has_negatives(values: pa.Array | None) -> bool:
+    is_number = values is not None and (pa.types.is_integer(values.type) or pa.types.is_floating(values.type))
+    return is_number and (pc.min(values).as_py() or 0) < 0
+
+
+@contextmanager
+def _opened(file_system: FileSystem, path: str) -> Iterator[pq.ParquetFile]:
+    with _reaching(path):
+        stream = file_system.open_input_file(path)
+    try:
+        yield pq.ParquetFile(_Source(stream, path), page_checksum_verification=True)
+    except (pa.ArrowException, OSError) as error:
+        error.add_note(f"The file is {path}")
+        raise
+    finally:
+        stream.close()
+
+
+@contextmanager
+def _reaching(path: str) -> Iterator[None]:
+    try:
+        yield
+    except OSError as error:
+        raise StorageError(f"Cannot get the bytes of {path}") from error
+
+
+class _Source(io.RawIOBase):
+    """A file's bytes. The decoder raises ``OSError`` for damage, so the storage's own errors get another type."""
+
+    def __init__(self, stream: pa.NativeFile, path: str) -> None:
+        self._stream, self._path = stream, path
+
+    def readable(self) -> bool:
+        return True
+
+    def read(self, size: int = -1) -> bytes:
+        with _reaching(self._path):
+            return self._stream.read(None if size < 0 else size)
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        with _reaching(self._path):
+            return self._stream.seek(offset, whence)
+
 
-    return read_footers
+# The task code travels to the executors, so this package need not be installed there.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

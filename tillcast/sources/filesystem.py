@@ -1,5 +1,7 @@
 """The few path operations Spark's readers and writers lack, on any file system Spark can reach."""
 
+from collections.abc import Sequence
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -10,6 +12,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def existing(spark: SparkSession, paths: Sequence[str]) -> list[str]:
+    """Those of ``paths``, all on one file system, at which there is a file or folder."""
+    if not paths:
+        return []
+    file_system, as_location = resolve(spark, paths[0])[0], spark._jvm.org.apache.hadoop.fs.Path
+    return [path for path in paths if file_system.exists(as_location(path))]
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create the folder and its parents unless they exist."""
     file_system, location = resolve(spark, path)
@@ -22,6 +32,14 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file or folder to a path that is still free, creating that path's parents."""
+    (file_system, old), (_, new) = resolve(spark, source), resolve(spark, target)
+    file_system.mkdirs(new.getParent())
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise OSError(f"Cannot move {source} to {target}")
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match ``pattern``, sorted. Meant for folders, whose number the calendar bounds."""
     file_system, location = resolve(spark, pattern)

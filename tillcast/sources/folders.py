@@ -111,7 +111,7 @@ def read_dates(
 ) -> DataFrame:
     """The rows of the folders that ``dates`` fall into. The files of other folders are not even listed."""
     folders = [f"{root}/{name}" for name in sorted({date.strftime(layout.pattern) for date in dates})]
-    return read_paths(spark, [folder for folder in folders if filesystem.exists(spark, folder)], schema)
+    return read_paths(spark, filesystem.existing(spark, folders), schema)
 
 
 def read_date_range(
@@ -142,6 +142,6 @@ def folder_of_path(path: Column, layout: Layout) -> Column:
 
 
 def day_of_path(path: Column) -> Column:
-    """The date of the daily folder that a data file lies in; null if it lies elsewhere."""
-    folder = folder_of_path(path, DAILY)
-    return F.regexp_replace(folder, "year=(.+)/month=(.+)/day=(.+)", "$1-$2-$3").try_cast("date")
+    """The date of the daily folder that a path is or lies in; null for any other path."""
+    parts = [F.regexp_extract(path, "/year=([^/]+)/month=([^/]+)/day=([^/]+)", group) for group in (1, 2, 3)]
+    return F.concat_ws("-", *parts).try_cast("date")

@@ -10,8 +10,8 @@ from tillcast.functions.dates import is_sunday
 from tillcast.operators.joins import attach_summary
 from tillcast.operators.reshape import stack
 from tillcast.session import side_by_side
-from tillcast.sources.files import list_files
 from tillcast.sources.folders import DAILY, WEEKLY, folder_of_path, read_folders, write_folders
+from tillcast.sources.listing import list_folder
 from tillcast.sources.tables import SCHEMAS, write_table
 
 # The folder layout of each landed table; those without one are stored whole.
@@ -78,9 +78,10 @@ class LandedDataset:
 
     def write_manifest(self) -> DataFrame:
         """Describe the landed files in one row, store it beside them and return it read back."""
-        files = stack({name: list_files(self.spark, self.path(name)) for name in LAYOUTS}, "table_name")
+        table_name = F.substring_index("file_path", "/", 1)
+        files = list_folder(self.spark, self.root).where(~F.col("is_folder") & table_name.isin(*LAYOUTS))
         file_counts = files.agg(
-            *[F.count_if(F.col("table_name") == name).alias(column) for name, column in _FILE_COUNT_COLUMNS.items()],
+            *[F.count_if(table_name == name).alias(column) for name, column in _FILE_COUNT_COLUMNS.items()],
             F.count("*").alias("total_files"),
         )
         sales = self.read("store_sales").agg(
