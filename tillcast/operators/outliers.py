@@ -20,13 +20,15 @@ def iqr_outliers(distribution: Distribution, tolerance: float = 0.0) -> DataFram
 
     A value within ``tolerance`` of a bound counts as lying on it.
     """
-    lower, upper = _fences(F.col("q1"), F.col("q3"))
+    lower, upper = iqr_fences(F.col("q1"), F.col("q3"))
     fences = distribution.quantiles(QUARTILES).withColumns({"lower_bound": lower, "upper_bound": upper})
     outside = ~F.col("value").between(F.col("lower_bound") - tolerance, F.col("upper_bound") + tolerance)
+    # Grouping by the join keys themselves would tie Spark to the join's partitions, and it could not split a hot one.
     return (
         attach_summary(distribution.blocks, fences, distribution.group_cols, match_nulls=True)
-        .groupBy(*fences.columns)
+        .groupBy(F.struct(*fences.columns).alias("_fences"))
         .agg(total(F.when(outside, F.col("frequency"))).alias("outliers"), F.count("*").alias("unique_values"))
+        .select("_fences.*", "outliers", "unique_values")
     )
 
 
@@ -43,7 +45,7 @@ def approximate_iqr_outliers(df: DataFrame, columns: Sequence[str], rank_error:
     for name, quartiles in sketch_per_column(df, sketch).collect():
         q1, q3 = (F.lit(quartile).cast("double") for quartile in quartiles or (None, None))
         value = measure(name)
-        outliers = F.count_if(~value.between(*_fences(q1, q3)))
+        outliers = F.count_if(~value.between(*iqr_fences(q1, q3)))
         counts[name] = {"value_count": F.count(value), "q1": q1, "q3": q3, "outliers": outliers}
     return aggregate_per_column(df, counts)
 
@@ -60,6 +62,7 @@ def zscore_outliers(df: DataFrame, columns: Sequence[str], stds: float = 3.0) ->
     return aggregate_per_column(df, counts)
 
 
-def _fences(q1: Column, q3: Column) -> tuple[Column, Column]:
+def iqr_fences(q1: Column, q3: Column) -> tuple[Column, Column]:
+    """The least and the greatest value that is no outlier."""
     reach = IQR_REACH * (q3 - q1)
     return q1 - reach, q3 + reach

@@ -11,9 +11,9 @@ from pyspark.sql.types import BinaryType, DateType, StringType, TimestampNTZType
 from tillcast.config import DEFAULTS, Bounds, Contract
 from tillcast.functions.numeric import total
 from tillcast.operators.continuity import date_coverage
-from tillcast.operators.profile import profile_quality
+from tillcast.operators.profile import COUNTED_COLUMN, FREQUENCY, count_values, profile_quality
 from tillcast.operators.reshape import numeric_columns, small_table
-from tillcast.operators.schema import coerce_types, missing_columns
+from tillcast.operators.schema import coerce_types, missing_columns, typed_cell
 from tillcast.session import side_by_side
 
 WHOLE_TABLE = "*"
@@ -48,14 +48,20 @@ class ValidationReport:
 def validate(df: DataFrame, contract: Contract = DEFAULTS.contract, date_col: str = "date") -> ValidationReport:
     """Check ``df`` against the contract, then profile it with the convertible columns converted.
 
-    The profiles are computed by Spark; only their results, one row per column, are collected.
+    The table is scanned twice, for its value counts and its duplicates; everything else follows from the counts.
+    Only the results, one row per column, are collected.
     """
     generated_at = datetime.datetime.now(datetime.UTC)
-    missing = missing_columns(df, contract.required)
-    typed, unconvertible = coerce_types(df, contract)
-    summaries = [lambda: profile_quality(typed), lambda: _estimated_bytes(df)]
+    missing, counts = missing_columns(df, contract.required), count_values(df)
+    typed_counts, unconvertible = coerce_types(counts, contract)
+    converted = [name for name in df.columns if typed_counts.schema[name].dataType != counts.schema[name].dataType]
+    typed = df.withColumns({name: typed_cell(df, name, contract.types[name]) for name in converted})
+    if converted:
+        # Different texts, such as 7 and 007, may have become one value.
+        typed_counts = typed_counts.groupBy(*df.columns, COUNTED_COLUMN).agg(F.sum(FREQUENCY).alias(FREQUENCY))
+    summaries = [lambda: profile_quality(typed, typed_counts), lambda: _estimated_bytes(df, counts)]
     if _holds_dates(typed, date_col):
-        summaries.append(lambda: date_coverage(typed, date_col))
+        summaries.append(lambda: date_coverage(typed_counts, date_col))
     columns, (size,), *coverage = side_by_side(df.sparkSession, lambda build: build().collect(), summaries)
 
     metrics = _section("dataset", WHOLE_TABLE, {"rows": columns[0].total_rows, "columns": len(columns)})
@@ -129,8 +135,11 @@ def _holds_dates(df: DataFrame, name: str) -> bool:
     return name in df.columns and isinstance(df.schema[name].dataType, DateType | TimestampType | TimestampNTZType)
 
 
-def _estimated_bytes(df: DataFrame) -> DataFrame:
+def _estimated_bytes(df: DataFrame, counts: DataFrame) -> DataFrame:
     """The uncompressed size: the length of every text plus the width of every other value."""
-    texts = [column.name for column in df.schema if isinstance(column.dataType, StringType | BinaryType)]
-    row_width = sum(_NARROW_TYPES.get(type_name, 8) for name, type_name in df.dtypes if name not in texts)
-    return df.agg(sum((total(F.octet_length(name)) for name in texts), F.count("*") * row_width).alias("bytes"))
+    widths = []
+    for column in df.schema:
+        is_text = isinstance(column.dataType, StringType | BinaryType)
+        width = F.octet_length(column.name) if is_text else _NARROW_TYPES.get(column.dataType.simpleString(), 8)
+        widths.append(F.when(F.col(COUNTED_COLUMN) == column.name, width))
+    return counts.agg(total(F.coalesce(*widths) * F.col(FREQUENCY)).alias("bytes"))
