@@ -38,10 +38,22 @@ class Contract:
         return list(dict.fromkeys([*self.required, *self.types]))
 
 
+@dataclass(frozen=True)
+class DatasetSettings:
+    """What to forecast and at which grain. Per day, the target is summed and ``mean_cols`` are averaged."""
+
+    target: str
+    date_col: str
+    group_cols: tuple[str, ...]
+    categorical_cols: tuple[str, ...]
+    mean_cols: tuple[str, ...]
+
+
 @dataclass(frozen=True)
 class FeatureSettings:
-    """Which calendar and history features are built."""
+    """Which calendar and history features are built, and how text dates are read."""
 
+    date_formats: tuple[str, ...]
     date_parts: tuple[str, ...]
     lags: tuple[int, ...]
     rolling_windows: tuple[int, ...]
@@ -84,6 +96,7 @@ class BoostingPreset:
     seed: int
     max_depth: int | None = None
     max_leaves: int | None = None
+    min_leaf_rows: int = 20
 
     def __post_init__(self) -> None:
         if (self.max_depth is None) == (self.max_leaves is None):
@@ -113,6 +126,9 @@ class SeasonalSettings:
     yearly: bool
     seasonality_prior_scale: float
     changepoint_prior_scale: float
+    min_days_weekly: int
+    min_days_slope: int
+    min_days_yearly: int
 
 
 @dataclass(frozen=True)
@@ -141,6 +157,7 @@ class MonitoringSettings:
 class Settings:
     """All parameters, one attribute per section of the configuration file."""
 
+    dataset: DatasetSettings
     features: FeatureSettings
     contract: Contract
     training: TrainingSettings
@@ -165,6 +182,7 @@ def load_settings(path: str | Path | None = None) -> Settings:
     for section, key in (("contract", "ranges"), ("monitoring", "error_limits")):
         sections[section][key] = _build_each(Bounds, sections[section][key])
     return Settings(
+        dataset=_build(DatasetSettings, sections["dataset"]),
         features=_build(FeatureSettings, sections["features"]),
         contract=_build(Contract, sections["contract"]),
         training=_build(TrainingSettings, sections["training"]),

@@ -2,7 +2,8 @@
 
 import datetime
 import math
-from collections.abc import Mapping
+import re
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ _FORMS = {
     "bigint": r"[+-]?[0-9]+",
     "double": r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?",
 }
+_DATE_FIELDS = {"YYYY": "([0-9]{4})", "MM": "([0-9]{1,2})", "DD": "([0-9]{1,2})"}
 
 
 def parse(text: Column, type_name: str) -> Column:
@@ -34,6 +36,30 @@ def parse(text: Column, type_name: str) -> Column:
     return value
 
 
+def parse_date(text: Column, formats: Sequence[str]) -> Column:
+    """The real day that the text spells in the first format that fits, ignoring outer spaces; else null.
+
+    A format has ``YYYY``, ``MM`` and ``DD`` once each, between characters that must stand as they are.
+    """
+    return F.coalesce(*[_date_in_format(text, layout) for layout in formats], F.lit(None).cast("date"))
+
+
+def date_format_of(text: Column, formats: Sequence[str]) -> Column:
+    """The format that ``parse_date`` uses, ``unparsed`` if none fits, and null for null text."""
+    fitting = [F.when(_date_in_format(text, layout).isNotNull(), layout) for layout in formats]
+    return F.coalesce(*fitting, F.when(text.isNotNull(), "unparsed"))
+
+
+def _date_in_format(text: Column, layout: str) -> Column:
+    parts = re.split(f"({'|'.join(_DATE_FIELDS)})", layout)
+    fields = parts[1::2]
+    if sorted(fields) != sorted(_DATE_FIELDS):
+        raise ValueError(f"The date format {layout} must have each of {', '.join(_DATE_FIELDS)} once")
+    form = rf"\A *{''.join(_DATE_FIELDS.get(part, re.escape(part)) for part in parts)} *\z"
+    as_iso = F.regexp_replace(text, form, "-".join(f"${fields.index(field) + 1}" for field in _DATE_FIELDS))
+    return F.when(text.rlike(form) & ~as_iso.startswith("0000"), as_iso.try_cast("date"))
+
+
 def label(column: str) -> Column:
     """A category as text that is never null."""
     return F.coalesce(F.col(column).cast("string"), F.lit(MISSING_LABEL))

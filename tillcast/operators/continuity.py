@@ -1,4 +1,7 @@
-"""Gaps in time: finding them, explaining them and filling them. A gap is a step of more than one day."""
+"""Gaps in time: finding them, explaining them and filling them. A gap is a step of more than one day.
+
+Dates given as text are read in the first of ``formats`` that fits, and skipped if none does.
+"""
 
 from collections.abc import Sequence
 
@@ -7,18 +10,19 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.dates import day_numbers
 from tillcast.functions.numeric import measure, or_zero
+from tillcast.operators.features import DATE_FORMATS, parse_dates
 from tillcast.operators.joins import attach
 from tillcast.operators.missing import drop_missing_keys
 from tillcast.operators.rollups import STORE_DAY, summarize_traffic
 from tillcast.operators.series import STORE_PRODUCTS, STORES, DailySeries
 
 
-def date_coverage(df: DataFrame, date_col: str = "date") -> DataFrame:
+def date_coverage(df: DataFrame, date_col: str = "date", formats: Sequence[str] = DATE_FORMATS) -> DataFrame:
     """One row for the whole table: first and last date, the days between them, and its gaps.
 
     ``max_gap_days`` is the longest step, and ``gap_dates`` lists the dates on which data resumes.
     """
-    days = df.select(F.to_date(date_col).alias("date")).distinct()
+    days = parse_dates(df, date_col, formats).select(F.to_date(date_col).alias("date")).distinct()
     calendar = days.agg(F.sort_array(F.collect_list("date")).alias("dates"))
     dates = F.col("dates")
     steps = F.transform(
@@ -34,20 +38,21 @@ def date_coverage(df: DataFrame, date_col: str = "date") -> DataFrame:
     )
 
 
-def list_gaps(df: DataFrame, series: DailySeries) -> DataFrame:
+def list_gaps(df: DataFrame, series: DailySeries, formats: Sequence[str] = DATE_FORMATS) -> DataFrame:
     """One row per gap: the series, the date on which it resumes, and the step as ``gap_days``.
 
     ``df`` may have any number of rows per series and day.
     """
     date = series.date_col
+    df = parse_dates(df, date, formats)
     days = drop_missing_keys(df, series.key_cols).select(*series.group_cols, F.to_date(date).alias(date))
     steps = days.distinct().withColumn("gap_days", F.datediff(date, F.lag(date).over(series.window)))
     return steps.where(F.col("gap_days") > 1)
 
 
-def summarize_gaps(df: DataFrame, series: DailySeries) -> DataFrame:
+def summarize_gaps(df: DataFrame, series: DailySeries, formats: Sequence[str] = DATE_FORMATS) -> DataFrame:
     """``gap_count`` and ``max_gap_days`` of every series that has a gap."""
-    gaps = list_gaps(df, series).groupBy(*series.group_cols)
+    gaps = list_gaps(df, series, formats).groupBy(*series.group_cols)
     return gaps.agg(F.count("*").alias("gap_count"), F.max("gap_days").alias("max_gap_days"))
 
 

@@ -8,24 +8,34 @@ from pyspark.sql.types import StringType
 
 from tillcast.config import DEFAULTS, FeatureSettings
 from tillcast.functions.dates import calendar_position, cycles, date_part_names, date_parts
+from tillcast.functions.text import parse_date
 from tillcast.operators import windows
 from tillcast.operators.encoding import add_interactions
 from tillcast.operators.missing import fillable_columns, impute_means
 from tillcast.operators.reshape import lead_with
 from tillcast.operators.series import Series
 
+DATE_FORMATS = DEFAULTS.features.date_formats
+
+_TIME_OF_DAY = r"[ T][0-9]{1,2}:[0-9]{2}.*"
 _EQUAL_TO_A_LONE_VALUE = ("mean", "median", "min", "max", "sum")
 
 
-def parse_dates(df: DataFrame, date_col: str = "date") -> DataFrame:
-    """Turn a text date column into dates, so that it sorts by the calendar. Other types are left alone."""
-    is_text = isinstance(df.schema[date_col].dataType, StringType)
-    return df.withColumn(date_col, F.to_date(date_col)) if is_text else df
+def parse_dates(df: DataFrame, date_col: str = "date", formats: Sequence[str] = DATE_FORMATS) -> DataFrame:
+    """Turn a text date column into dates, so that it sorts by the calendar. Other types are left alone.
 
+    A time of day after the date is ignored, and text that fits none of the ``formats`` becomes null.
+    """
+    if not isinstance(df.schema[date_col].dataType, StringType):
+        return df
+    return df.withColumn(date_col, parse_date(F.regexp_replace(date_col, _TIME_OF_DAY, ""), formats))
 
-def add_date_parts(df: DataFrame, parts: Sequence[str], date_col: str = "date") -> DataFrame:
+
+def add_date_parts(
+    df: DataFrame, parts: Sequence[str], date_col: str = "date", formats: Sequence[str] = DATE_FORMATS
+) -> DataFrame:
     """Add the named calendar parts, replacing columns of the same name."""
-    return parse_dates(df, date_col).withColumns(date_parts(F.col(date_col), parts))
+    return parse_dates(df, date_col, formats).withColumns(date_parts(F.col(date_col), parts))
 
 
 def add_cycles(df: DataFrame, date_col: str = "date") -> DataFrame:
@@ -106,7 +116,7 @@ def add_default_features(
 ) -> DataFrame:
     """Add date parts, filled lags and rolling statistics, cycles and crosses of the categorical columns."""
     return (
-        df.transform(parse_dates, series.date_col)
+        df.transform(parse_dates, series.date_col, settings.date_formats)
         .transform(add_filled_history, series, target, settings, leak_free)
         .transform(add_date_parts, settings.date_parts, series.date_col)
         .transform(lead_with, [*df.columns, *date_part_names(settings.date_parts)])
@@ -153,7 +163,7 @@ def add_advanced_features(
             .transform(windows.add_ewm, series, target, settings.ewm_spans, leak_free)
         )
 
-    features = series.arranged(parse_dates(df, series.date_col), steps)
+    features = series.arranged(parse_dates(df, series.date_col, settings.date_formats), steps)
     ewm_names = [f"{target}_ewm_{span}" for span in settings.ewm_spans]
     ratio_names = [f"{target}_ratio_to_{size}d" for size in settings.ratio_windows]
     return (
