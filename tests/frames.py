@@ -3,7 +3,8 @@
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tests import made_up
 from tillcast.sources.tables import SCHEMAS
@@ -29,6 +30,25 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def recorded_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """The plans of all frames that are written, collected, counted or checkpointed inside the block."""
+    plans, frame = [], type(spark.range(0))
+
+    def recording(action):
+        def record_and_run(subject, *arguments, **options):
+            plans.append(physical_plan(subject if isinstance(subject, frame) else subject._df))
+            return action(subject, *arguments, **options)
+
+        return record_and_run
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", recording(DataFrameWriter.parquet))
+        for name in ("collect", "toArrow", "count", "checkpoint"):
+            patch.setattr(frame, name, recording(getattr(frame, name)))
+        yield plans
+
+
 @contextmanager
 def configured(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
     """Session options that hold inside the block."""

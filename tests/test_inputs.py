@@ -43,11 +43,20 @@ def test_a_routine_drift_check_compares_with_the_stored_summary(spark, tmp_path)
     without_history = made_up.write_tables(tmp_path / "recent", store_sales=recent)
     distances = by(monitoring.approx_ks_drift(spark, without_history, f"{tmp_path}/out"), "column_name")
     assert (distances["revenue"].ks_distance, distances["cost"].ks_distance) == (1, 0)
+    assert spark.read.parquet(f"{tmp_path}/out/baseline_summary").first().period_end == day(0)
+
+    retrained = made_up.write_tables(tmp_path / "retrained", store_sales=[*recent, sale(3, day(80), revenue=99.0)])
+    distances = by(monitoring.approx_ks_drift(spark, retrained, f"{tmp_path}/out", refit=True), "column_name")
+    assert distances["revenue"].ks_distance == 0
+    assert spark.read.parquet(f"{tmp_path}/out/baseline_summary").first().period_end == day(40)
 
 
 def test_later_uploads_are_gated_by_the_stored_statistics(spark, tmp_path):
     training = made_up.write_tables(tmp_path / "training", store_sales=[sale(1, day(0)), sale(2, day(1), revenue=12.0)])
     uploads.validate_prediction_data(spark, training, f"{tmp_path}/out")
 
-    later = made_up.write_tables(tmp_path / "later", sales_uploads=[{"row_id": 1, "upload_id": 1, "sales": "500"}])
+    dearer = [sale(3, day(2), revenue=490.0), sale(4, day(3), revenue=510.0)]
+    sheet = [{"row_id": 1, "upload_id": 1, "sales": "500"}]
+    later = made_up.write_tables(tmp_path / "later", store_sales=dearer, sales_uploads=sheet)
     assert uploads.validate_prediction_data(spark, later, f"{tmp_path}/out").first().shifted_columns == "sales"
+    assert uploads.validate_prediction_data(spark, later, f"{tmp_path}/out", refit=True).first().shifted_columns == ""

@@ -5,12 +5,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.frames import configured, physical_plan, values
+from tests.frames import configured, physical_plan, recorded_plans, values
 from tests.made_up import day
 from tillcast import LongSeries
 from tillcast.cli import JOBS
 from tillcast.operators.joins import attach_summary
 from tillcast.operators.ordering import BLOCK, sort_into_blocks
+from tillcast.operators.outliers import iqr_outliers
 from tillcast.operators.quantiles import Distribution
 from tillcast.operators.retail import add_days_of_supply, add_promotion_uplift, expected_demand
 from tillcast.operators.rollups import add_traffic, daily_revenue
@@ -91,6 +92,26 @@ def test_scans_read_only_the_needed_columns_and_rows(spark, small_chain):
     assert re.search(r"PushedFilters: \[[^]]*GreaterThanOrEqual\(date,", recent)
 
 
+def test_only_the_sales_of_the_forecast_period_are_read(spark, small_chain):
+    with configured(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = physical_plan(JOBS["regression_metrics"](spark, small_chain))
+    assert re.search(r"store_sales.parquet.*PushedFilters: \[[^]]*GreaterThanOrEqual\(date,", plan)
+
+
+@pytest.mark.parametrize(
+    ("job", "scans"),
+    [
+        ("validation_report", {"store_sales": 2}),
+        ("quality_report", {"store_traffic": 2, "inventory": 2}),
+        ("column_profile", {"store_sales": 1}),
+    ],
+)
+def test_profiles_scan_each_table_at_most_twice(spark, small_chain, job, scans):
+    with configured(spark, {"spark.sql.maxMetadataStringLength": "1000"}), recorded_plans(spark) as plans:
+        JOBS[job](spark, small_chain).collect()
+    assert {table: "".join(plans).count(f"/{table}.parquet") for table in scans} == scans
+
+
 @pytest.mark.usefixtures("as_if_huge")
 class TestWithoutSmallTables:
     @pytest.mark.parametrize(
@@ -127,6 +148,12 @@ class TestWithoutSmallTables:
         revenues = Distribution.of_values(crowded, ["product_id"], "revenue")
         assert largest_share(revenues.blocks, F.col(BLOCK)) < LARGEST_FAIR_SHARE
 
+    def test_a_hot_group_meets_its_fences_in_several_tasks_in_any_session(self, spark, crowded):
+        with configured(spark, {"spark.sql.adaptive.forceOptimizeSkewedJoin": "false"}):
+            outliers = iqr_outliers(Distribution.of_values(crowded, ["product_id"], "revenue"))
+            outliers.collect()
+        assert "skew=true" in physical_plan(outliers)
+
     def test_a_store_with_a_huge_assortment_is_spread_over_tasks(self, spark):
         products = spark.range(20_000).selectExpr("id AS product_id", "10 AS price", "'summer' AS seasonality")
         stores = spark.sql("SELECT 'hub' AS store_id, 'large' AS size")

@@ -119,10 +119,10 @@ def faulty_days(tmp_path):
 
 def test_folders_tell_empty_files_and_absent_columns_from_nulls(spark, faulty_days):
     assert [tuple(row) for row in audit_days(spark, faulty_days).orderBy("date").collect()] == [
-        (day(0), 2, False, "", False, False, 0),
-        (day(1), 0, True, "", False, False, 1),
-        (day(2), 1, False, "date,revenue", True, False, 2),
-        (day(3), 2, False, "store_id", False, True, 2),
+        (day(0), 2, False, "", False, False, 0, "", 0),
+        (day(1), 0, True, "", False, False, 0, "", 1),
+        (day(2), 1, False, "date,revenue", True, False, 0, "", 2),
+        (day(3), 2, False, "store_id", False, True, 1, "", 3),
     ]
 
 
@@ -152,6 +152,23 @@ def test_landing_leaves_values_and_repeats_unchanged(spark, odd_chain, tmp_path)
     assert_same_rows(folders.read_folders(spark, f"{tmp_path}/store_sales", SALES), dated)
 
 
+def test_a_replaced_table_is_kept_and_comes_back_if_the_switch_fails(spark, tmp_path, monkeypatch):
+    for rows in (1, 2):
+        write_table(spark.range(rows), f"{tmp_path}/table")
+    assert [spark.read.parquet(str(old)).count() for old in (tmp_path / "_replaced").iterdir()] == [1]
+    rename = filesystem.rename
+
+    def refuse_new_tables(session, source, target):
+        if "_staged" in source:
+            raise OSError("storage is unreachable")
+        rename(session, source, target)
+
+    monkeypatch.setattr(filesystem, "rename", refuse_new_tables)
+    with pytest.raises(OSError, match="unreachable"):
+        write_table(spark.range(3), f"{tmp_path}/table")
+    assert spark.read.parquet(f"{tmp_path}/table").count() == 2
+
+
 def test_working_tables_lie_in_the_checkpoint_folder(spark):
     (path,) = materialize(spark.range(1, numPartitions=1), "trial").inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in path

@@ -1,6 +1,7 @@
 """Streams lose and double nothing across batches, failures and restarts, and rewrite no more than they must."""
 
 import os
+import random
 import time
 from dataclasses import replace
 from pathlib import Path
@@ -19,10 +20,10 @@ from tillcast.operators.features import add_history
 from tillcast.operators.profile import profile_numbers
 from tillcast.operators.rollups import build_training_table, daily_revenue
 from tillcast.operators.series import STORES
-from tillcast.plans import streams
+from tillcast.plans import streams, streams_sql
 from tillcast.plans.rollups_sql import TRAINING_TABLE_SQL
 from tillcast.sources.tables import SCHEMAS
-from tillcast.streaming import state
+from tillcast.streaming import refresh, state
 from tillcast.streaming.arrivals import read_arrivals
 from tillcast.streaming.intake import SalesIntake, UploadIntake
 from tillcast.streaming.monitors import MeanShiftMonitor, PerformanceMonitor
@@ -135,14 +136,14 @@ def test_an_upsert_that_damaged_a_folder_is_finished_from_its_staged_copy(spark,
     inbox.deliver(ON_TIME)
     job.run(inbox.stream())
     inbox.deliver(LATE)
-    write_folders = state.write_folders
+    write_folders = refresh.write_folders
 
     def write_one_store_and_fail(df, root, layout):
         write_folders(df.where("store_id = 'S1'"), root, layout)
         raise OSError("lost while replacing folders")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(state, "write_folders", write_one_store_and_fail)
+        patch.setattr(refresh, "write_folders", write_one_store_and_fail)
         job.run(inbox.stream())
     job.run(inbox.stream())
     store_days = daily_revenue(raw(spark, "store_sales", ON_TIME + LATE), STORES)
@@ -197,3 +198,89 @@ def test_a_job_with_an_inbox_needs_no_raw_tables(spark, inbox, tmp_path):
         inbox.deliver(rows)
         table = streams.incremental_refresh(spark, f"{tmp_path}/nothing", f"{tmp_path}/job", str(inbox.folder))
     assert_same_rows(table, build_training_table(raw(spark, "store_sales", ON_TIME + LATE)))
+
+
+@pytest.mark.parametrize(
+    ("job", "sql"),
+    [
+        (streams.incremental_refresh, TRAINING_TABLE_SQL),
+        (streams.stream_feature_refresh, streams_sql.STREAM_FEATURE_REFRESH_SQL),
+        (streams.stream_land_sales, streams_sql.STREAM_LAND_SALES_SQL),
+        (streams.stream_mean_shift, streams_sql.STREAM_MEAN_SHIFT_SQL),
+        (streams.stream_performance_monitor, streams_sql.STREAM_PERFORMANCE_MONITOR_SQL),
+    ],
+    ids=["training", "features", "landing", "mean-shift", "performance"],
+)
+def test_a_restart_takes_in_rows_with_equal_and_earlier_arrival_times(spark, tmp_path, job, sql):
+    issued = [{"model_name": "a", "store_id": "S1", "date": day(n), "predicted_sales": 20.0} for n in range(3)]
+    first = [sale(1, day(0), received_on=5), sale(2, day(1), received_on=5)]
+    tied, earlier = sale(3, day(1), received_on=5, file_id=2, revenue=1000.0), sale(4, day(2), received_on=3, file_id=3)
+    for name, sales in {"first": first, "second": [*first, tied, tied, earlier, first[0]]}.items():
+        data_dir = made_up.write_tables(tmp_path / name, store_sales=sales, issued_forecasts=issued)
+        assert_matches_sql(job(spark, data_dir, f"{tmp_path}/job"), sql, data_dir)
+
+
+def test_a_one_day_batch_opens_no_month_beyond_its_look_back(spark, inbox, tmp_path):
+    job, history = feature_table(spark, f"{tmp_path}/job"), [sale(n, day(n), revenue=float(n)) for n in range(121)]
+    inbox.deliver(history)
+    job.run(inbox.stream())
+    # 2 March looks back on 29 February. Files of January and April are made unreadable for the test.
+    distant = {path: path.read_bytes() for path in Path(job.table_dir).glob("*/month=0[14]/part-*")}
+    for path in distant:
+        path.write_bytes(b"not Parquet")
+    inbox.deliver([sale(500, day(61))])
+    job.run(inbox.stream())
+    for path, contents in distant.items():
+        path.write_bytes(contents)
+
+    store_days = daily_revenue(raw(spark, "store_sales", [*history, sale(500, day(61))]), STORES)
+    assert len(distant) == 2
+    assert_same_rows(job.table(), add_history(store_days, STORES, settings=FEATURES))
+
+
+def test_late_rows_of_sparse_stores_correct_rows_any_number_of_months_away(spark, inbox, tmp_path):
+    chance, job = random.Random(1), feature_table(spark, f"{tmp_path}/job")
+    stores = [chance.randrange(1, 40) for _ in range(400)]
+    sales = [
+        sale(n, day(chance.randrange(20 * store)), store_id=f"S{store}", revenue=float(n))
+        for n, store in enumerate(stores)
+    ]
+    for rows in (sales[:320], sales[320:370], sales[370:]):
+        inbox.deliver(rows)
+        job.run(inbox.stream())
+    store_days = daily_revenue(raw(spark, "store_sales", sales), STORES)
+    assert_same_rows(job.table(), add_history(store_days, STORES, settings=FEATURES))
+
+
+def test_a_ledger_is_compacted_and_survives_a_failure_in_the_midst(spark, inbox, tmp_path, monkeypatch):
+    monkeypatch.setattr(state, "_MAX_BATCH_FOLDERS", 2)
+    job, sales = TrainingTableRefresh(spark, f"{tmp_path}/job"), [sale(n, day(n % 2), revenue=2.0**n) for n in range(5)]
+    write_folders = state.write_folders
+
+    def write_one_batch_and_fail(df, *target):
+        write_folders(df.where("batch_id = 0"), *target)
+        raise OSError("lost while merging folders")
+
+    for row in sales:
+        inbox.deliver([row])
+        if row["sale_id"] == 2:
+            with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="merging"):
+                patch.setattr(state, "write_folders", write_one_batch_and_fail)
+                job.run(inbox.stream())
+        job.run(inbox.stream())
+    assert [path.name for path in Path(job.ledger_dir).glob("*/*/batch=*")] == ["batch=4"]
+    assert_same_rows(job.table(), build_training_table(raw(spark, "store_sales", sales)))
+
+
+def test_a_refit_judges_the_stored_weeks_by_the_new_statistics(spark, tmp_path):
+    prices = {-9: 10, -8: 11, 0: 50, 1: 50, 7: 50}
+    data_dir = made_up.write_tables(
+        tmp_path / "raw", store_sales=[sale(n, day(n), unit_price=p) for n, p in prices.items()]
+    )
+
+    def shifted(**options):
+        weeks = streams.stream_mean_shift(spark, data_dir, f"{tmp_path}/job", **options)
+        return values(weeks.where("column_name = 'unit_price'"), "shifted", "week_start")
+
+    assert shifted() == shifted(start=day(7)) == [True, True]
+    assert shifted(start=day(7), refit=True) == [True, False]

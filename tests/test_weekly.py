@@ -4,11 +4,13 @@ import logging
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import made_up
 from tests.compare import assert_matches_sql
 from tests.frames import values
 from tests.made_up import day, sale
+from tillcast.plans import weekly
 from tillcast.plans.rollups_sql import TRAINING_TABLE_SQL
 from tillcast.plans.weekly import WeeklyRun, weekly_training_run
 
@@ -68,3 +70,12 @@ def test_the_next_run_replaces_the_days_it_brings_and_the_published_table(spark,
     weekly_training_run(spark, data_dir, f"{tmp_path}/out")
     next_week = made_up.write_tables(tmp_path / "next", store_sales=[sale(2, day(1)), sale(3, day(7), revenue=5.0)])
     assert values(weekly_training_run(spark, next_week, f"{tmp_path}/out"), "sales", "date") == [10, 10, 5]
+
+
+def test_the_published_table_outlives_a_write_that_fails_twice(spark, data_dir, tmp_path, monkeypatch):
+    weekly_training_run(spark, data_dir, f"{tmp_path}/out")
+    failing = spark.range(1).select(F.raise_error("lost in the write").cast("double").alias("sales"))
+    monkeypatch.setattr(weekly, "build_training_table", lambda *tables: failing)
+    with pytest.raises(Exception, match="lost in the write"):
+        weekly_training_run(spark, data_dir, f"{tmp_path}/out")
+    assert values(spark.read.parquet(f"{tmp_path}/out/training_table"), "sales", "date") == [10, -3]

@@ -1,5 +1,7 @@
 """Jobs that watch issued forecasts for errors and the sales for drift."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,8 @@ from tillcast.operators.rollups import STORE_DAY, daily_revenue
 from tillcast.operators.series import STORES
 from tillcast.operators.splits import split_recent
 from tillcast.plans.outputs import output_folder
-from tillcast.sources.tables import SALES_MEASURES, read_table, read_tables, write_table_once
+from tillcast.sources.baselines import stored_baseline
+from tillcast.sources.tables import SALES_MEASURES, read_table, read_tables
 
 _TOOL_AND_STORE = ("model_name", "store_id")
 
@@ -64,20 +67,28 @@ def ks_drift_by_product(spark: SparkSession, data_dir: str, settings: Settings =
 
 
 def approx_ks_drift(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    refit: bool = False,
 ) -> DataFrame:
     """Drift of the recent days from a small stored summary of history.
 
     Later checks with the same ``output_dir`` reuse the summary and read the measures of the recent days only.
+    After a retraining, ``refit`` replaces it.
     """
     history, recent = split_recent(read_table(spark, data_dir, "store_sales"), settings.monitoring.recent_days)
     path = f"{output_folder(spark, output_dir, 'drift')}/baseline_summary"
-    baseline = write_table_once(drift.summarize_distributions(history, SALES_MEASURES), path)
-    current = drift.summarize_distributions(recent, SALES_MEASURES)
-    return drift.ks_distances_of_summaries(baseline, current, settings.monitoring.drift_threshold)
+    summarize = partial(drift.summarize_distributions, columns=SALES_MEASURES)
+    baseline = stored_baseline(history, summarize, path, refit)
+    return drift.ks_distances_of_summaries(baseline, summarize(recent), settings.monitoring.drift_threshold)
 
 
 def _with_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
     forecasts, sales = read_tables(spark, data_dir, "issued_forecasts", "store_sales")
     usable = drop_missing_target(drop_missing_keys(forecasts, STORE_DAY), "predicted_sales")
-    return metrics.add_actuals(usable.drop("issued_on"), daily_revenue(sales, STORES))
+    # As constants, the forecasts' dates reach the scan of the far larger sales.
+    first, last = (F.lit(date).cast("date") for date in usable.agg(F.min("date"), F.max("date")).first())
+    store_days = daily_revenue(sales.where(F.col("date").between(first, last)), STORES)
+    return metrics.add_actuals(usable.drop("issued_on"), store_days)

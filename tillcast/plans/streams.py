@@ -8,6 +8,7 @@ every run of a job the same ``output_dir`` and the same source.
 import datetime
 from collections.abc import Callable
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,13 +19,14 @@ from tillcast.functions.numeric import measure, total
 from tillcast.operators.profile import profile_numbers
 from tillcast.operators.reshape import stack
 from tillcast.plans.outputs import output_folder
-from tillcast.sources.tables import SCHEMAS, read_optional_table, read_table, write_table_once
+from tillcast.sources.baselines import stored_baseline
+from tillcast.sources.tables import SCHEMAS, read_optional_table, read_table
 from tillcast.streaming.arrivals import read_arrivals, replay
 from tillcast.streaming.intake import SalesIntake, UploadIntake
 from tillcast.streaming.monitors import MeanShiftMonitor, PerformanceMonitor
 from tillcast.streaming.refresh import FeatureRefresh, TrainingTableRefresh
 
-_ARRIVAL_ORDER = {"store_sales": "received_at", "sales_uploads": "row_id"}
+_DELIVERY_COLUMNS = {"store_sales": ("received_at", "file_id"), "sales_uploads": ("row_id",)}
 
 
 def incremental_refresh(
@@ -106,17 +108,22 @@ def stream_mean_shift(
     inbox: str | None = None,
     settings: Settings = DEFAULTS,
     start: datetime.date = datetime.date(2024, 1, 1),
+    refit: bool = False,
 ) -> DataFrame:
     """Each product's weekly mean quantity and price from ``start`` on, against its statistics from before.
 
-    A week marked ``shifted`` means that a model trained before ``start`` no longer knows the product.
+    A week marked ``shifted`` means that a model trained before ``start`` no longer knows the product. After a
+    retraining, ``refit`` with the new ``start`` replaces the statistics and judges the weeks since then anew.
     """
     root = output_folder(spark, output_dir, "mean-shift")
     watched = ("quantity_sold", "unit_price")
     training = read_table(spark, data_dir, "store_sales").where(F.col("date") < start)
-    statistics = write_table_once(profile_numbers(training, watched, ["product_id"]), f"{root}/training_statistics")
+    per_product = partial(profile_numbers, columns=watched, group_cols=["product_id"])
+    statistics = stored_baseline(training, per_product, f"{root}/training_statistics", refit)
     monitor = MeanShiftMonitor(spark, root, statistics, watched, settings.monitoring.shift_stds)
     _feed(spark, data_dir, "store_sales", inbox, root, lambda sales: monitor.run(sales.where(F.col("date") >= start)))
+    if refit:
+        monitor.judge_again(start)
     return monitor.table()
 
 
@@ -144,4 +151,4 @@ def _feed(
     if inbox:
         job(read_arrivals(spark, inbox, SCHEMAS[table]))
     else:
-        replay(read_table(spark, data_dir, table), _ARRIVAL_ORDER[table], f"{root}/inbox", job)
+        replay(read_table(spark, data_dir, table), _DELIVERY_COLUMNS[table], f"{root}/inbox", job)

@@ -3,13 +3,16 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillcast.config import DEFAULTS, Contract, Settings
+from tillcast.functions.text import date_format_of, parse_date
 from tillcast.operators import schema
-from tillcast.operators.drift import gate_for_scoring
-from tillcast.operators.profile import profile_numbers
+from tillcast.operators.drift import gate_for_scoring, list_refusals
+from tillcast.operators.reshape import named
+from tillcast.plans.inputs import training_statistics
 from tillcast.plans.outputs import output_folder
-from tillcast.sources.tables import read_table, write_table, write_table_once
+from tillcast.sources.tables import read_table, write_table
 
 log = logging.getLogger(__name__)
 
@@ -58,15 +61,44 @@ def range_check(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
     return schema.range_issues(read_table(spark, data_dir, "sales_uploads"), sales_range, _UPLOAD).drop("column_name")
 
 
+def parse_text_dates(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each uploaded date read in the first configured format that fits, such as 01/31/2024 or 31.01.2024.
+
+    Features and gap checks read text dates in the same way. The gates for scoring accept only YYYY-MM-DD.
+    """
+    text, formats = F.col("date"), settings.features.date_formats
+    dates = {"date_text": text, "date": parse_date(text, formats), "date_format": date_format_of(text, formats)}
+    return read_table(spark, data_dir, "sales_uploads").select("row_id", *_UPLOAD, *named(dates))
+
+
 def validate_prediction_data(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    refit: bool = False,
 ) -> DataFrame:
     """Gate each upload before scoring: check its schema, and its means against stored training statistics.
 
-    Later calls with the same ``output_dir`` reuse the statistics and do not scan the sales again.
+    Later calls with the same ``output_dir`` reuse the statistics and do not scan the sales again, unless they
+    ``refit`` them, as is due after a retraining.
+    """
+    statistics = training_statistics(spark, data_dir, output_folder(spark, output_dir, "uploads"), refit)
+    uploads = read_table(spark, data_dir, "sales_uploads")
+    return gate_for_scoring(uploads, statistics, settings.contract, settings.monitoring.shift_stds, _UPLOAD)
+
+
+def upload_refusal_reasons(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    refit: bool = False,
+) -> DataFrame:
+    """Why ``validate_prediction_data`` refuses an upload: every faulty column, and both means behind each shift.
+
+    With the same ``output_dir``, the two jobs share their stored statistics.
     """
-    training = read_table(spark, data_dir, "store_sales").withColumnRenamed("revenue", "sales")
-    statistics = profile_numbers(training, ["sales", "quantity_sold", "discount_percent"])
-    stored = write_table_once(statistics, f"{output_folder(spark, output_dir, 'uploads')}/training_statistics")
+    statistics = training_statistics(spark, data_dir, output_folder(spark, output_dir, "uploads"), refit)
     uploads = read_table(spark, data_dir, "sales_uploads")
-    return gate_for_scoring(uploads, stored, settings.contract, settings.monitoring.shift_stds, _UPLOAD)
+    return list_refusals(uploads, statistics, settings.contract, settings.monitoring.shift_stds, _UPLOAD)

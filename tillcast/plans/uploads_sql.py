@@ -81,3 +81,34 @@ WITH errors AS (
 SELECT upload_id, row_count, schema_errors, shifted_columns, schema_errors = 0 AND shifted_columns = '' AS is_valid
 FROM errors JOIN shifts USING (upload_id)
 """
+
+
+def _shift(name: str, uploaded: str, trained: str, condition: str = "true") -> str:
+    return f"""
+        SELECT upload_id, '{name}', 'shifted', NULL, (SELECT avg({number(trained)}) FROM store_sales) AS train_mean,
+               (SELECT stddev_samp({number(trained)}) FROM store_sales) AS train_std, avg({number(uploaded)}) AS mean
+        FROM {TYPED_UPLOADS} GROUP BY upload_id HAVING {_shifted(name, uploaded, trained, condition)} IS NOT NULL"""
+
+
+UPLOAD_REFUSAL_REASONS_SQL = f"""
+SELECT upload_id, column_name, status AS reason, nullif(invalid_values, 0) AS invalid_values,
+       NULL::DOUBLE AS train_mean, NULL::DOUBLE AS train_std, NULL::DOUBLE AS upload_mean
+FROM ({VALIDATE_UPLOAD_SCHEMA_SQL}) WHERE status <> 'ok'
+UNION ALL {_shift("discount_percent", "discount_percent", "discount_percent")}
+UNION ALL {_shift("quantity_sold", "quantity_sold", "quantity_sold")}
+UNION ALL {_shift("sales", "typed_sales", "revenue", "count(sales) = count(typed_sales)")}
+"""
+
+PARSE_TEXT_DATES_SQL = r"""
+WITH formats(name, form, as_iso) AS (VALUES
+    ('YYYY-MM-DD', ' *(\d{4})-(\d\d?)-(\d\d?) *', '\1-\2-\3'),
+    ('MM/DD/YYYY', ' *(\d\d?)/(\d\d?)/(\d{4}) *', '\3-\1-\2'),
+    ('DD.MM.YYYY', ' *(\d\d?)\.(\d\d?)\.(\d{4}) *', '\3-\2-\1')
+), rewritten AS (
+    SELECT row_id, upload_id, date AS date_text, name, regexp_replace(date, form, as_iso) AS iso
+    FROM sales_uploads LEFT JOIN formats ON regexp_full_match(date, form)
+)
+SELECT row_id, upload_id, date_text, CASE WHEN iso >= '0001' THEN try_cast(iso AS DATE) END AS date,
+       CASE WHEN date IS NOT NULL THEN name WHEN date_text IS NOT NULL THEN 'unparsed' END AS date_format
+FROM rewritten
+"""

@@ -1,5 +1,10 @@
 """Declared schemas of the raw tables, and whole-table reads and writes."""
 
+import datetime
+import posixpath
+import uuid
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
     ArrayType,
@@ -120,15 +125,24 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Store ``df`` as one table in place of its previous version, and return it read back."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def write_table_once(df: DataFrame, path: str) -> DataFrame:
-    """The table at ``path``. ``df`` is computed and stored only if no earlier run has completed it."""
-    spark = df.sparkSession
-    if filesystem.exists(spark, f"{path}/_SUCCESS"):
-        return spark.read.schema(df.schema).parquet(path)
-    return write_table(df, path)
+def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Store ``df`` as one table in place of its previous version, and return it read back.
+
+    The table is written beside ``path`` and takes its place only when it is complete, so a failed write leaves
+    the previous version as it was. That version is not deleted but moved to ``_replaced`` in the same folder.
+    """
+    spark, (parent, name) = df.sparkSession, posixpath.split(path.rstrip("/"))
+    version = f"{name}-{datetime.datetime.now(datetime.UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    staged, replaced = posixpath.join(parent, f"_staged-{version}"), posixpath.join(parent, "_replaced", version)
+    df.write.parquet(staged, partitionBy=list(partition_by))
+    has_previous = filesystem.exists(spark, path)
+    if has_previous:
+        filesystem.rename(spark, path, replaced)
+    try:
+        filesystem.rename(spark, staged, path)
+    except BaseException:
+        if has_previous:
+            filesystem.rename(spark, replaced, path)
+        raise
+    spark.catalog.refreshByPath(path)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)

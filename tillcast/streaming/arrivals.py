@@ -1,15 +1,16 @@
 """Reading arriving files as a stream, running a job over what has arrived, and replaying a stored table."""
 
+import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NumericType, StructType
 
 from tillcast.sources import filesystem
 from tillcast.sources.folders import read_paths
-from tillcast.sources.tables import write_table
+from tillcast.sources.workspace import materialize
 
 
 def read_arrivals(
@@ -44,29 +45,46 @@ def drain(*sinks: DataStreamWriter) -> None:
             query.stop()
 
 
-def replay(table: DataFrame, arrival_col: str, inbox: str, job: Callable[[DataFrame], None], waves: int = 3) -> None:
+def replay(
+    table: DataFrame, delivery_cols: Sequence[str], inbox: str, job: Callable[[DataFrame], None], waves: int = 3
+) -> None:
     """Feed a stored table through a streaming job in its order of arrival, to catch the job up with history.
 
-    ``arrival_col``, a time or a serial number that is never null, is cut into ``waves`` equal spans. Each
-    span's rows are delivered to ``inbox`` unchanged, and ``job`` is then started anew, as a scheduled run
-    would be. A later call delivers only the rows that arrived after those delivered before.
+    ``delivery_cols`` are never null and name the delivery that brought a row. The first, a time or a serial
+    number, is cut into ``waves`` equal spans. Each span's rows are put into ``inbox`` unchanged, and ``job`` is
+    then started anew, as a scheduled run would be. A later call delivers just the rows that ``inbox`` lacks,
+    however early they claim to have arrived.
     """
-    spark, arrival = table.sparkSession, F.col(arrival_col)
-
-    def after(moment: object) -> Column:
-        return arrival > F.lit(str(moment)).cast(table.schema[arrival_col].dataType)
-
-    delivered = [marker.removesuffix("/_delivered") for marker in filesystem.glob(spark, f"{inbox}/*/_delivered")]
-    (newest,) = read_paths(spark, delivered, table.schema).agg(F.max(arrival)).first() if delivered else (None,)
-    pending = table if newest is None else table.where(after(newest))
+    spark = table.sparkSession
+    pending = _undelivered(table, delivery_cols, inbox)
+    arrival = F.col(delivery_cols[0])
+    if not isinstance(table.schema[delivery_cols[0]].dataType, NumericType):
+        arrival = arrival.cast("timestamp")
+    arrival = arrival.cast("double")
     first, last = pending.agg(F.min(arrival), F.max(arrival)).first()
-    ends = [] if first is None else [first + (last - first) * wave // waves for wave in range(1, waves + 1)]
 
     filesystem.make_folder(spark, inbox)
-    for number, end in enumerate(ends, start=len(delivered)):
-        write_table(pending.where(~after(end)), f"{inbox}/wave-{number}")
-        filesystem.touch(spark, f"{inbox}/wave-{number}/_delivered")
-        pending = table.where(after(end))
+    if first is None:
         job(read_arrivals(spark, inbox, table.schema))
-    if not ends:
+        return
+    wave = F.least(F.floor((arrival - first) * waves / (last - first or 1)), F.lit(waves - 1))
+    call = uuid.uuid4().hex
+    pending.withColumn("wave", wave).write.parquet(f"{inbox}-staging/{call}", partitionBy="wave")
+    staged = [f"{inbox}-staging/{call}/wave={number}" for number in range(waves)]
+    for number, folder in enumerate(filesystem.existing(spark, staged)):
+        filesystem.rename(spark, folder, f"{inbox}/{call}-{number}")
         job(read_arrivals(spark, inbox, table.schema))
+
+
+def _undelivered(table: DataFrame, delivery_cols: Sequence[str], inbox: str) -> DataFrame:
+    """The rows of ``table`` less those in ``inbox``, repeats counted.
+
+    Both are first reduced to their rows per delivery, so that only new or grown deliveries are compared in full.
+    """
+    spark, keys = table.sparkSession, list(delivery_cols)
+    if not filesystem.glob(spark, f"{inbox}/*"):
+        return table
+    delivered = read_paths(spark, [inbox], table.schema)
+    changed = materialize(table.groupBy(*keys).count().subtract(delivered.groupBy(*keys).count()), "deliveries")
+    pending = table.join(changed, keys, "left_semi").exceptAll(delivered.join(changed, keys, "left_semi"))
+    return materialize(pending.select(*table.columns), "undelivered")

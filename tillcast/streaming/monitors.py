@@ -1,5 +1,6 @@
 """Streams that keep weekly monitoring results current. A batch replaces only the weeks it touches."""
 
+import datetime
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -18,9 +19,12 @@ from tillcast.operators.reshape import melt_measures
 from tillcast.operators.rollups import STORE_DAY, daily_revenue
 from tillcast.operators.series import STORES
 from tillcast.session import cached
-from tillcast.sources.folders import WEEKLY, write_folders
+from tillcast.sources import filesystem
+from tillcast.sources.folders import WEEKLY, read_paths, write_folders
 from tillcast.streaming.state import Ledger, MaintainedTable
 
+_PRODUCT_WEEK_COLUMN = ("product_id", "week_start", "column_name")
+_MEAN_SHIFT_ENTRY = "product_id string, week_start date, column_name string, count bigint, sum double"
 _MEAN_SHIFT_SCHEMA = """product_id string, week_start date, column_name string, value_count bigint,
     current_mean double, train_mean double, train_std double, shifted boolean"""
 _PERFORMANCE_SCHEMA = """model_name string, week_start date, pair_count bigint,
@@ -39,13 +43,20 @@ class MeanShiftMonitor(MaintainedTable):
     stds: float
 
     def apply(self, sales: DataFrame, batch_id: int) -> None:
-        keys = ["product_id", "week_start", "column_name"]
-        values = drop_missing_keys(melt_measures(_with_week(sales), self.columns, keys[:2]), [*keys, "value"])
-        partials = values.groupBy(*keys).agg(F.count("*").alias("count"), F.sum("value").alias("sum"))
-        ledger = Ledger.record(partials, batch_id, self.ledger_dir, "week_start")
-
+        values = melt_measures(_with_week(sales), self.columns, _PRODUCT_WEEK_COLUMN[:2])
+        weeks = drop_missing_keys(values, [*_PRODUCT_WEEK_COLUMN, "value"]).groupBy(*_PRODUCT_WEEK_COLUMN)
+        partials = weeks.agg(F.count("*").alias("count"), F.sum("value").alias("sum"))
+        self._judge(Ledger.record(partials, batch_id, self.ledger_dir, "week_start").touched_entries())
+
+    def judge_again(self, start: datetime.date) -> None:
+        """Compare the weeks from ``start`` on with the present ``statistics``, as is due after a refit."""
+        ledger = filesystem.existing(self.spark, [self.ledger_dir])
+        entries = read_paths(self.spark, ledger, StructType.fromDDL(_MEAN_SHIFT_ENTRY))
+        self._judge(entries.where(F.col("week_start") >= week_start(F.lit(start))))
+
+    def _judge(self, entries: DataFrame) -> None:
         count = F.sum("count")
-        weeks = ledger.touched_entries().groupBy(*keys)
+        weeks = entries.groupBy(*_PRODUCT_WEEK_COLUMN)
         weeks = weeks.agg(count.alias("value_count"), (F.sum("sum") / count).alias("current_mean"))
         trained = self.statistics.select(
             "product_id", "column_name", F.col("mean").alias("train_mean"), F.col("std").alias("train_std")

@@ -1,16 +1,19 @@
 """Streams that keep the training and feature tables equal to what a batch run over all sales would give."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillcast.config import FeatureSettings
+from tillcast.functions.numeric import holds
 from tillcast.operators.features import add_history
-from tillcast.operators.reshape import small_table
+from tillcast.operators.reshape import small_table, union_all
 from tillcast.operators.rollups import (
     PRODUCT_DAY,
+    STORE_DAY,
     build_training_table,
     daily_revenue,
     roll_up_product_days,
@@ -18,9 +21,11 @@ from tillcast.operators.rollups import (
 )
 from tillcast.operators.series import STORES
 from tillcast.session import cached
-from tillcast.sources.folders import MONTHLY, write_folders
+from tillcast.sources import filesystem
+from tillcast.sources.folders import MONTHLY, read_dates, read_folders, write_folders
 from tillcast.sources.tables import SCHEMAS
-from tillcast.streaming.state import Ledger, MaintainedTable, upsert
+from tillcast.sources.workspace import materialize
+from tillcast.streaming.state import Ledger, MaintainedTable, Staging, upserted
 
 _SUMMED = ("sales", "quantity_sold", "profit")
 
@@ -36,17 +41,19 @@ class TrainingTableRefresh(MaintainedTable):
     traffic: DataFrame | None = None
 
     def apply(self, sales: DataFrame, batch_id: int) -> None:
-        partials = roll_up_product_days(sales).select(*PRODUCT_DAY, *_SUMMED)
-        ledger = Ledger.record(partials, batch_id, self.ledger_dir)
-        sums = [F.sum(name).alias(name) for name in _SUMMED]
-        product_days = ledger.touched_entries().groupBy(*PRODUCT_DAY).agg(*sums)
-        promotions, traffic = (
-            None if side is None else ledger.on_touched_dates(side) for side in (self.promotions, self.traffic)
-        )
-        with cached(roll_up_store_days(product_days, promotions, traffic)) as store_days:
-            write_folders(store_days, self.table_dir)
-
-    @property
+        staging = Staging(self.spark, self.staging_dir, batch_id, self.schema)
+        write_folders(staging.rows(lambda: self._touched_dates(sales, batch_id)), self.table_dir)
+
+    def _touched_dates(self, sales: DataFrame, batch_id: int) -> DataFrame:
+        """The new rows of the dates that the batch touches. Only its own store-days are rolled up again."""
+        ledger = Ledger.record(roll_up_product_days(sales).select(*PRODUCT_DAY, *_SUMMED), batch_id, self.ledger_dir)
+        entries = ledger.touched_entries().join(ledger.latest_entries, list(STORE_DAY), "left_semi")
+        product_days = entries.groupBy(*PRODUCT_DAY).agg(*[F.sum(name).alias(name) for name in _SUMMED])
+        sides = (None if side is None else ledger.on_touched_dates(side) for side in (self.promotions, self.traffic))
+        stored = read_dates(self.spark, self.table_dir, self.schema, ledger.touched)
+        return upserted(stored, roll_up_store_days(product_days, *sides), STORE_DAY)
+
+    @cached_property
     def schema(self) -> StructType:
         return build_training_table(small_table(self.spark, [], SCHEMAS["store_sales"])).schema
 
@@ -55,27 +62,86 @@ class TrainingTableRefresh(MaintainedTable):
 class FeatureRefresh(MaintainedTable):
     """Keeps store-day sales with their unfilled lags and rolling statistics in monthly folders.
 
-    A late row changes its own store-day and the later rows that look back on it. Only the stores of a
-    batch are recomputed, from their daily totals, and only the rows that can differ are upserted.
+    A late row changes its own store-day and the later rows that look back on it. Lags count rows, so for a
+    sparse store these can lie any number of months away. An index with one row per store and month tells on
+    which days the store has rows, and thereby just which months a batch has to open.
     """
 
     settings: FeatureSettings
 
+    @property
+    def index_dir(self) -> str:
+        return f"{self.root}/index"
+
+    @cached_property
+    def schema(self) -> StructType:
+        no_days = daily_revenue(small_table(self.spark, [], SCHEMAS["store_sales"]), STORES)
+        return add_history(no_days, STORES, settings=self.settings).schema
+
     def apply(self, sales: DataFrame, batch_id: int) -> None:
-        entries = Ledger.record(daily_revenue(sales, STORES), batch_id, self.ledger_dir).all_entries()
-        is_new = F.col("batch_id") == batch_id
-        stores = entries.where(is_new).select("store_id").distinct().hint("rebalance")
+        if not filesystem.exists(self.spark, f"{self.index_dir}/_complete"):
+            write_folders(_days_per_month(self.table()), self.index_dir, MONTHLY)
+            filesystem.touch(self.spark, f"{self.index_dir}/_complete")
+        with cached(daily_revenue(sales, STORES)) as arrived:
+            months = Staging(self.spark, self.staging_dir, batch_id, self.schema).rows(lambda: self._refreshed(arrived))
+        write_folders(months, self.table_dir, MONTHLY)
+        write_folders(_days_per_month(months), self.index_dir, MONTHLY)
+
+    def _refreshed(self, arrived: DataFrame) -> DataFrame:
+        """The new rows of every month in which the arrived store-day sums change something."""
+        index = read_folders(self.spark, self.index_dir, _days_per_month(arrived).schema)
+        reach = materialize(_months_in_reach(index, arrived, self.settings.lookback), "months-in-reach")
+        is_rewritten = dict(reach.groupBy("month").agg(F.bool_or("is_rewritten")).collect())
+        stored = read_dates(self.spark, self.table_dir, self.schema, is_rewritten, MONTHLY)
+
+        month = F.trunc("date", "month")
+        context = stored.withColumn("month", month).join(reach, ["store_id", "month"], "left_semi")
         store_days = (
-            entries.join(stores, "store_id", "left_semi")
+            union_all([context.select(*arrived.columns), arrived.withColumn("changed", F.lit(True))])
             .groupBy(*STORES.key_cols)
-            .agg(F.sum("sales").alias("sales"), F.bool_or(is_new).alias("changed"))
+            .agg(F.sum("sales").alias("sales"), F.bool_or("changed").alias("changed"))
         )
         sees_a_change = F.bool_or("changed").over(STORES.window.rowsBetween(-self.settings.lookback, 0))
         features = add_history(store_days.withColumn("changed", sees_a_change), STORES, settings=self.settings)
-        with cached(features.where("changed").drop("changed")) as changes:
-            upsert(changes, STORES.key_cols, self.table_dir, MONTHLY, f"{self.root}/staging", batch_id)
+        rewritten = stored.where(month.isin([start for start, chosen in is_rewritten.items() if chosen]))
+        return upserted(rewritten, features.where("changed").drop("changed"), STORES.key_cols)
 
-    @property
-    def schema(self) -> StructType:
-        no_days = daily_revenue(small_table(self.spark, [], SCHEMAS["store_sales"]), STORES)
-        return add_history(no_days, STORES, settings=self.settings).schema
+
+def _days_per_month(store_days: DataFrame) -> DataFrame:
+    """Per store and month, dated on its first day: ``days``, in which bit n is set if day n has a row."""
+    months = store_days.groupBy("store_id", F.trunc("date", "month").alias("month"))
+    return months.agg(F.bit_or(_bit(F.dayofmonth("date"))).alias("days")).withColumnRenamed("month", "date")
+
+
+def _months_in_reach(index: DataFrame, arrived: DataFrame, lookback: int) -> DataFrame:
+    """Each store and ``month`` with a row within ``lookback`` rows of an arrived one.
+
+    A month ``is_rewritten`` unless all such rows lie before the arrived ones, and so are only looked back on.
+    """
+    day = F.dayofmonth("date")
+    news = arrived.select("store_id", "date", _bit(day).alias("days"), day.alias("day"))
+    months = union_all([index, news]).groupBy("store_id", F.trunc("date", "month").alias("month"))
+    months = months.agg(F.bit_or("days").alias("days"), F.min("day").alias("first"), F.max("day").alias("last"))
+
+    by_month = Window.partitionBy("store_id").orderBy("month")
+    end = F.sum(F.bit_count("days")).over(by_month)
+
+    def row_number(day_of_month: Column) -> Column:
+        return end - F.bit_count(F.col("days").bitwiseAND(-_bit(day_of_month)))
+
+    numbered = months.withColumns(
+        {
+            "start": row_number(F.lit(0)),
+            "end": end,
+            "first": row_number(F.col("first")),
+            "last": row_number(F.col("last")),
+        }
+    )
+    follows = F.col("start") - F.max("last").over(by_month) <= lookback
+    precedes = F.min("first").over(by_month.rowsBetween(0, Window.unboundedFollowing)) - F.col("end") < lookback
+    judged = numbered.select("store_id", "month", holds(follows).alias("is_rewritten"), precedes.alias("is_read"))
+    return judged.where("is_rewritten OR is_read").drop("is_read")
+
+
+def _bit(place: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), place)

@@ -7,7 +7,8 @@ result when Spark repeats a batch after a failure.
 
 import datetime
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -16,10 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillcast.sources import filesystem
-from tillcast.sources.folders import MONTHLY, Layout, read_dates, read_folders, read_paths, write_folders
-from tillcast.sources.tables import write_table
+from tillcast.sources.folders import MONTHLY, read_dates, read_folders, read_paths, write_folders
 from tillcast.streaming.arrivals import drain
 
+# A month of a ledger that has gathered so many batch folders is merged before the next batch is filed.
+_MAX_BATCH_FOLDERS = 16
+
 
 @dataclass(frozen=True)
 class MaintainedTable(ABC):
@@ -36,6 +39,10 @@ class MaintainedTable(ABC):
     def ledger_dir(self) -> str:
         return f"{self.root}/ledger"
 
+    @property
+    def staging_dir(self) -> str:
+        return f"{self.root}/staging"
+
     @property
     @abstractmethod
     def schema(self) -> StructType:
@@ -72,26 +79,28 @@ class Ledger:
         entries = partials.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         folders = MONTHLY.columns(F.col(date_col)) | {"batch": F.col("batch_id")}
         filesystem.make_folder(spark, root)
+        ledger = cls(spark, root, entries.schema, date_col, batch_id)
+        ledger._compact()
         writer = entries.withColumns(folders).sortWithinPartitions(*folders, date_col).write
         writer.option("partitionOverwriteMode", "dynamic").parquet(root, "overwrite", [*folders])
-        return cls(spark, root, entries.schema, date_col, batch_id)
+        return ledger
+
+    @cached_property
+    def latest_entries(self) -> DataFrame:
+        """The entries of the latest batch."""
+        own_folders = filesystem.glob(self.spark, f"{self.root}/*/*/batch={self.batch_id}")
+        return read_paths(self.spark, own_folders, self.schema)
 
     @cached_property
     def touched(self) -> list[datetime.date]:
         """The dates for which the latest batch has entries."""
-        own_folders = filesystem.glob(self.spark, f"{self.root}/*/*/batch={self.batch_id}")
-        dates = read_paths(self.spark, own_folders, self.schema).select(self.date_col).distinct()
-        return [date for (date,) in dates.collect()]
+        return [date for (date,) in self.latest_entries.select(self.date_col).distinct().collect()]
 
     def touched_entries(self) -> DataFrame:
         """Every batch's entries for the dates that the latest batch touched."""
         months = read_dates(self.spark, self.root, self.schema, self.touched, MONTHLY)
         return self.on_touched_dates(months)
 
-    def all_entries(self) -> DataFrame:
-        """Every batch's entries."""
-        return read_folders(self.spark, self.root, self.schema)
-
     def on_touched_dates(self, df: DataFrame) -> DataFrame:
         """The rows of ``df`` on the dates that the latest batch touched."""
         return df.where(self._is_touched)
@@ -100,18 +109,49 @@ class Ledger:
     def _is_touched(self) -> Column:
         return F.col(self.date_col).isin(self.touched)
 
+    def _compact(self) -> None:
+        """Merge the earlier batches of crowded months, so that a read opens a bounded number of folders."""
+        batches = Counter(path.rpartition("/")[0] for path in filesystem.glob(self.spark, f"{self.root}/*/*/batch=*"))
+        crowded = [month for month, folders in batches.items() if folders >= _MAX_BATCH_FOLDERS]
+        staging = Staging(self.spark, f"{self.root}-staging", self.batch_id, self.schema)
+        if crowded or staging.is_complete:
+            is_earlier = F.col("batch_id") < self.batch_id
+            merged = staging.rows(lambda: read_paths(self.spark, crowded, self.schema).where(is_earlier))
+            write_folders(merged, self.root, MONTHLY, self.date_col)
 
-def upsert(changes: DataFrame, keys: Sequence[str], root: str, layout: Layout, staging_dir: str, batch_id: int) -> None:
-    """Insert or replace rows of a dated table, rewriting only the folders they fall into.
 
-    The merged folders are staged before any stored one is replaced. A batch that failed while replacing
-    them is finished from the staged copy, so the folders' unchanged rows are never at risk.
+@dataclass(frozen=True)
+class Staging:
+    """Where a batch keeps the new contents of folders that it has to read before it replaces them.
+
+    A batch that failed while replacing them is finished from this copy and does not read them again. So their
+    unchanged rows are never at risk, and nothing is added to a stored sum twice.
     """
-    spark = changes.sparkSession
-    staged_marker = f"{staging_dir}/_staged_batch_{batch_id}"
-    if not filesystem.exists(spark, staged_marker):
-        dates = [date for (date,) in changes.select("date").distinct().collect()]
-        stored = read_dates(spark, root, changes.schema, dates, layout)
-        write_table(changes.unionByName(stored.join(changes, list(keys), "left_anti")), staging_dir)
-        filesystem.touch(spark, staged_marker)
-    write_folders(spark.read.schema(changes.schema).parquet(staging_dir), root, layout)
+
+    spark: SparkSession
+    path: str
+    batch_id: int
+    schema: StructType
+
+    @property
+    def is_complete(self) -> bool:
+        """Whether an attempt of this batch has stored its rows."""
+        return filesystem.exists(self.spark, self._marker)
+
+    def rows(self, build: Callable[[], DataFrame]) -> DataFrame:
+        """The batch's staged rows. They are built and stored unless an earlier attempt has done so."""
+        if not self.is_complete:
+            build().write.parquet(self.path, "overwrite")
+            filesystem.touch(self.spark, self._marker)
+        return self.spark.read.schema(self.schema).parquet(self.path)
+
+    @property
+    def _marker(self) -> str:
+        return f"{self.path}/_staged_batch_{self.batch_id}"
+
+
+def upserted(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``stored`` with the rows of ``changes`` inserted, or put in the place of those with the same ``keys``."""
+    versions = stored.withColumn("_is_new", F.lit(False)).unionByName(changes.withColumn("_is_new", F.lit(True)))
+    newest = [F.max_by(name, "_is_new").alias(name) for name in stored.columns if name not in keys]
+    return versions.groupBy(*keys).agg(*newest).select(*stored.columns)
