@@ -4,12 +4,14 @@ Rows that lack a grouping key are dropped, repeated rows count, and text is comp
 and traffic are reduced to one row per key before they are joined, so they never multiply sales.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions.numeric import measure, or_zero, total
 from tillcast.operators.joins import attach, attach_summary
-from tillcast.operators.missing import drop_missing_keys
+from tillcast.operators.missing import drop_missing_keys, nan_to_null
 from tillcast.operators.series import Series
 
 PRODUCT_DAY = ("date", "store_id", "product_id", "category")
@@ -23,6 +25,16 @@ def daily_revenue(sales: DataFrame, series: Series) -> DataFrame:
     return drop_missing_keys(sales, keys).groupBy(*keys).agg(F.sum(measure("revenue")).alias("sales"))
 
 
+def roll_up_series(
+    sales: DataFrame, series: Series, target: str, mean_cols: Sequence[str] = (), label_cols: Sequence[str] = ()
+) -> DataFrame:
+    """Per series and day: the sum of ``target``, the means of ``mean_cols`` and the greatest of ``label_cols``."""
+    rows = nan_to_null(sales).withColumn(series.date_col, F.to_date(series.date_col))
+    days = drop_missing_keys(rows, series.key_cols).groupBy(*series.key_cols)
+    means, labels = [F.avg(name).alias(name) for name in mean_cols], [F.max(name).alias(name) for name in label_cols]
+    return days.agg(F.sum(target).alias(target), *means, *labels)
+
+
 def roll_up_product_days(sales: DataFrame) -> DataFrame:
     """Totals, and unweighted means of discount and price, per day, store, product and category."""
     return (
@@ -63,6 +75,25 @@ def add_promotion_flag(product_days: DataFrame, promotions: DataFrame | None) ->
     return attach_summary(product_days, offers, OFFER_DAY).withColumn("has_promotion", or_zero("has_promotion"))
 
 
+def add_planned_promotions(store_days: DataFrame, sales: DataFrame, promotions: DataFrame | None) -> DataFrame:
+    """Set ``has_promotion`` to the share on offer of the products that the store has sold before the day.
+
+    Unlike the share among the day's own sales, it is known in the morning. It is 0 on a store's first day.
+    """
+    if promotions is None:
+        return store_days.withColumn("has_promotion", F.lit(0.0))
+    sold = drop_missing_keys(sales, PRODUCT_DAY).groupBy("store_id", "product_id")
+    assortment = sold.agg(F.min("date").alias("first_sold")).hint("rebalance")
+    offers = assortment.join(summarize_promotions(promotions), "product_id").where(F.col("date") > F.col("first_sold"))
+    on_offer = offers.groupBy(*STORE_DAY).agg(F.count("*").alias("_on_offer"))
+    added = assortment.groupBy(F.col("first_sold").alias("date"), "store_id").agg(F.count("*").alias("_added"))
+
+    earlier_days = Window.partitionBy("store_id").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    share = or_zero(F.col("_on_offer") / F.sum("_added").over(earlier_days))
+    counted = attach(attach(store_days, on_offer, STORE_DAY), added, STORE_DAY)
+    return counted.withColumn("has_promotion", share).drop("_on_offer", "_added")
+
+
 def add_traffic(product_days: DataFrame, traffic: DataFrame | None) -> DataFrame:
     """Add the store-day's ``customer_traffic`` and ``is_holiday``; both are null if it was not counted."""
     if traffic is None:

@@ -7,16 +7,18 @@ from dataclasses import dataclass
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from tillcast.config import DEFAULTS, Settings, TrainingSettings
 from tillcast.operators.features import add_default_features, parse_dates
 from tillcast.operators.missing import drop_missing_target, fillable_columns, impute_means
 from tillcast.operators.ordering import number_rows
-from tillcast.operators.reshape import lead_with
+from tillcast.operators.reshape import lead_with, numeric_columns
 from tillcast.operators.schema import require_columns
 from tillcast.operators.series import Series
+from tillcast.operators.windows import add_lags, lag_name
+from tillcast.sources.tables import write_table
 
 SPLITS = ("train", "validation", "test")
 
@@ -44,16 +46,14 @@ class TrainingSets:
         """The validation and test rows together, with their ``split``."""
         return self.rows.where(F.col("split") != "train")
 
-    def row_counts(self) -> dict[str, int]:
-        """Rows per set, in one pass."""
-        return dict.fromkeys(SPLITS, 0) | dict(self.rows.groupBy("split").count().collect())
+    def write(self, path: str) -> tuple["TrainingSets", dict[str, int]]:
+        """Store each set in its own folder ``split=...``, replacing all earlier sets once the new ones are complete.
 
-    def write(self, path: str) -> "TrainingSets":
-        """Store each set in its own folder ``split=...``, replacing all earlier sets, and read them back."""
-        writer = self.rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy("split").parquet(path)
-        stored = self.rows.sparkSession.read.schema(self.rows.schema).parquet(path)
-        return TrainingSets(stored.select(*self.rows.columns))
+        Returns the sets read back, and the rows that were written to each.
+        """
+        written = Observation()
+        counted = self.rows.observe(written, *[F.count_if(F.col("split") == name).alias(name) for name in SPLITS])
+        return TrainingSets(write_table(counted, path, partition_by=["split"])), written.get
 
     def _only(self, split: str) -> DataFrame:
         return self.rows.where(F.col("split") == split).drop("split")
@@ -74,28 +74,44 @@ def prepare_training_sets(
     settings: Settings = DEFAULTS,
     categorical_cols: Sequence[str] = (),
     leak_free: bool = False,
-    outcome_cols: Sequence[str] = (),
+    known_cols: Sequence[str] = (),
     imputed_cols: Sequence[str] | None = None,
 ) -> TrainingSets:
     """Add the default features, split in time order, then drop the rows without a target.
 
     Missing values in ``imputed_cols``, by default the table's numeric columns other than the target, take
-    the column's mean. With ``leak_free``, features use earlier rows only and the means come from the train set.
-    ``outcome_cols`` are known no sooner than the target, such as the same day's profit, and are left out.
+    the column's mean.
+
+    With ``leak_free``, a row holds only what was known before its day, and the means come from the train set.
+    Besides the keys, just ``categorical_cols`` and ``known_cols``, such as planned offers, count as known. Any
+    other number, such as profit or visitors, gives way to its latest earlier value ``{name}_lag_1``, which is
+    not imputed, and any other column is left out.
     """
-    require_columns(df, [*series.key_cols, target, *categorical_cols])
-    df = parse_dates(df.drop(*outcome_cols), series.date_col)
+    require_columns(df, [*series.key_cols, target, *categorical_cols, *known_cols])
+    df = parse_dates(df, series.date_col, settings.features.date_formats)
     keys = [name for name in df.columns if name in series.key_cols]
+    given = {target, *keys, *categorical_cols}
+    outcomes = [name for name in df.columns if leak_free and name not in {*given, *known_cols}]
     rows = lead_with(add_split(df, series.time_order, settings.training), [*keys, "split"])
-    features = add_default_features(rows, series, target, settings.features, categorical_cols, leak_free)
+
+    def steps(arranged: DataFrame) -> DataFrame:
+        known = _as_known_before(arranged, series, outcomes)
+        return add_default_features(known, series, target, settings.features, categorical_cols, leak_free)
 
     if imputed_cols is None:
-        kept_as_is = {target, *series.key_cols, *categorical_cols, *settings.features.date_parts}
+        kept_as_is = {*given, *outcomes, *settings.features.date_parts}
         imputed_cols = [name for name in fillable_columns(df) if name not in kept_as_is]
-    features = impute_means(features, imputed_cols, fitted_on=TrainingSets(rows).train if leak_free else df)
+    features = impute_means(series.arranged(rows, steps), imputed_cols, TrainingSets(rows).train if leak_free else df)
     return TrainingSets(drop_missing_target(features, target))
 
 
+def _as_known_before(rows: DataFrame, series: Series, outcomes: Sequence[str]) -> DataFrame:
+    measures = [name for name in numeric_columns(rows) if name in outcomes]
+    for name in measures:
+        rows = add_lags(rows, series, name, [1])
+    return (series.filled(rows, [lag_name(name, 1) for name in measures]) if measures else rows).drop(*outcomes)
+
+
 def add_split(df: DataFrame, order_cols: Sequence[str], settings: TrainingSettings = DEFAULTS.training) -> DataFrame:
     """Add ``split``: the earliest rows are ``train``, the next ``validation`` and the rest ``test``.
 

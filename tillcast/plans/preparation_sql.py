@@ -3,8 +3,10 @@
 from tillcast.plans.rollups_sql import TRAINING_TABLE_SQL
 from tillcast.plans.shared_sql import (
     BY_STORE,
+    BY_STORE_AND_PRODUCT,
     CYCLES,
     DATE_PARTS,
+    HOLIDAYS,
     TREND_AND_DIFFERENCES,
     daily_sales,
     lags,
@@ -77,9 +79,39 @@ SELECT date, store_id, split, sales, has_promotion, quantity_sold, profit,
 FROM {_split_with_history(f"({TRAINING_TABLE_SQL})")} LEFT JOIN stores USING (store_id)
 """
 
+_EARLIER_OUTCOMES = {
+    f"{name}_lag_1": f"lag({name}::DOUBLE) OVER w" for name in ("quantity_sold", "profit", "customer_traffic")
+}
+_WITH_EARLIER_OUTCOMES = with_filled_columns(f"({TRAINING_TABLE_SQL})", _EARLIER_OUTCOMES, BY_STORE, backward=False)
+
 LEAK_FREE_TRAINING_SETS_SQL = f"""
-SELECT date, store_id, split, sales, has_promotion,
-       coalesce(customer_traffic, avg(customer_traffic) FILTER (split = 'train') OVER ()) AS customer_traffic,
-       is_holiday, {_FEATURES}
-FROM {_split_with_history(f"({TRAINING_TABLE_SQL})", leak_free=True)}
+WITH days AS MATERIALIZED {_split_with_history(_WITH_EARLIER_OUTCOMES, leak_free=True)}, carried AS (
+    SELECT store_id, product_id, min(date) AS since FROM store_sales
+    WHERE product_id IS NOT NULL AND category IS NOT NULL GROUP BY ALL
+), shares AS (
+    SELECT store_id, date, count(offers.product_id) / count(*) AS share
+    FROM days JOIN carried USING (store_id)
+    LEFT JOIN (SELECT DISTINCT date, product_id FROM promotions) offers USING (date, product_id)
+    WHERE since < date GROUP BY store_id, date
+)
+SELECT date, store_id, split, sales, coalesce(share, 0) AS has_promotion, date IN {HOLIDAYS} AS is_holiday,
+       {listed(_EARLIER_OUTCOMES)}, {_FEATURES}
+FROM days LEFT JOIN shares USING (store_id, date)
+"""
+
+# The shared fragments call the target `sales`.
+_UNITS_PER_PRODUCT_DAY = """(
+    SELECT store_id, product_id, date, sum(quantity_sold)::BIGINT AS units, units::DOUBLE AS sales,
+           coalesce(avg(unit_price), avg(avg(unit_price)) OVER ()) AS unit_price
+    FROM store_sales WHERE store_id IS NOT NULL AND product_id IS NOT NULL AND date IS NOT NULL
+    GROUP BY store_id, product_id, date
+)"""
+_UNITS_WITH_HISTORY = with_filled_columns(_UNITS_PER_PRODUCT_DAY, _HISTORY, BY_STORE_AND_PRODUCT)
+
+STORE_PRODUCT_TRAINING_SETS_SQL = f"""
+SELECT store_id, product_id, date, split, units AS quantity_sold, unit_price, category, {DATE_PARTS},
+       {listed(f"{name} AS {name.replace('sales', 'quantity_sold')}" for name in _HISTORY)}, {CYCLES},
+       store_id || '_' || coalesce(category, 'nan') AS store_id_category_interaction
+FROM {with_split(_UNITS_WITH_HISTORY, "date, store_id, product_id")} LEFT JOIN products USING (product_id)
+WHERE units IS NOT NULL
 """
