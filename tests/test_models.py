@@ -7,12 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
-from tests.frames import by, values
+from tests.frames import by, configured, values
 from tests.made_up import day, sale, write_tables
 from tillcast.config import DEFAULTS, BoostingPreset
 from tillcast.models.backtest import compare_presets, cross_validate, load_latest_choice
 from tillcast.models.boosting import Forecaster, ModelInputs, add_model_inputs
-from tillcast.models.horizon import forecast_directly, forecast_recursively
+from tillcast.models.horizon import HorizonModel, forecast_recursively, horizon_examples
 from tillcast.models.seasonal import forecast_seasonally
 from tillcast.models.selection import rank_features, selected_features
 from tillcast.operators.metrics import score_errors
@@ -20,7 +20,7 @@ from tillcast.operators.reshape import small_table
 from tillcast.operators.series import STORES
 from tillcast.operators.splits import TrainingSets, add_split
 from tillcast.operators.windows import ROLLING_STATISTICS
-from tillcast.plans import forecasting
+from tillcast.plans import forecasting, inference
 
 SCHEMA = "store_id string, date date, sales double"
 DAYS = 210
@@ -98,13 +98,94 @@ def test_backtests_ignore_what_happened_after_the_origin(history, model):
 
 
 def test_the_direct_forecast_has_nested_bands_that_grow_with_the_store(history):
-    forecast = forecast_directly(history, STORES, "sales", SMALL_PRESET, SETTINGS)
+    direct = HorizonModel.fit(history, STORES, "sales", SMALL_PRESET, SETTINGS)
+    forecast = direct.forecast(history, STORES, F.lit(day(DAYS - 1)))
     assert_follows_the_week(forecast, tolerance=0.15)
     assert all(row.lower_95 <= row.lower_80 < row.upper_80 <= row.upper_95 for row in forecast.collect())
     widths = dict(forecast.groupBy("store_id").agg(F.avg(F.col("upper_95") - F.col("lower_95"))).collect())
     assert widths["4"] > 3 * widths["1"]
 
 
+def test_the_direct_model_sees_every_day_from_every_origin(spark):
+    offsets = [0, 1, 2, 5, 6, 20, 21, 23, 24, 25, 26, 27, 28, 29]
+    days = small_table(spark, [("A", day(n), float(n)) for n in offsets], SCHEMA)
+    examples = horizon_examples(days, STORES, "sales", FEATURES, 7).select("sales", "step", "sales_lag_1", "day")
+    origins = [(n, step) for n in offsets for step in range(1, 8) if step <= n]
+    assert sorted(examples.collect()) == [
+        (n, step, max(m for m in offsets if m <= n - step), n + 1) for n, step in origins
+    ]
+
+
+def test_the_direct_model_also_learns_from_the_dates_that_give_its_bands(spark):
+    # Only the held-out last tenth shows that stores now sell three times as much on Saturdays.
+    rows = [(store, day(n), 300.0 if n >= 189 and n % 7 == 5 else 100.0) for store in "ABC" for n in range(DAYS)]
+    days, by_weekday = small_table(spark, rows, SCHEMA), replace(SMALL_PRESET, trees=10)
+    forecast = HorizonModel.fit(days, STORES, "sales", by_weekday, SETTINGS).forecast(days, STORES)
+    assert by(forecast, "step")[6].prediction > 250
+
+
+def test_the_trees_minimise_the_squared_error_of_sales(spark):
+    # With one leaf, the factor f on the last value must minimise (20 - 10 f)**2 + (100 - 100 f)**2.
+    rows = small_table(spark, [(1, 10.0, 20.0), (2, 100.0, 100.0)], "id int, last double, sales double")
+    stump = BoostingPreset(trees=1, learning_rate=1.0, seed=1, max_depth=0)
+    fitted = Forecaster.train(rows, ModelInputs("sales", "last", ["last"], []), stump)
+    assert values(fitted.predict(rows), "prediction", "id") == pytest.approx([10 * 102 / 101, 100 * 102 / 101])
+
+
+def test_a_fit_depends_neither_on_the_cores_nor_on_the_partitioning(spark, sets, monkeypatch):
+    def importances(cores):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        with configured(spark, {"spark.sql.shuffle.partitions": str(cores)}):
+            forest = replace(DEFAULTS.selection, trees=60, max_depth=3)
+            return rank_features(sets.rows.repartition(cores), "sales", forest).select("feature", "importance")
+
+    assert_same_rows(importances(2), importances(7))
+
+
+def test_uploads_are_scored_with_the_saved_model_alone(spark, history, tmp_path):
+    sales = [sale(0, date, store_id=store, revenue=revenue) for store, date, revenue in history.collect()]
+    settings = replace(SETTINGS, presets={"depth": SMALL_PRESET})
+    inference.train_upload_forecaster(spark, write_tables(tmp_path / "raw", store_sales=sales), str(tmp_path), settings)
+
+    def line(upload_id, offset, amount, store_id="7"):
+        return {
+            "upload_id": upload_id,
+            "date": str(day(offset)),
+            "store_id": store_id,
+            "product_id": "1",
+            "sales": amount,
+        }
+
+    halves = [line(1, n, str(planted("1", n)), store) for n in range(28) for store in ("7", " 007")]
+    sheets = [*halves, line(1, 28, None), line(2, 99, "50"), line(3, 0, "1e6"), line(4, 0, "5,5")]
+    data_dir = write_tables(tmp_path / "sheets", sales_uploads=sheets)
+    scored = inference.score_uploads(spark, data_dir, str(tmp_path), f"{tmp_path}/out")
+    forecast = scored.orderBy("upload_id", "step").collect()
+
+    series = [(1, 27, 28, pytest.approx(200)), (2, 99, 1, 50)]
+    assert [tuple(row)[:6] for row in forecast] == [
+        (
+            upload_id, 7, step, day(last + step), days, mean
+        ) for upload_id, last, days, mean in series for step in range(1, 8)
+    ]
+    assert [row.prediction for row in forecast[:7]] == pytest.approx([planted("2", n) for n in range(28, 35)], rel=0.15)
+    assert all(row.lower_95 <= row.lower_80 <= row.upper_80 <= row.upper_95 < math.inf for row in forecast)
+    refusals = spark.read.parquet(f"{tmp_path}/out/refusals").select("upload_id", "reason")
+    assert sorted(refusals.collect()) == [(3, "shifted"), (4, "unconvertible")]
+
+
+def test_the_yearly_season_goes_by_the_time_covered_and_not_by_the_rows(spark):
+    rows = [("A", day(n), 500 + 100 * math.sin(math.tau * n / 365.25)) for n in range(0, 720, 2)]
+
+    def forecast(**changes):
+        settings = replace(DEFAULTS.seasonal, **changes)
+        days = forecast_seasonally(small_table(spark, rows, SCHEMA), STORES, "sales", F.lit(day(718)), 30, settings)
+        return values(days, "prediction", "step")
+
+    assert forecast()[-1] == pytest.approx(500 + 100 * math.sin(math.tau * 748 / 365.25), rel=0.01)
+    assert forecast() != forecast(min_days_yearly=800) == forecast(yearly=False)
+
+
 def test_the_seasonal_model_fits_each_store_alone(history):
     def forecast(days):
         return forecast_seasonally(days, STORES, "sales", F.lit(day(DAYS - 1)), 7, DEFAULTS.seasonal)

@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame
 from tillcast.config import load_settings
 from tillcast.plans import (
     columns,
+    deliveries,
     forecasting,
     history,
+    inference,
     monitoring,
     preparation,
     retail,
@@ -29,6 +31,7 @@ from tillcast.sources.workspace import discard_working_tables
 _JOB_MODULES = (
     weekly,
     storage,
+    deliveries,
     rollups,
     retail,
     history,
@@ -38,6 +41,7 @@ _JOB_MODULES = (
     uploads,
     monitoring,
     forecasting,
+    inference,
     streams,
 )
 
@@ -53,7 +57,8 @@ _OPTIONS = {
     "settings": {"type": load_settings, "metavar": "YAML", "help": "file that overrides the default settings"},
     "output_dir": {"help": "where the job stores its tables (default: a new folder in spark.checkpoint.dir)"},
     "inbox": {"help": "folder in which new Parquet files arrive (default: replay the raw table)"},
-    "model_dir": {"help": "output folder of retrain_and_compare_models"},
+    "model_dir": {"help": "output folder of the job that trained the model"},
+    "refit": {"action": "store_true", "help": "replace the stored training statistics"},
     "run_id": {"help": "name of the run; repeat it to resume after a failure"},
     "days": {"type": int, "help": "number of days"},
     "start": {"type": datetime.date.fromisoformat, "metavar": "YYYY-MM-DD", "help": "first date"},

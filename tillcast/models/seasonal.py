@@ -18,13 +18,11 @@ from tillcast.functions.numeric import measure
 from tillcast.models.horizon import steps_after
 from tillcast.operators.series import DailySeries
 
-# (period in days, harmonics, days of history needed to tell the cycle from the trend)
-_WEEKLY = (7.0, 3, 14)
-_YEARLY = (365.25, 10, 365)
+# (period in days, harmonics)
+_WEEKLY = (7.0, 3)
+_YEARLY = (365.25, 10)
 # The slope may change at up to this many days, spread over this leading share of the history.
 _CHANGEPOINTS, _CHANGEPOINT_RANGE = 25, 0.8
-# Shorter histories get a level without a slope, which would mostly extrapolate noise.
-_MIN_DAYS_FOR_SLOPE = 90
 # The last slope carries a forecast as far as it would in this many days.
 _SLOPE_LIFETIME = 14
 # Residuals beyond this many standard deviations, such as bulk orders and closures, lose weight.
@@ -37,14 +35,20 @@ _SWEEPS = 8
 def forecast_seasonally(
     history: DataFrame, series: DailySeries, target: str, origin: Column, horizon: int, settings: SeasonalSettings
 ) -> DataFrame:
-    """Fit each series on its own days up to ``origin`` and predict each ``step`` of the horizon after it."""
-    cycles = [cycle for cycle, wanted in ((_WEEKLY, settings.weekly), (_YEARLY, settings.yearly)) if wanted]
+    """Fit each series on its own days up to ``origin`` and predict each ``step`` of the horizon after it.
+
+    A series gets the slope and the cycles that the time from its first to its last day is long enough for.
+    """
+    min_days = {_WEEKLY: settings.min_days_weekly, _YEARLY: settings.min_days_yearly}
+    wanted = [cycle for cycle, is_wanted in ((_WEEKLY, settings.weekly), (_YEARLY, settings.yearly)) if is_wanted]
+    min_days_slope = max(settings.min_days_slope, 2)
     scales = settings.changepoint_prior_scale, settings.seasonality_prior_scale
 
     @F.pandas_udf("array<double>")
     def extrapolate(days: pd.Series, values: pd.Series) -> list:
-        order = np.argsort(days.to_numpy())
-        return _extrapolate(days.to_numpy(float)[order], values.to_numpy()[order], horizon, cycles, *scales).tolist()
+        order, covered = np.argsort(days.to_numpy()), days.max() - days.min() + 1
+        parts = [cycle for cycle in wanted if covered >= min_days[cycle]], covered >= min_days_slope
+        return _extrapolate(days.to_numpy(float)[order], values.to_numpy()[order], horizon, *parts, *scales).tolist()
 
     day, value = F.datediff(series.date_col, origin), measure(target)
     known = history.where((day <= 0) & value.isNotNull())
@@ -57,14 +61,15 @@ def _extrapolate(
     days: np.ndarray,
     values: np.ndarray,
     horizon: int,
-    cycles: list[tuple[float, int, int]],
+    cycles: list[tuple[float, int]],
+    has_slope: bool,
     changepoint_scale: float,
     seasonality_scale: float,
 ) -> np.ndarray:
     """Fit ``trend * (1 + season)`` by solving for each factor in turn. Days count from the origin, day 0."""
     unit = np.abs(values).max() or 1.0
     observed, future = values / unit, np.arange(1.0, horizon + 1)
-    trend_basis, season_basis = _trend_basis(days, days), _season_basis(days, days, cycles)
+    trend_basis, season_basis = _trend_basis(days, days, has_slope), _season_basis(days, cycles)
     trend_priors = np.array([np.inf, 1.0, *[changepoint_scale] * _CHANGEPOINTS])[: trend_basis.shape[1]]
     season_priors = np.full(season_basis.shape[1], float(seasonality_scale))
 
@@ -78,7 +83,7 @@ def _extrapolate(
         noise = _noise_per_day(observed - trend * season)
         # Refitting with these scales converges on a Laplace prior, which leaves most changes of slope at zero.
         trend_priors[2:] = np.sqrt(changepoint_scale * np.abs(slopes[2:])) + _LEAST_NOISE
-    return unit * (_trend_basis(future, days) @ slopes) * (1 + _season_basis(future, days, cycles) @ waves)
+    return unit * (_trend_basis(future, days, has_slope) @ slopes) * (1 + _season_basis(future, cycles) @ waves)
 
 
 def _noise_per_day(residuals: np.ndarray) -> np.ndarray:
@@ -89,10 +94,10 @@ def _noise_per_day(residuals: np.ndarray) -> np.ndarray:
     return spread * np.sqrt(excess * (1 + persistence) / (1 - persistence))
 
 
-def _trend_basis(timeline: np.ndarray, days: np.ndarray) -> np.ndarray:
+def _trend_basis(timeline: np.ndarray, days: np.ndarray, has_slope: bool) -> np.ndarray:
     """Columns for the level, the slope and each change of slope. After the last known day the slope fades."""
     level = np.ones((len(timeline), 1))
-    if len(days) < _MIN_DAYS_FOR_SLOPE:
+    if not has_slope:
         return level
     ahead = np.maximum(timeline - days[-1], 0)
     damped = timeline - ahead + _SLOPE_LIFETIME * (1 - np.exp(-ahead / _SLOPE_LIFETIME))
@@ -101,14 +106,9 @@ def _trend_basis(timeline: np.ndarray, days: np.ndarray) -> np.ndarray:
     return np.hstack([level, np.maximum(progress[:, None] - changepoints, 0)])
 
 
-def _season_basis(timeline: np.ndarray, days: np.ndarray, cycles: list[tuple[float, int, int]]) -> np.ndarray:
-    """Fourier terms of the cycles that the history is long enough for."""
-    frequencies = [
-        harmonic / period
-        for period, harmonics, days_needed in cycles
-        if len(days) >= days_needed
-        for harmonic in range(1, harmonics + 1)
-    ]
+def _season_basis(timeline: np.ndarray, cycles: list[tuple[float, int]]) -> np.ndarray:
+    """Fourier terms of the cycles."""
+    frequencies = [harmonic / period for period, harmonics in cycles for harmonic in range(1, harmonics + 1)]
     angles = 2 * np.pi * np.outer(timeline, frequencies)
     return np.hstack([np.sin(angles), np.cos(angles)])
 
