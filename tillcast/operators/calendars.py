@@ -8,21 +8,6 @@ from pyspark.sql import functions as F
 from tillcast.functions.dates import day_numbers
 from tillcast.functions.numeric import measure, or_zero
 
-_RULE = """struct<rule_id: bigint, promotion_type: string, anchor: string, start_month: int, start_day: int,
-    offset_days: int, duration_days: int, discount_percent: double>"""
-# The usual yearly campaigns of a United States retailer, in order of priority, with the other fields of a rule.
-STANDARD_CAMPAIGNS = (
-    ("Black Friday", "fourth_thursday", 11, None, 1, 5, 0.25),
-    ("Cyber Monday", "fourth_thursday", 11, None, 4, 2, 0.20),
-    ("Christmas Sale", "fixed", 12, 15, None, 10, 0.15),
-    ("New Year Sale", "fixed", 1, 1, None, 7, 0.20),
-    ("Presidents Day", "fixed", 2, 15, None, 3, 0.15),
-    ("Memorial Day", "fixed", 5, 25, None, 3, 0.15),
-    ("July 4th Sale", "fixed", 7, 1, None, 5, 0.15),
-    ("Labor Day", "fixed", 9, 1, None, 3, 0.15),
-    ("Back to School", "fixed", 8, 1, None, 14, 0.10),
-)
-
 
 def expand_promotion_rules(rules: DataFrame, start: datetime.date, end: datetime.date) -> DataFrame:
     """One row per rule, yearly start, covered day and product, from ``start`` through ``end``.
@@ -32,21 +17,11 @@ def expand_promotion_rules(rules: DataFrame, start: datetime.date, end: datetime
     anchors, impossible dates and durations below one day give nothing.
     """
     products = rules.withColumn("product_id", F.explode(F.array_distinct("product_ids"))).drop("product_ids")
-    # One rule may list most of the catalog, so its products are spread out before their days are.
-    return _offer_days(products.hint("rebalance"), start, end)
-
-
-def expand_standard_campaigns(products: DataFrame, start: datetime.date, end: datetime.date) -> DataFrame:
-    """The calendar of the ``STANDARD_CAMPAIGNS`` for the given products; ``rule_id`` is a campaign's priority."""
-    ranked = enumerate(STANDARD_CAMPAIGNS, start=1)
-    rules = [F.struct(*map(F.lit, (rank, *campaign))).cast(_RULE) for rank, campaign in ranked]
-    return _offer_days(products.select("product_id", F.inline(F.array(*rules))), start, end)
-
-
-def _offer_days(product_rules: DataFrame, start: datetime.date, end: datetime.date) -> DataFrame:
     first, last = F.unix_date(F.lit(start)), F.unix_date(F.lit(end))
+    # One rule may list most of the catalog, so its products are spread out before their days are.
     return (
-        product_rules.where(F.col("product_id").isNotNull())
+        products.hint("rebalance")
+        .where(F.col("product_id").isNotNull())
         .withColumn("year", F.explode(F.sequence(F.lit(start.year), F.lit(end.year))))
         .withColumn("first_day", _first_day_of_offer())
         .where(F.col("first_day").between(first, last))

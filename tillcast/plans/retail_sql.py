@@ -108,26 +108,6 @@ FROM offers JOIN days ON date >= start_date AND date - start_date < duration_day
 WHERE product_id IS NOT NULL
 """
 
-STANDARD_PROMOTION_CALENDAR_SQL = """
-WITH campaigns(rule_id, promotion_type, starts, days, discount_percent) AS (VALUES
-    (1, 'Black Friday', ['2024-11-29', '2025-11-28'], 5, 0.25),
-    (2, 'Cyber Monday', ['2024-12-02', '2025-12-01'], 2, 0.20),
-    (3, 'Christmas Sale', ['2024-12-15', '2025-12-15'], 10, 0.15),
-    (4, 'New Year Sale', ['2024-01-01', '2025-01-01'], 7, 0.20),
-    (5, 'Presidents Day', ['2024-02-15', '2025-02-15'], 3, 0.15),
-    (6, 'Memorial Day', ['2024-05-25', '2025-05-25'], 3, 0.15),
-    (7, 'July 4th Sale', ['2024-07-01', '2025-07-01'], 5, 0.15),
-    (8, 'Labor Day', ['2024-09-01', '2025-09-01'], 3, 0.15),
-    (9, 'Back to School', ['2024-08-01', '2025-08-01'], 14, 0.10)
-), offer_days AS (
-    SELECT *, start_date + unnest(range(days))::INT AS date
-    FROM (SELECT *, unnest(starts)::DATE AS start_date FROM campaigns)
-)
-SELECT rule_id::BIGINT AS rule_id, start_date, date, unnest((SELECT list(product_id) FROM products)) AS product_id,
-       promotion_type, discount_percent::DOUBLE AS discount_percent
-FROM offer_days
-"""
-
 EXPAND_STORE_EVENTS_SQL = f"""
 SELECT plan_id, store_id, date, event_type, {number("impact")} AS impact
 FROM (SELECT *, unnest(generate_series(start_date, DATE '2024-12-31', INTERVAL 1 DAY))::DATE AS date
