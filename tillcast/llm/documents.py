@@ -50,7 +50,10 @@ def attach(docs: DataFrame, decisions: DataFrame) -> DataFrame:
 
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` less the documents whose ``doc`` is in ``dropped``, with one row for each that remains."""
+    """``docs`` less the documents whose ``doc`` is in ``dropped``, with one row for each that remains.
+
+    Of repeated rows that differ in their other columns, the one whose JSON form sorts last stays.
+    """
     rows = docs.select(document_key(), F.struct("*").alias("row"))
-    once = rows.groupBy("doc").agg(F.max("row").alias("row"))
+    once = rows.groupBy("doc").agg(F.max_by("row", F.to_json(F.col("row").dropFields("text"))).alias("row"))
     return once.join(dropped.select("doc"), "doc", "left_anti").select("row.*")
