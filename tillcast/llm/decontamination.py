@@ -11,23 +11,23 @@ The corpus is only scanned. The benchmark travels to it in shards of bounded siz
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillcast.llm import arrays
 from tillcast.llm.documents import attach, document_key, whole_text
 from tillcast.llm.shipping import ship
+from tillcast.operators.reshape import union_all
 from tillcast.sources.workspace import materialize
 
 # The low bytes of so many characters fit into one machine word.
 Q = 8
 
-_MATCHES = "doc struct<doc_id: long, checksum: long>, passage_id long, edits long"
+_MATCHES = "doc struct<doc_id: long, checksum: long>, passage string, edits long"
 _SCAN_BYTES = 1 << 20
 _HITS_AT_ONCE = 1 << 18
 _BANDS_AT_ONCE = 4096
@@ -66,16 +66,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     ``benchmark`` has ``item_id`` and ``text``. Null and empty texts on either side match nothing, repeated
     rows count once, and null ids are carried along.
     """
-    origins = materialize(_cut_passages(benchmark, matching).distinct(), "benchmark-passages")
-    numbered = origins.select("passage").distinct().withColumn("passage_id", F.monotonically_increasing_id())
-    passages = materialize(numbered, "distinct-passages")
-    shards = max(1, math.ceil((passages.agg(F.sum(F.length("passage"))).first()[0] or 0) / matching.shard_chars))
-    shard = F.pmod(F.xxhash64("passage"), F.lit(shards))
-    scans = (_scan(docs, passages.where(shard == number), matching) for number in range(shards))
+    size = Observation()
+    cut = _cut_passages(benchmark, matching).observe(size, F.sum(F.length("passage")).alias("chars"))
+    origins = materialize(cut, "benchmark-passages")
+    shards = max(1, math.ceil((size.get["chars"] or 0) / matching.shard_chars))
+    passages, shard = origins.select("passage").distinct(), F.pmod(F.xxhash64("passage"), F.lit(shards))
     return (
-        reduce(DataFrame.union, scans)
+        union_all(_scan(docs, passages.where(shard == number), matching) for number in range(shards))
+        .join(origins, "passage")
         .distinct()
-        .join(origins.join(passages, "passage"), "passage_id")
         .groupBy("doc", "item_id")
         .agg(F.sum(F.length("passage")).alias("matched_chars"), F.sum("edits").alias("edits"))
     )
@@ -120,12 +119,12 @@ def _cut_passages(benchmark: DataFrame, matching: Matching) -> DataFrame:
 
 def _scan(docs: DataFrame, shard: DataFrame, matching: Matching) -> DataFrame:
     """The matches of one shard's passages in the whole corpus."""
-    index = ship(docs.sparkSession, _PassageIndex(shard.toArrow(), matching))
+    index = ship(docs.sparkSession, _PassageIndex(shard.toArrow()["passage"].to_pylist(), matching))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.batch_slices(batches, _SCAN_BYTES):
-            rows, passage_ids, edits = index.value.search(batch["text"].to_pylist())
-            yield pa.record_batch({"doc": batch["doc"].take(rows), "passage_id": passage_ids, "edits": edits})
+            rows, passages, edits = index.value.search(batch["text"].to_pylist())
+            yield pa.record_batch({"doc": batch["doc"].take(rows), "passage": passages, "edits": edits})
 
     matches = materialize(docs.select(document_key(), whole_text().alias("text")).mapInArrow(scan, _MATCHES), "matches")
     index.destroy()
@@ -152,10 +151,9 @@ def _normalise(texts: list[str], folding: np.ndarray) -> tuple[np.ndarray, np.nd
 class _PassageIndex:
     """Where each q-gram stands in the passages. Q-grams are hashed to slots; a collision only adds to a count."""
 
-    def __init__(self, shard: pa.Table, matching: Matching) -> None:
-        passages = shard["passage"].to_pylist()
+    def __init__(self, passages: list[str], matching: Matching) -> None:
         self._folding = _folding_table()
-        self._ids = shard["passage_id"].to_numpy()
+        self._passages = pa.array(passages, pa.string())
         self._points = np.frombuffer("".join(passages).encode("utf-32-le"), "<u4")
         self._lengths = np.array([len(passage) for passage in passages], np.int64)
         self._starts = arrays.bounds_of(self._lengths)[:-1]
@@ -174,8 +172,8 @@ class _PassageIndex:
         sizes = np.bincount(slots, minlength=1 << self._slot_bits)
         self._is_used, self._slot_bounds = sizes > 0, arrays.bounds_of(sizes).astype(np.int32)
 
-    def search(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The text's number, the passage's id and the least edits, for every pair that matches."""
+    def search(self, texts: list[str]) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+        """The text's number, the passage and the least edits, for every pair that matches."""
         points, bounds = _normalise(texts, self._folding)
         # Zeros match nothing, and there are too many between two texts for a band to touch both.
         points = np.insert(points, np.repeat(bounds, self._reach), 0)
@@ -191,7 +189,7 @@ class _PassageIndex:
         found = np.stack([np.searchsorted(ends, first, side="right"), numbers, edits])
         rows, numbers, edits = np.unique(found[:, edits <= self._budgets[numbers]], axis=1)
         is_best = arrays.run_starts(rows, numbers)
-        return rows[is_best], self._ids[numbers[is_best]], edits[is_best]
+        return rows[is_best], self._passages.take(numbers[is_best]), edits[is_best]
 
     def _slots(self, points: np.ndarray) -> np.ndarray:
         grams = np.ndarray(len(points), "<u8", np.pad(points.astype(np.uint8), (0, Q)), strides=(1,))
