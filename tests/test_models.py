@@ -10,6 +10,7 @@ from tests.compare import assert_same_rows
 from tests.frames import by, configured, values
 from tests.made_up import day, sale, write_tables
 from tillcast.config import DEFAULTS, BoostingPreset
+from tillcast.models import forest
 from tillcast.models.backtest import compare_presets, cross_validate, load_latest_choice
 from tillcast.models.boosting import Forecaster, ModelInputs, add_model_inputs
 from tillcast.models.horizon import HorizonModel, forecast_recursively, horizon_examples
@@ -132,14 +133,18 @@ def test_the_trees_minimise_the_squared_error_of_sales(spark):
     assert values(fitted.predict(rows), "prediction", "id") == pytest.approx([10 * 102 / 101, 100 * 102 / 101])
 
 
-def test_a_fit_depends_neither_on_the_cores_nor_on_the_partitioning(spark, sets, monkeypatch):
-    def importances(cores):
+def test_a_fit_depends_neither_on_the_cores_nor_on_the_partitioning(spark, monkeypatch):
+    # So many rows that MLlib takes its split points from a sample.
+    rows = spark.range(60_000).selectExpr("id", "2 + sin(id) AS last", "cos(id * id) AS wave", "last * wave AS sales")
+    inputs = ModelInputs("sales", "last", ["last"], ["wave"])
+
+    def predictions(cores):
         monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
         with configured(spark, {"spark.sql.shuffle.partitions": str(cores)}):
-            forest = replace(DEFAULTS.selection, trees=60, max_depth=3)
-            return rank_features(sets.rows.repartition(cores), "sales", forest).select("feature", "importance")
+            fitted = Forecaster.train(rows.repartition(cores), inputs, replace(SMALL_PRESET, trees=2))
+        return fitted.predict(rows.where("id < 500"))
 
-    assert_same_rows(importances(2), importances(7))
+    assert_same_rows(predictions(2), predictions(7))
 
 
 def test_uploads_are_scored_with_the_saved_model_alone(spark, history, tmp_path):
@@ -243,3 +248,28 @@ def test_the_forest_finds_the_planted_features(spark):
     assert values(ranking, "feature", "rank") == ["strong", "kind", "blank", "noise"]
     assert sum(values(ranking, "importance")) == pytest.approx(1)
     assert selected_features(table, "y", settings) == ["strong", "kind"]
+
+
+def test_full_trees_give_a_weak_feature_its_share_wherever_their_nodes_are_split(spark, monkeypatch):
+    # Each of ten bits explains 1 / 1.2**2 of what the one before it does, so trees reach the last only at depth 10.
+    bits = [f"getbit(id, {place})" for place in range(10)]
+    target = " + ".join(f"{bit} * pow(1.2, {-place})" for place, bit in enumerate(bits))
+    table = spark.range(8192).selectExpr(
+        *[f"{bit} AS bit_{n}" for n, bit in enumerate(bits)], f"{target} + sin(id) / 1000 AS y"
+    )
+
+    def importances(**changes):
+        ranking = rank_features(table, "y", replace(DEFAULTS.selection, trees=4, **changes))
+        return values(ranking, "importance", "feature")
+
+    shares, in_tasks = [1.44**-place for place in range(10)], importances()
+    assert in_tasks == pytest.approx([share / sum(shares) for share in shares], rel=0.15)
+    assert importances(max_depth=5)[-1] == 0
+    monkeypatch.setattr(forest, "_ROWS_PER_SUBTREE", 1500)
+    monkeypatch.setattr(forest, "_NODES_PER_PASS", 10)
+    assert importances() == pytest.approx(in_tasks, rel=1e-9)
+
+
+def test_a_constant_target_gives_no_importance(spark):
+    ranking = rank_features(spark.range(50).withColumn("y", F.lit(0.1)), "y", replace(DEFAULTS.selection, trees=2))
+    assert ranking.collect() == [("id", 0, 1, False)]

@@ -113,7 +113,7 @@ class SelectionSettings:
     """The forest that ranks features, and the importance a feature needs to be kept."""
 
     trees: int
-    max_depth: int
+    max_depth: int | None
     seed: int
     importance_threshold: float
 
