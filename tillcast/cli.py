@@ -4,7 +4,8 @@ import argparse
 import datetime
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -45,12 +46,21 @@ _JOB_MODULES = (
     streams,
 )
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: member
-    for module in _JOB_MODULES
-    for name, member in vars(module).items()
-    if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
-}
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
+
+def jobs_in(*modules: ModuleType) -> Jobs:
+    """The public functions of the modules that take ``spark`` and ``data_dir``, by name."""
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+        if list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]
+    }
+
+
+JOBS = jobs_in(*_JOB_MODULES)
 
 # How each further parameter of a job is given on the command line.
 _OPTIONS = {
@@ -66,11 +76,11 @@ _OPTIONS = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs) -> argparse.ArgumentParser:
     """One subcommand per job, with the options that the job's function takes."""
-    parser = argparse.ArgumentParser(prog="tillcast", description="Run a job over a folder of raw retail tables.")
+    parser = argparse.ArgumentParser(prog="tillcast", description="Run a job over a folder of raw tables.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("data_dir", help="folder that holds the raw tables as NAME.parquet")
@@ -83,17 +93,17 @@ def build_parser() -> argparse.ArgumentParser:
                 f"--{parameter.name.replace('_', '-')}",
                 required=parameter.default is parameter.empty,
                 default=argparse.SUPPRESS,
-                **_OPTIONS[parameter.name],
+                **_OPTIONS.get(parameter.name, {}),
             )
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Jobs = JOBS) -> None:
     """Run the job that the arguments name."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tillcast").setLevel(logging.INFO)
-    job, destination = JOBS[options.pop("job")], options.pop("save")
+    job, destination = jobs[options.pop("job")], options.pop("save")
     spark = build_session(options=dict(options.pop("conf")))
     try:
         result = job(spark, **options)
