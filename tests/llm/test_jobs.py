@@ -10,8 +10,10 @@ import pytest
 import corpus_pipeline
 from tests.compare import assert_same_table
 from tests.llm.corpus import ODD_ROWS, in_order, prose, rows_of
+from tillcast import cli
 from tillcast.llm import jobs, jobs_sql
 from tillcast.llm.documents import SCHEMAS, read_corpus_table
+from tillcast.llm.pseudonyms import restore
 from tillcast.sources.workspace import materialize
 
 pytestmark = pytest.mark.slow
@@ -57,6 +59,14 @@ def test_the_scan_reports_of_a_hand_worked_document(spark, tmp_path):
     assert counts == [(1, 1, 1, 0), (2, 0, 0, 0)]
 
 
+def test_all_ten_jobs_can_be_run_from_the_command_line(spark, tmp_path):
+    # The address and the key are made up for the test.
+    data_dir, commands = write_corpus(spark, tmp_path, [(1, "192.0.2.17")]), cli.jobs_in(jobs)
+    cli.main(["pseudonymised_texts", data_dir, "--key", "made up", "--save", f"{tmp_path}/result"], commands)
+    assert len(commands) == 10
+    assert rows_of(restore(spark.read.parquet(f"{tmp_path}/result"), "made up"), "text") == [("192.0.2.17",)]
+
+
 def test_every_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     # Made up for the test: "grobnik" stands for an insult.
     clean = [(n, prose(n, 60)) for n in range(200)]
