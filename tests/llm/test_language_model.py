@@ -97,6 +97,13 @@ def test_odd_rows_and_clashing_columns(spark):
     assert [row[4] for row in found] == pytest.approx([row[4] for row in in_order(expected)])
 
 
+def test_a_huge_word_is_known_but_never_broadcast(spark):
+    docs = documents(spark, [(n, "short " + "x" * 5000) for n in range(5)])
+    model = LanguageModel.fit(docs)
+    assert model.lexicon.words.to_pylist() == [END, "short"]
+    assert set(rows_of(model.score(docs), "n_tokens", "n_known")) == {(3, 3)}
+
+
 def test_empty_tables(spark):
     model = LanguageModel.fit(documents(spark, []))
     assert model.score(documents(spark, [])).collect() == []

@@ -3,8 +3,8 @@
 Tokens are the words between ASCII white space, with A to Z lower-cased, and one end token per text.
 
 - The root is the add-half unigram model of the *whole* vocabulary, which stays a distributed table.
-- The tree's symbols are the frequent words and one symbol for all others. A rare word has that symbol's
-  probability times its own unigram share of it, so the model is a distribution over all words.
+- The tree's symbols are the frequent words of up to 64 bytes, and one symbol for all others. A rare word has
+  that symbol's probability times its own unigram share of it, so the model is a distribution over all words.
 - Sequences of symbols are counted over all training texts, one length after the other. A context is
   retained if its next-symbol distribution diverges from that of its suffix, or if a longer one needs it.
 - A token is scored in the state of the longest retained context before it.
@@ -34,6 +34,7 @@ from tillcast.sources.workspace import materialize
 # No word is empty, so this cannot be mistaken for one.
 _END_WORD = ""
 _PSEUDO_COUNT = 0.5
+_MAX_LEXICON_WORD_BYTES = 64
 _SLICE_BYTES = 8 << 20
 _TOKENS_PER_SHARD = 2_000_000
 _PARTIAL_SCORES = "doc_id long, n_tokens long, n_known long, base_score double, gain double, rare_words array<string>"
@@ -166,8 +167,8 @@ def _split_vocabulary(vocabulary: DataFrame, options: TreeOptions) -> tuple[Lexi
             least, remaining = 1 << row.bits, remaining - row.words
     frequent = _least_frequent_count(tokens, options)
 
-    is_end = F.col("word") == _END_WORD
-    is_common = is_end | (F.col("count") >= min(least, frequent))
+    is_end, is_short = F.col("word") == _END_WORD, F.octet_length("word") <= _MAX_LEXICON_WORD_BYTES
+    is_common = is_end | (is_short & (F.col("count") >= min(least, frequent)))
     common = vocabulary.where(is_common).withColumn("is_end", is_end).toArrow()
     common = common.sort_by([("is_end", "descending"), ("count", "descending"), ("word", "ascending")])
     common = common if tokens else pa.table({"word": [_END_WORD], "count": [0]})
