@@ -7,6 +7,7 @@ import pytest
 
 from tests.frames import configured
 from tests.llm.corpus import ODD_ROWS, SCATTERED, documents, in_order, least, prose, rows_of, words_of
+from tillcast.llm import linking
 from tillcast.llm.components import connected_components
 from tillcast.llm.near_dedup import MinHash, drop_near_copies, find_near_copies
 
@@ -38,25 +39,38 @@ def edited(text, edits, seed):
     return " ".join(words)
 
 
-def test_the_threshold_is_exact_and_links_chain(spark):
+@pytest.mark.parametrize("crowd_size", [1, 1000])
+def test_the_threshold_is_exact_and_links_chain(spark, crowd_size):
     words = prose(1, 200).split()
     # Sets of 100, 80, 64 and 51 shingles: each of the first three holds exactly 80% of the one before.
     rows = [(doc_id, " ".join(words[: shingles + 4])) for doc_id, shingles in ((7, 100), (8, 80), (3, 64), (1, 51))]
-    found = rows_of(find_near_copies(documents(spark, rows)), *RESULT)
+    found = rows_of(find_near_copies(documents(spark, rows), MinHash(crowd_size=crowd_size)), *RESULT)
     assert found == [(1, 51, 1, True), (3, 64, 3, True), (7, 100, 3, False), (8, 80, 3, False)]
 
 
-def test_no_link_is_lost_in_a_group_that_spans_many_tiles(spark):
+@pytest.mark.parametrize("crowd_size", [1, 30, 1000])
+def test_no_link_is_lost_in_a_group_that_spans_many_tiles(spark, crowd_size):
     original = prose(2, 120)
     variants = [edited(original, 1 + n % 5, n) for n in range(90)]
     texts = variants + [edited(text, 1, 100 + n) for n, text in enumerate(variants[::3])] + [variants[4]] * 40
     rows = list(zip(random.Random(0).sample(range(1000), len(texts)), texts))
+    minhash = MinHash(block_weight=8, crowd_size=crowd_size)
     with configured(spark, SCATTERED):
-        found = rows_of(find_near_copies(documents(spark, rows), MinHash(block_weight=8)), *RESULT)
+        found = rows_of(find_near_copies(documents(spark, rows), minhash), *RESULT)
     assert found == in_order(brute_force(rows))
     assert 10 < sum(kept for *_, kept in found) < 80
 
 
+@pytest.mark.parametrize("own_words", [15, 60])
+def test_documents_that_share_only_a_template_are_never_compared_in_bulk(spark, monkeypatch, own_words):
+    monkeypatch.setattr(linking, "_outsider_tiles", lambda members: pytest.fail("a large group is left"))
+    rows = [(n, f"{prose(-1000, 85)} {prose(n, own_words)}") for n in range(200)]
+    rows += [(1000 + n, f"{text} again") for n, text in rows[:10]]
+    found = rows_of(find_near_copies(documents(spark, rows), MinHash(block_weight=32, crowd_size=2)), *RESULT)
+    assert found == in_order(brute_force(rows))
+    assert sum(kept for *_, kept in found) == 200
+
+
 def test_odd_rows_short_texts_and_clashing_columns(spark):
     rows = [*ODD_ROWS, (1, "Two words"), (2, "two\twords\n"), (3, "words two"), (4, "a a a a a a a"), (5, "a a a a a")]
     docs = documents(spark, rows, "doc", "node", "row", "kept", "component")

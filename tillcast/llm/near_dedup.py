@@ -6,6 +6,9 @@
 4. Only the clusters' texts are fetched, and links are confirmed on the full shingle sets.
 5. Alternating large-star and small-star turns the confirmed links into components.
 
+A band that very many nodes share usually stems from a template, and most of them are no near copies. They
+are regrouped by their rarest shingles, which exactly separates those that share nothing but the template.
+
 A link is never false. With the default bands, a pair exactly at a similarity of 0.8 is missed with a
 probability of about 1 in 7 million, and a pair at 0.85 with 1 in 10 billion.
 """
@@ -13,16 +16,18 @@ probability of about 1 in 7 million, and a pair at 0.85 with 1 in 10 billion.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.llm import arrays
 from tillcast.llm.arrays import Words
+from tillcast.llm.components import connected_components
 from tillcast.llm.documents import document_key, whole_text, without
 from tillcast.llm.linking import BLOCK_WEIGHT, PairTest, link_within_groups
 from tillcast.sources.workspace import materialize
@@ -45,6 +50,8 @@ class MinHash:
     Words are the runs between ASCII white space, with A to Z lower-cased. A document's set holds its distinct
     shingles of ``shingle_words`` words; a shorter document is one shingle. Two are linked if their sets have
     a Jaccard similarity of at least ``min_percent``. Lower that only together with ``band_rows``.
+
+    ``block_weight`` sizes the tiles, and buckets above ``crowd_size`` are regrouped. Neither loses a link.
     """
 
     shingle_words: int = 5
@@ -52,6 +59,7 @@ class MinHash:
     bands: int = 40
     band_rows: int = 5
     block_weight: int = BLOCK_WEIGHT
+    crowd_size: int = 2048
     seed: int = 42
 
     def __post_init__(self) -> None:
@@ -84,17 +92,13 @@ def find_near_copies(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame
     sketched = texts.mapInArrow(lambda batches: _sketch(batches, minhash), _SKETCH)
     # Storing the table fixes the row numbers, whatever tasks are repeated later.
     sketches = materialize(sketched.withColumn("row", F.monotonically_increasing_id()), "sketches")
-    sets = sketches.where("n_shingles > 0").groupBy(*_SET).agg(
-        F.min("row").alias("node"), F.min("doc.doc_id").alias("least_id")
-    )
-    sets = materialize(sets, "shingle-sets")
-    nodes = sketches.withColumnRenamed("row", "node").join(sets, "node", "left_semi")
-
-    components = _confirmed_components(_candidate_clusters(nodes, minhash), sketches, texts, minhash)
-    linked = sets.join(components, "node")
-    least_ids = materialize(linked.groupBy("component").agg(F.min("least_id").alias("linked_id")), "component-ids")
-    labels = sets.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    labels = labels.join(least_ids, "component", "left").select(*_SET, "linked_id", "least_id")
+    firsts = F.min("row").alias("node"), F.min("doc.doc_id").alias("least_id")
+    sets = materialize(sketches.where("n_shingles > 0").groupBy(*_SET).agg(*firsts), "shingle-sets")
+    components = _link_sets(sketches.withColumnRenamed("row", "node"), sets.select("node"), texts, minhash)
+
+    least_ids = sets.join(components, "node").groupBy("component").agg(F.min("least_id").alias("linked_id"))
+    linked_ids = components.join(materialize(least_ids, "component-ids"), "component")
+    labels = sets.join(linked_ids, "node", "left").select(*_SET, "linked_id", "least_id")
     doc_id = F.col("doc.doc_id")
     component_id = F.coalesce("linked_id", "least_id", doc_id)
     return sketches.join(labels, _SET, "left").select(
@@ -107,22 +111,59 @@ def drop_near_copies(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame
     return without(docs, find_near_copies(docs, minhash).where(~F.col("kept")))
 
 
-def _candidate_clusters(nodes: DataFrame, minhash: MinHash) -> DataFrame:
-    """Components of the nodes that share a band and pass the signature check."""
-    members = nodes.select("node", F.explode("bands").alias("group"), F.lit(1).alias("weight"))
-    signatures = nodes.select("node", "signature")
-    return link_within_groups(members, signatures, lambda rows: _signature_test(rows, minhash), minhash.block_weight)
+def _link_sets(sketches: DataFrame, nodes: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
+    """``node`` and ``component`` of those ``nodes``, one for each distinct set, that have a confirmed link."""
 
+    def cluster(members: DataFrame) -> DataFrame:
+        light = members.select("group", "node", F.lit(1).alias("weight"))
+        signatures = sketches.select("node", "signature")
+        return link_within_groups(light, signatures, partial(_signature_test, minhash), minhash.block_weight)
 
-def _confirmed_components(clusters: DataFrame, sketches: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
-    """Split the candidate clusters into the components that their full shingle sets bear out."""
-    wanted = clusters.join(sketches, F.col("node") == F.col("row")).select("doc", "node", "component", "signature")
-    weight = F.ceil(F.octet_length("text") / _BYTES_PER_WEIGHT)
-    fetched = texts.join(materialize(wanted, "candidates"), "doc").dropDuplicates(["node"]).withColumn("weight", weight)
-    candidates = materialize(fetched.drop("doc"), "candidate-texts")
-    members = candidates.select("node", F.col("component").alias("group"), "weight")
+    bands = sketches.join(nodes, "node", "left_semi").select("node", F.explode("bands").alias("group"))
+    buckets = materialize(bands.groupBy("group").count().where("count > 1"), "shared-bands")
+    collisions = materialize(bands.join(buckets, "group"), "collisions")
+    is_crowded = F.col("count") > minhash.crowd_size
+    clusters, crowd = cluster(collisions.where(~is_crowded)), collisions.where(is_crowded).select("node")
+
+    candidates = _with_texts(sketches.join(clusters.select("node").union(crowd), "node", "left_semi"), texts)
+    if not crowd.isEmpty():
+        regrouped = cluster(_rare_shingle_groups(candidates.join(crowd, "node", "left_semi"), minhash))
+        clusters = connected_components(clusters.union(regrouped).toDF("a", "b"))
+
+    members = candidates.join(clusters, "node").select("node", F.col("component").alias("group"), "weight")
     payloads = candidates.select("node", "signature", "text")
-    return link_within_groups(members, payloads, lambda rows: _jaccard_test(rows, minhash), minhash.block_weight)
+    return link_within_groups(members, payloads, partial(_jaccard_test, minhash), minhash.block_weight)
+
+
+def _with_texts(sketches: DataFrame, texts: DataFrame) -> DataFrame:
+    """The given nodes with their ``text`` and its ``weight``. This is the only join with the corpus."""
+    wanted = materialize(sketches.select("doc", "node", "n_shingles", "signature"), "candidates")
+    fetched = texts.join(wanted, "doc").drop("doc").dropDuplicates(["node"])
+    weight = F.ceil(F.octet_length("text") / _BYTES_PER_WEIGHT)
+    return materialize(fetched.withColumn("weight", weight), "candidate-texts")
+
+
+def _rare_shingle_groups(crowd: DataFrame, minhash: MinHash) -> DataFrame:
+    """Put each node into the ``group`` of every shingle that could be the rarest it shares with a linked one.
+
+    Two nodes overlap in no more shingles than follow their rarest common one, in either of them. That is the
+    prefix and the positional filter of exact similarity joins.
+    """
+
+    @F.arrow_udf("array<long>")
+    def hashed_shingles(texts: pa.Array) -> pa.Array:
+        sets = (_hashed_sets(some, minhash.shingle_words) for some in arrays.text_slices(texts, _SKETCH_BYTES))
+        return pa.concat_arrays([arrays.lists(shingles.view(np.int64), sizes) for shingles, sizes in sets])
+
+    shingles = crowd.select("node", "n_shingles", F.explode(hashed_shingles("text")).alias("group"))
+    repeated = materialize(shingles.groupBy("group").count().where("count > 1"), "repeated-shingles")
+    commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "group")
+    ranked = shingles.join(repeated, "group").withColumn("reach", F.row_number().over(commonest_first).cast("long"))
+
+    percent, reach, size = minhash.min_percent, F.col("reach"), F.col("n_shingles")
+    prefixes = materialize(ranked.where(100 * reach >= percent * size), "prefixes")
+    smallest = materialize(prefixes.groupBy("group").agg(F.min(size).alias("smallest")), "smallest-sets")
+    return prefixes.join(smallest, "group").where((100 + percent) * reach >= percent * (size + F.col("smallest")))
 
 
 def _sketch(batches: Iterator[pa.RecordBatch], minhash: MinHash) -> Iterator[pa.RecordBatch]:
@@ -193,14 +234,14 @@ def _exact_sets(texts: pa.Array, width: int) -> np.ndarray:
     return arrays.distinct(arrays.owners(counts) << 32 | shingles)
 
 
-def _signature_test(rows: pa.RecordBatch, minhash: MinHash) -> PairTest:
+def _signature_test(minhash: MinHash, rows: pa.RecordBatch) -> PairTest:
     signatures = arrays.unpack(rows["signature"], np.uint8)[0].reshape(len(rows), -1)
     needed = minhash.min_agreement
     return lambda left, right: np.count_nonzero(signatures[left] == signatures[right], axis=1) >= needed
 
 
-def _jaccard_test(rows: pa.RecordBatch, minhash: MinHash) -> PairTest:
-    signatures_agree = _signature_test(rows, minhash)
+def _jaccard_test(minhash: MinHash, rows: pa.RecordBatch) -> PairTest:
+    signatures_agree = _signature_test(minhash, rows)
     keys = _exact_sets(rows["text"], minhash.shingle_words)
     sizes = np.bincount(keys >> 32, minlength=len(rows))
     starts = arrays.bounds_of(sizes)
