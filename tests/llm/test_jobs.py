@@ -59,6 +59,14 @@ def test_the_scan_reports_of_a_hand_worked_document(spark, tmp_path):
     assert counts == [(1, 1, 1, 0), (2, 0, 0, 0)]
 
 
+def test_tables_are_read_in_their_declared_types_and_must_have_their_main_columns(spark, tmp_path):
+    for name in ("labels", "documents"):
+        spark.sql("SELECT 7 AS doc_id, true AS toxic, 'x' AS note").write.parquet(f"{tmp_path}/{name}.parquet")
+    assert rows_of(read_corpus_table(spark, str(tmp_path), "labels"), "*") == [(7, None, 1)]
+    with pytest.raises(ValueError, match="text"):
+        read_corpus_table(spark, str(tmp_path))
+
+
 def test_all_ten_jobs_can_be_run_from_the_command_line(spark, tmp_path):
     # The address and the key are made up for the test.
     data_dir, commands = write_corpus(spark, tmp_path, [(1, "192.0.2.17")]), cli.jobs_in(jobs)

@@ -38,9 +38,8 @@ def test_each_category_is_found_from_one_word_in_a_text_of_any_length(spark, mod
 
 def test_odd_rows_and_clashing_columns(spark, model):
     docs = documents(spark, [*ODD_ROWS, (None, "zappling"), (906, "grobnik")], "probabilities", "rejected")
-    assert sorted(
-        row.rejected for row in model.score(docs, ["toxic"]).collect()
-    ) == [False] * len(ODD_ROWS) + [True] * 2
+    scored = model.score(docs, ["toxic"]).collect()
+    assert sorted(row.rejected for row in scored) == [False] * len(ODD_ROWS) + [True] * 2
     kept = model.drop_rejected(docs, ["toxic"])
     assert kept.columns == docs.columns and rows_of(kept, "doc_id", "text") == in_order(ODD_ROWS)
 

@@ -2,8 +2,10 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tillcast.sources.tables import table_path
+from tillcast.operators.schema import missing_columns, require_columns
+from tillcast.sources.tables import read_as_stored
 from tillcast.sources.workspace import materialize
 
 SCHEMAS = {
@@ -11,11 +13,15 @@ SCHEMAS = {
     "benchmark": "item_id long, text string",
     "labels": "doc_id long, quality int, toxic int",
 }
+_OPTIONAL_COLUMNS = ("lang", "source", "n_chars", "quality")
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """Read one of the corpus tables with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Read a corpus table in its declared types, whichever it is stored in. Optional columns may be absent."""
+    stored, schema = read_as_stored(spark, data_dir, name), StructType.fromDDL(SCHEMAS[name])
+    require_columns(stored, [column for column in schema.names if column not in _OPTIONAL_COLUMNS])
+    filled = stored.withColumns({column: F.lit(None) for column in missing_columns(stored, schema.names)})
+    return filled.select(*[F.col(column.name).cast(column.dataType) for column in schema])
 
 
 def whole_text() -> Column:

@@ -38,11 +38,8 @@ def link_within_groups(
     ``members`` has distinct rows of ``group`` and ``node`` with a ``weight``: 1, or more for a bulky
     payload. ``payloads`` has one row per ``node`` with the columns that ``matcher`` reads.
     """
-    groups = members.groupBy("group").agg(
-        F.count("*").alias("size"), F.min("node").alias("pivot"), _block_count(
-            F.lit(True), block_weight
-        ).alias("blocks")
-    )
+    blocks = _block_count(F.lit(True), block_weight).alias("blocks")
+    groups = members.groupBy("group").agg(F.count("*").alias("size"), F.min("node").alias("pivot"), blocks)
     seen = Observation()
     groups = groups.observe(seen, F.count_if(F.col("blocks") > 1).alias("large"))
     shared = materialize(groups.where("size > 1").drop("size"), "shared-groups")
