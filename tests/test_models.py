@@ -169,9 +169,9 @@ def test_uploads_are_scored_with_the_saved_model_alone(spark, history, tmp_path)
 
     series = [(1, 27, 28, pytest.approx(200)), (2, 99, 1, 50)]
     assert [tuple(row)[:6] for row in forecast] == [
-        (
-            upload_id, 7, step, day(last + step), days, mean
-        ) for upload_id, last, days, mean in series for step in range(1, 8)
+        (upload_id, 7, step, day(last + step), days, mean)
+        for upload_id, last, days, mean in series
+        for step in range(1, 8)
     ]
     assert [row.prediction for row in forecast[:7]] == pytest.approx([planted("2", n) for n in range(28, 35)], rel=0.15)
     assert all(row.lower_95 <= row.lower_80 <= row.upper_80 <= row.upper_95 < math.inf for row in forecast)
