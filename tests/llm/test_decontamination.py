@@ -75,6 +75,14 @@ def test_case_layout_and_partial_quotes_are_caught_and_a_few_words_are_not(spark
     ]
 
 
+def test_a_match_is_located_in_the_original_text(spark):
+    quote = ITEM.replace(" ", " ... ")
+    rows = [(0, ""), (1, f"  😀 -- {quote} !! and more"), (2, quote[:90] + "xyz" + quote[90:]), (3, ITEM[2:-2])]
+    found = find_leaks(documents(spark, rows).coalesce(1), benchmark(spark, [(10, ITEM)]))
+    expected = [(1, 7, 7 + len(quote)), (2, 0, len(quote) + 3), (3, 0, len(ITEM) - 4)]
+    assert rows_of(found, "doc.doc_id", "start", "end") == expected
+
+
 def test_odd_rows_on_both_sides_and_clashing_columns(spark):
     items = benchmark(spark, [(1, ITEM), (1, ITEM), (None, ITEM), (2, None), (3, ""), (4, "end"), (5, "?!" * 50)])
     leaks = [(None, ITEM), (906, ITEM), (906, ITEM)]

@@ -12,6 +12,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,11 +28,13 @@ from tillcast.sources.workspace import materialize
 # The low bytes of so many characters fit into one machine word.
 Q = 8
 
-_MATCHES = "doc struct<doc_id: long, checksum: long>, passage string, edits long"
+_MATCHES = "doc struct<doc_id: long, checksum: long>, passage string, edits long, start long, end long"
 _SCAN_BYTES = 1 << 20
 _HITS_AT_ONCE = 1 << 18
 _BANDS_AT_ONCE = 4096
 _SPACE = ord(" ")
+# A hit is one number: its passage above so many bits, and its diagonal below.
+_DIAGONAL_BITS = 40
 
 
 @dataclass(frozen=True)
@@ -63,6 +66,7 @@ class Matching:
 def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """One row per ``doc`` and ``item_id`` that it quotes, with ``matched_chars`` and their least ``edits``.
 
+    ``start`` and the exclusive ``end``, in code points of the document, enclose the best match of each passage.
     ``benchmark`` has ``item_id`` and ``text``. Null and empty texts on either side match nothing, repeated
     rows count once, and null ids are carried along.
     """
@@ -76,7 +80,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
         .join(origins, "passage")
         .distinct()
         .groupBy("doc", "item_id")
-        .agg(F.sum(F.length("passage")).alias("matched_chars"), F.sum("edits").alias("edits"))
+        .agg(
+            F.sum(F.length("passage")).alias("matched_chars"),
+            F.sum("edits").alias("edits"),
+            F.min("start").alias("start"),
+            F.max("end").alias("end"),
+        )
     )
 
 
@@ -104,7 +113,7 @@ def _cut_passages(benchmark: DataFrame, matching: Matching) -> DataFrame:
     folding = _folding_table()
 
     def cut(text: str) -> list[str]:
-        item = _normalise([text], folding)[0].tobytes().decode("utf-32-le").strip(" ")
+        item = _normalise([text], folding).points.tobytes().decode("utf-32-le").strip(" ")
         if len(item) < matching.min_chars:
             return []
         count = max(1, len(item) // matching.passage_chars)
@@ -123,8 +132,8 @@ def _scan(docs: DataFrame, shard: DataFrame, matching: Matching) -> DataFrame:
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.batch_slices(batches, _SCAN_BYTES):
-            rows, passages, edits = index.value.search(batch["text"].to_pylist())
-            yield pa.record_batch({"doc": batch["doc"].take(rows), "passage": passages, "edits": edits})
+            rows, found = index.value.search(batch["text"].to_pylist())
+            yield pa.record_batch({"doc": batch["doc"].take(rows), **found})
 
     matches = materialize(docs.select(document_key(), whole_text().alias("text")).mapInArrow(scan, _MATCHES), "matches")
     index.destroy()
@@ -137,15 +146,23 @@ def _folding_table() -> np.ndarray:
     return np.array([ord(char.lower()[0]) if char.isalnum() else _SPACE for char in characters], np.uint32)
 
 
-def _normalise(texts: list[str], folding: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The folded code points of all texts in a row, without repeated spaces, and each text's bounds."""
+class _Normalised(NamedTuple):
+    """The folded code points of several texts in a row, each text's bounds, and where each point stood before."""
+
+    points: np.ndarray
+    bounds: np.ndarray
+    origins: np.ndarray
+
+
+def _normalise(texts: list[str], folding: np.ndarray) -> _Normalised:
     points = np.frombuffer("".join(texts).encode("utf-32-le"), "<u4")
     folded = np.where(points < len(folding), folding.take(points, mode="clip"), points)
-    is_space = folded == _SPACE
-    repeats = np.flatnonzero(is_space[1:] & is_space[:-1]) + 1
     bounds = arrays.bounds_of(np.array([len(text) for text in texts], np.int64))
-    repeats = repeats[arrays.find_sorted(bounds, repeats) < 0]
-    return np.delete(folded, repeats), bounds - np.searchsorted(repeats, bounds)
+    stays = folded != _SPACE
+    stays |= np.roll(stays, 1)
+    stays[bounds[bounds < len(points)]] = True
+    origins = np.flatnonzero(stays)
+    return _Normalised(folded[origins], np.searchsorted(origins, bounds), origins)
 
 
 class _PassageIndex:
@@ -167,29 +184,30 @@ class _PassageIndex:
         counts = self._lengths - Q + 1
         positions, numbers = arrays.ranges(self._starts, counts), arrays.owners(counts)
         slots = self._slots(self._points)[positions]
-        # Adding a text position to an entry gives the passage above 40 bits and the diagonal below.
-        self._entries = ((numbers << 40) - (positions - self._starts[numbers]))[np.argsort(slots)]
+        # Adding a text position to an entry gives a hit.
+        self._entries = ((numbers << _DIAGONAL_BITS) - (positions - self._starts[numbers]))[np.argsort(slots)]
         sizes = np.bincount(slots, minlength=1 << self._slot_bits)
         self._is_used, self._slot_bounds = sizes > 0, arrays.bounds_of(sizes).astype(np.int32)
 
-    def search(self, texts: list[str]) -> tuple[np.ndarray, pa.Array, np.ndarray]:
-        """The text's number, the passage and the least edits, for every pair that matches."""
-        points, bounds = _normalise(texts, self._folding)
+    def search(self, texts: list[str]) -> tuple[np.ndarray, dict[str, np.ndarray | pa.Array]]:
+        """For the best match of each passage in each text: the text's number, and the columns that describe it."""
+        points, bounds, origins = _normalise(texts, self._folding)
         # Zeros match nothing, and there are too many between two texts for a band to touch both.
         points = np.insert(points, np.repeat(bounds, self._reach), 0)
-        ends = bounds[1:] + self._reach * np.arange(1, len(bounds))
+        padding = self._reach * np.arange(1, len(bounds))
 
-        cells = self._promising_cells(points)
-        numbers, first = cells >> (40 - self._cell_bits), ((cells - 1) << self._cell_bits) & ((1 << 40) - 1)
-        edits = np.zeros_like(cells)
-        for start in range(0, len(cells), _BANDS_AT_ONCE):
+        numbers, first = np.divmod((self._promising_cells(points) - 1) << self._cell_bits, 1 << _DIAGONAL_BITS)
+        alignments = np.zeros((3, len(numbers)), np.int64)
+        for start in range(0, len(numbers), _BANDS_AT_ONCE):
             some = slice(start, start + _BANDS_AT_ONCE)
-            edits[some] = self._align(points, numbers[some], first[some])
+            alignments[:, some] = self._align(points, numbers[some], first[some])
 
-        found = np.stack([np.searchsorted(ends, first, side="right"), numbers, edits])
-        rows, numbers, edits = np.unique(found[:, edits <= self._budgets[numbers]], axis=1)
-        is_best = arrays.run_starts(rows, numbers)
-        return rows[is_best], self._passages.take(numbers[is_best]), edits[is_best]
+        found = np.vstack([np.searchsorted(bounds[1:] + padding, first, side="right"), numbers, alignments])
+        found = np.unique(found[:, alignments[0] <= self._budgets[numbers]], axis=1)
+        rows, numbers, edits, starts, ends = found[:, arrays.run_starts(*found[:2])]
+        extremes = np.clip([starts, ends - 1] - padding[rows], bounds[rows], bounds[rows + 1] - 1)
+        starts, lasts = origins[extremes] - origins[bounds[rows]]
+        return rows, {"passage": self._passages.take(numbers), "edits": edits, "start": starts, "end": lasts + 1}
 
     def _slots(self, points: np.ndarray) -> np.ndarray:
         grams = np.ndarray(len(points), "<u8", np.pad(points.astype(np.uint8), (0, Q)), strides=(1,))
@@ -207,25 +225,27 @@ class _PassageIndex:
             hits = self._entries[arrays.ranges(starts[some], sizes[some])] + np.repeat(positions[some], sizes[some])
             cells, counts = np.unique(hits >> self._cell_bits, return_counts=True)
             counts[:-1] += np.where(cells[1:] == cells[:-1] + 1, counts[1:], 0)
-            promising.append(cells[counts >= self._needed[cells >> (40 - self._cell_bits)]])
+            promising.append(cells[counts >= self._needed[cells >> (_DIAGONAL_BITS - self._cell_bits)]])
         return arrays.distinct(np.concatenate(promising))
 
-    def _align(self, points: np.ndarray, numbers: np.ndarray, first: np.ndarray) -> np.ndarray:
-        """The least edits of each passage against any stretch of text, within three cells from diagonal ``first``.
+    def _align(self, points: np.ndarray, numbers: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Edits, start and end of each passage's best alignment within three cells from the diagonal ``first``.
 
         All bands advance together, one character of their passage at a time. A band is given up as soon as it
         exceeds its budget, and then reports some number above it.
         """
-        steps = np.arange(3 << self._cell_bits, dtype=np.int32)
-        edits, live = np.zeros(len(numbers), np.int64), np.arange(len(numbers))
-        costs, done = np.zeros((len(numbers), len(steps)), np.int32), 0
+        # A cost is the edits times the band's width, plus the diagonal on which the alignment began.
+        width = 3 << self._cell_bits
+        steps = np.arange(width, dtype=np.int32)
+        best, last_steps = np.zeros((2, len(numbers)), np.int64)
+        live, costs, done = np.arange(len(numbers)), np.tile(steps, (len(numbers), 1)), 0
         while len(live):
             passages = numbers[live]
             differs = points[first[live, None] + done + steps] != self._points[self._starts[passages] + done, None]
-            reached = costs + differs
-            np.minimum(reached[:, :-1], costs[:, 1:] + 1, out=reached[:, :-1])
-            costs, done = np.minimum.accumulate(reached - steps, axis=1) + steps, done + 1
-            edits[live] = costs.min(axis=1)
-            goes_on = (edits[live] <= self._budgets[passages]) & (done < self._lengths[passages])
+            reached = costs + differs * np.int32(width)
+            np.minimum(reached[:, :-1], costs[:, 1:] + width, out=reached[:, :-1])
+            costs, done = np.minimum.accumulate(reached - steps * width, axis=1) + steps * width, done + 1
+            best[live], last_steps[live] = costs.min(axis=1), costs.argmin(axis=1)
+            goes_on = (best[live] // width <= self._budgets[passages]) & (done < self._lengths[passages])
             live, costs = live[goes_on], costs[goes_on]
-        return edits
+        return best // width, first + best % width, first + self._lengths[numbers] + last_steps
