@@ -2,7 +2,7 @@
 
 import datetime
 from bisect import bisect_right
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 from typing import NamedTuple
@@ -28,6 +28,7 @@ class TrainingSets:
     """Train, validation and test rows, held as one table with a ``split`` column."""
 
     rows: DataFrame
+    written_rows: Mapping[str, int] | None = None
 
     @property
     def train(self) -> DataFrame:
@@ -46,10 +47,14 @@ class TrainingSets:
         """The validation and test rows together, with their ``split``."""
         return self.rows.where(F.col("split") != "train")
 
-    def write(self, path: str) -> tuple["TrainingSets", dict[str, int]]:
-        """Store each set in its own folder ``split=...``, replacing all earlier sets once the new ones are complete.
+    def row_counts(self) -> dict[str, int]:
+        """Rows per set, in one pass; in none if the sets have just been written."""
+        return dict.fromkeys(SPLITS, 0) | dict(self.written_rows or self.rows.groupBy("split").count().collect())
 
-        Returns the sets read back, and the rows that were written to each.
+    def write(self, path: str) -> "TrainingSets":
+        """Store each set in its own folder ``split=...``, and read them back.
+
+        They replace all earlier sets, but only once they are complete.
         """
         written = Observation()
         counted = self.rows.observe(written, *[F.count_if(F.col("split") == name).alias(name) for name in SPLITS])
