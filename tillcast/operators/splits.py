@@ -58,7 +58,7 @@ class TrainingSets:
         """
         written = Observation()
         counted = self.rows.observe(written, *[F.count_if(F.col("split") == name).alias(name) for name in SPLITS])
-        return TrainingSets(write_table(counted, path, partition_by=["split"])), written.get
+        return TrainingSets(write_table(counted, path, partition_by=["split"]), written.get)
 
     def _only(self, split: str) -> DataFrame:
         return self.rows.where(F.col("split") == split).drop("split")
