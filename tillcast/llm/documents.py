@@ -62,4 +62,4 @@ def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """
     rows = docs.select(document_key(), F.struct("*").alias("row"))
     once = rows.groupBy("doc").agg(F.max_by("row", F.to_json(F.col("row").dropFields("text"))).alias("row"))
-    return once.join(dropped.select("doc"), "doc", "left_anti").select("row.*")
+    return once.join(dropped.select("doc").distinct(), "doc", "left_anti").select("row.*")

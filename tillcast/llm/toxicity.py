@@ -98,7 +98,7 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, categories: Sequence[st
     """``doc_id``, ``text``, ``labels`` and ``fold`` of the labelled ids with the least hashes. Copies share a fold."""
     texts = ids_and_texts(docs)
     highest = F.array(*(F.max((F.col(name).cast("int") > 0).cast("double")) for name in categories))
-    labelled = labels.groupBy("doc_id").agg(highest.alias("labels")).join(texts, "doc_id", "left_semi")
+    labelled = labels.groupBy("doc_id").agg(highest.alias("labels")).join(texts.select("doc_id").distinct(), "doc_id")
     chosen = labelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(training.sample_rows)
     sample = texts.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "labels").agg(F.max("text").alias("text"))
     return materialize(sample.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(training.folds))), "labelled-sample")
