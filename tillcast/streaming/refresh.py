@@ -47,7 +47,8 @@ class TrainingTableRefresh(MaintainedTable):
     def _touched_dates(self, sales: DataFrame, batch_id: int) -> DataFrame:
         """The new rows of the dates that the batch touches. Only its own store-days are rolled up again."""
         ledger = Ledger.record(roll_up_product_days(sales).select(*PRODUCT_DAY, *_SUMMED), batch_id, self.ledger_dir)
-        entries = ledger.touched_entries().join(ledger.latest_entries, list(STORE_DAY), "left_semi")
+        store_days = ledger.latest_entries.select(*STORE_DAY).distinct().hint("rebalance")
+        entries = ledger.touched_entries().join(store_days, list(STORE_DAY), "left_semi")
         product_days = entries.groupBy(*PRODUCT_DAY).agg(*[F.sum(name).alias(name) for name in _SUMMED])
         sides = (None if side is None else ledger.on_touched_dates(side) for side in (self.promotions, self.traffic))
         stored = read_dates(self.spark, self.table_dir, self.schema, ledger.touched)
