@@ -73,6 +73,8 @@ def cut_pieces(docs: DataFrame, encoder: Encoder, capacity: int = CAPACITY, end_
                     "ids": arrays.pack(ended, arrays.bounds_of(lengths)),
                 }
             )
+        # The worker outlives the task, and Arrow would hold on to the memory of its largest batch.
+        pa.default_memory_pool().release_unused()
 
     return ids_and_texts(docs).mapInArrow(cut, _PIECES)
 
