@@ -58,8 +58,11 @@ def attach(docs: DataFrame, decisions: DataFrame) -> DataFrame:
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """``docs`` less the documents whose ``doc`` is in ``dropped``, with one row for each that remains.
 
-    Of repeated rows that differ in their other columns, the one whose JSON form sorts last stays.
+    Of repeated rows that differ in their other columns, the one whose JSON form sorts last stays. The dropped
+    keys go through the same aggregation as the rows, so the texts are shuffled once, and repeats only once a task.
     """
     rows = docs.select(document_key(), F.struct("*").alias("row"))
-    once = rows.groupBy("doc").agg(F.max_by("row", F.to_json(F.col("row").dropFields("text"))).alias("row"))
-    return once.join(dropped.select("doc").distinct(), "doc", "left_anti").select("row.*")
+    merged = rows.unionByName(dropped.select("doc"), allowMissingColumns=True).groupBy("doc")
+    last = F.max_by("row", F.to_json(F.col("row").dropFields("text")))
+    once = merged.agg(last.alias("row"), F.bool_and(F.col("row").isNotNull()).alias("stays"))
+    return once.where("stays").select("row.*")
