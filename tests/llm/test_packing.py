@@ -3,6 +3,7 @@
 import os
 import random
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,6 @@ from tokenizers import Tokenizer
 
 from tests.frames import configured
 from tests.llm.corpus import ODD_ROWS, SCATTERED, documents, prose
-from tillcast.llm import tokenizing
 from tillcast.llm.packing import Pattern, build_sequences, cut_pieces, place_pieces, plan_patterns
 from tillcast.llm.tokenizing import Encoder, default_encoder
 
@@ -73,14 +73,37 @@ def test_no_rows(spark):
     assert assert_round_trip(documents(spark, []), [], default_encoder(), 2048) == 0
 
 
+@pytest.fixture(scope="module", params=[0, 40, 300, 1 << 20])
+def forgetful_encoder(request):
+    return replace(default_encoder(), memory_bytes=request.param)
+
+
+def ids_of(encoder, texts):
+    ids, bounds = encoder.encode(pa.array(texts, pa.string()))
+    return [ids[start:end].tolist() for start, end in zip(bounds, bounds[1:])]
+
+
 @settings(deadline=None)
 @given(st.lists(st.lists(st.sampled_from(AWKWARD), max_size=12).map("".join), max_size=4))
-def test_encoding_word_by_word_changes_no_id_even_when_the_memory_overflows(encoder, tokenizer, texts):
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(tokenizing, "_MAX_KNOWN_WORDS", 10)
-        ids, bounds = encoder.encode(pa.array(texts, pa.string()))
-    found = [ids[start:end].tolist() for start, end in zip(bounds, bounds[1:])]
-    assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+def test_encoding_word_by_word_changes_no_id_even_when_the_memory_overflows(forgetful_encoder, tokenizer, texts):
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert ids_of(forgetful_encoder, texts) == ids_of(forgetful_encoder, texts) == expected
+
+
+def test_a_remembered_word_is_not_encoded_again(monkeypatch):
+    encoder, asked, encode = default_encoder(), [], Encoder.encode
+    monkeypatch.setattr(Encoder, "encode", lambda self, words: asked.append(words.to_pylist()) or encode(self, words))
+    for text in ("one two one", "two three", "three one"):
+        ids_of(encoder, [text])
+    assert asked == [["one", "two"], ["three"], []]
+
+
+def test_texts_without_spaces_do_not_pile_up_in_the_memory_of_words(tokenizer):
+    encoder, before = replace(default_encoder(), memory_bytes=20_000), pa.total_allocated_bytes()
+    for seed in range(100):
+        text = prose(seed, 200).replace(" ", "、")
+        assert ids_of(encoder, [text]) == [tokenizer.encode(text, add_special_tokens=False).ids]
+    assert pa.total_allocated_bytes() - before < encoder.memory_bytes
 
 
 def test_a_length_goes_to_the_shortest_sequences_first():

@@ -28,7 +28,7 @@ END_ID = 1
 _ID = np.dtype("<u4")
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 _SLOT_COLUMNS = ("length", "first_rank", "end_rank", "repeats", "first_sequence", "first_offset")
-_ENCODE_BYTES = 12 << 20
+_ENCODE_BYTES = 2 << 20
 
 
 class Pattern(NamedTuple):

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from tillcast.llm import arrays
@@ -15,7 +16,6 @@ from tillcast.llm.arrays import Words
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 
 _ID_LISTS = pa.list_(pa.uint32())
-_MAX_KNOWN_WORDS = 2_000_000
 _BYTES_PER_CALL = 64 << 10
 
 
@@ -62,21 +62,62 @@ class Encoder:
 
 @dataclass
 class WordEncoder(Encoder):
-    """Encodes each distinct word once and remembers a bounded number of them, which is many times quicker.
+    """Encodes each distinct word once and remembers ``memory_bytes`` of words and ids, which is many times quicker.
 
     The ids equal those of ``Encoder`` for a tokenizer that drops white space and never looks across it.
     """
 
-    _words: pa.Array = field(default_factory=lambda: pa.array([], pa.string()), init=False, repr=False)
-    _ids: pa.Array = field(default_factory=lambda: pa.array([], _ID_LISTS), init=False, repr=False)
+    memory_bytes: int = 64 << 20
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words, known = Words.split(texts), len(self._words)
-        # Codes go by first appearance, so the known words keep theirs and the new ones follow.
-        coded = pa.concat_arrays([self._words, words.values]).dictionary_encode()
-        ids = pa.concat_arrays([self._ids, self._encode_each(coded.dictionary[known:])])
-        # Frequent words appear early, so a full memory gives up its later half.
-        kept = len(ids) if len(ids) <= _MAX_KNOWN_WORDS else _MAX_KNOWN_WORDS // 2
-        self._words, self._ids = coded.dictionary[:kept], ids[:kept]
-        encoded = ids.take(coded.indices[known:])
-        return encoded.values.to_numpy(), encoded.offsets.to_numpy()[arrays.bounds_of(words.counts)].astype(np.int64)
+        words = Words.split(texts)
+        coded = words.values.dictionary_encode()
+        packed = self._memory.recall(coded.dictionary)
+        new_words = coded.dictionary.filter(packed.is_null())
+        new_ids = arrays.pack(*super().encode(new_words))
+        self._memory.add(new_words, new_ids)
+        packed = pc.replace_with_mask(packed, packed.is_null(), new_ids)
+        ids, bounds = arrays.unpack(packed.take(coded.indices), np.uint32)
+        return ids, bounds[arrays.bounds_of(words.counts)]
+
+    @cached_property
+    def _memory(self) -> "_WordMemory":
+        return _WordMemory(self.memory_bytes)
+
+
+class _WordMemory:
+    """Words and their packed ids as alternating entries of a fixed buffer, which the empty word opens.
+
+    A word's hash only suggests an entry. The word itself is then compared, so a collision costs time alone.
+    """
+
+    def __init__(self, size: int) -> None:
+        self._data = np.zeros(size, np.uint8)
+        self._bounds, self._slots = np.zeros((2, size // 16 + 3), np.int32)
+        self._entries = 2
+
+    def recall(self, words: pa.Array) -> pa.Array:
+        """The packed ids of each word, or null."""
+        buffers = [None, pa.py_buffer(self._bounds), pa.py_buffer(self._data)]
+        entries, places = pa.Array.from_buffers(pa.binary(), self._entries, buffers), self._slots[self._slots_of(words)]
+        places[places >= self._entries] = 0
+        return pc.if_else(pc.equal(entries.take(places), words.cast(pa.binary())), entries.take(places + 1), None)
+
+    def add(self, words: pa.Array, ids: pa.Array) -> None:
+        """Remember the words if they fit at all. Frequent ones come early, so a full buffer gives up its later half."""
+        in_turn = np.arange(2 * len(words)).reshape(2, -1).T.ravel()
+        data, bounds = arrays.unpack(pa.concat_arrays([words.cast(pa.binary()), ids]).take(in_turn), np.uint8)
+        last_byte, last_entry = len(self._data) - len(data), len(self._bounds) - len(bounds)
+        if last_byte < 0 or last_entry < 2:
+            return
+        first = self._entries
+        while first > last_entry or self._bounds[first] > last_byte:
+            first = 2 * max(first // 4, 1)
+        start = self._bounds[first]
+        self._data[start : start + len(data)] = data
+        self._bounds[first : first + len(bounds)] = start + bounds
+        self._entries = first + len(in_turn)
+        self._slots[self._slots_of(words)] = np.arange(first, self._entries, 2)
+
+    def _slots_of(self, words: pa.Array) -> np.ndarray:
+        return Words(words, np.array([len(words)])).hashes() % len(self._slots)
