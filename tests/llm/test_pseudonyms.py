@@ -65,6 +65,20 @@ def test_one_value_stays_linked_across_its_layouts(pseudonyms):
     assert re.sub(r"\D", "", pseudonyms["+1 (555) 555-0134"]) == "1" + pseudonyms["555-555-0134"].replace("-", "")
 
 
+def test_dates_with_slashes_stay_valid_and_distinct_whichever_part_leads(spark):
+    days = [datetime.date(1980, 1, 1) + datetime.timedelta(number) for number in range(366)]
+    days += [datetime.date(year, 2, 29) for year in range(1904, 2100, 4)]
+    days += [datetime.date(1900, 1, 13), datetime.date(2099, 12, 31)]
+    layouts = {day.strftime(layout): layout for layout in ("%Y/%m/%d", "%d/%m/%Y", "%m/%d/%Y") for day in days}
+    impossible = "29/02/1900 29/02/1981 29/02/2100 31/04/1980 25/12/1899 25/13/1980 1981/02/29"
+    rows = [(1, " ".join(layouts)), (2, impossible)]
+    hidden = rows_of(pseudonymise(documents(spark, rows), KEY), "doc_id", "text")
+    replaced = dict(zip(layouts, hidden[0][1].split(), strict=True))
+    assert all(1900 <= datetime.datetime.strptime(new, layouts[old]).year <= 2099 for old, new in replaced.items())
+    assert len(set(replaced.values())) == len(replaced) and sum(old == new for old, new in replaced.items()) < 5
+    assert hidden[1] == rows[1] and rows_of(restore(documents(spark, hidden), KEY), "doc_id", "text") == rows
+
+
 def test_invalid_values_stay(spark):
     assert rows_of(pseudonymise(documents(spark, [(1, INVALID)]), KEY), "text", "pii_kinds") == [(INVALID, [])]
 

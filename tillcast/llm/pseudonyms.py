@@ -6,6 +6,7 @@ values stay equal across documents and different ones stay different, with no lo
 Whoever has the key can undo it.
 """
 
+from calendar import monthrange
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from datetime import date
@@ -20,6 +21,9 @@ from tillcast.operators.reshape import named
 _ROUNDS = 10
 # The years 1900 to 2099 have 17 * 4297 days, so two symbols name one of them and nothing else.
 _FIRST_DAY, _DAY_RADICES = date(1900, 1, 1), (17, 4297)
+# The days of a common year that cannot be mistaken for a month. The 200 years have 7 * 7 leap days besides.
+_LATE_DAYS = [f"{day}/{month:02}" for month in range(1, 13) for day in range(13, monthrange(1900, month)[1] + 1)]
+_YEARS, _LEAP_RADIX = 200, 7
 # Social security numbers have an area from 1 to 899 other than this one, a group from 1 and a serial from 1.
 _UNUSED_AREA, _SSN_RADICES = 666, (898, 99, 9999)
 
@@ -141,6 +145,27 @@ def _date(layout: str, value: Column, cipher: Feistel) -> Column:
     return let(F.datediff(F.concat_ws("-", year, month, day).try_cast("date"), F.lit(_FIRST_DAY)), moved)
 
 
+def _slashed_date(value: Column, cipher: Feistel) -> Column:
+    """Read the month first if that is possible.
+
+    A date that can only be read day first becomes another of that sort, so it never shares a pseudonym with a
+    month-first date. It is therefore linked with its repetitions, but not with the same day in other layouts.
+    """
+    late_days, year = F.split(F.lit(" ".join(_LATE_DAYS)), " "), _numbers(value)[2] - _FIRST_DAY.year
+    place, leap = F.array_position(late_days, F.left(value, F.lit(5))) - 1, F.floor(year / 4) - 1
+    common_day = let(
+        cipher(F.array(place, year), F.lit([len(_LATE_DAYS), _YEARS])),
+        lambda new: F.format_string("%s/%d", F.get(late_days, new[0].cast("int")), _FIRST_DAY.year + new[1]),
+    )
+    leap_day = let(
+        cipher(F.array(F.floor(leap / _LEAP_RADIX), leap % _LEAP_RADIX), F.lit([_LEAP_RADIX] * 2)),
+        lambda new: F.format_string("29/02/%d", _FIRST_DAY.year + 4 * (new[0] * _LEAP_RADIX + new[1] + 1)),
+    )
+    is_leap_day = value.startswith("29/02") & (year % 4 == 0) & (leap >= 0)
+    day_first = F.when(place >= 0, common_day).when(is_leap_day, leap_day)
+    return F.coalesce(_date("MM/dd/yyyy", value, cipher), F.when(year.between(0, _YEARS - 1), day_first))
+
+
 def _email(value: Column, cipher: Feistel) -> Column:
     """Permute the letters and digits before the at sign. Their case, other characters and the domain stay."""
 
@@ -166,7 +191,8 @@ _FORMATS: tuple[tuple[str, str, Callable[[Column, Feistel], Column]], ...] = (
     ("ssn", r"\d{3}-\d{2}-\d{4}", _ssn),
     ("ipv4", r"(?<!\d\.)\d{1,3}(?:\.\d{1,3}){3}(?!\.\d)", _ipv4),
     ("date", r"\d{4}-\d{2}-\d{2}", partial(_date, "yyyy-MM-dd")),
-    ("date", r"\d{2}/\d{2}/\d{4}", partial(_date, "MM/dd/yyyy")),
+    ("date", r"\d{4}/\d{2}/\d{2}(?!/\d{4})", partial(_date, "yyyy/MM/dd")),
+    ("date", r"\d{2}/\d{2}/\d{4}", _slashed_date),
     ("date", r"\d{2}\.\d{2}\.\d{4}", partial(_date, "dd.MM.yyyy")),
 )
 KINDS = tuple(dict.fromkeys(kind for kind, _, _ in _FORMATS))
