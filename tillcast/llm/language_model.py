@@ -194,10 +194,12 @@ def _frequent_extensions(symbols: DataFrame, tree: SuffixTree, train_tokens: int
     """``key`` and exact ``count`` of the frequent sequences that are one symbol longer than the tree's longest.
 
     Tasks count their own texts and send packed arrays to shards of the keys. The shards grow in number with
-    the corpus, so each receives a bounded number of entries.
+    the corpus, so each receives a bounded number of entries. They are dealt out in turn, because hashing them
+    would give some tasks several times their share.
     """
     shared, least = ship(symbols.sparkSession, tree), _least_frequent_count(train_tokens, options)
-    shards = max(4 * wide_task_count(symbols.sparkSession), train_tokens // _TOKENS_PER_SHARD)
+    tasks = wide_task_count(symbols.sparkSession)
+    shards = max(4 * tasks, train_tokens // _TOKENS_PER_SHARD)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.batch_slices(batches, _SLICE_BYTES, "symbols"):
@@ -205,7 +207,7 @@ def _frequent_extensions(symbols: DataFrame, tree: SuffixTree, train_tokens: int
             targets = (arrays.mix(keys.view(np.uint64)) % shards).astype(np.min_scalar_type(shards))
             order, (used, sizes) = np.argsort(targets, kind="stable"), np.unique(targets, return_counts=True)
             packed = [arrays.pack(column[order], arrays.bounds_of(sizes)) for column in (keys, counts.astype(np.int32))]
-            yield pa.record_batch([used.astype(np.int64), *packed], names=["shard", "keys", "counts"])
+            yield pa.record_batch([used.astype(np.int32), *packed], names=["shard", "keys", "counts"])
 
     def add_up(shard: pa.Table) -> pa.Table:
         keys = arrays.unpack(shard["keys"].combine_chunks(), np.int64)[0]
@@ -213,7 +215,7 @@ def _frequent_extensions(symbols: DataFrame, tree: SuffixTree, train_tokens: int
         totals = pa.table({"key": keys, "n": counts}).group_by("key", use_threads=False).aggregate([("n", "sum")])
         return totals.rename_columns({"n_sum": "count"}).filter(pc.greater_equal(totals["n_sum"], least))
 
-    partial = symbols.mapInArrow(count, "shard long, keys binary, counts binary")
+    partial = symbols.mapInArrow(count, "shard int, keys binary, counts binary").repartitionById(tasks, "shard")
     return partial.groupBy("shard").applyInArrow(add_up, "key long, count long").toArrow().sort_by("key")
 
 
