@@ -1,6 +1,7 @@
 """The whole-corpus jobs and the pipeline, on the sample corpus and on made-up tables."""
 
 import hashlib
+import zlib
 from pathlib import Path
 
 import duckdb
@@ -26,6 +27,25 @@ def write_corpus(spark, folder, documents=(), benchmark=(), labels=()):
     return str(folder)
 
 
+def run_on_documents(sql, data_dir):
+    path = Path(data_dir, "documents.parquet")
+    with duckdb.connect() as database:
+        database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view("documents")
+        database.create_function("crc32", lambda text: zlib.crc32(text.encode()), ["VARCHAR"], "BIGINT")
+        return pa.table(database.sql(sql))
+
+
+@pytest.fixture(scope="module")
+def awkward_corpus(spark, tmp_path_factory):
+    # The credentials are made up for the test.
+    texts = [
+        f"😀 API_KEY' = '{'0f' * 20} AKIA{'0' * 40} token=token: 12345678 ſecret=12345678",
+        "cc cc by by CC-BY; GNU General\nPublic License, apache licenses, éMIT license, MIT_LICENSE",
+        *(text for _, text in ODD_ROWS),
+    ]
+    return write_corpus(spark, tmp_path_factory.mktemp("awkward"), enumerate(texts))
+
+
 @pytest.mark.parametrize(
     ("job", "sql"),
     [
@@ -36,10 +56,23 @@ def write_corpus(spark, folder, documents=(), benchmark=(), labels=()):
     ids=["exact", "lines", "near"],
 )
 def test_deduplication_matches_its_sql(spark, medium_chain, job, sql):
-    path = Path(medium_chain, "documents.parquet")
-    with duckdb.connect() as database:
-        database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view("documents")
-        assert_same_table(job(spark, medium_chain).toArrow(), pa.table(database.sql(sql)))
+    assert_same_table(job(spark, medium_chain).toArrow(), run_on_documents(sql, medium_chain))
+
+
+@pytest.mark.parametrize("corpus", ["medium_chain", "awkward_corpus"])
+@pytest.mark.parametrize(
+    ("job", "sql"),
+    [
+        (jobs.language_model_scores, jobs_sql.UNIGRAM_SCORES_SQL),
+        (jobs.secret_spans, jobs_sql.GENERIC_SECRETS_SQL),
+        (jobs.license_labels, jobs_sql.LICENSE_NAMES_SQL),
+    ],
+    ids=["unigrams", "secrets", "licenses"],
+)
+def test_scans_and_scores_match_the_columns_that_sql_can_state(spark, request, corpus, job, sql):
+    data_dir = request.getfixturevalue(corpus)
+    expected = run_on_documents(sql, data_dir)
+    assert_same_table(job(spark, data_dir).select(*expected.column_names).toArrow(), expected)
 
 
 def test_the_scan_reports_of_a_hand_worked_document(spark, tmp_path):

@@ -1,4 +1,8 @@
-"""What the deduplication jobs return, stated directly in DuckDB SQL, for tables with unique ids."""
+"""What the jobs return, stated directly in DuckDB SQL, for tables with unique ids.
+
+The deduplication jobs are stated whole. Of the scans and scores, only the columns that need no model, checksum
+or template are.
+"""
 
 _LOWERED = "translate({}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')".format
 
@@ -46,3 +50,61 @@ WITH RECURSIVE texts AS (
 SELECT doc_id, n_shingles, min(other) AS component_id, doc_id = component_id AS kept
 FROM reached JOIN sizes USING (doc_id) GROUP BY doc_id, n_shingles
 """
+
+# DuckDB has no crc32 of its own; the caller defines it.
+UNIGRAM_SCORES_SQL = rf"""
+WITH tokens AS (
+    SELECT doc_id, crc32(doc_id::VARCHAR) % 5 = 1 AS held_out,
+           unnest(regexp_extract_all({_LOWERED("coalesce(text, '')")}, '[^\x20\x09-\x0D]+') || ['']) AS token
+    FROM documents
+), counts AS (
+    SELECT token, count(*) AS seen FROM tokens WHERE NOT held_out GROUP BY token
+)
+SELECT doc_id, held_out, count(*) AS n_tokens, count(seen) AS n_known,
+       (SELECT count(*) FROM tokens WHERE NOT held_out) AS train_tokens,
+       sum(log10((coalesce(seen, 0) + 0.5) / (SELECT coalesce(sum(seen + 0.5), 0) + 0.5 FROM counts))) AS base_score
+FROM tokens LEFT JOIN counts USING (token) GROUP BY doc_id, held_out
+"""
+
+_ASSIGNMENT = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([a-z0-9+/_.=-]+)"""
+_SPANS = """
+    SELECT doc_id, '{kind}' AS kind,
+           sum(length(gap || found)) OVER (PARTITION BY doc_id ORDER BY place) AS stop, stop - length(found) AS start
+    FROM (
+        SELECT doc_id, unnest(regexp_extract_all({text}, $${pattern}$$)) AS found,
+               unnest(gaps) AS gap, generate_subscripts(gaps, 1) AS place
+        FROM (SELECT *, regexp_split_to_array({text}, $${pattern}$$) AS gaps FROM documents)
+    )
+    QUALIFY length(regexp_extract(found, $${pattern}$$, {group})) >= {least}
+""".format
+
+GENERIC_SECRETS_SQL = f"""
+WITH spans AS (
+    {_SPANS(kind="assign", text=_LOWERED("text"), pattern=_ASSIGNMENT, group=2, least=8)}
+    UNION ALL {_SPANS(kind="access", text="text", pattern="AKIA[A-Z0-9]+", group=0, least=16)}
+    UNION ALL {_SPANS(kind="hex", text="text", pattern="[0-9a-f]+", group=0, least=32)}
+)
+SELECT doc_id, count(*) FILTER (kind = 'assign') AS n_assign, count(*) FILTER (kind = 'access') AS n_access,
+       count(*) FILTER (kind = 'hex') AS n_hex,
+       sha256(coalesce(string_agg(
+           kind || ':' || start || ':' || stop, ',' ORDER BY start, list_position(['assign', 'access', 'hex'], kind)
+       ), '')) AS base_sha256
+FROM documents LEFT JOIN spans USING (doc_id) GROUP BY doc_id
+"""
+
+LICENSE_NAMES_SQL = rf"""
+WITH texts AS (
+    SELECT doc_id, regexp_extract_all({_LOWERED("text")}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words FROM documents
+), words AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) - 1 AS place FROM texts
+), places AS (
+    SELECT doc_id, place, string_agg(word || ' ', '') OVER ahead AS phrase,
+           CASE WHEN phrase ^@ 'gnu general public license ' THEN 'gpl' WHEN phrase ^@ 'apache license ' THEN 'apache'
+                WHEN phrase ^@ 'cc by ' THEN 'cc-by' WHEN phrase ^@ 'mit license ' THEN 'mit' END AS name
+    FROM words WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 3 FOLLOWING)
+)
+SELECT doc_id, count(place) AS n_words, count(name) AS n_base,
+       min(place) FILTER (name IS NOT NULL) AS first_word, max(place) FILTER (name IS NOT NULL) AS last_word,
+       coalesce(string_agg(DISTINCT name, ',' ORDER BY name), '') AS base_labels
+FROM documents LEFT JOIN places USING (doc_id) GROUP BY doc_id
+"""
