@@ -82,6 +82,28 @@ def test_scores_equal_a_plain_model_however_many_words_are_broadcast(spark, broa
     assert model.tree.states == [sum(len(state) == depth for state in plain.states) for depth in (1, 2, 3)]
 
 
+@pytest.mark.parametrize("broadcast_sequences", [0, 20])
+def test_states_beyond_the_broadcast_are_fetched_by_a_join(spark, broadcast_sequences):
+    rows = [(n, phrases(n).replace("minster", "m" * 100)) for n in range(400)]
+    plain = PlainModel([text for _, text in rows[:300]])
+    options = replace(OPTIONS, broadcast_words=8, broadcast_sequences=broadcast_sequences)
+    model = LanguageModel.fit(documents(spark, rows[:300]), options)
+    scores = model.score(documents(spark, rows)).orderBy("doc_id").collect()
+    assert [row.score for row in scores] == pytest.approx([plain.score(text) for _, text in rows])
+    assert model.other_sequences.count() >= model.tree.weights.count() - broadcast_sequences > 0
+    assert len(model.lexicon.words) <= 8
+
+
+def test_a_rare_phrase_is_learnt_however_large_the_corpus_is(spark):
+    phrase = "quartz zebras vex jaded monks"
+    filler = spark.range(1100).selectExpr("id AS doc_id", "repeat('a ', 10000) AS text")
+    model = LanguageModel.fit(filler.union(documents(spark, [(-1, phrase)] * 10)))
+    scored = model.score(documents(spark, [(1, phrase)])).first()
+    assert scored.train_tokens > 11_000_000
+    assert scored.score > scored.base_score + 20
+    assert model.lexicon.rare_symbol == 7
+
+
 def test_odd_rows_and_clashing_columns(spark):
     training = ODD_ROWS[:-1]
     counts = Counter(token for _, text in training for token in [*words_of(text), END])

@@ -3,72 +3,75 @@
 Tokens are the words between ASCII white space, with A to Z lower-cased, and one end token per text.
 
 - The root is the add-half unigram model of the *whole* vocabulary, which stays a distributed table.
-- The tree's symbols are the frequent words of up to 64 bytes, and one symbol for all others. A rare word has
-  that symbol's probability times its own unigram share of it, so the model is a distribution over all words.
-- Sequences of symbols are counted over all training texts, one length after the other. A context is
-  retained if its next-symbol distribution diverges from that of its suffix, or if a longer one needs it.
+- The tree's symbols are the frequent words, and one symbol for all others. A rare word has that symbol's
+  probability times its own unigram share of it, so the model is a distribution over all words.
+- Sequences of symbols are counted over all training texts. A context is retained if its next-symbol
+  distribution diverges from that of its suffix, or if a longer one needs it.
 - A token is scored in the state of the longest retained context before it.
 
-No more than ``1 / min_probability`` sequences of one length can be frequent. That bounds the tree, which is
-broadcast, whatever the size of the corpus.
+What is frequent does not depend on the size of the corpus, so the tree grows with it and stays in tables too.
+The commonest words and sequences are broadcast, and all others are fetched by joins.
 """
 
-import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillcast.llm import arrays
 from tillcast.llm.arrays import Words
 from tillcast.llm.documents import ids_and_texts
 from tillcast.llm.shipping import ship
-from tillcast.llm.suffix_tree import END, SuffixTree
-from tillcast.session import wide_task_count
+from tillcast.llm.suffix_tree import END, SuffixTree, Weights, count_sequences, count_symbols, sequence_of
 from tillcast.sources.workspace import materialize
 
 # No word is empty, so this cannot be mistaken for one.
 _END_WORD = ""
 _PSEUDO_COUNT = 0.5
 _MAX_LEXICON_WORD_BYTES = 64
-_SLICE_BYTES = 8 << 20
-_TOKENS_PER_SHARD = 2_000_000
-_PARTIAL_SCORES = "doc_id long, n_tokens long, n_known long, base_score double, gain double, rare_words array<string>"
+_SLICE_BYTES = 4 << 20
+# Spark's increasing ids hold the partition above so many bits, and the row's place in it below.
+_PLACE_BITS = 33
+_BASE_SCORES = "doc_id long, n_tokens long, n_known long, base_score double, rare_words array<string>"
 
 
 @dataclass(frozen=True)
 class TreeOptions:
     """How the tree is grown.
 
-    A sequence is frequent if it makes up ``min_probability`` of the tokens and occurs ``min_count`` times.
-    ``min_divergence`` is in nats, and ``prior_weight`` is the number of observations that a context borrows
-    from its suffix. ``broadcast_words`` changes no score: the counts of so many of the commonest words go to
-    every task, and the others are fetched by a join.
+    A word or a sequence is frequent if it occurs ``min_count`` times. ``min_divergence`` is in nats, and
+    ``prior_weight`` is the number of observations that a context borrows from its suffix. ``broadcast_words``
+    and ``broadcast_sequences`` change no score: so many of the commonest go to every task, and the others are
+    fetched by a join.
     """
 
     max_depth: int = 3
-    min_probability: float = 1e-6
     min_count: int = 3
     min_divergence: float = 0.01
     prior_weight: float = 20.0
     broadcast_words: int = 1_000_000
+    broadcast_sequences: int = 500_000
 
     def __post_init__(self) -> None:
-        if min(self.min_probability, self.min_count, self.prior_weight) <= 0:
-            raise ValueError("min_probability, min_count and prior_weight must be positive")
+        if min(self.min_count, self.prior_weight) <= 0:
+            raise ValueError("min_count and prior_weight must be positive")
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The end token and then the commonest words by falling count. The first ``rare_symbol`` are symbols."""
+    """The end token and then the commonest words by falling count. The first ``rare_symbol`` are symbols.
+
+    ``other_symbols`` is the number of frequent words beyond the lexicon. Their symbols follow the rare one.
+    """
 
     words: pa.Array = field(repr=False)
     counts: np.ndarray = field(repr=False)
     rare_symbol: int
+    other_symbols: int
     train_tokens: int
     distinct_tokens: int
 
@@ -81,21 +84,26 @@ class Lexicon:
         places = pc.index_in(words.values, self.words).fill_null(len(self.words)).to_numpy()
         return np.insert(places, np.cumsum(words.counts), END), arrays.bounds_of(words.counts + 1)
 
-    def root(self) -> SuffixTree:
-        """A tree that has the empty context only."""
-        counts = self.counts[: self.rare_symbol]
-        probabilities = self.probabilities(counts)
-        rest = max(1 - probabilities.sum(), self.probabilities(np.zeros(())))
-        return SuffixTree(np.append(counts, self.train_tokens - counts.sum()), np.append(probabilities, rest))
+    def root(self, counts: DataFrame) -> DataFrame:
+        """Add the ``probability`` of each counted symbol. The rare one has the pseudo-counts of all its words."""
+        rare_words = self.distinct_tokens - self.rare_symbol - self.other_symbols
+        added = F.when(F.col("sequence") == F.lit(sequence_of(self.rare_symbol)), _PSEUDO_COUNT * rare_words)
+        return counts.withColumn("probability", self.probabilities(F.col("count") + F.zeroifnull(added)))
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A fitted model. ``other_words`` has ``word`` and ``count`` of all training words beyond the lexicon."""
+    """A fitted model.
+
+    ``other_words`` has ``word``, ``count`` and, if frequent, ``symbol`` of all training words beyond the lexicon.
+    ``other_sequences`` has the tree's weights beyond ``common_weights``.
+    """
 
     lexicon: Lexicon
     tree: SuffixTree
     other_words: DataFrame
+    common_weights: Weights
+    other_sequences: DataFrame
 
     @classmethod
     def fit(cls, docs: DataFrame, options: TreeOptions = TreeOptions()) -> "LanguageModel":
@@ -104,14 +112,15 @@ class LanguageModel:
         counted = texts.mapInArrow(_count_words, "word string, count long")
         vocabulary = materialize(counted.groupBy("word").agg(F.sum("count").alias("count")), "vocabulary")
         lexicon, other_words = _split_vocabulary(vocabulary, options)
-        symbols, tree = materialize(_encode(texts, lexicon), "symbols"), lexicon.root()
-        for _ in range(options.max_depth):
-            frequent = _frequent_extensions(symbols, tree, lexicon.train_tokens, options)
-            if not len(frequent):
-                break
-            tree.grow(frequent["key"].to_numpy(), frequent["count"].to_numpy(), options.prior_weight)
-        tree.prune(options.min_divergence)
-        return cls(lexicon, tree, other_words)
+        encoded = _map_encoded(docs, lexicon, other_words, lambda batch: batch.select(["symbols"]), "symbols binary")
+        symbols, tokens, longest = materialize(encoded, "symbols"), lexicon.train_tokens, options.max_depth + 1
+        root = materialize(lexicon.root(count_symbols(symbols)), "tree-root")
+        frequent = count_sequences(symbols, tokens, longest, options.min_count)
+        tree = SuffixTree.grow(root, frequent, tokens, options.prior_weight, options.min_divergence)
+
+        is_common = F.col("count") >= _least_broadcast_count(_count_classes(tree.weights), options.broadcast_sequences)
+        common, other = tree.weights.where(is_common), tree.weights.where(~is_common)
+        return cls(lexicon, tree, other_words, Weights(common, other, longest), other)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """For every row, whatever its id: ``doc_id``, counts of tokens, and two log10 probabilities of its text.
@@ -120,12 +129,14 @@ class LanguageModel:
         size of the training data. ``base_score`` comes from the root alone and ``score`` from the whole tree.
         A model that was fitted on no rows knows no token and scores every text 0.
         """
-        shared = ship(docs.sparkSession, (self.lexicon, self.tree))
+        shared = ship(docs.sparkSession, self.common_weights)
 
-        def score_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (_score_locally(batch, *shared.value) for batch in arrays.batch_slices(batches, _SLICE_BYTES))
+        def add_gains(batch: pa.RecordBatch) -> pa.RecordBatch:
+            gains, others = shared.value.gains(*arrays.unpack(batch["symbols"], np.int32))
+            return batch.drop_columns("symbols").append_column("gain", pa.array(gains)).append_column("others", others)
 
-        scored = ids_and_texts(docs).mapInArrow(score_slices, _PARTIAL_SCORES)
+        schema = f"{_BASE_SCORES}, gain double, others array<binary>"
+        scored = _map_encoded(docs, self.lexicon, self.other_words, add_gains, schema)
         # Storing the table fixes the row numbers, whatever tasks are repeated later.
         partial = materialize(scored.withColumn("row", F.monotonically_increasing_id()), "partial-scores")
         corrections = (
@@ -134,21 +145,23 @@ class LanguageModel:
             .groupBy("row")
             .agg(F.count("*").alias("found"), F.sum(F.log10(F.col("count") / _PSEUDO_COUNT + 1)).alias("raised"))
         )
+        other_gains = (
+            partial.select("row", F.explode("others").alias("sequence"))
+            .join(self.other_sequences, "sequence")
+            .groupBy("row")
+            .agg(F.sum("weight").alias("other_gain"))
+        )
         base_score = F.col("base_score") + F.zeroifnull("raised")
-        return partial.join(corrections, "row", "left").select(
+        return partial.join(corrections, "row", "left").join(other_gains, "row", "left").select(
             "doc_id",
             "n_tokens",
             (F.col("n_known") + F.zeroifnull("found")).alias("n_known"),
             F.lit(self.lexicon.train_tokens).cast("long").alias("train_tokens"),
             base_score.alias("base_score"),
-            (base_score + F.col("gain")).alias("score"),
+            (base_score + F.col("gain") + F.zeroifnull("other_gain")).alias("score"),
         )
 
 
-def _least_frequent_count(train_tokens: int, options: TreeOptions) -> int:
-    return max(options.min_count, math.ceil(options.min_probability * train_tokens))
-
-
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in arrays.batch_slices(batches, _SLICE_BYTES):
         counted = pc.value_counts(Words.split(pc.ascii_lower(batch["text"])).values)
@@ -156,81 +169,103 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": [_END_WORD], "count": [len(batch)]})
 
 
+def _count_classes(counted: DataFrame) -> list[Row]:
+    """The ``entries`` and their ``tokens`` in each class of counts (1, 2 to 3, 4 to 7, ...), rarest first."""
+    classes = counted.groupBy(F.length(F.bin("count")).alias("bits"))
+    return sorted(classes.agg(F.count("*").alias("entries"), F.sum("count").alias("tokens")).collect())
+
+
+def _least_broadcast_count(classes: list[Row], limit: int) -> int:
+    """The count from which on the classes have at most ``limit`` entries together."""
+    least, remaining = 1, sum(row.entries for row in classes)
+    for row in classes:
+        if remaining > limit:
+            least, remaining = 1 << row.bits, remaining - row.entries
+    return least
+
+
 def _split_vocabulary(vocabulary: DataFrame, options: TreeOptions) -> tuple[Lexicon, DataFrame]:
-    """Collect all frequent words, and further classes of counts (1, 2 to 3, 4 to 7, ...) as long as they fit."""
-    classes = vocabulary.groupBy(F.length(F.bin("count")).alias("bits"))
-    histogram = sorted(classes.agg(F.count("*").alias("words"), F.sum("count").alias("tokens")).collect())
-    tokens, distinct = sum(row.tokens for row in histogram), sum(row.words for row in histogram)
-    least, remaining = 1, distinct
-    for row in histogram:
-        if remaining > options.broadcast_words:
-            least, remaining = 1 << row.bits, remaining - row.words
-    frequent = _least_frequent_count(tokens, options)
+    """Collect the commonest words as long as they fit, and give symbols to the frequent ones among the others."""
+    classes = _count_classes(vocabulary)
+    tokens, distinct = sum(row.tokens for row in classes), sum(row.entries for row in classes)
 
     is_end, is_short = F.col("word") == _END_WORD, F.octet_length("word") <= _MAX_LEXICON_WORD_BYTES
-    is_common = is_end | (is_short & (F.col("count") >= min(least, frequent)))
+    is_common = is_end | (is_short & (F.col("count") >= _least_broadcast_count(classes, options.broadcast_words)))
     common = vocabulary.where(is_common).withColumn("is_end", is_end).toArrow()
     common = common.sort_by([("is_end", "descending"), ("count", "descending"), ("word", "ascending")])
     common = common if tokens else pa.table({"word": [_END_WORD], "count": [0]})
     counts = common["count"].to_numpy()
-    rare_symbol = 1 + np.count_nonzero(counts[1:] >= frequent)
-    lexicon = Lexicon(common["word"].combine_chunks(), counts, int(rare_symbol), tokens, distinct)
-    return lexicon, vocabulary.where(~is_common)
-
-
-def _encode(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Each text as packed 32-bit ``symbols``, so that the passes for the deeper levels need not split words."""
-    shared = ship(texts.sparkSession, lexicon)
+    rare_symbol = 1 + int(np.count_nonzero(counts[1:] >= options.min_count))
+
+    others, is_frequent = vocabulary.where(~is_common), F.col("count") >= options.min_count
+    numbered, other_symbols = _number_words(others.where(is_frequent), rare_symbol + 1)
+    lexicon = Lexicon(common["word"].combine_chunks(), counts, rare_symbol, other_symbols, tokens, distinct)
+    return lexicon, numbered.unionByName(others.where(~is_frequent), allowMissingColumns=True)
+
+
+def _number_words(words: DataFrame, first: int) -> tuple[DataFrame, int]:
+    """``words`` with a ``symbol`` each, from ``first`` on without gaps, and how many they are."""
+    stored = materialize(words.withColumn("id", F.monotonically_increasing_id()), "other-symbols")
+    stored = stored.withColumn("part", F.shiftright("id", _PLACE_BITS))
+    sizes = dict(stored.groupBy("part").count().collect())
+    starts = first + arrays.bounds_of(np.array([sizes.get(part, 0) for part in range(max(sizes, default=0) + 1)]))
+    symbol = F.get(F.lit(starts.tolist()), F.col("part").cast("int")) + F.col("id") % (1 << _PLACE_BITS)
+    return stored.select("word", "count", symbol.cast("int").alias("symbol")), sum(sizes.values())
+
+
+def _map_encoded(
+    docs: DataFrame,
+    lexicon: Lexicon,
+    other_words: DataFrame,
+    finish: Callable[[pa.RecordBatch], pa.RecordBatch],
+    schema: str,
+) -> DataFrame:
+    """Apply ``finish`` to batches of the texts' base scores and their packed 32-bit ``symbols``."""
+    shared, texts = ship(docs.sparkSession, lexicon), ids_and_texts(docs)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in arrays.batch_slices(batches, _SLICE_BYTES):
-            places, bounds = shared.value.look_up(Words.split(pc.ascii_lower(batch["text"])))
-            yield pa.record_batch({"symbols": arrays.pack(np.minimum(places, shared.value.rare_symbol), bounds)})
-
-    return texts.mapInArrow(encode, "symbols binary")
-
+        return (_encode_locally(batch, shared.value) for batch in arrays.batch_slices(batches, _SLICE_BYTES))
+
+    def encode_and_finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (finish(batch.drop_columns("rare_places")) for batch in encode(batches))
+
+    def fill_in_and_finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in arrays.batch_slices(batches, _SLICE_BYTES // 2, "symbols"):
+            symbols, bounds = arrays.unpack(batch["symbols"], np.int32)
+            symbols, fetched = symbols.copy(), batch["fetched"].flatten()
+            starts = np.repeat(bounds[:-1], pc.list_value_length(batch["fetched"]).fill_null(0).to_numpy())
+            symbols[starts + fetched.field("place").to_numpy()] = fetched.field("symbol").to_numpy()
+            rest = batch.drop_columns(["symbols", "fetched"])
+            yield finish(rest.append_column("symbols", arrays.pack(symbols, bounds)))
+
+    if not lexicon.other_symbols:
+        return texts.mapInArrow(encode_and_finish, schema)
+    encoded = texts.mapInArrow(encode, f"{_BASE_SCORES}, rare_places array<long>, symbols binary")
+    encoded = materialize(encoded.withColumn("row", F.monotonically_increasing_id()), "encoded")
+    fetched = (
+        encoded.select("row", F.inline(F.arrays_zip("rare_words", "rare_places")).alias("word", "place"))
+        .join(other_words.where(F.col("symbol").isNotNull()), "word")
+        .groupBy("row")
+        .agg(F.collect_list(F.struct("place", "symbol")).alias("fetched"))
+    )
+    joined = encoded.join(materialize(fetched, "fetched-symbols"), "row", "left")
+    return joined.drop("row", "rare_places").mapInArrow(fill_in_and_finish, schema)
 
-def _frequent_extensions(symbols: DataFrame, tree: SuffixTree, train_tokens: int, options: TreeOptions) -> pa.Table:
-    """``key`` and exact ``count`` of the frequent sequences that are one symbol longer than the tree's longest.
 
-    Tasks count their own texts and send packed arrays to shards of the keys. The shards grow in number with
-    the corpus, so each receives a bounded number of entries. They are dealt out in turn, because hashing them
-    would give some tasks several times their share.
-    """
-    shared, least = ship(symbols.sparkSession, tree), _least_frequent_count(train_tokens, options)
-    tasks = wide_task_count(symbols.sparkSession)
-    shards = max(4 * tasks, train_tokens // _TOKENS_PER_SHARD)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in arrays.batch_slices(batches, _SLICE_BYTES, "symbols"):
-            keys, counts = np.unique(shared.value.candidates(arrays.unpack(batch[0], np.int32)[0]), return_counts=True)
-            targets = (arrays.mix(keys.view(np.uint64)) % shards).astype(np.min_scalar_type(shards))
-            order, (used, sizes) = np.argsort(targets, kind="stable"), np.unique(targets, return_counts=True)
-            packed = [arrays.pack(column[order], arrays.bounds_of(sizes)) for column in (keys, counts.astype(np.int32))]
-            yield pa.record_batch([used.astype(np.int32), *packed], names=["shard", "keys", "counts"])
-
-    def add_up(shard: pa.Table) -> pa.Table:
-        keys = arrays.unpack(shard["keys"].combine_chunks(), np.int64)[0]
-        counts = arrays.unpack(shard["counts"].combine_chunks(), np.int32)[0]
-        totals = pa.table({"key": keys, "n": counts}).group_by("key", use_threads=False).aggregate([("n", "sum")])
-        return totals.rename_columns({"n_sum": "count"}).filter(pc.greater_equal(totals["n_sum"], least))
-
-    partial = symbols.mapInArrow(count, "shard int, keys binary, counts binary").repartitionById(tasks, "shard")
-    return partial.groupBy("shard").applyInArrow(add_up, "key long, count long").toArrow().sort_by("key")
-
-
-def _score_locally(batch: pa.RecordBatch, lexicon: Lexicon, tree: SuffixTree) -> pa.RecordBatch:
-    """Score texts as if the words beyond the lexicon were unknown, and list those words."""
+def _encode_locally(batch: pa.RecordBatch, lexicon: Lexicon) -> pa.RecordBatch:
+    """Score and encode texts as if the words beyond the lexicon were unknown, and list those with their places."""
     words = Words.split(pc.ascii_lower(batch["text"]))
     places, bounds = lexicon.look_up(words)
     counts, is_rare, starts = np.append(lexicon.counts, 0), places == len(lexicon.words), bounds[:-1]
+    rare_counts = np.add.reduceat(is_rare, starts)
     return pa.record_batch(
         {
             "doc_id": batch["doc_id"],
             "n_tokens": np.diff(bounds),
             "n_known": np.add.reduceat((counts > 0)[places], starts),
             "base_score": np.add.reduceat(np.log10(lexicon.probabilities(counts))[places], starts),
-            "gain": np.add.reduceat(tree.gains(np.minimum(places, lexicon.rare_symbol)), starts),
-            "rare_words": arrays.lists(words.values.filter(is_rare[places != END]), np.add.reduceat(is_rare, starts)),
+            "rare_words": arrays.lists(words.values.filter(is_rare[places != END]), rare_counts),
+            "rare_places": arrays.lists(np.flatnonzero(is_rare) - np.repeat(starts, rare_counts), rare_counts),
+            "symbols": arrays.pack(np.minimum(places, lexicon.rare_symbol), bounds),
         }
     )

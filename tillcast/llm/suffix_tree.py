@@ -1,109 +1,256 @@
-"""A probabilistic suffix tree over integer symbols, held level by level in arrays.
+"""A probabilistic suffix tree over integer symbols, held level by level in Spark tables.
 
-Level ``n`` lists the frequent sequences of ``n + 1`` symbols. A sequence's key combines its last symbol with
-its *context*, the symbols before that, as numbered on the level above. Texts come as one array in which each
+Level ``n`` lists the frequent sequences of ``n + 1`` symbols, each as a binary value of four bytes a symbol.
+A sequence's *context* lacks its last symbol, and its *suffix* its first. Texts come as one array in which each
 is closed by ``END``; that symbol is also the context in which the next text begins.
+
+Every retained context multiplies the probability that its suffix gives to the next symbol by some factor. In
+logarithms, a text's gain over the root is therefore a sum of one *weight* for each sequence that occurs in it,
+and any part of that sum can be fetched by a join.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-END = 0
+from tillcast.llm import arrays
+from tillcast.operators.reshape import union_all
+from tillcast.session import wide_task_count
+from tillcast.sources.workspace import materialize
 
+END = 0
 
-@dataclass
-class _Level:
-    # One entry per sequence; its suffix is the sequence without its first symbol, on the level above.
-    keys: np.ndarray
-    counts: np.ndarray
-    probabilities: np.ndarray
-    suffixes: np.ndarray
-    # One entry per context.
-    backoffs: np.ndarray | None = None
-    divergences: np.ndarray | None = None
-    retained: np.ndarray | None = None
+_BEFORE_TEXT = -1
+_SYMBOL_BYTES = 4
+_SLICE_BYTES = 2 << 20
+_TOKENS_PER_SHARD = 500_000
+_SHARDING_SYMBOLS = 3
+_MAX_FILTER_BITS = 28
 
 
+@dataclass(frozen=True)
 class SuffixTree:
-    """Next-symbol distributions for contexts of varying length."""
+    """The retained contexts by length, and ``sequence``, ``count`` and ``weight`` of all that changes a score."""
 
-    def __init__(self, counts: np.ndarray, probabilities: np.ndarray) -> None:
-        self.alphabet = len(counts)
-        self._levels = [_Level(np.arange(self.alphabet), counts, probabilities, np.zeros(self.alphabet, np.int64))]
+    contexts: list[DataFrame]
+    weights: DataFrame
 
     @property
     def states(self) -> list[int]:
         """How many contexts of one, two, ... symbols are retained."""
-        return [int(level.retained.sum()) for level in self._levels[1:]]
+        return [level.count() for level in self.contexts]
 
-    def candidates(self, symbols: np.ndarray) -> np.ndarray:
-        """A key for each occurrence of a next longer sequence whose context and suffix are both frequent."""
-        sequences = symbols
-        for _, _, sequences in self._walk(symbols):
-            continue
-        return self._extend(symbols, sequences, len(self._levels))[2]
-
-    def grow(self, keys: np.ndarray, counts: np.ndarray, prior_weight: float) -> None:
-        """Add a level from the sorted keys and the counts of the frequent candidates.
-
-        A context's counts are smoothed towards the distribution of its suffix. The symbols that are not
-        frequent after it share the remaining mass in the proportions of that distribution.
-        """
-        above = self._levels[-1]
-        contexts, symbols = np.divmod(keys, self.alphabet)
-        suffixes = np.searchsorted(above.keys, above.suffixes[contexts] * self.alphabet + symbols)
-
-        def per_context(values: np.ndarray) -> np.ndarray:
-            return np.bincount(contexts, values, len(above.keys))
-
-        inherited, totals = above.probabilities[suffixes], above.counts + prior_weight
-        probabilities = (counts + prior_weight * inherited) / totals[contexts]
-        inherited_rest = np.maximum(1 - per_context(inherited), np.finfo(float).eps)
-        backoffs = ((above.counts - per_context(counts)) / inherited_rest + prior_weight) / totals
-        divergences = per_context(probabilities * np.log(probabilities / inherited))
-        divergences += backoffs * inherited_rest * np.log(backoffs)
-        self._levels.append(_Level(keys, counts, probabilities, suffixes, backoffs, divergences))
-
-    def prune(self, min_divergence: float) -> None:
+    @classmethod
+    def grow(
+        cls, root: DataFrame, frequent: list[DataFrame], tokens: int, prior_weight: float, min_divergence: float
+    ) -> "SuffixTree":
         """Retain the contexts that pass both divergence tests, and all suffixes of these.
 
-        The Kullback-Leibler divergence from the suffix must reach ``min_divergence``. Over all occurrences it
-        must also outweigh the description length of the context's parameters, which rules out chance.
+        ``root`` has ``sequence``, ``count`` and ``probability`` of the symbols. The Kullback-Leibler divergence
+        from the suffix must reach ``min_divergence``. Over all occurrences it must also outweigh the description
+        length of the context's parameters, which rules out chance.
         """
-        parameter_cost = np.log(max(self._levels[0].counts.sum(), 2)) / 2
-        needed = np.empty(0, np.int64)
-        for above, level in zip(self._levels[-2::-1], self._levels[::-1]):
-            parameters = 1 + np.bincount(level.keys // self.alphabet, minlength=len(above.keys))
-            is_significant = above.counts * level.divergences > parameters * parameter_cost
-            level.retained = is_significant & (level.divergences >= min_divergence)
-            level.retained[needed] = True
-            needed = above.suffixes[level.retained]
-
-    def gains(self, symbols: np.ndarray) -> np.ndarray:
-        """For each symbol, log10 of its probability after the longest retained context over that at the root."""
-        at_root = self._levels[0].probabilities[symbols]
-        probabilities = at_root.copy()
-        for level, contexts, sequences in self._walk(symbols):
-            at = np.flatnonzero((contexts >= 0) & level.retained[contexts])
-            listed, backed_off = sequences[at], probabilities[at] * level.backoffs[contexts[at]]
-            probabilities[at] = np.where(listed >= 0, level.probabilities[listed], backed_off)
-        return np.log10(probabilities / at_root)
-
-    def _walk(self, symbols: np.ndarray) -> Iterator[tuple[_Level, np.ndarray, np.ndarray]]:
-        """Per level below the root: the context before each position and the sequence that ends there, or -1."""
-        sequences = symbols
-        for depth, level in enumerate(self._levels[1:], 1):
-            contexts, possible, keys = self._extend(symbols, sequences, depth)
-            sequences = np.full(len(symbols), -1, np.int32)
-            sequences[possible] = pc.index_in(keys, pa.array(level.keys)).fill_null(-1).to_numpy()
-            yield level, contexts, sequences
-
-    def _extend(self, symbols: np.ndarray, sequences: np.ndarray, depth: int) -> tuple[np.ndarray, ...]:
-        """The context of ``depth`` symbols before each position, where a longer sequence may end, and its key."""
-        contexts = np.roll(sequences if depth == 1 else np.where(symbols == END, -1, sequences), 1)
-        possible = (contexts >= 0) & (sequences >= 0)
-        return contexts, possible, contexts[possible].astype(np.int64) * self.alphabet + symbols[possible]
+        levels = [root]
+        for counts in frequent:
+            levels.append(materialize(_smooth(counts, levels[-1], prior_weight), "tree-level"))
+
+        cost = F.col("parameters") * (math.log(max(tokens, 2)) / 2)
+        passes = (F.col("total") * F.col("divergence") > cost) & (F.col("divergence") >= min_divergence)
+        factor = F.col("probability") / F.col("inherited") / F.col("backoff")
+        contexts, weights = [], [root.select("sequence", "count", F.lit(0.0).alias("weight")).limit(0)]
+        needed = root.select(F.col("sequence").alias("context")).limit(0)
+        for level in levels[:0:-1]:
+            level = level.withColumn("context", _context("sequence"))
+            tested = _divergences(level, prior_weight).join(needed.withColumn("needed", F.lit(True)), "context", "left")
+            retained = tested.where(passes | F.col("needed")).select("context", "total", "backoff")
+            retained = materialize(retained, "tree-states")
+            needed = retained.select(_suffix("context").alias("context")).distinct()
+            contexts.insert(0, retained)
+            weights += [
+                retained.select("context", "total", F.log10("backoff")).toDF("sequence", "count", "weight"),
+                level.join(retained, "context").select("sequence", "count", F.log10(factor).alias("weight")),
+            ]
+        summed = union_all(weights).groupBy("sequence", "count").agg(F.sum("weight").alias("weight"))
+        return cls(contexts, materialize(summed, "tree-weights"))
+
+
+class Weights:
+    """The ``common`` weights themselves, and a bit filter that lets all the ``other`` sequences through."""
+
+    def __init__(self, common: DataFrame, other: DataFrame, longest: int) -> None:
+        table = common.select("sequence", "weight").toArrow()
+        self._levels = []
+        for length in range(1, longest + 1):
+            level = table.filter(pc.equal(pc.binary_length(table["sequence"]), length * _SYMBOL_BYTES))
+            self._levels.append((level["sequence"].combine_chunks(), np.append(level["weight"].to_numpy(), 0)))
+        self._bits = bits = min(other.count().bit_length() + 6, _MAX_FILTER_BITS)
+
+        def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for length in range(1, longest + 1):
+                    keys = batch[0].filter(pc.equal(pc.binary_length(batch[0]), length * _SYMBOL_BYTES))
+                    cells, marks = _filter_bits(_rows(keys, length), bits)
+                    yield pa.record_batch({"cell": cells, "marks": marks})
+
+        marked = other.select("sequence").mapInArrow(mark, "cell int, marks long")
+        marked = marked.groupBy("cell").agg(F.bit_or("marks").alias("marks")).toArrow()
+        self._filter = np.zeros(1 << (bits - 6), np.int64)
+        self._filter[marked["cell"].to_numpy()] = marked["marks"].to_numpy()
+
+    def gains(self, symbols: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+        """For each text, the sum of its common weights, and the list of its sequences that may have another."""
+        windows, gains = _windows(symbols, len(self._levels)), np.zeros(len(symbols))
+        places, others = [], []
+        for length, (known, weights) in enumerate(self._levels, 1):
+            sequences = windows[:, -length:]
+            keys = _keys(sequences)
+            found = pc.index_in(keys, known).fill_null(-1).to_numpy()
+            gains += weights[found]
+            cells, marks = _filter_bits(sequences, self._bits)
+            places.append(np.flatnonzero((found < 0) & (self._filter[cells] & marks != 0)))
+            others.append(keys.take(places[-1]))
+        places = np.concatenate(places)
+        order = np.argsort(places, kind="stable")
+        sizes = np.diff(np.searchsorted(places[order], bounds))
+        return np.add.reduceat(gains, bounds[:-1]), arrays.lists(pa.concat_arrays(others).take(order), sizes)
+
+
+def sequence_of(symbol: int) -> bytes:
+    """The sequence that consists of one symbol."""
+    return symbol.to_bytes(_SYMBOL_BYTES, "little")
+
+
+def count_symbols(texts: DataFrame) -> DataFrame:
+    """``sequence`` and ``count`` of every symbol in the packed ``symbols`` of ``texts``."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in arrays.batch_slices(batches, 8 * _SLICE_BYTES, "symbols"):
+            symbols, counts = np.unique(arrays.unpack(batch["symbols"], np.int32)[0], return_counts=True)
+            yield pa.record_batch({"sequence": _keys(symbols[:, None]), "count": counts})
+
+    counted = texts.mapInArrow(count, "sequence binary, count long")
+    return counted.groupBy("sequence").agg(F.sum("count").alias("count"))
+
+
+def count_sequences(texts: DataFrame, tokens: int, longest: int, min_count: int) -> list[DataFrame]:
+    """For each length from two on, ``sequence`` and exact ``count`` of all that occur ``min_count`` times.
+
+    The longer sequences are all counted in one pass. Pairs have their own, as one can be too common for a shard.
+    """
+    lengths, levels = range(2, longest + 1), []
+    for some in filter(None, (lengths[: _SHARDING_SYMBOLS - 2], lengths[_SHARDING_SYMBOLS - 2 :])):
+        counts = materialize(_count_together(texts, tokens, some, min_count), "sequence-counts")
+        levels += [counts.where(F.length("sequence") == length * _SYMBOL_BYTES) for length in some]
+    return levels
+
+
+def _count_together(texts: DataFrame, tokens: int, lengths: range, min_count: int) -> DataFrame:
+    """Count the longest of these sequences, and from them their suffixes.
+
+    Tasks count their own texts and send packed arrays to shards, chosen by a sequence's last symbols. The shards
+    grow in number with the corpus. They are dealt out in turn, because hashing them would give some tasks
+    several times their share.
+    """
+    shards = max(texts.sparkSession.sparkContext.defaultParallelism, tokens // _TOKENS_PER_SHARD)
+    tasks, longest = min(shards, wide_task_count(texts.sparkSession)), lengths[-1]
+    entry_bytes = (longest + 1) * _SYMBOL_BYTES
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in arrays.batch_slices(batches, _SLICE_BYTES, "symbols"):
+            counted = pc.value_counts(_keys(_windows(arrays.unpack(batch["symbols"], np.int32)[0], longest)))
+            sequences, counts = _rows(counted.field("values"), longest), counted.field("counts").to_numpy()
+            targets = (_hashes(sequences[:, -_SHARDING_SYMBOLS:]) % shards).astype(np.min_scalar_type(shards))
+            order, (used, sizes) = np.argsort(targets, kind="stable"), np.unique(targets, return_counts=True)
+            entries = np.column_stack([sequences, counts.astype("<i4")])[order].view(np.uint8)
+            # Bytes of equal significance compress far better side by side.
+            parts = np.split(entries, np.cumsum(sizes)[:-1])
+            packed = [pa.compress(part.T.tobytes(), "zstd", asbytes=True) for part in parts]
+            yield pa.record_batch({"shard": used.astype(np.int32), "size": sizes, "entries": packed})
+
+    def add_up(shard: pa.Table) -> pa.Table:
+        parts = zip(shard["entries"].to_pylist(), shard["size"].to_pylist())
+        planes = (np.frombuffer(pa.decompress(data, size * entry_bytes, "zstd"), np.uint8) for data, size in parts)
+        entries = np.ascontiguousarray(np.hstack([part.reshape(entry_bytes, -1) for part in planes]).T).view("<i4")
+        frequent = []
+        for length in lengths:
+            keys = _keys(entries[:, longest - length : longest]).dictionary_encode()
+            totals = np.bincount(keys.indices.to_numpy(), entries[:, longest]).astype(np.int64)
+            stays = (totals >= min_count) & (_rows(keys.dictionary, length)[:, 0] != _BEFORE_TEXT)
+            frequent.append(pa.table({"sequence": keys.dictionary, "count": totals}).filter(stays))
+        return pa.concat_tables(frequent)
+
+    partial = texts.mapInArrow(count, "shard int, size long, entries binary").repartitionById(tasks, "shard")
+    return partial.groupBy("shard").applyInArrow(add_up, "sequence binary, count long")
+
+
+def _smooth(counts: DataFrame, above: DataFrame, prior_weight: float) -> DataFrame:
+    """Add the ``total`` of each sequence's context, and a ``probability`` drawn towards the ``inherited`` one."""
+    suffixes = above.select(F.col("sequence").alias("suffix"), F.col("probability").alias("inherited"))
+    contexts = above.select(F.col("sequence").alias("context"), F.col("count").alias("total"))
+    probability = (F.col("count") + prior_weight * F.col("inherited")) / (F.col("total") + prior_weight)
+    return (
+        counts.join(suffixes, _suffix("sequence") == F.col("suffix"))
+        .join(contexts, _context("sequence") == F.col("context"))
+        .select("sequence", "count", "total", "inherited", probability.alias("probability"))
+    )
+
+
+def _divergences(level: DataFrame, prior_weight: float) -> DataFrame:
+    """Each context's ``divergence`` from its suffix, its ``parameters`` and its ``backoff``.
+
+    The symbols that are not frequent after it share the remaining mass in the proportions of the suffix.
+    """
+    sums = level.groupBy("context").agg(
+        F.max("total").alias("total"),
+        F.sum("count").alias("listed"),
+        F.greatest(1 - F.sum("inherited"), F.lit(math.ulp(1.0))).alias("rest"),
+        F.sum(F.col("probability") * F.log(F.col("probability") / F.col("inherited"))).alias("divergence"),
+        (1 + F.count("*")).alias("parameters"),
+    )
+    backoff = ((F.col("total") - F.col("listed")) / F.col("rest") + prior_weight) / (F.col("total") + prior_weight)
+    divergence = F.col("divergence") + backoff * F.col("rest") * F.log(backoff)
+    return sums.select("context", "total", "parameters", backoff.alias("backoff"), divergence.alias("divergence"))
+
+
+def _context(column: str) -> Column:
+    return F.substring(column, 1, F.length(column) - _SYMBOL_BYTES)
+
+
+def _suffix(column: str) -> Column:
+    return F.substring(column, _SYMBOL_BYTES + 1, F.length(column))
+
+
+def _windows(symbols: np.ndarray, length: int) -> np.ndarray:
+    """One row per position, with the ``length`` symbols that end there."""
+    columns = [symbols, np.roll(symbols, 1)][:length]
+    while len(columns) < length:
+        columns.append(np.where(columns[-1] > END, np.roll(columns[-1], 1), _BEFORE_TEXT))
+    return np.column_stack(columns[::-1])
+
+
+def _keys(sequences: np.ndarray) -> pa.Array:
+    return arrays.pack(np.ascontiguousarray(sequences, "<i4").ravel(), np.arange(len(sequences) + 1) * len(sequences.T))
+
+
+def _rows(keys: pa.Array, length: int) -> np.ndarray:
+    return arrays.unpack(keys, "<i4")[0].reshape(-1, length)
+
+
+def _hashes(sequences: np.ndarray) -> np.ndarray:
+    hashes = np.zeros(len(sequences), np.uint64)
+    for column in sequences.T:
+        hashes += column.astype(np.uint64) + 1
+        hashes *= arrays.GOLDEN
+    return arrays.mix(hashes)
+
+
+def _filter_bits(sequences: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each sequence's 64-bit cell in a filter of ``2 ** bits`` bits, and its mark in that cell."""
+    slots = (_hashes(sequences) >> (64 - bits)).view(np.int64)
+    return (slots >> 6).astype(np.int32), 1 << (slots & 63)
