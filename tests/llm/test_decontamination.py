@@ -25,6 +25,21 @@ def least_edits(passage, text):
     return int(costs.min())
 
 
+def covered_chars(item, text):
+    """How many characters lie in a passage that matches, by a full alignment from every offset."""
+    points, steps = np.array([ord(char) for char in text]), np.arange(len(text) + 1, dtype=np.int16)
+    wanted, shortest, covered = np.array([ord(char) for char in item]), min(len(item), 64), set()
+    costs = np.zeros((len(item) - shortest + 1, len(text) + 1), np.int16)
+    for done in range(1, min(len(item), 127) + 1):
+        costs = costs[: len(item) - done + 1]
+        reached = costs + 1
+        reached[:, 1:] = np.minimum(reached[:, 1:], costs[:, :-1] + (points != wanted[done - 1 :][: len(costs), None]))
+        costs = np.minimum.accumulate(reached - steps, axis=1) + steps
+        for offset in np.flatnonzero((costs.min(axis=1) <= done // 10) & (done >= shortest)):
+            covered.update(range(offset, offset + done))
+    return len(covered)
+
+
 def corrupted(text, edits, kinds, rng):
     # Deliberately corrupted for the test, with the edits spread out so that they destroy the most q-grams.
     chars = list(text)
@@ -52,10 +67,30 @@ def test_matches_equal_those_of_full_alignments_across_shards_and_chunks(spark,
     expected = [pair for pair in pairs if pair[3] <= pair[2] // 10]
 
     found = find_leaks(documents(spark, rows), benchmark(spark, items), Matching(shard_chars=300))
-    assert rows_of(found, "doc.doc_id", "item_id", "matched_chars", "edits") == in_order(expected)
+    assert set(rows_of(found, "doc.doc_id", "item_id", "matched_chars", "edits")) >= set(expected)
+    covered = [(d, i, chars) for d, text in rows for i, item in items if (chars := covered_chars(item, text))]
+    assert rows_of(found, "doc.doc_id", "item_id", "matched_chars") == in_order(covered)
     assert 80 < len(expected) < 150
 
 
+def test_a_quote_is_found_at_every_offset_of_the_item(spark):
+    rows = [(n, f"{'0' * n}{ITEM[n : n + 64]}000") for n in range(len(ITEM) - 63)]
+    assert drop_contaminated(documents(spark, rows), benchmark(spark, [(10, ITEM)])).collect() == []
+
+
+def test_edited_parts_of_a_long_item_equal_full_alignments_from_every_offset(spark):
+    rng, rows = random.Random(1), []
+    item = "".join(rng.choices("abcdeé", k=300))
+    for doc_id in range(80):
+        quote = item[rng.randrange(200) :][: rng.randint(55, 170)]
+        kinds = rng.choice([["delete"], ["insert"], ["replace"], ["delete", "insert", "replace"]])
+        rows.append((doc_id, corrupted(quote, len(quote) // 10 + rng.randint(-2, 3), kinds, rng)))
+    expected = [(doc_id, chars) for doc_id, text in rows if (chars := covered_chars(item, text))]
+    found = find_leaks(documents(spark, rows), benchmark(spark, [(1, item)]))
+    assert rows_of(found, "doc.doc_id", "matched_chars") == in_order(expected)
+    assert 20 < len(expected) < 80
+
+
 def test_case_layout_and_partial_quotes_are_caught_and_a_few_words_are_not(spark):
     rows = [
         (1, ITEM.replace("ß", "ẞ").upper().replace(" ", "!!\n ")),

@@ -1,9 +1,10 @@
 """Finding benchmark text in a corpus by q-gram filtering and banded alignment (Rasmussen, Stoye and Myers, 2006).
 
-Items are cut into passages, so that part of an item is found too. By the q-gram lemma, a passage of ``m``
+A passage is a stretch of an item that may start at any offset. By the q-gram lemma, a passage of ``m``
 characters that stands in a text with at most ``k`` edits shares at least ``m + 1 - (k + 1) * q`` q-grams with
 it, all within ``k + 1`` adjacent diagonals. Shared q-grams are therefore counted in overlapping bands of
-diagonals, and only the bands that reach the bound are aligned. The filter loses no match.
+diagonals, in a window that slides along the item, and only the passages that reach the bound are aligned.
+The filter loses no match.
 
 The corpus is only scanned. The benchmark travels to it in shards of bounded size, one scan for each.
 """
@@ -11,11 +12,11 @@ The corpus is only scanned. The benchmark travels to it in shards of bounded siz
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -28,23 +29,25 @@ from tillcast.sources.workspace import materialize
 # The low bytes of so many characters fit into one machine word.
 Q = 8
 
-_MATCHES = "doc struct<doc_id: long, checksum: long>, passage string, edits long, start long, end long"
+_MATCHES = "doc struct<doc_id: long, checksum: long>, item string, chars long, edits long, start long, end long"
 _SCAN_BYTES = 1 << 20
 _HITS_AT_ONCE = 1 << 18
 _BANDS_AT_ONCE = 4096
 _SPACE = ord(" ")
-# A hit is one number: its passage above so many bits, and its diagonal below.
+# A hit is one number: its item above so many bits, and its diagonal below.
 _DIAGONAL_BITS = 40
+# So many neighbouring passages are ruled out together if the part that they share does not align.
+_GROUP = 32
 
 
 @dataclass(frozen=True)
 class Matching:
     """What counts as benchmark text.
 
-    Texts are compared in lower case, with every run of white space and punctuation as one space. An item is
-    cut into equal passages of ``passage_chars`` to twice that; a shorter item is one passage. One under
-    ``min_chars``, such as "yes", could stand anywhere and is not sought. A passage matches with up to one
-    edit per ``chars_per_edit`` characters, so an item within that rate has a passage that matches.
+    Texts are compared in lower case, with every run of white space and punctuation as one space. Every stretch
+    of ``passage_chars`` to twice that is a passage, wherever in the item it starts; a shorter item is one
+    passage. One under ``min_chars``, such as "yes", could stand anywhere and is not sought. A passage matches
+    with up to one edit per ``chars_per_edit`` characters, so any longer quote within that rate has one that does.
     """
 
     chars_per_edit: int = 10
@@ -66,22 +69,23 @@ class Matching:
 def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """One row per ``doc`` and ``item_id`` that it quotes, with ``matched_chars`` and their least ``edits``.
 
-    ``start`` and the exclusive ``end``, in code points of the document, enclose the best match of each passage.
+    ``matched_chars`` counts each character of the item once that lies in a matching passage. ``edits`` is summed
+    over pieces that tile these, and ``start`` and the exclusive ``end``, in code points, enclose their matches.
     ``benchmark`` has ``item_id`` and ``text``. Null and empty texts on either side match nothing, repeated
     rows count once, and null ids are carried along.
     """
     size = Observation()
-    cut = _cut_passages(benchmark, matching).observe(size, F.sum(F.length("passage")).alias("chars"))
-    origins = materialize(cut, "benchmark-passages")
+    sought = _fold_items(benchmark).where(F.length("item") >= matching.min_chars)
+    origins = materialize(sought.observe(size, F.sum(F.length("item")).alias("chars")), "benchmark-items")
     shards = max(1, math.ceil((size.get["chars"] or 0) / matching.shard_chars))
-    passages, shard = origins.select("passage").distinct(), F.pmod(F.xxhash64("passage"), F.lit(shards))
+    items, shard = origins.select("item").distinct(), F.pmod(F.xxhash64("item"), F.lit(shards))
     return (
-        union_all(_scan(docs, passages.where(shard == number), matching) for number in range(shards))
-        .join(origins, "passage")
+        union_all(_scan(docs, items.where(shard == number), matching) for number in range(shards))
+        .join(origins, "item")
         .distinct()
         .groupBy("doc", "item_id")
         .agg(
-            F.sum(F.length("passage")).alias("matched_chars"),
+            F.sum("chars").alias("matched_chars"),
             F.sum("edits").alias("edits"),
             F.min("start").alias("start"),
             F.max("end").alias("end"),
@@ -109,26 +113,20 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching
     return docs.select(document_key(), F.struct("*").alias("row")).join(leaks, "doc", "left_anti").select("row.*")
 
 
-def _cut_passages(benchmark: DataFrame, matching: Matching) -> DataFrame:
+def _fold_items(benchmark: DataFrame) -> DataFrame:
     folding = _folding_table()
 
-    def cut(text: str) -> list[str]:
-        item = _normalise([text], folding).points.tobytes().decode("utf-32-le").strip(" ")
-        if len(item) < matching.min_chars:
-            return []
-        count = max(1, len(item) // matching.passage_chars)
-        return [item[start:end] for start, end in pairwise(len(item) * cut // count for cut in range(count + 1))]
+    @F.arrow_udf("string")
+    def fold(texts: pa.Array) -> pa.Array:
+        folded = (_normalise([text], folding).points for text in texts.to_pylist())
+        return pa.array([points.tobytes().decode("utf-32-le").strip(" ") for points in folded], pa.string())
 
-    @F.arrow_udf("array<string>")
-    def passages(texts: pa.Array) -> pa.Array:
-        return pa.array([cut(text) for text in texts.to_pylist()], pa.list_(pa.string()))
-
-    return benchmark.select("item_id", F.explode(passages(whole_text())).alias("passage"))
+    return benchmark.select("item_id", fold(whole_text()).alias("item"))
 
 
 def _scan(docs: DataFrame, shard: DataFrame, matching: Matching) -> DataFrame:
-    """The matches of one shard's passages in the whole corpus."""
-    index = ship(docs.sparkSession, _PassageIndex(shard.toArrow()["passage"].to_pylist(), matching))
+    """The matches of one shard's items in the whole corpus."""
+    index = ship(docs.sparkSession, _PassageIndex(shard.toArrow()["item"].to_pylist(), matching))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.batch_slices(batches, _SCAN_BYTES):
@@ -166,86 +164,194 @@ def _normalise(texts: list[str], folding: np.ndarray) -> _Normalised:
 
 
 class _PassageIndex:
-    """Where each q-gram stands in the passages. Q-grams are hashed to slots; a collision only adds to a count."""
+    """Where each q-gram stands in the items. Q-grams are hashed to slots; a collision only adds to a count."""
 
-    def __init__(self, passages: list[str], matching: Matching) -> None:
-        self._folding = _folding_table()
-        self._passages = pa.array(passages, pa.string())
-        self._points = np.frombuffer("".join(passages).encode("utf-32-le"), "<u4")
-        self._lengths = np.array([len(passage) for passage in passages], np.int64)
+    def __init__(self, items: list[str], matching: Matching) -> None:
+        self._folding, self._matching = _folding_table(), matching
+        self._items = pa.array(items, pa.string())
+        self._points = np.frombuffer("".join(items).encode("utf-32-le"), "<u4")
+        self._lengths = np.array([len(item) for item in items], np.int64)
         self._starts = arrays.bounds_of(self._lengths)[:-1]
-        self._budgets = self._lengths // matching.chars_per_edit
-        self._needed = matching.shared_grams(self._lengths)
+        self._shortest = np.minimum(self._lengths, matching.passage_chars)
+        self._longest = 2 * matching.passage_chars - 1
+        # A matching passage begins with the shortest one of the same budget, so only these lengths are filtered.
+        longer = range(matching.passage_chars + 1, self._longest + 1)
+        self._windows = [self._shortest, *(np.full(len(items), n) for n in longer if n % matching.chars_per_edit == 0)]
+        self._needed = matching.shared_grams(np.minimum(self._windows, self._lengths)).min(axis=0)
         # A band is two cells of so many diagonals, which no alignment within its budget can outgrow.
-        self._cell_bits = int(self._budgets.max(initial=0)).bit_length()
+        self._cell_bits = (self._longest // matching.chars_per_edit).bit_length()
         self._reach = 2 * matching.passage_chars + (3 << self._cell_bits)
+        # Diagonals are raised by so much that none is negative.
+        self._lift = int(self._lengths.max(initial=0))
 
         self._slot_bits = min(len(self._points).bit_length() + 4, 23)
         counts = self._lengths - Q + 1
         positions, numbers = arrays.ranges(self._starts, counts), arrays.owners(counts)
         slots = self._slots(self._points)[positions]
+        order = np.argsort(slots)
+        self._offsets = (positions - self._starts[numbers])[order]
         # Adding a text position to an entry gives a hit.
-        self._entries = ((numbers << _DIAGONAL_BITS) - (positions - self._starts[numbers]))[np.argsort(slots)]
+        self._entries = (numbers[order] << _DIAGONAL_BITS) + self._lift - self._offsets
         sizes = np.bincount(slots, minlength=1 << self._slot_bits)
         self._is_used, self._slot_bounds = sizes > 0, arrays.bounds_of(sizes).astype(np.int32)
 
     def search(self, texts: list[str]) -> tuple[np.ndarray, dict[str, np.ndarray | pa.Array]]:
-        """For the best match of each passage in each text: the text's number, and the columns that describe it."""
+        """For each item that a text quotes: the text's number, and the columns that describe the quote."""
         points, bounds, origins = _normalise(texts, self._folding)
-        # Zeros match nothing, and there are too many between two texts for a band to touch both.
+        # Zeros match nothing, and there are too many between two texts for a passage's band to touch both.
         points = np.insert(points, np.repeat(bounds, self._reach), 0)
         padding = self._reach * np.arange(1, len(bounds))
+        text_ends = bounds[1:] + padding
 
-        numbers, first = np.divmod((self._promising_cells(points) - 1) << self._cell_bits, 1 << _DIAGONAL_BITS)
-        alignments = np.zeros((3, len(numbers)), np.int64)
-        for start in range(0, len(numbers), _BANDS_AT_ONCE):
-            some = slice(start, start + _BANDS_AT_ONCE)
-            alignments[:, some] = self._align(points, numbers[some], first[some])
+        matches = np.empty((6, 0), np.int64)
+        for cells, offsets in self._promising_hits(points):
+            found = self._verify(points, text_ends, self._candidates(points, cells, offsets))
+            matches = _best_per_offset(np.hstack([matches, found]))
+        rows, numbers, offsets, lengths, _, diagonals = _tile(matches)
+        _, edits, starts, ends = self._align(points, numbers, diagonals, offsets, lengths, lengths, lengths)
 
-        found = np.vstack([np.searchsorted(bounds[1:] + padding, first, side="right"), numbers, alignments])
-        found = np.unique(found[:, alignments[0] <= self._budgets[numbers]], axis=1)
-        rows, numbers, edits, starts, ends = found[:, arrays.run_starts(*found[:2])]
+        pairs = np.flatnonzero(arrays.run_starts(rows, numbers))
+        rows, starts, ends = rows[pairs], np.minimum.reduceat(starts, pairs), np.maximum.reduceat(ends, pairs)
         extremes = np.clip([starts, ends - 1] - padding[rows], bounds[rows], bounds[rows + 1] - 1)
         starts, lasts = origins[extremes] - origins[bounds[rows]]
-        return rows, {"passage": self._passages.take(numbers), "edits": edits, "start": starts, "end": lasts + 1}
+        sums = {"chars": np.add.reduceat(lengths, pairs), "edits": np.add.reduceat(edits, pairs)}
+        return rows, {"item": self._items.take(numbers[pairs]), **sums, "start": starts, "end": lasts + 1}
 
     def _slots(self, points: np.ndarray) -> np.ndarray:
         grams = np.ndarray(len(points), "<u8", np.pad(points.astype(np.uint8), (0, Q)), strides=(1,))
         return ((grams * arrays.GOLDEN) >> (64 - self._slot_bits)).view(np.int64)
 
-    def _promising_cells(self, points: np.ndarray) -> np.ndarray:
-        """The cells of diagonals that, with the next cell, hold as many shared q-grams as the lemma asks for."""
+    def _promising_hits(self, points: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """In chunks, the hits in bands that hold enough for some passage: the band's first cell, and the offset."""
         slots = self._slots(points)
         positions = np.flatnonzero(self._is_used[slots])
         starts = self._slot_bounds[slots[positions]]
         sizes = self._slot_bounds[slots[positions] + 1] - starts
-        promising = [np.empty(0, np.int64)]
         for first, last in arrays.even_cuts(sizes, _HITS_AT_ONCE):
             some = slice(first, np.searchsorted(positions, positions[last - 1] + self._reach))
-            hits = self._entries[arrays.ranges(starts[some], sizes[some])] + np.repeat(positions[some], sizes[some])
-            cells, counts = np.unique(hits >> self._cell_bits, return_counts=True)
+            entries = arrays.ranges(starts[some], sizes[some])
+            hits = (self._entries[entries] + np.repeat(positions[some], sizes[some])) >> self._cell_bits
+            cells, counts = np.unique(hits, return_counts=True)
             counts[:-1] += np.where(cells[1:] == cells[:-1] + 1, counts[1:], 0)
-            promising.append(cells[counts >= self._needed[cells >> (_DIAGONAL_BITS - self._cell_bits)]])
-        return arrays.distinct(np.concatenate(promising))
-
-    def _align(self, points: np.ndarray, numbers: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Edits, start and end of each passage's best alignment within three cells from the diagonal ``first``.
-
-        All bands advance together, one character of their passage at a time. A band is given up as soon as it
-        exceeds its budget, and then reports some number above it.
+            cells = cells[counts >= self._needed[cells >> (_DIAGONAL_BITS - self._cell_bits)]]
+            bands = np.concatenate([hits, hits - 1])
+            inside = np.flatnonzero(pc.is_in(bands, pa.array(cells)).to_numpy(zero_copy_only=False))
+            yield bands[inside], self._offsets[entries[inside % len(hits)]]
+
+    def _candidates(self, points: np.ndarray, cells: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Item, first diagonal and offset of the passages that hold as many hits as the lemma asks for."""
+        cells, bands = np.unique(cells, return_inverse=True)
+        numbers, diagonals = np.divmod((cells - 1) << self._cell_bits, 1 << _DIAGONAL_BITS)
+        diagonals, span = diagonals - self._lift, self._lift + 1
+        bands, offsets = np.divmod(arrays.distinct(bands * span + offsets), span)
+        candidates = []
+        for window in self._windows:
+            lengths, final = window[numbers], (self._lengths - window)[numbers]
+            # Each hit is tried as the first of those that a passage needs.
+            lasts = np.arange(len(bands)) + self._matching.shared_grams(lengths)[bands] - 1
+            firsts = np.flatnonzero(np.append(bands, -1).take(lasts, mode="clip") == bands)
+            own = bands[firsts]
+            low = np.maximum(offsets[lasts[firsts]] + Q - lengths[own], 0)
+            high = np.minimum(offsets[firsts], final[own])
+            low, high = (own * span + np.array([low, high]))[:, low <= high]
+            low[1:] = np.maximum(low[1:], high[:-1] + 1)
+            passages = arrays.ranges(low, high + 1 - low)
+
+            own, starts = np.divmod(passages, span)
+            groups = np.flatnonzero(arrays.run_starts(own, (starts - starts[np.searchsorted(own, own)]) // _GROUP))
+            sizes = np.diff(groups, append=len(passages))
+            own, low, high = own[groups], starts[groups], starts[groups + sizes - 1]
+            shared, budgets = low + lengths[own] - high, lengths[own] // self._matching.chars_per_edit
+            aligned = self._align(points, numbers[own], diagonals[own], high, shared, shared, budgets)[0]
+            candidates.append(passages[np.repeat(aligned >= shared, sizes)])
+        own, starts = np.divmod(arrays.distinct(np.concatenate(candidates)), span)
+        return np.vstack([numbers[own], diagonals[own], starts])
+
+    def _verify(self, points: np.ndarray, text_ends: np.ndarray, candidates: np.ndarray) -> np.ndarray:
+        """Text, item, offset, length, edits and first diagonal of the longest passage that matches from each start.
+
+        A few starts that tile the item go first. If these cover it, as in a whole quote, no other can add to that.
+        """
+        numbers, diagonals, offsets = candidates
+        rows = np.searchsorted(text_ends, diagonals + offsets, side="right")
+        shortest, left = self._shortest[numbers], self._lengths[numbers] - offsets
+
+        def matches(at: np.ndarray) -> np.ndarray:
+            longest = np.minimum(left[at], self._longest)
+            lengths, edits = self._align(points, *candidates[:, at], shortest[at], longest, np.zeros_like(longest))[:2]
+            return np.vstack([rows[at], numbers[at], offsets[at], lengths, edits, diagonals[at]])[:, lengths > 0]
+
+        goes_first = (offsets % shortest == 0) | (left == shortest)
+        found = _best_per_offset(matches(goes_first))
+        tiles = _tile(found)
+        pairs = np.flatnonzero(arrays.run_starts(*tiles[:2]))
+        whole = tiles[:, pairs[np.add.reduceat(tiles[3], pairs) == self._lengths[tiles[1, pairs]]]]
+        is_covered = np.isin(rows * len(self._lengths) + numbers, whole[0] * len(self._lengths) + whole[1])
+        return np.hstack([found, matches(~goes_first & ~is_covered)])
+
+    def _align(self, points: np.ndarray, *columns: np.ndarray) -> np.ndarray:
+        """``_align_bands`` for any number of bands."""
+        alignments = np.zeros((4, len(columns[0])), np.int64)
+        for start in range(0, len(columns[0]), _BANDS_AT_ONCE):
+            some = slice(start, start + _BANDS_AT_ONCE)
+            alignments[:, some] = self._align_bands(points, *(column[some] for column in columns))
+        return alignments
+
+    def _align_bands(
+        self,
+        points: np.ndarray,
+        numbers: np.ndarray,
+        diagonals: np.ndarray,
+        offsets: np.ndarray,
+        shortest: np.ndarray,
+        longest: np.ndarray,
+        budgets: np.ndarray,
+    ) -> np.ndarray:
+        """Length, edits, start and end of the longest stretch from each offset that aligns within three cells.
+
+        A stretch may have the edits that its length allows, or ``budgets`` if that is more. All bands advance
+        together, one character at a time, until they are hopeless. The length is 0 if no stretch aligns.
         """
         # A cost is the edits times the band's width, plus the diagonal on which the alignment began.
-        width = 3 << self._cell_bits
+        width, rate = 3 << self._cell_bits, self._matching.chars_per_edit
         steps = np.arange(width, dtype=np.int32)
-        best, last_steps = np.zeros((2, len(numbers)), np.int64)
-        live, costs, done = np.arange(len(numbers)), np.tile(steps, (len(numbers), 1)), 0
+        first, sources = diagonals + offsets, self._starts[numbers] + offsets
+        limits = np.maximum(budgets, longest // rate)
+        found, live = np.zeros((4, len(numbers)), np.int64), np.flatnonzero(longest > 0)
+        stretches = np.lib.stride_tricks.sliding_window_view(points, width)
+        costs, done = np.tile(steps, (len(live), 1)), 0
         while len(live):
-            passages = numbers[live]
-            differs = points[first[live, None] + done + steps] != self._points[self._starts[passages] + done, None]
+            differs = stretches[first[live] + done] != self._points[sources[live] + done, None]
             reached = costs + differs * np.int32(width)
             np.minimum(reached[:, :-1], costs[:, 1:] + width, out=reached[:, :-1])
             costs, done = np.minimum.accumulate(reached - steps * width, axis=1) + steps * width, done + 1
-            best[live], last_steps[live] = costs.min(axis=1), costs.argmin(axis=1)
-            goes_on = (best[live] // width <= self._budgets[passages]) & (done < self._lengths[passages])
+            last_steps = costs.argmin(axis=1)
+            edits, first_steps = np.divmod(costs[np.arange(len(live)), last_steps], width)
+            fits = (done >= shortest[live]) & (edits <= np.maximum(budgets[live], done // rate))
+            if len(at := live[fits]):
+                found[0, at] = done
+                found[1:, at] = edits[fits], first[at] + first_steps[fits], first[at] + done + last_steps[fits]
+            goes_on = (edits <= limits[live]) & (done < longest[live])
             live, costs = live[goes_on], costs[goes_on]
-        return best // width, first + best % width, first + self._lengths[numbers] + last_steps
+        return found
+
+
+def _best_per_offset(matches: np.ndarray) -> np.ndarray:
+    """The longest and then closest match for each text, item and offset, in that order."""
+    rows, numbers, offsets, lengths, edits, diagonals = matches
+    matches = matches[:, np.lexsort([diagonals, edits, -lengths, offsets, numbers, rows])]
+    return matches[:, arrays.run_starts(*matches[:3])]
+
+
+def _tile(matches: np.ndarray) -> np.ndarray:
+    """The fewest of the ordered matches that cover as much as all do, each cut off where the next one starts."""
+    starts = (np.cumsum(arrays.run_starts(*matches[:2])) << _DIAGONAL_BITS) + matches[2]
+    ends, chosen = (starts + matches[3]).tolist(), []
+    for at, start in enumerate(starts.tolist()):
+        if not chosen or ends[at] > ends[chosen[-1]]:
+            if len(chosen) > 1 and start <= ends[chosen[-2]]:
+                chosen.pop()
+            chosen.append(at)
+    tiles = matches[:, chosen]
+    tiles[3, :-1] = np.minimum(tiles[3, :-1], np.diff(starts[chosen]))
+    return tiles
