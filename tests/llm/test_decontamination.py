@@ -129,6 +129,22 @@ def test_odd_rows_on_both_sides_and_clashing_columns(spark):
     assert kept.columns == docs.columns and rows_of(kept, "doc_id", "text") == in_order(ODD_ROWS)
 
 
+def test_short_items_are_sought_as_whole_words_and_trivial_ones_are_counted(spark, caplog):
+    items = benchmark(spark, [(1, "Who wrote Pride and Prejudice?"), (2, "yes"), (3, "No."), (4, "1 + 1")])
+    rows = [
+        (1, "Quiz: WHO wrote 'Pride and Prejudice'? Yes."),
+        (2, "who wrote pride and prejudice"),
+        (3, "who wrote pride and prejudices, 11 + 1"),
+        (4, "who wrote pride"),
+        (5, "and prejudice 1+1"),
+    ]
+    docs = documents(spark, rows).coalesce(1)
+    found = rows_of(find_leaks(docs, items), "doc.doc_id", "item_id", "matched_chars", "edits", "start", "end")
+    assert found == [(1, 1, 29, 0, 6, 36), (2, 1, 29, 0, 0, 29), (5, 4, 3, 0, 14, 17)]
+    assert "2 benchmark items" in caplog.text
+    assert (1, 2) in rows_of(find_leaks(docs, items, Matching(min_words=1)), "doc.doc_id", "item_id")
+
+
 def test_empty_tables(spark):
     assert mark_contaminated(documents(spark, []), benchmark(spark, [(1, ITEM)])).collect() == []
     assert rows_of(mark_contaminated(documents(spark, [(1, ITEM)]), benchmark(spark, [])), "contaminated") == [(False,)]

@@ -4,16 +4,18 @@ A passage is a stretch of an item that may start at any offset. By the q-gram le
 characters that stands in a text with at most ``k`` edits shares at least ``m + 1 - (k + 1) * q`` q-grams with
 it, all within ``k + 1`` adjacent diagonals. Shared q-grams are therefore counted in overlapping bands of
 diagonals, in a window that slides along the item, and only the passages that reach the bound are aligned.
-The filter loses no match.
+The filter loses no match. Items that are too short for it are sought exactly, by an Aho-Corasick automaton.
 
 The corpus is only scanned. The benchmark travels to it in shards of bounded size, one scan for each.
 """
 
+import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -39,6 +41,8 @@ _DIAGONAL_BITS = 40
 # So many neighbouring passages are ruled out together if the part that they share does not align.
 _GROUP = 32
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Matching:
@@ -46,14 +50,18 @@ class Matching:
 
     Texts are compared in lower case, with every run of white space and punctuation as one space. Every stretch
     of ``passage_chars`` to twice that is a passage, wherever in the item it starts; a shorter item is one
-    passage. One under ``min_chars``, such as "yes", could stand anywhere and is not sought. A passage matches
-    with up to one edit per ``chars_per_edit`` characters, so any longer quote within that rate has one that does.
+    passage. A passage matches with up to one edit per ``chars_per_edit`` characters, so any longer quote within
+    that rate has one that does.
+
+    An item under ``min_chars`` must stand in the text without edits and as whole words. If it also has fewer
+    than ``min_words``, such as "yes", it could stand anywhere and is left out; a warning says how many are.
     """
 
     chars_per_edit: int = 10
     passage_chars: int = 64
     min_chars: int = 32
     shard_chars: int = 2_000_000
+    min_words: int = 2
 
     def __post_init__(self) -> None:
         if not 0 < self.min_chars <= self.passage_chars or min(self.chars_per_edit, self.shard_chars) < 1:
@@ -75,8 +83,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     rows count once, and null ids are carried along.
     """
     size = Observation()
-    sought = _fold_items(benchmark).where(F.length("item") >= matching.min_chars)
-    origins = materialize(sought.observe(size, F.sum(F.length("item")).alias("chars")), "benchmark-items")
+    chars, words = F.length("item"), F.size(F.split("item", " "))
+    is_trivial = (chars < matching.min_chars) & (words < matching.min_words)
+    totals = F.sum(F.when(~is_trivial, chars)).alias("chars"), F.count_if(is_trivial).alias("trivial")
+    folded = _fold_items(benchmark).where(chars > 0).observe(size, *totals)
+    origins = materialize(folded, "benchmark-items").where(~is_trivial)
+    if trivial := size.get["trivial"]:
+        message = "%d benchmark items of under %d characters and under %d words are not sought"
+        _log.warning(message, trivial, matching.min_chars, matching.min_words)
     shards = max(1, math.ceil((size.get["chars"] or 0) / matching.shard_chars))
     items, shard = origins.select("item").distinct(), F.pmod(F.xxhash64("item"), F.lit(shards))
     return (
@@ -168,7 +182,13 @@ class _PassageIndex:
 
     def __init__(self, items: list[str], matching: Matching) -> None:
         self._folding, self._matching = _folding_table(), matching
-        self._items = pa.array(items, pa.string())
+        short = [item for item in items if len(item) < matching.min_chars]
+        items = [item for item in items if len(item) >= matching.min_chars]
+        self._items, self._short_items = pa.array(items + short, pa.string()), ahocorasick.Automaton()
+        for number, item in enumerate(short, len(items)):
+            self._short_items.add_word(f" {item} ", (number, len(item)))
+        self._short_items.make_automaton()
+
         self._points = np.frombuffer("".join(items).encode("utf-32-le"), "<u4")
         self._lengths = np.array([len(item) for item in items], np.int64)
         self._starts = arrays.bounds_of(self._lengths)[:-1]
@@ -198,6 +218,7 @@ class _PassageIndex:
     def search(self, texts: list[str]) -> tuple[np.ndarray, dict[str, np.ndarray | pa.Array]]:
         """For each item that a text quotes: the text's number, and the columns that describe the quote."""
         points, bounds, origins = _normalise(texts, self._folding)
+        exact = self._find_short_items(points, bounds)
         # Zeros match nothing, and there are too many between two texts for a passage's band to touch both.
         points = np.insert(points, np.repeat(bounds, self._reach), 0)
         padding = self._reach * np.arange(1, len(bounds))
@@ -213,9 +234,21 @@ class _PassageIndex:
         pairs = np.flatnonzero(arrays.run_starts(rows, numbers))
         rows, starts, ends = rows[pairs], np.minimum.reduceat(starts, pairs), np.maximum.reduceat(ends, pairs)
         extremes = np.clip([starts, ends - 1] - padding[rows], bounds[rows], bounds[rows + 1] - 1)
-        starts, lasts = origins[extremes] - origins[bounds[rows]]
-        sums = {"chars": np.add.reduceat(lengths, pairs), "edits": np.add.reduceat(edits, pairs)}
-        return rows, {"item": self._items.take(numbers[pairs]), **sums, "start": starts, "end": lasts + 1}
+        sums = np.add.reduceat(lengths, pairs), np.add.reduceat(edits, pairs)
+        rows, numbers, chars, edits, *extremes = np.hstack([np.vstack([rows, numbers[pairs], *sums, extremes]), exact])
+        starts, lasts = origins[np.array(extremes)] - origins[bounds[rows]]
+        items = self._items.take(numbers)
+        return rows, {"item": items, "chars": chars, "edits": edits, "start": starts, "end": lasts + 1}
+
+    def _find_short_items(self, points: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Text, item, length, edits, first and last point of each short item's first occurrence in each text."""
+        found = {}
+        for row, start in enumerate(bounds[:-1].tolist() if len(self._short_items) else []):
+            text = points[start : bounds[row + 1]].tobytes().decode("utf-32-le")
+            for end, (number, length) in self._short_items.iter(f" {text} "):
+                last = start + end - 2
+                found.setdefault((row, number), (row, number, length, 0, last + 1 - length, last))
+        return np.array(list(found.values()), np.int64).reshape(-1, 6).T
 
     def _slots(self, points: np.ndarray) -> np.ndarray:
         grams = np.ndarray(len(points), "<u8", np.pad(points.astype(np.uint8), (0, Q)), strides=(1,))
