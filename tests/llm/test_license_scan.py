@@ -1,4 +1,4 @@
-"""The filtered join finds just the blocks that comparing every block with every template finds."""
+"""The filtered join finds just the windows that comparing every window with every template finds."""
 
 import random
 import re
@@ -23,9 +23,9 @@ def brute_force(text):
                 (template.label, at, 1.0, True) for at in range(len(words)) if words[at : at + len(wanted)] == wanted
             ]
             continue
-        stride = 1 << (len(wanted) - 1).bit_length()
-        for start in range(0, len(words), stride):
-            shared = len(set(wanted) & set(words[start : start + 2 * stride]))
+        window = 2 << (len(wanted) - 1).bit_length()
+        for start in (at for at, word in enumerate(words) if word in wanted):
+            shared = len(set(wanted) & set(words[start : start + window]))
             if 100 * shared >= template.min_percent * len(set(wanted)):
                 found.append((template.label, start, shared / len(set(wanted)), False))
     return len(words), sorted(found)
@@ -49,7 +49,7 @@ def garbled(seed):
     return rng.choice([" ", "\n", " * "]).join(parts)
 
 
-def test_matches_equal_those_of_all_blocks_with_all_templates(spark):
+def test_matches_equal_those_of_all_windows_with_all_templates(spark):
     rows = [(n, garbled(n)) for n in range(300)]
     expected = in_order((doc_id, *brute_force(text)) for doc_id, text in rows)
     assert scanned(spark, rows) == expected
@@ -62,6 +62,14 @@ def test_a_notice_is_found_wherever_it_starts(spark):
     assert all(max((match[2], match[0]) for match in matches) == (1.0, "bsd") for _, _, matches in found)
 
 
+@pytest.mark.parametrize(("inserted", "is_found"), [(0, True), (2, True), (3, False)])
+def test_a_spread_out_notice_gets_the_same_label_at_every_offset(spark, inserted, is_found):
+    filler = "x " * inserted
+    notice = f"GNU General Public License as published by the Free Software Foundation, {filler}either version 3"
+    found = scanned(spark, [(n, f"{'x ' * n}{notice}{' x' * 40}") for n in range(33)])
+    assert {any(match[0] == "gpl-3.0" for match in matches) for _, _, matches in found} == {is_found}
+
+
 def test_names_must_stand_in_a_row_within_one_text(spark):
     rows = [(1, "by CC_BY cc-by"), (2, "license mit"), (3, "apache"), (4, "license"), (5, "émit license")]
     matches = [("cc-by", 1, 1.0, True), ("cc-by", 3, 1.0, True)]

@@ -1,9 +1,10 @@
 """Finding license notices with an exact set-similarity join (Xiao and others, 2008).
 
-Texts are cut into blocks of words that overlap by half. A template meets the blocks that are at least twice
-as long as it is, rounded up to a power of two, so any occurrence lies wholly in one. Words are ordered by
-their frequency in the whole corpus, rarest first. Prefix, length and positional filters then leave few pairs
-of block and template to verify, and lose none that reaches the template's containment threshold.
+A template is sought in a window that slides along the text word by word. The window is twice as long as the
+template, rounded up to a power of two. To find candidates, texts are cut into blocks of two windows that overlap
+by half, so any window lies wholly in one. Words are ordered by their frequency in the whole corpus, rarest
+first. Prefix, length and positional filters then leave few pairs of block and template to verify, and lose no
+window that reaches the template's containment threshold.
 
 The corpus is scanned twice, to count words and to join, and never shuffled. The templates go to every task.
 """
@@ -34,8 +35,9 @@ def find_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) ->
     """Add ``n_words`` and ``licenses``, a sorted list of ``label``, ``word``, ``containment`` and ``verbatim``.
 
     Words are runs of ASCII letters, digits and any characters beyond ASCII, with A to Z lower-cased. ``word``
-    counts from 0 and is where the matching block starts, or a verbatim template itself. A null or empty text
-    has no words and an empty list. A row's result depends on its text alone, not on ids or other rows.
+    counts from 0 and is where a verbatim template starts, or a matching window; of these, all are listed that start
+    with one of the template's words. A null or empty text has no words and an empty list. A row's result depends
+    on its text alone, not on ids or other rows.
     """
     words = _split(pa.array([template.text for template in templates], pa.string()))
     if not (words.counts.all() and 0 < len(words.values) <= _LOW and all(0 < t.min_percent <= 100 for t in templates)):
@@ -79,9 +81,9 @@ class _TemplateIndex:
         self._starts = arrays.bounds_of(self._sizes)[:-1]
         self._needed = -(-self._sizes * np.array([template.min_percent for template in templates]) // 100)
 
-        # By half a block's length, an inverted index of the prefixes: a match shares one of these rarest words.
+        # By the window's length, an inverted index of the prefixes: a match shares one of these rarest words.
         self._prefixes = {}
-        strides = np.array([1 << (count - 1).bit_length() for count in words.counts.tolist()])
+        strides = np.array([2 << (count - 1).bit_length() for count in words.counts.tolist()])
         for stride in set(strides.tolist()):
             lengths = np.where(strides == stride, self._sizes - self._needed + 1, 0)
             entries = self._members[arrays.ranges(self._starts, lengths)]
@@ -98,10 +100,11 @@ class _TemplateIndex:
         for stride in self._prefixes:
             own = (at - offsets % stride) << _LOW_BITS | ranks[at]
             blocks = arrays.distinct(np.concatenate([own, own[offsets >= stride] - (stride << _LOW_BITS)]))
-            for start, number, containment in self._verify(blocks, self._filter(blocks, stride)):
+            for start, number in self._verify(blocks, self._filter(blocks, stride)):
                 row, template = np.searchsorted(bounds, start, side="right") - 1, self._templates[number]
                 block = ranks[start : min(start + 2 * stride, bounds[row + 1])].tolist()
-                for shift in self._occurrences(block, number, stride) if template.verbatim else [0]:
+                search = self._occurrences if template.verbatim else self._windows
+                for shift, containment in search(block, number, stride):
                     found[row].append((template.label, start + shift - bounds[row], containment, template.verbatim))
         return list(zip(words.counts.tolist(), map(sorted, found)))
 
@@ -121,16 +124,23 @@ class _TemplateIndex:
         has_room = starts[owners] + sizes[owners] - entries >= self._needed[numbers]
         return arrays.distinct((blocks[entries] & ~_LOW | numbers)[is_long_enough & has_room])
 
-    def _verify(self, blocks: np.ndarray, pairs: np.ndarray) -> Iterator[tuple[int, int, float]]:
-        """The block's start, the template's number and the containment of the pairs that reach their threshold."""
+    def _verify(self, blocks: np.ndarray, pairs: np.ndarray) -> Iterator[tuple[int, int]]:
+        """The block's start and the template's number of the pairs that reach their threshold."""
         numbers = pairs & _LOW
         sizes = self._sizes[numbers]
         probes = np.repeat(pairs & ~_LOW, sizes) | self._members[arrays.ranges(self._starts[numbers], sizes)]
         shared = np.bincount(arrays.owners(sizes)[arrays.find_sorted(blocks, probes) >= 0], minlength=len(pairs))
         matches = shared >= self._needed[numbers]
-        return zip(*(column[matches].tolist() for column in (pairs >> _LOW_BITS, numbers, shared / sizes)))
+        return zip(*(column[matches].tolist() for column in (pairs >> _LOW_BITS, numbers)))
 
-    def _occurrences(self, block: list[int], number: int, stride: int) -> list[int]:
+    def _occurrences(self, block: list[int], number: int, stride: int) -> list[tuple[int, float]]:
         """Where the template's words start in a row in the first half of a block, which no other block claims."""
         sequence = self._sequences[number]
-        return [shift for shift in range(stride) if block[shift : shift + len(sequence)] == sequence]
+        return [(shift, 1.0) for shift in range(stride) if block[shift : shift + len(sequence)] == sequence]
+
+    def _windows(self, block: list[int], number: int, stride: int) -> list[tuple[int, float]]:
+        """Start and containment of the matching windows that begin with a template's word in a block's first half."""
+        wanted = set(self._sequences[number])
+        starts = (shift for shift, rank in enumerate(block[:stride]) if rank in wanted)
+        overlaps = ((shift, len(wanted.intersection(block[shift : shift + stride]))) for shift in starts)
+        return [(shift, shared / len(wanted)) for shift, shared in overlaps if shared >= self._needed[number]]

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class Template:
-    """A block of text matches if it contains ``min_percent`` of the distinct words of ``text``.
+    """A window of text matches if it contains ``min_percent`` of the distinct words of ``text``.
 
     The words of a ``verbatim`` template must moreover stand one after the other.
     """
