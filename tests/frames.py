@@ -1,7 +1,8 @@
 """Building small frames and looking into results and plans."""
 
+import os
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -30,6 +31,15 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def stored_files(spark: SparkSession) -> dict[str, int]:
+    """The size of each file in the session's shared folder, from which Spark may be clearing old checkpoints."""
+    sizes = {}
+    for folder, _, names in os.walk(spark.conf.get("spark.checkpoint.dir")):
+        with suppress(FileNotFoundError):
+            sizes |= {f"{folder}/{name}": os.path.getsize(f"{folder}/{name}") for name in names}
+    return sizes
+
+
 @contextmanager
 def recorded_plans(spark: SparkSession) -> Iterator[list[str]]:
     """The plans of all frames that are written, collected, counted or checkpointed inside the block."""

@@ -4,10 +4,11 @@ import math
 from dataclasses import replace
 
 import pytest
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
-from tests.frames import by, configured, values
+from tests.frames import by, configured, stored_files, values
 from tests.made_up import day, sale, write_tables
 from tillcast.config import DEFAULTS, BoostingPreset
 from tillcast.models import forest
@@ -147,6 +148,28 @@ def test_a_fit_depends_neither_on_the_cores_nor_on_the_partitioning(spark, monke
     assert_same_rows(predictions(2), predictions(7))
 
 
+@pytest.mark.parametrize("depth", [3, 9])
+def test_the_trees_are_those_of_mllib_where_all_rows_give_the_bins(spark, depth):
+    rows = spark.range(9000).selectExpr("id", "2 + sin(id DIV 9) AS last", "id % 9 AS step", "cos(id * id) AS wave")
+    rows = rows.withColumn("sales", F.expr("last * (sin(last) + step / 5 + wave + sin(7 * id) / 9)"))
+    preset = replace(SMALL_PRESET, trees=3, max_depth=depth)
+    fitted = Forecaster.train(rows, ModelInputs("sales", "last", ["last"], ["step", "wave"]), preset)
+
+    examples = fitted.inputs.with_features(rows).selectExpr("features", "sales / last - 1 AS label", "last * last AS w")
+    leaves = {"minInstancesPerNode": 20, "minWeightFractionPerNode": 20 / 9000}
+    trees = GBTRegressor(weightCol="w", maxIter=3, maxDepth=depth, stepSize=0.3, **leaves).fit(examples)
+    expected = values(replace(fitted, trees=trees).predict(rows), "prediction", "id")
+    assert values(fitted.predict(rows), "prediction", "id") == pytest.approx(expected, abs=1e-5)
+
+
+def test_the_direct_model_stores_a_few_bytes_per_example(spark):
+    rows = [(str(store), day(n), 100 + 30 * math.sin(n * n + store)) for store in range(20) for n in range(DAYS)]
+    before = stored_files(spark)
+    HorizonModel.fit(small_table(spark, rows, SCHEMA), STORES, "sales", replace(SMALL_PRESET, trees=2), DEFAULTS)
+    added = sum(size for path, size in stored_files(spark).items() if path not in before)
+    assert added < 20 * len(rows) * DEFAULTS.forecast.horizon_days
+
+
 def test_uploads_are_scored_with_the_saved_model_alone(spark, history, tmp_path):
     sales = [sale(0, date, store_id=store, revenue=revenue) for store, date, revenue in history.collect()]
     settings = replace(SETTINGS, presets={"depth": SMALL_PRESET})
