@@ -8,6 +8,7 @@ state this recursion, so it runs on Arrow batches of the sorted partitions.
 from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -97,23 +98,27 @@ def _smooth(rows: DataFrame, stretch: DailySeries, inputs: Mapping[str, tuple[st
 def _smoother(inputs: Mapping[str, tuple[str, int]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """The task body of ``_smooth``. It is self-contained, so executors need not have this package."""
 
-    def with_averages(stretches: pa.RecordBatch) -> pa.RecordBatch:
-        stretch_number = (stretches["_row"].to_numpy() == 1).cumsum()
-        result = stretches.drop_columns(["_row"])
-        for name, (column, span) in inputs.items():
-            averages = stretches[column].to_pandas().groupby(stretch_number).ewm(span=span, adjust=False).mean()
-            result = result.append_column(name, pa.array(averages, pa.float64()))
-        return result
+    def averaged(values: np.ndarray, stretches: np.ndarray, span: int, before: float, gap: int) -> tuple:
+        """The averages and the rows since the last value. Stretch 0 goes on from ``before``, after ``gap`` nulls."""
+        known, continued = np.flatnonzero(np.isfinite(values)), np.searchsorted(stretches, 1)
+        first, new_weight = known.min(initial=continued), 2 / (span + 1)
+        if first < continued and not np.isnan(before) and before != values[first]:
+            old_weight = (1 - new_weight) ** (gap + first + 1)
+            values[first] = (old_weight * before + new_weight * values[first]) / (old_weight + new_weight)
+        averages = pd.Series(values).groupby(stretches).ewm(span=span, adjust=False).mean().to_numpy(copy=True)
+        averages[:first] = before
+        return averages, len(values) - 1 - known.max(initial=-1 - gap)
 
     def smooth_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # A batch may end in the middle of a stretch, so its last stretch waits for the next batch.
-        waiting = []
+        # A batch may end in the middle of a stretch. Only the latest averages are carried over, never its rows.
+        carried = dict.fromkeys(inputs, (np.nan, 0))
         for batch in batches:
-            rows = pa.concat_batches([*waiting, batch])
-            complete = len(rows) - rows["_row"][-1].as_py()
-            if complete:
-                yield with_averages(rows[:complete])
-            waiting = [rows[complete:]]
-        yield from map(with_averages, waiting)
+            stretches, result = (batch["_row"].to_numpy() == 1).cumsum(), batch.drop_columns(["_row"])
+            for name, (column, span) in inputs.items():
+                values = batch[column].to_numpy(zero_copy_only=False, writable=True)
+                averages, gap = averaged(values, stretches, span, *carried[name])
+                carried[name] = averages[-1], gap
+                result = result.append_column(name, pa.array(averages, pa.float64(), from_pandas=True))
+            yield result
 
     return smooth_batches
