@@ -3,6 +3,7 @@
 import math
 from dataclasses import replace
 
+import numpy as np
 import pytest
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
@@ -293,6 +294,27 @@ def test_full_trees_give_a_weak_feature_its_share_wherever_their_nodes_are_split
     assert importances() == pytest.approx(in_tasks, rel=1e-9)
 
 
+def test_small_nodes_are_split_from_a_few_bins_with_the_same_gains(monkeypatch):
+    chance, searched, search = np.random.default_rng(1), [], forest._best_splits
+    bins, weights = chance.integers(0, 32, (3000, 6), np.int8), chance.integers(1, 4, 3000).astype(float)
+    labels = bins[:, 0] + chance.normal(size=3000)
+    monkeypatch.setattr(forest, "_best_splits", lambda sums: searched.append(sums[0].size) or search(sums))
+    gains = forest._grow_subtree(bins, labels, weights, math.inf)
+    assert sum(searched) < 12 * bins.size
+    assert gains.sum() == pytest.approx(weights @ (labels - np.average(labels, weights=weights)) ** 2)
+    monkeypatch.setattr(forest, "_WIDTHS", np.array([32]))
+    assert forest._grow_subtree(bins, labels, weights, math.inf) == pytest.approx(gains, rel=1e-9)
+
+
+def test_trees_give_the_same_ranking_however_many_are_shuffled_together(spark, monkeypatch):
+    table = spark.range(500).selectExpr("id % 7 AS a", "cos(id) AS b", "a + b + sin(id * id) AS y")
+    settings = replace(DEFAULTS.selection, trees=3)
+    together = rank_features(table, "y", settings)
+    monkeypatch.setattr(forest, "_TREES_PER_SHUFFLE", 2)
+    monkeypatch.setattr(forest, "_ROWS_PER_SHUFFLE", 0)
+    assert_same_rows(rank_features(table, "y", settings), together)
+
+
 def test_a_constant_target_gives_no_importance(spark):
     ranking = rank_features(spark.range(50).withColumn("y", F.lit(0.1)), "y", replace(DEFAULTS.selection, trees=2))
     assert ranking.collect() == [("id", 0, 1, False)]
