@@ -59,6 +59,11 @@ def largest_share(df, part=None):
     return parts.to_pandas().value_counts(normalize=True).max()
 
 
+def steps_after_scan(df):
+    """The shuffles and aggregations that the rows of the first table go through, in order."""
+    return re.findall(r"Exchange|HashAggregate", physical_plan(df).partition("FileScan")[0])[::-1]
+
+
 @pytest.mark.parametrize(
     ("job", "shuffles", "sorts"),
     [
@@ -170,3 +175,12 @@ def test_a_hot_day_is_written_as_several_files_and_every_other_day_as_one(spark,
     hot, *others = values(files, "files", "date")
     assert hot > 1 and set(others) == {1}
     assert sum(values(files, "rows")) == ROWS
+
+
+@pytest.mark.usefixtures("as_if_huge")
+@pytest.mark.parametrize(
+    ("job", "shuffles"), [("product_daily_sales", 1), ("enriched_product_days", 2), ("training_table", 2)]
+)
+def test_product_days_are_summed_and_meet_their_offers_after_one_shuffle(spark, small_chain, job, shuffles):
+    steps = steps_after_scan(JOBS[job](spark, small_chain))
+    assert (steps[0], steps.count("Exchange")) == ("Exchange", shuffles)

@@ -13,6 +13,7 @@ from tillcast.functions.numeric import measure, or_zero, total
 from tillcast.operators.joins import attach, attach_summary
 from tillcast.operators.missing import drop_missing_keys, nan_to_null
 from tillcast.operators.series import Series
+from tillcast.session import spread_by
 
 PRODUCT_DAY = ("date", "store_id", "product_id", "category")
 STORE_DAY = ("date", "store_id")
@@ -36,9 +37,13 @@ def roll_up_series(
 
 
 def roll_up_product_days(sales: DataFrame) -> DataFrame:
-    """Totals, and unweighted means of discount and price, per day, store, product and category."""
+    """Totals, and unweighted means of discount and price, per day, store, product and category.
+
+    The rows are partitioned by day and product, so that promotions are joined without shuffling them again.
+    """
     return (
         drop_missing_keys(sales, PRODUCT_DAY)
+        .transform(spread_by, *OFFER_DAY)
         .groupBy(*PRODUCT_DAY)
         .agg(
             total("quantity_sold").alias("quantity_sold"),

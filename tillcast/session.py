@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -53,6 +53,14 @@ def wide_task_count(spark: SparkSession) -> int:
     return cores if is_local(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def spread_by(df: DataFrame, *keys: Column | str) -> DataFrame:
+    """Shuffle rows by some keys of a grouping in which nearly every row is a group of its own.
+
+    Spark would first group within each input split. That saves nothing here, yet holds the whole split in memory.
+    """
+    return df.repartition(wide_task_count(df.sparkSession), *keys)
+
+
 def side_by_side(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run one Spark action per item concurrently, so that each fills the cores the others leave idle.
 
