@@ -18,7 +18,9 @@ from tillcast.operators.rollups import add_traffic, daily_revenue
 from tillcast.operators.series import STORE_PRODUCTS
 from tillcast.operators.windows import add_lags
 from tillcast.sources.folders import write_folders
+from tillcast.sources.tables import read_tables
 from tillcast.sources.workspace import materialize
+from tillcast.streaming.refresh import TrainingTableRefresh
 
 ROWS = 180_000
 # The hot key holds a third of the rows, and an even share of the eight shuffle partitions is an eighth.
@@ -184,3 +186,10 @@ def test_a_hot_day_is_written_as_several_files_and_every_other_day_as_one(spark,
 def test_product_days_are_summed_and_meet_their_offers_after_one_shuffle(spark, small_chain, job, shuffles):
     steps = steps_after_scan(JOBS[job](spark, small_chain))
     assert (steps[0], steps.count("Exchange")) == ("Exchange", shuffles)
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_a_batch_goes_from_the_ledger_to_store_days_in_one_shuffle(spark, small_chain, tmp_path):
+    sales, promotions = read_tables(spark, small_chain, "store_sales", "promotions")
+    steps = steps_after_scan(TrainingTableRefresh(spark, str(tmp_path), promotions)._touched_dates(sales, 0))
+    assert steps[:4] == ["Exchange", "HashAggregate", "HashAggregate", "HashAggregate"]

@@ -12,6 +12,7 @@ from tillcast.functions.numeric import holds
 from tillcast.operators.features import add_history
 from tillcast.operators.reshape import small_table, union_all
 from tillcast.operators.rollups import (
+    OFFER_DAY,
     PRODUCT_DAY,
     STORE_DAY,
     build_training_table,
@@ -20,7 +21,7 @@ from tillcast.operators.rollups import (
     roll_up_store_days,
 )
 from tillcast.operators.series import STORES
-from tillcast.session import cached
+from tillcast.session import cached, spread_by
 from tillcast.sources import filesystem
 from tillcast.sources.folders import MONTHLY, read_dates, read_folders, write_folders
 from tillcast.sources.tables import SCHEMAS
@@ -48,7 +49,9 @@ class TrainingTableRefresh(MaintainedTable):
         """The new rows of the dates that the batch touches. Only its own store-days are rolled up again."""
         ledger = Ledger.record(roll_up_product_days(sales).select(*PRODUCT_DAY, *_SUMMED), batch_id, self.ledger_dir)
         store_days = ledger.latest_entries.select(*STORE_DAY).distinct().hint("rebalance")
-        entries = ledger.touched_entries().join(store_days, list(STORE_DAY), "left_semi")
+        earlier = ledger.touched_entries().where(F.col("batch_id") != batch_id)
+        reopened = earlier.join(store_days, list(STORE_DAY), "left_semi")
+        entries = spread_by(ledger.latest_entries.unionByName(reopened), *OFFER_DAY)
         product_days = entries.groupBy(*PRODUCT_DAY).agg(*[F.sum(name).alias(name) for name in _SUMMED])
         sides = (None if side is None else ledger.on_touched_dates(side) for side in (self.promotions, self.traffic))
         stored = read_dates(self.spark, self.table_dir, self.schema, ledger.touched)
