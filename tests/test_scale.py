@@ -17,7 +17,7 @@ from tillcast.operators.retail import add_days_of_supply, add_promotion_uplift,
 from tillcast.operators.rollups import add_traffic, daily_revenue
 from tillcast.operators.series import STORE_PRODUCTS
 from tillcast.operators.windows import add_lags
-from tillcast.sources.folders import write_folders
+from tillcast.sources.folders import _spread_over_tasks, write_folders
 from tillcast.sources.tables import read_tables
 from tillcast.sources.workspace import materialize
 from tillcast.streaming.refresh import TrainingTableRefresh
@@ -193,3 +193,9 @@ def test_a_batch_goes_from_the_ledger_to_store_days_in_one_shuffle(spark, small_
     sales, promotions = read_tables(spark, small_chain, "store_sales", "promotions")
     steps = steps_after_scan(TrainingTableRefresh(spark, str(tmp_path), promotions)._touched_dates(sales, 0))
     assert steps[:4] == ["Exchange", "HashAggregate", "HashAggregate", "HashAggregate"]
+
+
+def test_a_task_that_writes_folders_sorts_a_bounded_number_of_rows_however_few_the_cores(spark, monkeypatch):
+    rows = spark.range(4_000_000).select(F.date_add(F.lit(day(0)), (F.col("id") % 100).cast("int")).alias("date"))
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
+    assert largest_share(_spread_over_tasks(rows, F.col("date"))) <= 1 / 4

@@ -15,7 +15,8 @@ from tillcast.operators.reshape import small_table
 from tillcast.sources import filesystem
 
 # A folder is split into several files above the first size if cores are idle, and always above the second.
-_MIN_ROWS_TO_SPLIT, _MAX_ROWS_PER_TASK = 50_000, 10_000_000
+# A task sorts its rows by folder, and the second size lets it do so in memory.
+_MIN_ROWS_TO_SPLIT, _MAX_ROWS_PER_TASK = 50_000, 1_000_000
 
 
 @dataclass(frozen=True)
