@@ -12,6 +12,7 @@ from tillcast.cli import JOBS
 from tillcast.operators.joins import attach_summary
 from tillcast.operators.ordering import BLOCK, sort_into_blocks
 from tillcast.operators.outliers import iqr_outliers
+from tillcast.operators.profile import count_duplicates
 from tillcast.operators.quantiles import Distribution
 from tillcast.operators.retail import add_days_of_supply, add_promotion_uplift, expected_demand
 from tillcast.operators.rollups import add_traffic, daily_revenue
@@ -199,3 +200,10 @@ def test_a_task_that_writes_folders_sorts_a_bounded_number_of_rows_however_few_t
     rows = spark.range(4_000_000).select(F.date_add(F.lit(day(0)), (F.col("id") % 100).cast("int")).alias("date"))
     monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
     assert largest_share(_spread_over_tasks(rows, F.col("date"))) <= 1 / 4
+
+
+def test_duplicates_are_counted_without_holding_an_input_split(spark):
+    amounts = [0.0, -0.0, float("nan"), None, 1.0]
+    counted = count_duplicates(materialize(spark.createDataFrame(zip(amounts), "amount double"), "amounts"))
+    assert steps_after_scan(counted)[:3] == ["Exchange", "HashAggregate", "HashAggregate"]
+    assert counted.collect() == [(5, 2)]
