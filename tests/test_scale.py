@@ -21,6 +21,7 @@ from tillcast.operators.windows import add_lags
 from tillcast.sources.folders import _spread_over_tasks, write_folders
 from tillcast.sources.tables import read_tables
 from tillcast.sources.workspace import materialize
+from tillcast.streaming.arrivals import replay
 from tillcast.streaming.refresh import TrainingTableRefresh
 
 ROWS = 180_000
@@ -207,3 +208,12 @@ def test_duplicates_are_counted_without_holding_an_input_split(spark):
     counted = count_duplicates(materialize(spark.createDataFrame(zip(amounts), "amount double"), "amounts"))
     assert steps_after_scan(counted)[:3] == ["Exchange", "HashAggregate", "HashAggregate"]
     assert counted.collect() == [(5, 2)]
+
+
+def test_a_replay_delivers_its_waves_without_sorting_and_skips_empty_ones(spark, tmp_path):
+    inbox, delivered = f"{tmp_path}/inbox", []
+    table = spark.range(90).where("id < 10 OR id >= 70")
+    with recorded_plans(spark) as plans:
+        replay(table, ["id"], inbox, lambda _: delivered.append(spark.read.parquet(f"{inbox}/*").count()))
+    assert delivered == [10, 30]
+    assert not re.search(r"Sort \[| AS wave#", "".join(plans))

@@ -69,10 +69,11 @@ def replay(
         return
     wave = F.least(F.floor((arrival - first) * waves / (last - first or 1)), F.lit(waves - 1))
     call = uuid.uuid4().hex
-    pending.withColumn("wave", wave).write.parquet(f"{inbox}-staging/{call}", partitionBy="wave")
-    staged = [f"{inbox}-staging/{call}/wave={number}" for number in range(waves)]
-    for number, folder in enumerate(filesystem.existing(spark, staged)):
-        filesystem.rename(spark, folder, f"{inbox}/{call}-{number}")
+    # One write that is partitioned by wave would have to sort every input split.
+    for (number,) in sorted(pending.select(wave).distinct().collect()):
+        staged = f"{inbox}-staging/{call}-{number}"
+        pending.where(wave == number).write.parquet(staged)
+        filesystem.rename(spark, staged, f"{inbox}/{call}-{number}")
         job(read_arrivals(spark, inbox, table.schema))
 
 
