@@ -217,3 +217,8 @@ def test_a_replay_delivers_its_waves_without_sorting_and_skips_empty_ones(spark,
         replay(table, ["id"], inbox, lambda _: delivered.append(spark.read.parquet(f"{inbox}/*").count()))
     assert delivered == [10, 30]
     assert not re.search(r"Sort \[| AS wave#", "".join(plans))
+
+
+def test_landed_sale_ids_are_counted_without_holding_an_input_split(spark, empty_chain):
+    steps = steps_after_scan(JOBS["stream_land_sales"](spark, empty_chain))
+    assert (steps[0], steps.count("Exchange")) == ("Exchange", 2)

@@ -19,6 +19,7 @@ from tillcast.functions.numeric import measure, total
 from tillcast.operators.profile import profile_numbers
 from tillcast.operators.reshape import stack
 from tillcast.plans.outputs import output_folder
+from tillcast.session import spread_by
 from tillcast.sources.baselines import stored_baseline
 from tillcast.sources.tables import SCHEMAS, read_optional_table, read_table
 from tillcast.streaming.arrivals import read_arrivals, replay
@@ -70,6 +71,7 @@ def stream_land_sales(
     return (
         intake.dated()
         .unionByName(intake.undated())
+        .transform(spread_by, "date", "sale_id")
         .groupBy("date")
         .agg(
             F.count("*").alias("row_count"),
