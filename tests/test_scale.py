@@ -222,3 +222,7 @@ def test_a_replay_delivers_its_waves_without_sorting_and_skips_empty_ones(spark,
 def test_landed_sale_ids_are_counted_without_holding_an_input_split(spark, empty_chain):
     steps = steps_after_scan(JOBS["stream_land_sales"](spark, empty_chain))
     assert (steps[0], steps.count("Exchange")) == ("Exchange", 2)
+
+
+def test_the_days_of_a_panel_are_summed_without_holding_an_input_split(spark, small_chain):
+    assert steps_after_scan(JOBS["dense_panel"](spark, small_chain))[0] == "Exchange"

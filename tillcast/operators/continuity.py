@@ -15,6 +15,7 @@ from tillcast.operators.joins import attach
 from tillcast.operators.missing import drop_missing_keys
 from tillcast.operators.rollups import STORE_DAY, summarize_traffic
 from tillcast.operators.series import STORE_PRODUCTS, STORES, DailySeries
+from tillcast.session import spread_by
 
 
 def date_coverage(df: DataFrame, date_col: str = "date", formats: Sequence[str] = DATE_FORMATS) -> DataFrame:
@@ -124,7 +125,9 @@ def build_dense_panel(sales: DataFrame, assortment: DataFrame) -> DataFrame:
     is_dated = F.col("date").isNotNull()
     sparse = (
         drop_missing_keys(rows, pair)
-        .groupBy(*pair, F.coalesce("date", start).alias("day"))
+        .withColumn("day", F.coalesce("date", start))
+        .transform(spread_by, *pair, "day")
+        .groupBy(*pair, "day")
         .agg(
             F.sum(F.when(is_dated, F.col("quantity_sold"))).alias("quantity_sold"),
             F.sum(F.when(is_dated, measure("revenue"))).alias("sales"),
