@@ -71,10 +71,11 @@ def add_history(
     target: str = "sales",
     settings: FeatureSettings = DEFAULTS.features,
     leak_free: bool = False,
+    keep_sorted: bool = False,
 ) -> DataFrame:
-    """Add the configured lags and rolling statistics, unfilled."""
+    """Add the configured lags and rolling statistics, unfilled; see ``windows.add_lags_and_rolling``."""
     sizes, statistics = settings.rolling_windows, settings.rolling_statistics
-    return windows.add_lags_and_rolling(df, series, target, settings.lags, sizes, statistics, leak_free)
+    return windows.add_lags_and_rolling(df, series, target, settings.lags, sizes, statistics, leak_free, keep_sorted)
 
 
 def add_filled_history(
@@ -100,7 +101,8 @@ def add_filled_history(
     searched = [name for name in history_names(target, settings) if name not in alike] + alike[:1]
 
     def steps(rows: DataFrame) -> DataFrame:
-        rows = series.filled(add_history(rows, series, target, settings, leak_free), searched, backward=not leak_free)
+        rows = add_history(rows, series, target, settings, leak_free, keep_sorted=True)
+        rows = series.filled(rows, searched, backward=not leak_free)
         return rows.withColumns({name: F.coalesce(name, alike[0]) for name in alike[1:]})
 
     return series.arranged(df, steps)

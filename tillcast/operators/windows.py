@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
 from tillcast.functions.numeric import EPSILON, measure, median_of_sorted
-from tillcast.operators import smoothing
+from tillcast.operators import rolling, smoothing
 from tillcast.operators.series import DailySeries, Series
 
 _AGGREGATES: dict[str, Callable[[Column], Column]] = {
@@ -25,6 +25,7 @@ _AGGREGATES: dict[str, Callable[[Column], Column]] = {
     "count": F.count,
 }
 ROLLING_STATISTICS = (*_AGGREGATES, "median")
+_COSTLY_STATISTICS = {"std", "var", "median"}
 
 
 def lag_name(target: str, rows: int) -> str:
@@ -65,11 +66,20 @@ def add_lags_and_rolling(
     windows: Sequence[int],
     statistics: Sequence[str],
     leak_free: bool = False,
+    keep_sorted: bool = False,
 ) -> DataFrame:
-    """``add_lags`` and ``add_rolling`` in a single pass over each series."""
+    """``add_lags`` and ``add_rolling`` in a single pass over each series.
+
+    Spreads and medians are quicker in Python, after which Spark no longer knows that the rows are sorted. Set
+    ``keep_sorted`` if more operators of the series follow, so that the widened rows are not shuffled again.
+    """
     unknown = [name for name in statistics if name not in ROLLING_STATISTICS]
     if unknown:
         raise ValueError(f"Unknown rolling statistics: {', '.join(unknown)}")
+    if windows and _COSTLY_STATISTICS & {*statistics} and isinstance(series, DailySeries) and not keep_sorted:
+        lagged = add_lags(df, series, target, lags) if lags else series.trailing(df, 0, lambda rows, _: rows)
+        named = {rolling_name(target, *feature): feature for feature in product(windows, statistics)}
+        return rolling.add_statistics(lagged, series, measure(target), named, int(leak_free))
     value = F.col("_value")
     medians = [rolling_name(target, size, "median") for size in windows if "median" in statistics]
 
