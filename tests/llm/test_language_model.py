@@ -8,7 +8,7 @@ from functools import cache
 
 import pytest
 
-from tests.frames import configured
+from tests.frames import configured, stored_files
 from tests.llm.corpus import ODD_ROWS, SCATTERED, documents, in_order, rows_of, words_of
 from tillcast.llm import jobs
 from tillcast.llm.language_model import LanguageModel, TreeOptions
@@ -136,3 +136,11 @@ def test_the_tree_beats_unigrams_on_held_out_documents(spark, medium_chain):
     held_out = jobs.language_model_scores(spark, medium_chain).where("held_out").collect()
     assert 150 < len(held_out) < 250
     assert sum(row.score > row.base_score for row in held_out) > 0.8 * len(held_out)
+
+
+def test_only_the_model_and_the_scores_stay_on_disk(spark):
+    docs, before = documents(spark, [(n, phrases(n)) for n in range(100)]), stored_files(spark)
+    model = LanguageModel.fit(docs, replace(OPTIONS, max_depth=1, broadcast_words=0))
+    assert len(model.score(docs).collect()) == 100
+    tables = {path.split("/")[-2].rpartition("-")[0] for path in stored_files(spark) if path not in before}
+    assert tables == {"vocabulary", "other-symbols", "tree-root", "tree-states", "tree-weights", "partial-scores"}

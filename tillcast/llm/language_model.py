@@ -27,7 +27,7 @@ from tillcast.llm.arrays import Words
 from tillcast.llm.documents import ids_and_texts
 from tillcast.llm.shipping import ship
 from tillcast.llm.suffix_tree import END, SuffixTree, Weights, count_sequences, count_symbols, sequence_of
-from tillcast.sources.workspace import materialize
+from tillcast.sources.workspace import Store, materialize, temporary_shuffles, temporary_tables
 
 # No word is empty, so this cannot be mistaken for one.
 _END_WORD = ""
@@ -108,15 +108,21 @@ class LanguageModel:
     @classmethod
     def fit(cls, docs: DataFrame, options: TreeOptions = TreeOptions()) -> "LanguageModel":
         """Learn from all rows, repeated ones as often as they are given. A null text is an end token alone."""
+        with temporary_shuffles(docs.sparkSession), temporary_tables(docs.sparkSession) as store:
+            return cls._fit(docs, options, store)
+
+    @classmethod
+    def _fit(cls, docs: DataFrame, options: TreeOptions, store: Store) -> "LanguageModel":
         texts = ids_and_texts(docs).select("text")
         counted = texts.mapInArrow(_count_words, "word string, count long")
         vocabulary = materialize(counted.groupBy("word").agg(F.sum("count").alias("count")), "vocabulary")
         lexicon, other_words = _split_vocabulary(vocabulary, options)
-        encoded = _map_encoded(docs, lexicon, other_words, lambda batch: batch.select(["symbols"]), "symbols binary")
-        symbols, tokens, longest = materialize(encoded, "symbols"), lexicon.train_tokens, options.max_depth + 1
+        with temporary_tables(docs.sparkSession) as briefly:
+            encoded = _map_encoded(docs, lexicon, other_words, _only_symbols, "symbols binary", briefly)
+            symbols, tokens, longest = store(encoded, "symbols"), lexicon.train_tokens, options.max_depth + 1
         root = materialize(lexicon.root(count_symbols(symbols)), "tree-root")
-        frequent = count_sequences(symbols, tokens, longest, options.min_count)
-        tree = SuffixTree.grow(root, frequent, tokens, options.prior_weight, options.min_divergence)
+        frequent = count_sequences(symbols, tokens, longest, options.min_count, store)
+        tree = SuffixTree.grow(root, frequent, tokens, options.prior_weight, options.min_divergence, store)
 
         is_common = F.col("count") >= _least_broadcast_count(_count_classes(tree.weights), options.broadcast_sequences)
         common, other = tree.weights.where(is_common), tree.weights.where(~is_common)
@@ -136,9 +142,10 @@ class LanguageModel:
             return batch.drop_columns("symbols").append_column("gain", pa.array(gains)).append_column("others", others)
 
         schema = f"{_BASE_SCORES}, gain double, others array<binary>"
-        scored = _map_encoded(docs, self.lexicon, self.other_words, add_gains, schema)
-        # Storing the table fixes the row numbers, whatever tasks are repeated later.
-        partial = materialize(scored.withColumn("row", F.monotonically_increasing_id()), "partial-scores")
+        with temporary_shuffles(docs.sparkSession), temporary_tables(docs.sparkSession) as store:
+            scored = _map_encoded(docs, self.lexicon, self.other_words, add_gains, schema, store)
+            # Storing the table fixes the row numbers, whatever tasks are repeated later.
+            partial = materialize(scored.withColumn("row", F.monotonically_increasing_id()), "partial-scores")
         corrections = (
             partial.select("row", F.explode("rare_words").alias("word"))
             .join(self.other_words, "word")
@@ -162,6 +169,10 @@ class LanguageModel:
         )
 
 
+def _only_symbols(batch: pa.RecordBatch) -> pa.RecordBatch:
+    return batch.select(["symbols"])
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in arrays.batch_slices(batches, _SLICE_BYTES):
         counted = pc.value_counts(Words.split(pc.ascii_lower(batch["text"])).values)
@@ -219,6 +230,7 @@ def _map_encoded(
     other_words: DataFrame,
     finish: Callable[[pa.RecordBatch], pa.RecordBatch],
     schema: str,
+    store: Store,
 ) -> DataFrame:
     """Apply ``finish`` to batches of the texts' base scores and their packed 32-bit ``symbols``."""
     shared, texts = ship(docs.sparkSession, lexicon), ids_and_texts(docs)
@@ -241,14 +253,14 @@ def _map_encoded(
     if not lexicon.other_symbols:
         return texts.mapInArrow(encode_and_finish, schema)
     encoded = texts.mapInArrow(encode, f"{_BASE_SCORES}, rare_places array<long>, symbols binary")
-    encoded = materialize(encoded.withColumn("row", F.monotonically_increasing_id()), "encoded")
+    encoded = store(encoded.withColumn("row", F.monotonically_increasing_id()), "encoded")
     fetched = (
         encoded.select("row", F.inline(F.arrays_zip("rare_words", "rare_places")).alias("word", "place"))
         .join(other_words.where(F.col("symbol").isNotNull()), "word")
         .groupBy("row")
         .agg(F.collect_list(F.struct("place", "symbol")).alias("fetched"))
     )
-    joined = encoded.join(materialize(fetched, "fetched-symbols"), "row", "left")
+    joined = encoded.join(store(fetched, "fetched-symbols"), "row", "left")
     return joined.drop("row", "rare_places").mapInArrow(fill_in_and_finish, schema)
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tillcast.llm import arrays
 from tillcast.operators.reshape import union_all
 from tillcast.session import wide_task_count
-from tillcast.sources.workspace import materialize
+from tillcast.sources.workspace import Store, materialize
 
 END = 0
 
@@ -48,17 +48,23 @@ class SuffixTree:
 
     @classmethod
     def grow(
-        cls, root: DataFrame, frequent: list[DataFrame], tokens: int, prior_weight: float, min_divergence: float
+        cls,
+        root: DataFrame,
+        frequent: list[DataFrame],
+        tokens: int,
+        prior_weight: float,
+        min_divergence: float,
+        store: Store = materialize,
     ) -> "SuffixTree":
         """Retain the contexts that pass both divergence tests, and all suffixes of these.
 
         ``root`` has ``sequence``, ``count`` and ``probability`` of the symbols. The Kullback-Leibler divergence
         from the suffix must reach ``min_divergence``. Over all occurrences it must also outweigh the description
-        length of the context's parameters, which rules out chance.
+        length of the context's parameters, which rules out chance. The grown tree reads nothing from ``store``.
         """
         levels = [root]
         for counts in frequent:
-            levels.append(materialize(_smooth(counts, levels[-1], prior_weight), "tree-level"))
+            levels.append(store(_smooth(counts, levels[-1], prior_weight), "tree-level"))
 
         cost = F.col("parameters") * (math.log(max(tokens, 2)) / 2)
         passes = (F.col("total") * F.col("divergence") > cost) & (F.col("divergence") >= min_divergence)
@@ -138,14 +144,16 @@ def count_symbols(texts: DataFrame) -> DataFrame:
     return counted.groupBy("sequence").agg(F.sum("count").alias("count"))
 
 
-def count_sequences(texts: DataFrame, tokens: int, longest: int, min_count: int) -> list[DataFrame]:
+def count_sequences(
+    texts: DataFrame, tokens: int, longest: int, min_count: int, store: Store = materialize
+) -> list[DataFrame]:
     """For each length from two on, ``sequence`` and exact ``count`` of all that occur ``min_count`` times.
 
     The longer sequences are all counted in one pass. Pairs have their own, as one can be too common for a shard.
     """
     lengths, levels = range(2, longest + 1), []
     for some in filter(None, (lengths[: _SHARDING_SYMBOLS - 2], lengths[_SHARDING_SYMBOLS - 2 :])):
-        counts = materialize(_count_together(texts, tokens, some, min_count), "sequence-counts")
+        counts = store(_count_together(texts, tokens, some, min_count), "sequence-counts")
         levels += [counts.where(F.length("sequence") == length * _SYMBOL_BYTES) for length in some]
     return levels
 

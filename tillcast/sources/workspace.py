@@ -2,12 +2,18 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.session import is_local
 from tillcast.sources import filesystem
 
+Store = Callable[[DataFrame, str], DataFrame]
+
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 # The folders that `materialize` has made in this run.
 _working_tables: list[str] = []
 
@@ -40,16 +46,48 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     The rows are then fixed even if executors are lost, the lineage is cut, and Spark knows the table's
     real size when it decides whether to broadcast it.
     """
+    return _store(df, purpose, _working_tables)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Store]:
+    """A ``materialize`` whose tables are removed at the end of the block, after which they cannot be read again."""
+    made: list[str] = []
+    try:
+        yield lambda df, purpose: _store(df, purpose, made)
+    finally:
+        _discard(spark, made)
+
+
+@contextmanager
+def temporary_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Inside the block, Spark drops a query's shuffle files when it ends, and not at a later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    if before == "true":
+        yield
+        return
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
+def discard_working_tables(spark: SparkSession) -> None:
+    """Remove what ``materialize`` has stored in this run. Frames that were built on it cannot be read again."""
+    _discard(spark, _working_tables)
+
+
+def _store(df: DataFrame, purpose: str, made: list[str]) -> DataFrame:
     path = new_folder(df.sparkSession, purpose)
     df.write.parquet(path)
-    _working_tables.append(path)
+    made.append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def discard_working_tables(spark: SparkSession) -> None:
-    """Remove what ``materialize`` has stored in this run. Frames that were built on it cannot be read again."""
-    while _working_tables:
-        file_system, folder = filesystem.resolve(spark, _working_tables.pop())
+def _discard(spark: SparkSession, made: list[str]) -> None:
+    while made:
+        file_system, folder = filesystem.resolve(spark, made.pop())
         file_system.delete(folder, True)
 
 
