@@ -171,6 +171,15 @@ def test_the_direct_model_stores_a_few_bytes_per_example(spark):
     assert added < 20 * len(rows) * DEFAULTS.forecast.horizon_days
 
 
+def test_a_day_that_many_origins_look_at_is_not_stored_for_each(spark):
+    rows = [(str(store), day(n), 100 + 30 * math.sin(n * n + store)) for store in range(20) for n in range(DAYS)]
+    examples = horizon_examples(small_table(spark, rows, SCHEMA), STORES, "sales", FEATURES, 30)
+    before = stored_files(spark)
+    Forecaster.train(examples, ModelInputs.of("sales", FEATURES, ["step"]), replace(SMALL_PRESET, trees=1))
+    added = sum(size for path, size in stored_files(spark).items() if path not in before)
+    assert added < 4 * examples.count()
+
+
 def test_uploads_are_scored_with_the_saved_model_alone(spark, history, tmp_path):
     sales = [sale(0, date, store_id=store, revenue=revenue) for store, date, revenue in history.collect()]
     settings = replace(SETTINGS, presets={"depth": SMALL_PRESET})
