@@ -12,7 +12,7 @@ from tests.compare import assert_same_rows
 from tests.frames import by, configured, stored_files, values
 from tests.made_up import day, sale, write_tables
 from tillcast.config import DEFAULTS, BoostingPreset
-from tillcast.models import forest
+from tillcast.models import fitting, forest
 from tillcast.models.backtest import compare_presets, cross_validate, load_latest_choice
 from tillcast.models.boosting import Forecaster, ModelInputs, add_model_inputs
 from tillcast.models.horizon import HorizonModel, forecast_recursively, horizon_examples
@@ -247,6 +247,19 @@ def test_each_fold_trains_on_all_earlier_blocks(sets):
     assert all(fold.r2 > 0.9 for fold in folds)
 
 
+def test_a_fold_is_fitted_on_few_large_blocks_however_its_rows_are_partitioned(sets, monkeypatch):
+    layouts, boost = [], fitting._boost
+
+    def recording(stored, preset):
+        layouts.append(stored.map(lambda block: len(block["residuals"])).glom().collect())
+        return boost(stored, preset)
+
+    monkeypatch.setattr(fitting, "_boost", recording)
+    monkeypatch.setattr(fitting, "_MIN_ROWS_PER_TASK", 300)
+    cross_validate(sets.rows, INPUTS, replace(SMALL_PRESET, trees=1), folds=2)
+    assert sorted(layouts) == [[[282]], [[562]]]
+
+
 def test_the_better_preset_is_chosen_recorded_and_reloaded(spark, sets, model, tmp_path):
     stump = replace(SMALL_PRESET, trees=1, max_depth=1)
     comparison = compare_presets(sets, INPUTS, {"stump": stump, "first": SMALL_PRESET, "tied": SMALL_PRESET})
