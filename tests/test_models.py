@@ -4,6 +4,7 @@ import math
 from dataclasses import replace
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
@@ -281,6 +282,21 @@ def test_the_model_that_a_retraining_kept_forecasts_the_coming_days(spark, histo
     assert_follows_the_week(forecast, tolerance=0.1)
 
 
+def assert_predicts_without_storing_inputs(spark, job, history, sets, model, folder):
+    sales = [sale(0, date, store_id=store, revenue=revenue) for store, date, revenue in history.collect()]
+    settings = replace(SETTINGS, presets=dict.fromkeys(DEFAULTS.presets, SMALL_PRESET))
+    before = stored_files(spark)
+    predicted = job(spark, write_tables(folder, store_sales=sales), settings=settings).drop("product_id")
+    assert_same_rows(predicted, model.predict(sets.held_out).select(*predicted.columns))
+    tables = [path for path in stored_files(spark) if path not in before and path.endswith(".parquet")]
+    assert tables and not any(INPUTS.level in pq.read_schema(path).names for path in tables)
+
+
+def test_product_series_are_trained_on_without_storing_their_inputs(spark, history, sets, model, tmp_path):
+    job = forecasting.train_boosted_trees_product
+    assert_predicts_without_storing_inputs(spark, job, history, sets, model, tmp_path)
+
+
 def test_presets_are_not_trained_on_a_table_that_lacks_their_columns(sets):
     with pytest.raises(ValueError, match="sales_lag_7"):
         compare_presets(TrainingSets(sets.rows.drop("sales_lag_7")), INPUTS, DEFAULTS.presets)
