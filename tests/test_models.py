@@ -273,6 +273,17 @@ def test_the_better_preset_is_chosen_recorded_and_reloaded(spark, sets, model, t
     assert_same_rows(load_latest_choice(spark, str(tmp_path)).predict(sets.test), model.predict(sets.test))
 
 
+def test_presets_with_one_seed_share_their_examples_and_score_as_they_do_alone(sets, model, monkeypatch):
+    stored, checkpoint = [], fitting.checkpoint
+    monkeypatch.setattr(fitting, "checkpoint", lambda packed: stored.append(packed) or checkpoint(packed))
+    stump = replace(SMALL_PRESET, trees=1, max_depth=1)
+    presets = {"stump": stump, "reseeded": replace(stump, seed=2), "small": SMALL_PRESET}
+    scores = by(compare_presets(sets, INPUTS, presets).scores.where("split = 'test'"), "preset")
+    assert len(stored) == 2
+    alone = score_errors(model.predict(sets.test), "sales", "prediction").first()
+    assert scores["stump"].rmse > scores["small"].rmse == pytest.approx(alone.rmse)
+
+
 def test_the_model_that_a_retraining_kept_forecasts_the_coming_days(spark, history, tmp_path):
     sales = [sale(0, date, store_id=store, revenue=revenue) for store, date, revenue in history.collect()]
     data_dir = write_tables(tmp_path / "raw", store_sales=sales)
