@@ -10,13 +10,13 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
-from tests.frames import by, configured, stored_files, values
+from tests.frames import by, configured, physical_plan, stored_files, values
 from tests.made_up import day, sale, write_tables
 from tillcast.config import DEFAULTS, BoostingPreset
 from tillcast.models import fitting, forest
 from tillcast.models.backtest import compare_presets, cross_validate, load_latest_choice
 from tillcast.models.boosting import Forecaster, ModelInputs, add_model_inputs
-from tillcast.models.horizon import HorizonModel, forecast_recursively, horizon_examples
+from tillcast.models.horizon import HorizonModel, _latest_state, forecast_recursively, horizon_examples
 from tillcast.models.seasonal import forecast_seasonally
 from tillcast.models.selection import rank_features, selected_features
 from tillcast.operators.metrics import score_errors
@@ -94,6 +94,13 @@ def test_recursion_equals_appending_each_prediction_to_the_history(history, mode
     assert_same_rows(one_step.select("store_id", "date", "prediction"), forecast.drop("step"))
 
 
+def test_a_forecast_gathers_only_the_days_that_it_looks_back_on(spark):
+    days = small_table(spark, [("A", day(2 * n), float(n)) for n in range(50)] + [("B", day(3), 7.0)], SCHEMA)
+    state = _latest_state(days, STORES, "sales", F.lit(day(41)), 3)
+    assert sorted(state.collect()) == [("A", day(41), [20, 19, 18]), ("B", day(41), [7])]
+    assert "WindowGroupLimit" in physical_plan(state)
+
+
 def test_backtests_ignore_what_happened_after_the_origin(history, model):
     origin = F.lit(day(150))
     both = history, history.where(F.col("date") <= origin)
