@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.frames import configured, physical_plan, recorded_plans, values
 from tests.made_up import day
-from tillcast import LongSeries
+from tillcast import LongSeries, session
 from tillcast.cli import JOBS
 from tillcast.operators.joins import attach_summary
 from tillcast.operators.ordering import BLOCK, sort_into_blocks
@@ -15,11 +15,11 @@ from tillcast.operators.outliers import iqr_outliers
 from tillcast.operators.profile import count_duplicates
 from tillcast.operators.quantiles import Distribution
 from tillcast.operators.retail import add_days_of_supply, add_promotion_uplift, expected_demand
-from tillcast.operators.rollups import add_traffic, daily_revenue
+from tillcast.operators.rollups import add_traffic, daily_revenue, roll_up_product_days
 from tillcast.operators.series import STORE_PRODUCTS
 from tillcast.operators.windows import add_lags
 from tillcast.sources.folders import _spread_over_tasks, write_folders
-from tillcast.sources.tables import read_tables
+from tillcast.sources.tables import SALES_MEASURES, read_tables
 from tillcast.sources.workspace import materialize
 from tillcast.streaming.arrivals import replay
 from tillcast.streaming.refresh import TrainingTableRefresh
@@ -226,3 +226,13 @@ def test_landed_sale_ids_are_counted_without_holding_an_input_split(spark, empty
 
 def test_the_days_of_a_panel_are_summed_without_holding_an_input_split(spark, small_chain):
     assert steps_after_scan(JOBS["dense_panel"](spark, small_chain))[0] == "Exchange"
+
+
+def test_product_days_are_summed_in_more_tasks_as_the_sales_grow(spark, monkeypatch):
+    def largest_task(rows):
+        keys = "DATE '2024-01-01' AS date", "'A' AS store_id", "md5(string(id)) AS product_id", "'toys' AS category"
+        sales = spark.range(rows).selectExpr(*keys, *[f"1 AS {name}" for name in SALES_MEASURES])
+        return rows * largest_share(roll_up_product_days(materialize(sales, "sales")))
+
+    monkeypatch.setattr(session, "_STORED_BYTES_PER_TASK", 64_000)
+    assert largest_task(80_000) < 1.5 * largest_task(20_000)

@@ -1,5 +1,6 @@
 """Starting a Spark session and running independent actions in it at the same time."""
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -30,6 +31,8 @@ _SESSION_OPTIONS = {
     "spark.ui.enabled": "false",
 }
 _MAX_CONCURRENT_ACTIONS = 8
+# Rows take about twenty times their Parquet bytes in a hash table or a sort.
+_STORED_BYTES_PER_TASK = 24 << 20
 
 
 def build_session(master: str | None = None, options: Mapping[str, str] | None = None) -> SparkSession:
@@ -53,12 +56,24 @@ def wide_task_count(spark: SparkSession) -> int:
     return cores if is_local(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def holding_task_count(df: DataFrame) -> int:
+    """Tasks for a stage that holds the rows of ``df`` in memory: more than the session's if its files are large."""
+    least = wide_task_count(df.sparkSession)
+    if df.isStreaming:
+        return least
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    # Only the sizes of files are measured. Those of cached or checkpointed joins are guesses, and can be vast.
+    tables = [leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName() == "LogicalRelation"]
+    files = [table.relation() for table in tables if table.relation().getClass().getSimpleName() == "HadoopFsRelation"]
+    return max(least, math.ceil(sum(source.sizeInBytes() for source in files) / _STORED_BYTES_PER_TASK))
+
+
 def spread_by(df: DataFrame, *keys: Column | str) -> DataFrame:
     """Shuffle rows by some keys of a grouping in which nearly every row is a group of its own.
 
     Spark would first group within each input split. That saves nothing here, yet holds the whole split in memory.
     """
-    return df.repartition(wide_task_count(df.sparkSession), *keys)
+    return df.repartition(holding_task_count(df), *keys)
 
 
 def side_by_side(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
