@@ -9,10 +9,11 @@ from tests.frames import configured, physical_plan, recorded_plans, values
 from tests.made_up import day
 from tillcast import LongSeries, session
 from tillcast.cli import JOBS
+from tillcast.operators import profile
 from tillcast.operators.joins import attach_summary
 from tillcast.operators.ordering import BLOCK, sort_into_blocks
 from tillcast.operators.outliers import iqr_outliers
-from tillcast.operators.profile import count_duplicates
+from tillcast.operators.profile import count_duplicates, profile_columns
 from tillcast.operators.quantiles import Distribution
 from tillcast.operators.retail import add_days_of_supply, add_promotion_uplift, expected_demand
 from tillcast.operators.rollups import add_traffic, daily_revenue, roll_up_product_days
@@ -236,3 +237,23 @@ def test_product_days_are_summed_in_more_tasks_as_the_sales_grow(spark, monkeypa
 
     monkeypatch.setattr(session, "_STORED_BYTES_PER_TASK", 64_000)
     assert largest_task(80_000) < 1.5 * largest_task(20_000)
+
+
+def test_values_of_any_type_are_counted_without_holding_an_input_split(spark, monkeypatch):
+    columns = {
+        "big": ("9007199254740992 + id", 0, 30_000),
+        "amount": ("double(array('0', '-0.0', 'NaN', NULL, '1')[id % 5])", 12_000, 2),
+        "price": ("CAST(id % 7 AS decimal(9, 2))", 0, 7),
+        "moment": ("timestamp_seconds(id % 11)", 0, 11),
+        "label": ("array('a', 'A', NULL)[id % 3]", 10_000, 2),
+        "caseless": ("collate(array('a', 'A', NULL)[id % 3], 'UTF8_LCASE')", 10_000, 1),
+        "tags": ("IF(id % 4 = 0, NULL, array(id % 4))", 7500, 3),
+        "pair": ("named_struct('odd', id % 2)", 0, 2),
+    }
+    rows = spark.range(30_000, numPartitions=1).selectExpr(*[f"{sql} AS {name}" for name, (sql, *_) in columns.items()])
+    table = materialize(rows, "values")
+    monkeypatch.setattr(profile, "_STRETCH_BYTES", 1)
+    with recorded_plans(spark) as plans:
+        found = profile_columns(table).select("column_name", "null_count", "unique_values").collect()
+    assert sorted(found) == sorted((name, nulls, distinct) for name, (_, nulls, distinct) in columns.items())
+    assert re.findall(r"Exchange|HashAggregate", plans[0]) == ["HashAggregate", "HashAggregate", "Exchange"]
