@@ -257,3 +257,11 @@ def test_values_of_any_type_are_counted_without_holding_an_input_split(spark, mo
         found = profile_columns(table).select("column_name", "null_count", "unique_values").collect()
     assert sorted(found) == sorted((name, nulls, distinct) for name, (_, nulls, distinct) in columns.items())
     assert re.findall(r"Exchange|HashAggregate", plans[0]) == ["HashAggregate", "HashAggregate", "Exchange"]
+
+
+def test_values_are_ranked_in_more_blocks_than_the_session_has_partitions_if_they_need_them(crowded, monkeypatch):
+    monkeypatch.setattr(session, "_STORED_BYTES_PER_TASK", 48_000)
+    revenues = Distribution.of_values(crowded, [], "revenue")
+    assert largest_share(revenues.blocks, F.col(BLOCK)) < 1 / 16
+    median = ((ROWS / 2 - 1) ** 0.5 + (ROWS / 2) ** 0.5) / 2
+    assert revenues.quantiles({"median": 0.5}).collect() == [(ROWS, pytest.approx(median, rel=1e-12))]

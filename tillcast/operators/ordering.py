@@ -14,6 +14,7 @@ from pyspark.sql.window import WindowSpec
 
 from tillcast.functions.numeric import or_zero
 from tillcast.operators.joins import attach
+from tillcast.session import holding_task_count, wide_task_count
 from tillcast.sources.workspace import materialize
 
 BLOCK = "_block"
@@ -28,7 +29,10 @@ def sort_into_blocks(df: DataFrame, order_cols: Sequence[str]) -> DataFrame:
     all later steps, and retried tasks, see the same blocks.
     """
     order = [F.asc_nulls_last(name) for name in order_cols]
-    ranges = df.withColumn("_source", F.spark_partition_id()).repartitionByRange(*order, "_source")
+    tasks = holding_task_count(df)
+    # Without a stated number of blocks, adaptive execution may merge small ones.
+    stated = [tasks] if tasks > wide_task_count(df.sparkSession) else []
+    ranges = df.withColumn("_source", F.spark_partition_id()).repartitionByRange(*stated, *order, "_source")
     blocks = ranges.drop("_source").sortWithinPartitions(*order)
     labelled = blocks.withColumns({BLOCK: F.spark_partition_id(), ROW_ORDER: F.monotonically_increasing_id()})
     return materialize(labelled, "sorted")
