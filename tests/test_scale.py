@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tests.compare import assert_same_rows
 from tests.frames import configured, physical_plan, recorded_plans, values
 from tests.made_up import day
 from tillcast import LongSeries, session
@@ -16,7 +17,7 @@ from tillcast.operators.outliers import iqr_outliers
 from tillcast.operators.profile import count_duplicates, profile_columns
 from tillcast.operators.quantiles import Distribution
 from tillcast.operators.retail import add_days_of_supply, add_promotion_uplift, expected_demand
-from tillcast.operators.rollups import add_traffic, daily_revenue, roll_up_product_days
+from tillcast.operators.rollups import add_traffic, build_training_table, daily_revenue, roll_up_product_days
 from tillcast.operators.series import STORE_PRODUCTS
 from tillcast.operators.windows import add_lags
 from tillcast.sources.folders import _spread_over_tasks, write_folders
@@ -265,3 +266,11 @@ def test_values_are_ranked_in_more_blocks_than_the_session_has_partitions_if_the
     assert largest_share(revenues.blocks, F.col(BLOCK)) < 1 / 16
     median = ((ROWS / 2 - 1) ** 0.5 + (ROWS / 2) ** 0.5) / 2
     assert revenues.quantiles({"median": 0.5}).collect() == [(ROWS, pytest.approx(median, rel=1e-12))]
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_sales_without_promotions_become_store_days_in_one_shuffle(spark, odd_chain):
+    sales, promotions, traffic = read_tables(spark, odd_chain, "store_sales", "promotions", "store_traffic")
+    table = build_training_table(sales, traffic=traffic)
+    assert steps_after_scan(table).count("Exchange") == 1
+    assert_same_rows(table, build_training_table(sales, promotions.limit(0), traffic))

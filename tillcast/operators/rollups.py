@@ -36,14 +36,15 @@ def roll_up_series(
     return days.agg(F.sum(target).alias(target), *means, *labels)
 
 
-def roll_up_product_days(sales: DataFrame) -> DataFrame:
+def roll_up_product_days(sales: DataFrame, partition_cols: Sequence[str] = OFFER_DAY) -> DataFrame:
     """Totals, and unweighted means of discount and price, per day, store, product and category.
 
-    The rows are partitioned by day and product, so that promotions are joined without shuffling them again.
+    The rows are partitioned by ``partition_cols``, which are some of these keys. By default they are day and
+    product, so that promotions are joined without shuffling them again.
     """
     return (
         drop_missing_keys(sales, PRODUCT_DAY)
-        .transform(spread_by, *OFFER_DAY)
+        .transform(spread_by, *partition_cols)
         .groupBy(*PRODUCT_DAY)
         .agg(
             total("quantity_sold").alias("quantity_sold"),
@@ -130,7 +131,9 @@ def build_training_table(
     sales: DataFrame, promotions: DataFrame | None = None, traffic: DataFrame | None = None
 ) -> DataFrame:
     """The store-day table that models train on. Promotions and traffic are optional."""
-    return roll_up_store_days(roll_up_product_days(sales), promotions, traffic)
+    # With no promotions to meet, both rollups can share one shuffle.
+    product_days = roll_up_product_days(sales, STORE_DAY if promotions is None else OFFER_DAY)
+    return roll_up_store_days(product_days, promotions, traffic)
 
 
 def _uncounted(df: DataFrame) -> DataFrame:
