@@ -6,11 +6,13 @@ from collections import Counter
 from dataclasses import replace
 from functools import cache
 
+import pyarrow as pa
 import pytest
 
-from tests.frames import configured, stored_files
+from tests.frames import configured, physical_plan, stored_files
 from tests.llm.corpus import ODD_ROWS, SCATTERED, documents, in_order, rows_of, words_of
 from tillcast.llm import jobs
+from tillcast.llm.arrays import Words
 from tillcast.llm.language_model import LanguageModel, TreeOptions
 
 END, RARE = "", " "
@@ -144,3 +146,20 @@ def test_only_the_model_and_the_scores_stay_on_disk(spark):
     assert len(model.score(docs).collect()) == 100
     tables = {path.split("/")[-2].rpartition("-")[0] for path in stored_files(spark) if path not in before}
     assert tables == {"vocabulary", "other-symbols", "tree-root", "tree-states", "tree-weights", "partial-scores"}
+
+
+def test_sequences_travel_to_their_weights_in_parcels_and_not_as_a_row_each(spark):
+    rows = [(n, " ".join(phrases(n + seed) for seed in range(20))) for n in range(40)]
+    docs, plain = documents(spark, rows), PlainModel([text for _, text in rows])
+    scores = LanguageModel.fit(docs, replace(OPTIONS, broadcast_sequences=0)).score(docs).orderBy("doc_id")
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        assert [row.score for row in scores.collect()] == pytest.approx([plain.score(text) for _, text in rows])
+    assert "Join [sequence" not in physical_plan(scores)
+
+
+def test_the_lexicon_takes_all_frequent_words_that_fit_and_trusts_no_hash(spark):
+    docs = documents(spark, [(1, "a a a b b b c c d d e e")])
+    lexicon = LanguageModel.fit(docs, replace(OPTIONS, max_depth=1, broadcast_words=4)).lexicon
+    assert (lexicon.words.to_pylist(), lexicon.other_symbols) == ([END, "a", "b"], 0)
+    misled = replace(lexicon, hashed_places=lexicon.hashed_places[::-1])
+    assert misled.look_up(Words.split(pa.array(["b a c"])))[0].tolist() == [2, 1, 3, 0]

@@ -10,7 +10,7 @@ Tokens are the words between ASCII white space, with A to Z lower-cased, and one
 - A token is scored in the state of the longest retained context before it.
 
 What is frequent does not depend on the size of the corpus, so the tree grows with it and stays in tables too.
-The commonest words and sequences are broadcast, and all others are fetched by joins.
+The commonest words and sequences are broadcast. Other words are fetched by joins, other sequences from shards.
 """
 
 from collections.abc import Callable, Iterator
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from tillcast.llm import arrays
 from tillcast.llm.arrays import Words
 from tillcast.llm.documents import ids_and_texts
+from tillcast.llm.sequences import PARCEL
 from tillcast.llm.shipping import ship
 from tillcast.llm.suffix_tree import END, SuffixTree, Weights, count_sequences, count_symbols, sequence_of
 from tillcast.sources.workspace import Store, materialize, temporary_shuffles, temporary_tables
@@ -34,6 +35,8 @@ _END_WORD = ""
 _PSEUDO_COUNT = 0.5
 _MAX_LEXICON_WORD_BYTES = 64
 _SLICE_BYTES = 4 << 20
+# Most words and sequences have small counts, so each count below this one is a class of its own.
+_EXACT_CLASSES = 64
 # Spark's increasing ids hold the partition above so many bits, and the row's place in it below.
 _PLACE_BITS = 33
 _BASE_SCORES = "doc_id long, n_tokens long, n_known long, base_score double, rare_words array<string>"
@@ -46,7 +49,7 @@ class TreeOptions:
     A word or a sequence is frequent if it occurs ``min_count`` times. ``min_divergence`` is in nats, and
     ``prior_weight`` is the number of observations that a context borrows from its suffix. ``broadcast_words``
     and ``broadcast_sequences`` change no score: so many of the commonest go to every task, and the others are
-    fetched by a join.
+    fetched through a shuffle.
     """
 
     max_depth: int = 3
@@ -66,6 +69,7 @@ class Lexicon:
     """The end token and then the commonest words by falling count. The first ``rare_symbol`` are symbols.
 
     ``other_symbols`` is the number of frequent words beyond the lexicon. Their symbols follow the rare one.
+    ``hashes`` are those of the words in rising order, and ``hashed_places`` says whose they are.
     """
 
     words: pa.Array = field(repr=False)
@@ -74,6 +78,8 @@ class Lexicon:
     other_symbols: int
     train_tokens: int
     distinct_tokens: int
+    hashes: np.ndarray = field(repr=False)
+    hashed_places: np.ndarray = field(repr=False)
 
     def probabilities(self, counts: np.ndarray) -> np.ndarray:
         """The unigram probabilities of tokens with these counts."""
@@ -81,9 +87,21 @@ class Lexicon:
 
     def look_up(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """Each token's place in the lexicon, or the lexicon's length; and the bounds of each text's tokens."""
-        places = pc.index_in(words.values, self.words).fill_null(len(self.words)).to_numpy()
+        encoded = words.values.dictionary_encode()
+        places = self._places(encoded.dictionary).take(encoded.indices.to_numpy())
         return np.insert(places, np.cumsum(words.counts), END), arrays.bounds_of(words.counts + 1)
 
+    def _places(self, words: pa.Array) -> np.ndarray:
+        """Find words by their hashes, since ``index_in`` would go through the whole lexicon for every batch."""
+        hashes, order = _sorted_hashes(words)
+        found = arrays.find_sorted(self.hashes, hashes)
+        places, hit = np.full(len(words), len(self.words), np.int32), order[found >= 0]
+        places[hit] = self.hashed_places[found[found >= 0]]
+        mistaken = hit[pc.not_equal(self.words.take(places[hit]), words.take(hit)).to_numpy(zero_copy_only=False)]
+        if len(mistaken):
+            places[mistaken] = pc.index_in(words.take(mistaken), self.words).fill_null(len(self.words)).to_numpy()
+        return places
+
     def root(self, counts: DataFrame) -> DataFrame:
         """Add the ``probability`` of each counted symbol. The rare one has the pseudo-counts of all its words."""
         rare_words = self.distinct_tokens - self.rare_symbol - self.other_symbols
@@ -138,10 +156,11 @@ class LanguageModel:
         shared = ship(docs.sparkSession, self.common_weights)
 
         def add_gains(batch: pa.RecordBatch) -> pa.RecordBatch:
-            gains, others = shared.value.gains(*arrays.unpack(batch["symbols"], np.int32))
-            return batch.drop_columns("symbols").append_column("gain", pa.array(gains)).append_column("others", others)
+            gains, parcels = shared.value.gains(*arrays.unpack(batch["symbols"], np.int32))
+            rest = batch.drop_columns("symbols")
+            return rest.append_column("gain", pa.array(gains)).append_column("parcels", parcels)
 
-        schema = f"{_BASE_SCORES}, gain double, others array<binary>"
+        schema = f"{_BASE_SCORES}, gain double, parcels array<struct<{PARCEL}>>"
         with temporary_shuffles(docs.sparkSession), temporary_tables(docs.sparkSession) as store:
             scored = _map_encoded(docs, self.lexicon, self.other_words, add_gains, schema, store)
             # Storing the table fixes the row numbers, whatever tasks are repeated later.
@@ -152,12 +171,7 @@ class LanguageModel:
             .groupBy("row")
             .agg(F.count("*").alias("found"), F.sum(F.log10(F.col("count") / _PSEUDO_COUNT + 1)).alias("raised"))
         )
-        other_gains = (
-            partial.select("row", F.explode("others").alias("sequence"))
-            .join(self.other_sequences, "sequence")
-            .groupBy("row")
-            .agg(F.sum("weight").alias("other_gain"))
-        )
+        other_gains = self.common_weights.other_gains(partial, self.other_sequences)
         base_score = F.col("base_score") + F.zeroifnull("raised")
         return partial.join(corrections, "row", "left").join(other_gains, "row", "left").select(
             "doc_id",
@@ -180,10 +194,19 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": [_END_WORD], "count": [len(batch)]})
 
 
+def _sorted_hashes(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of words, none of them empty, in rising order; and the place of each one's word."""
+    parts = (Words(part, np.array([len(part)])).hashes() for part in arrays.text_slices(words, _SLICE_BYTES // 8))
+    hashes = np.concatenate([np.empty(0, np.uint64), *parts])
+    order = np.argsort(hashes).astype(np.int32)
+    return hashes[order], order
+
+
 def _count_classes(counted: DataFrame) -> list[Row]:
-    """The ``entries`` and their ``tokens`` in each class of counts (1, 2 to 3, 4 to 7, ...), rarest first."""
-    classes = counted.groupBy(F.length(F.bin("count")).alias("bits"))
-    return sorted(classes.agg(F.count("*").alias("entries"), F.sum("count").alias("tokens")).collect())
+    """The ``largest`` count, the ``entries`` and their ``tokens`` in each class of similar counts, rarest first."""
+    classes = counted.groupBy(F.length(F.bin("count")), F.least("count", F.lit(_EXACT_CLASSES)))
+    sums = classes.agg(F.max("count").alias("largest"), F.count("*").alias("entries"), F.sum("count").alias("tokens"))
+    return sorted(sums.select("largest", "entries", "tokens").collect())
 
 
 def _least_broadcast_count(classes: list[Row], limit: int) -> int:
@@ -191,7 +214,7 @@ def _least_broadcast_count(classes: list[Row], limit: int) -> int:
     least, remaining = 1, sum(row.entries for row in classes)
     for row in classes:
         if remaining > limit:
-            least, remaining = 1 << row.bits, remaining - row.entries
+            least, remaining = row.largest + 1, remaining - row.entries
     return least
 
 
@@ -210,7 +233,9 @@ def _split_vocabulary(vocabulary: DataFrame, options: TreeOptions) -> tuple[Lexi
 
     others, is_frequent = vocabulary.where(~is_common), F.col("count") >= options.min_count
     numbered, other_symbols = _number_words(others.where(is_frequent), rare_symbol + 1)
-    lexicon = Lexicon(common["word"].combine_chunks(), counts, rare_symbol, other_symbols, tokens, distinct)
+    words = common["word"].combine_chunks()
+    hashes, order = _sorted_hashes(words[1:])
+    lexicon = Lexicon(words, counts, rare_symbol, other_symbols, tokens, distinct, hashes, order + 1)
     return lexicon, numbered.unionByName(others.where(~is_frequent), allowMissingColumns=True)
 
 
@@ -254,9 +279,13 @@ def _map_encoded(
         return texts.mapInArrow(encode_and_finish, schema)
     encoded = texts.mapInArrow(encode, f"{_BASE_SCORES}, rare_places array<long>, symbols binary")
     encoded = store(encoded.withColumn("row", F.monotonically_increasing_id()), "encoded")
+    frequent = other_words.where(F.col("symbol").isNotNull())
+    # While the lexicon has room, only very long words are frequent and yet beyond it.
+    shortest = frequent.agg(F.min(F.octet_length("word"))).first()[0]
     fetched = (
         encoded.select("row", F.inline(F.arrays_zip("rare_words", "rare_places")).alias("word", "place"))
-        .join(other_words.where(F.col("symbol").isNotNull()), "word")
+        .where(F.octet_length("word") >= shortest)
+        .join(frequent, "word")
         .groupBy("row")
         .agg(F.collect_list(F.struct("place", "symbol")).alias("fetched"))
     )

@@ -6,12 +6,13 @@ is closed by ``END``; that symbol is also the context in which the next text beg
 
 Every retained context multiplies the probability that its suffix gives to the next symbol by some factor. In
 logarithms, a text's gain over the root is therefore a sum of one *weight* for each sequence that occurs in it,
-and any part of that sum can be fetched by a join.
+and any part of that sum can be taken where its weights lie.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,16 +21,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.llm import arrays
+from tillcast.llm.sequences import PARCEL, Index, from_parcels, hashes_of, tally, to_parcels
 from tillcast.operators.reshape import union_all
 from tillcast.session import wide_task_count
 from tillcast.sources.workspace import Store, materialize
 
 END = 0
 
-_BEFORE_TEXT = -1
+_BEFORE_TEXT, _PADDING = -1, -2
 _SYMBOL_BYTES = 4
 _SLICE_BYTES = 2 << 20
 _TOKENS_PER_SHARD = 500_000
+_WEIGHTS_PER_SHARD = 500_000
+_ENTRIES_PER_SEARCH = 200_000
 _SHARDING_SYMBOLS = 3
 _MAX_FILTER_BITS = 28
 
@@ -87,44 +91,131 @@ class SuffixTree:
 
 
 class Weights:
-    """The ``common`` weights themselves, and a bit filter that lets all the ``other`` sequences through."""
+    """The ``common`` weights themselves, and a bit filter that lets all the ``other`` sequences through.
+
+    The other weights are divided into ``shards`` of bounded size, to which texts send their sequences in parcels.
+    """
 
     def __init__(self, common: DataFrame, other: DataFrame, longest: int) -> None:
-        table = common.select("sequence", "weight").toArrow()
-        self._levels = []
-        for length in range(1, longest + 1):
-            level = table.filter(pc.equal(pc.binary_length(table["sequence"]), length * _SYMBOL_BYTES))
-            self._levels.append((level["sequence"].combine_chunks(), np.append(level["weight"].to_numpy(), 0)))
-        self._bits = bits = min(other.count().bit_length() + 6, _MAX_FILTER_BITS)
+        self._levels = [Index(*level) for level in _by_length(common.select("sequence", "weight").toArrow(), longest)]
+        other_count, cores = other.count(), other.sparkSession.sparkContext.defaultParallelism
+        self.shards = cores * math.ceil(max(other_count, 1) / cores / _WEIGHTS_PER_SHARD)
+        self._bits = bits = min(other_count.bit_length() + 6, _MAX_FILTER_BITS)
 
         def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for length in range(1, longest + 1):
-                    keys = batch[0].filter(pc.equal(pc.binary_length(batch[0]), length * _SYMBOL_BYTES))
-                    cells, marks = _filter_bits(_rows(keys, length), bits)
-                    yield pa.record_batch({"cell": cells, "marks": marks})
+                for sequences, _ in _by_length(batch, longest):
+                    cells, marks = _filter_bits(hashes_of(sequences), bits)
+                    yield pa.record_batch({"cell": cells.astype(np.int32), "marks": marks})
 
-        marked = other.select("sequence").mapInArrow(mark, "cell int, marks long")
+        marked = other.select("sequence", "weight").mapInArrow(mark, "cell int, marks long")
         marked = marked.groupBy("cell").agg(F.bit_or("marks").alias("marks")).toArrow()
         self._filter = np.zeros(1 << (bits - 6), np.int64)
         self._filter[marked["cell"].to_numpy()] = marked["marks"].to_numpy()
 
     def gains(self, symbols: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, pa.Array]:
-        """For each text, the sum of its common weights, and the list of its sequences that may have another."""
-        windows, gains = _windows(symbols, len(self._levels)), np.zeros(len(symbols))
-        places, others = [], []
-        for length, (known, weights) in enumerate(self._levels, 1):
-            sequences = windows[:, -length:]
-            keys = _keys(sequences)
-            found = pc.index_in(keys, known).fill_null(-1).to_numpy()
-            gains += weights[found]
-            cells, marks = _filter_bits(sequences, self._bits)
-            places.append(np.flatnonzero((found < 0) & (self._filter[cells] & marks != 0)))
-            others.append(keys.take(places[-1]))
-        places = np.concatenate(places)
-        order = np.argsort(places, kind="stable")
-        sizes = np.diff(np.searchsorted(places[order], bounds))
-        return np.add.reduceat(gains, bounds[:-1]), arrays.lists(pa.concat_arrays(others).take(order), sizes)
+        """For each text, the sum of its common weights, and a list of parcels for ``other_gains``.
+
+        The parcels hold the sequences that may have another weight, each with the number of its text. The first
+        text carries those of all.
+        """
+        longest, places = len(self._levels), np.arange(len(symbols))
+        windows, texts = _windows(symbols, longest), arrays.owners(np.diff(bounds))
+        gains, asked = np.zeros(len(bounds) - 1), []
+        for length, index in enumerate(self._levels, 1):
+            sequences = windows[-length:].take(places, axis=1)
+            hashes, owners = hashes_of(sequences), texts.take(places)
+            found = index.find(sequences, hashes)
+            gains += np.bincount(owners, index.weights.take(found), len(gains))
+            may_count, missed = found >= 0, np.flatnonzero(found < 0)
+            cells, marks = _filter_bits(hashes.take(missed), self._bits)
+            others = missed.compress(self._filter.take(cells) & marks != 0)
+            asked.append(np.vstack([_padded(sequences.take(others, axis=1), longest), owners[others].astype("<i4")]))
+            # From pairs on, a sequence has a weight only if its suffix has one.
+            if length > 1:
+                may_count[others] = True
+                places = places.compress(may_count)
+        entries = np.hstack(asked)
+        parcels, sizes = to_parcels(entries, entries[:longest], self.shards), np.zeros(len(gains), np.int64)
+        sizes[0] = len(parcels)
+        return gains, arrays.lists(parcels.to_struct_array(), sizes)
+
+    def other_gains(self, texts: DataFrame, other: DataFrame) -> DataFrame:
+        """``row`` and ``other_gain``, the sum of the ``other`` weights, of the texts that have any.
+
+        ``texts`` has the ``parcels`` of ``gains``, and a ``row`` that counts up through the texts of each call.
+        A task holds the weights of one shard at a time, and the parcels for it stream past.
+        """
+        longest, shards = len(self._levels), self.shards
+
+        def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                levels, weights = zip(*_by_length(batch, longest), strict=True)
+                sequences = np.hstack([_padded(level, longest) for level in levels])
+                halves = np.concatenate(weights).view("<i4").reshape(-1, 2).T
+                yield to_parcels(np.vstack([sequences, halves]), sequences, shards)
+
+        def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for _, shard in groupby(_stretches(batches), lambda parcels: parcels["shard"][0].as_py()):
+                yield from _answer_shard(shard, longest)
+
+        known = other.select("sequence", "weight").mapInArrow(deal, PARCEL)
+        both = texts.select("row", F.inline("parcels")).unionByName(known, allowMissingColumns=True)
+        in_order = both.repartitionById(shards, "shard").sortWithinPartitions("shard", F.asc_nulls_first("row"))
+        answers = in_order.mapInArrow(answer, "row long, texts array<int>, gains array<double>")
+        return answers.groupBy("row").applyInArrow(_add_answers, "row long, other_gain double")
+
+
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sorted parcels in bounded stretches, each for one shard and with either weights or questions."""
+    for batch in filter(len, batches):
+        kinds = batch["shard"].to_numpy(), batch["row"].is_null().to_numpy(zero_copy_only=False)
+        cuts = [start for start, _ in arrays.even_cuts(batch["size"].to_numpy(), _ENTRIES_PER_SEARCH)]
+        starts = np.union1d(np.flatnonzero(arrays.run_starts(*kinds)), cuts).tolist()
+        yield from (batch[start:end] for start, end in pairwise([*starts, len(batch)]))
+
+
+def _answer_shard(stretches: Iterator[pa.RecordBatch], longest: int) -> Iterator[pa.RecordBatch]:
+    """For each parcel with a ``row``, its texts' sums of the weights, which came before in parcels without one."""
+    known, index = [np.empty((longest + 2, 0), "<i4")], None
+    for parcels in stretches:
+        if parcels["row"].null_count:
+            known.append(from_parcels(parcels, longest + 2))
+            continue
+        if index is None:
+            entries, known = np.hstack(known), []
+            index = Index(entries[:longest], entries[longest:].T.flatten().view(np.float64))
+        entries = from_parcels(parcels, longest + 1)
+        weights = index.weights.take(index.find(entries[:longest], hashes_of(entries[:longest])))
+        bounds = arrays.bounds_of(parcels["size"].to_numpy())
+        texts, gains = [], []
+        for start, end in pairwise(bounds):
+            sums = np.bincount(entries[longest, start:end], weights[start:end])
+            texts.append(np.flatnonzero(sums).astype(np.int32))
+            gains.append(sums[texts[-1]])
+        sizes = np.array([*map(len, texts)])
+        texts, gains = (arrays.lists(np.concatenate(parts), sizes) for parts in (texts, gains))
+        yield pa.record_batch({"row": parcels["row"], "texts": texts, "gains": gains})
+
+
+def _add_answers(answers: pa.Table) -> pa.Table:
+    texts, gains = (pc.list_flatten(answers[name]).to_numpy() for name in ("texts", "gains"))
+    sums = np.bincount(texts, gains).astype(np.float64)
+    used = np.flatnonzero(sums)
+    return pa.table({"row": answers["row"][0].as_py() + used, "other_gain": sums[used]})
+
+
+def _by_length(weights: pa.Table | pa.RecordBatch, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The sequences of each length, and their weights."""
+    table = pa.table(weights)
+    for length in range(1, longest + 1):
+        level = table.filter(pc.equal(pc.binary_length(table["sequence"]), length * _SYMBOL_BYTES))
+        symbols = arrays.unpack(level["sequence"].combine_chunks(), "<i4")[0]
+        yield symbols.reshape(-1, length).T, level["weight"].to_numpy()
+
+
+def _padded(sequences: np.ndarray, longest: int) -> np.ndarray:
+    return np.vstack([np.full((longest - len(sequences), sequences.shape[1]), _PADDING, "<i4"), sequences])
 
 
 def sequence_of(symbol: int) -> bytes:
@@ -138,7 +229,7 @@ def count_symbols(texts: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.batch_slices(batches, 8 * _SLICE_BYTES, "symbols"):
             symbols, counts = np.unique(arrays.unpack(batch["symbols"], np.int32)[0], return_counts=True)
-            yield pa.record_batch({"sequence": _keys(symbols[:, None]), "count": counts})
+            yield pa.record_batch({"sequence": _keys(symbols[None]), "count": counts})
 
     counted = texts.mapInArrow(count, "sequence binary, count long")
     return counted.groupBy("sequence").agg(F.sum("count").alias("count"))
@@ -167,33 +258,21 @@ def _count_together(texts: DataFrame, tokens: int, lengths: range, min_count: in
     """
     shards = max(texts.sparkSession.sparkContext.defaultParallelism, tokens // _TOKENS_PER_SHARD)
     tasks, longest = min(shards, wide_task_count(texts.sparkSession)), lengths[-1]
-    entry_bytes = (longest + 1) * _SYMBOL_BYTES
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.batch_slices(batches, _SLICE_BYTES, "symbols"):
-            counted = pc.value_counts(_keys(_windows(arrays.unpack(batch["symbols"], np.int32)[0], longest)))
-            sequences, counts = _rows(counted.field("values"), longest), counted.field("counts").to_numpy()
-            targets = (_hashes(sequences[:, -_SHARDING_SYMBOLS:]) % shards).astype(np.min_scalar_type(shards))
-            order, (used, sizes) = np.argsort(targets, kind="stable"), np.unique(targets, return_counts=True)
-            entries = np.column_stack([sequences, counts.astype("<i4")])[order].view(np.uint8)
-            # Bytes of equal significance compress far better side by side.
-            parts = np.split(entries, np.cumsum(sizes)[:-1])
-            packed = [pa.compress(part.T.tobytes(), "zstd", asbytes=True) for part in parts]
-            yield pa.record_batch({"shard": used.astype(np.int32), "size": sizes, "entries": packed})
+            sequences, counts = tally(_windows(arrays.unpack(batch["symbols"], np.int32)[0], longest))
+            yield to_parcels(np.vstack([sequences, counts.astype("<i4")]), sequences[-_SHARDING_SYMBOLS:], shards)
 
     def add_up(shard: pa.Table) -> pa.Table:
-        parts = zip(shard["entries"].to_pylist(), shard["size"].to_pylist())
-        planes = (np.frombuffer(pa.decompress(data, size * entry_bytes, "zstd"), np.uint8) for data, size in parts)
-        entries = np.ascontiguousarray(np.hstack([part.reshape(entry_bytes, -1) for part in planes]).T).view("<i4")
-        frequent = []
+        entries, frequent = from_parcels(shard, longest + 1), []
         for length in lengths:
-            keys = _keys(entries[:, longest - length : longest]).dictionary_encode()
-            totals = np.bincount(keys.indices.to_numpy(), entries[:, longest]).astype(np.int64)
-            stays = (totals >= min_count) & (_rows(keys.dictionary, length)[:, 0] != _BEFORE_TEXT)
-            frequent.append(pa.table({"sequence": keys.dictionary, "count": totals}).filter(stays))
+            sequences, totals = tally(entries[longest - length : longest], entries[longest])
+            stays = np.flatnonzero((totals >= min_count) & (sequences[0] != _BEFORE_TEXT))
+            frequent.append(pa.table({"sequence": _keys(sequences.take(stays, axis=1)), "count": totals[stays]}))
         return pa.concat_tables(frequent)
 
-    partial = texts.mapInArrow(count, "shard int, size long, entries binary").repartitionById(tasks, "shard")
+    partial = texts.mapInArrow(count, PARCEL).repartitionById(tasks, "shard")
     return partial.groupBy("shard").applyInArrow(add_up, "sequence binary, count long")
 
 
@@ -235,30 +314,19 @@ def _suffix(column: str) -> Column:
 
 
 def _windows(symbols: np.ndarray, length: int) -> np.ndarray:
-    """One row per position, with the ``length`` symbols that end there."""
+    """One column per position, with the ``length`` symbols that end there."""
     columns = [symbols, np.roll(symbols, 1)][:length]
     while len(columns) < length:
         columns.append(np.where(columns[-1] > END, np.roll(columns[-1], 1), _BEFORE_TEXT))
-    return np.column_stack(columns[::-1])
+    return np.stack(columns[::-1])
 
 
 def _keys(sequences: np.ndarray) -> pa.Array:
-    return arrays.pack(np.ascontiguousarray(sequences, "<i4").ravel(), np.arange(len(sequences) + 1) * len(sequences.T))
-
-
-def _rows(keys: pa.Array, length: int) -> np.ndarray:
-    return arrays.unpack(keys, "<i4")[0].reshape(-1, length)
-
-
-def _hashes(sequences: np.ndarray) -> np.ndarray:
-    hashes = np.zeros(len(sequences), np.uint64)
-    for column in sequences.T:
-        hashes += column.astype(np.uint64) + 1
-        hashes *= arrays.GOLDEN
-    return arrays.mix(hashes)
+    length, size = sequences.shape
+    return arrays.pack(np.ascontiguousarray(sequences.T, "<i4").ravel(), np.arange(size + 1) * length)
 
 
-def _filter_bits(sequences: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each sequence's 64-bit cell in a filter of ``2 ** bits`` bits, and its mark in that cell."""
-    slots = (_hashes(sequences) >> (64 - bits)).view(np.int64)
-    return (slots >> 6).astype(np.int32), 1 << (slots & 63)
+def _filter_bits(hashes: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each hash's 64-bit cell in a filter of ``2 ** bits`` bits, and its mark in that cell."""
+    slots = (hashes >> (64 - bits)).view(np.int64)
+    return slots >> 6, 1 << (slots & 63)
