@@ -268,6 +268,18 @@ def test_a_fold_is_fitted_on_few_large_blocks_however_its_rows_are_partitioned(s
     assert sorted(layouts) == [[[282]], [[562]]]
 
 
+def test_passes_read_cached_blocks_that_need_no_decoding(sets, monkeypatch):
+    levels, sum_histograms = [], fitting._sum_histograms
+
+    def recording(blocks, *arguments, **options):
+        levels.append(blocks.getStorageLevel())
+        return sum_histograms(blocks, *arguments, **options)
+
+    monkeypatch.setattr(fitting, "_sum_histograms", recording)
+    Forecaster.train(sets.train, INPUTS, replace(SMALL_PRESET, trees=2))
+    assert levels and all(level.deserialized and level.useMemory and level.useDisk for level in levels)
+
+
 def test_the_better_preset_is_chosen_recorded_and_reloaded(spark, sets, model, tmp_path):
     stump = replace(SMALL_PRESET, trees=1, max_depth=1)
     comparison = compare_presets(sets, INPUTS, {"stump": stump, "first": SMALL_PRESET, "tied": SMALL_PRESET})
