@@ -2,6 +2,7 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -21,7 +22,7 @@ from tillcast.operators.rollups import add_traffic, build_training_table, daily_
 from tillcast.operators.series import STORE_PRODUCTS
 from tillcast.operators.windows import add_lags
 from tillcast.sources.folders import _spread_over_tasks, write_folders
-from tillcast.sources.tables import SALES_MEASURES, read_tables
+from tillcast.sources.tables import SALES_MEASURES, read_tables, write_table
 from tillcast.sources.workspace import materialize
 from tillcast.streaming.arrivals import replay
 from tillcast.streaming.refresh import TrainingTableRefresh
@@ -274,3 +275,14 @@ def test_sales_without_promotions_become_store_days_in_one_shuffle(spark, odd_ch
     table = build_training_table(sales, traffic=traffic)
     assert steps_after_scan(table).count("Exchange") == 1
     assert_same_rows(table, build_training_table(sales, promotions.limit(0), traffic))
+
+
+@pytest.mark.parametrize("write", [write_folders, write_table])
+@pytest.mark.parametrize(("chosen", "codec"), [(None, "ZSTD"), ("snappy", "SNAPPY")])
+def test_kept_tables_are_packed_with_zstd_unless_the_session_names_a_codec(spark, tmp_path, write, chosen, codec):
+    own = spark.newSession()
+    if chosen:
+        own.conf.set("spark.sql.parquet.compression.codec", chosen)
+    write(own.range(1, numPartitions=1).withColumn("date", F.lit(day(0))), f"{tmp_path}/table")
+    files = tmp_path.rglob("*.parquet")
+    assert [pq.read_metadata(path).row_group(0).column(0).compression for path in files] == [codec]

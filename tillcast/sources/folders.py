@@ -13,6 +13,7 @@ from pyspark.sql.types import IntegerType, IntegralType, StringType, StructField
 from tillcast.functions.dates import iso_week_year, week_start
 from tillcast.operators.reshape import small_table
 from tillcast.sources import filesystem
+from tillcast.sources.tables import compression
 
 # A folder is split into several files above the first size if cores are idle, and always above the second.
 # A task sorts its rows by folder, and the second size lets it do so in memory.
@@ -73,7 +74,8 @@ def write_folders(df: DataFrame, root: str, layout: Layout = DAILY, date_col: st
     filesystem.make_folder(df.sparkSession, root)
     date = F.col(date_col)
     rows = _spread_over_tasks(df.where(date.isNotNull()), layout.period(date)).withColumns(layout.columns(date))
-    rows.write.option("partitionOverwriteMode", "dynamic").parquet(root, "overwrite", layout.levels)
+    writer = rows.write.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(root, "overwrite", layout.levels, compression(df.sparkSession))
 
 
 def _spread_over_tasks(df: DataFrame, period: Column) -> DataFrame:

@@ -125,6 +125,11 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def compression(spark: SparkSession) -> str:
+    """The codec for tables that are kept: the session's if it names one, else zstd, which packs tighter than Snappy."""
+    return spark.conf.get("spark.sql.parquet.compression.codec", None) or "zstd"
+
+
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store ``df`` as one table in place of its previous version, and return it read back.
 
@@ -134,7 +139,7 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> D
     spark, (parent, name) = df.sparkSession, posixpath.split(path.rstrip("/"))
     version = f"{name}-{datetime.datetime.now(datetime.UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     staged, replaced = posixpath.join(parent, f"_staged-{version}"), posixpath.join(parent, "_replaced", version)
-    df.write.parquet(staged, partitionBy=list(partition_by))
+    df.write.parquet(staged, partitionBy=list(partition_by), compression=compression(spark))
     has_previous = filesystem.exists(spark, path)
     if has_previous:
         filesystem.rename(spark, path, replaced)
