@@ -286,3 +286,10 @@ def test_kept_tables_are_packed_with_zstd_unless_the_session_names_a_codec(spark
     write(own.range(1, numPartitions=1).withColumn("date", F.lit(day(0))), f"{tmp_path}/table")
     files = tmp_path.rglob("*.parquet")
     assert [pq.read_metadata(path).row_group(0).column(0).compression for path in files] == [codec]
+
+
+def test_a_task_that_holds_product_days_several_times_gets_so_much_fewer_sales(spark, monkeypatch):
+    keys = "DATE '2024-01-01' AS date", "'A' AS store_id", "md5(string(id)) AS product_id", "'toys' AS category"
+    sales = materialize(spark.range(20_000).selectExpr(*keys, *[f"1 AS {name}" for name in SALES_MEASURES]), "sales")
+    monkeypatch.setattr(session, "_STORED_BYTES_PER_TASK", 64_000)
+    assert largest_share(roll_up_product_days(sales)) < largest_share(session.spread_by(sales, "product_id")) / 3

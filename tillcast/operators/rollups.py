@@ -19,6 +19,9 @@ PRODUCT_DAY = ("date", "store_id", "product_id", "category")
 STORE_DAY = ("date", "store_id")
 OFFER_DAY = ("date", "product_id")
 
+# One task holds its product-days in a partial and a final sum, a sort for the offers and a sum by store-day.
+_PRODUCT_DAY_COPIES = 4
+
 
 def daily_revenue(sales: DataFrame, series: Series) -> DataFrame:
     """Revenue per series and day as ``sales``; null where no row of the day has any."""
@@ -44,7 +47,7 @@ def roll_up_product_days(sales: DataFrame, partition_cols: Sequence[str] = OFFER
     """
     return (
         drop_missing_keys(sales, PRODUCT_DAY)
-        .transform(spread_by, *partition_cols)
+        .transform(spread_by, *partition_cols, copies=_PRODUCT_DAY_COPIES)
         .groupBy(*PRODUCT_DAY)
         .agg(
             total("quantity_sold").alias("quantity_sold"),

@@ -56,8 +56,8 @@ def wide_task_count(spark: SparkSession) -> int:
     return cores if is_local(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def holding_task_count(df: DataFrame) -> int:
-    """Tasks for a stage that holds the rows of ``df`` in memory: more than the session's if its files are large."""
+def holding_task_count(df: DataFrame, copies: int = 1) -> int:
+    """Tasks for a stage that holds ``copies`` of ``df`` in memory: more than the session's if its files are large."""
     least = wide_task_count(df.sparkSession)
     if df.isStreaming:
         return least
@@ -65,15 +65,16 @@ def holding_task_count(df: DataFrame) -> int:
     # Only the sizes of files are measured. Those of cached or checkpointed joins are guesses, and can be vast.
     tables = [leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName() == "LogicalRelation"]
     files = [table.relation() for table in tables if table.relation().getClass().getSimpleName() == "HadoopFsRelation"]
-    return max(least, math.ceil(sum(source.sizeInBytes() for source in files) / _STORED_BYTES_PER_TASK))
+    return max(least, math.ceil(copies * sum(source.sizeInBytes() for source in files) / _STORED_BYTES_PER_TASK))
 
 
-def spread_by(df: DataFrame, *keys: Column | str) -> DataFrame:
+def spread_by(df: DataFrame, *keys: Column | str, copies: int = 1) -> DataFrame:
     """Shuffle rows by some keys of a grouping in which nearly every row is a group of its own.
 
     Spark would first group within each input split. That saves nothing here, yet holds the whole split in memory.
+    ``copies`` is the number of hash tables and sorts that hold the rows at once, until their next shuffle.
     """
-    return df.repartition(holding_task_count(df), *keys)
+    return df.repartition(holding_task_count(df, copies), *keys)
 
 
 def side_by_side(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
