@@ -9,9 +9,9 @@ from functools import cache
 import pyarrow as pa
 import pytest
 
-from tests.frames import configured, physical_plan, stored_files
+from tests.frames import configured, physical_plan, recorded_plans, stored_files
 from tests.llm.corpus import ODD_ROWS, SCATTERED, documents, in_order, rows_of, words_of
-from tillcast.llm import jobs
+from tillcast.llm import jobs, language_model
 from tillcast.llm.arrays import Words
 from tillcast.llm.language_model import LanguageModel, TreeOptions
 
@@ -163,3 +163,30 @@ def test_the_lexicon_takes_all_frequent_words_that_fit_and_trusts_no_hash(spark)
     assert (lexicon.words.to_pylist(), lexicon.other_symbols) == ([END, "a", "b"], 0)
     misled = replace(lexicon, hashed_places=lexicon.hashed_places[::-1])
     assert misled.look_up(Words.split(pa.array(["b a c"])))[0].tolist() == [2, 1, 3, 0]
+
+
+def test_symbols_beyond_the_lexicon_come_to_texts_that_are_not_shuffled(spark):
+    docs = documents(spark, [(n, phrases(n)) for n in range(100)])
+    model = LanguageModel.fit(docs, replace(OPTIONS, max_depth=1, broadcast_words=0))
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), recorded_plans(spark) as plans:
+        scores = model.score(docs)
+    above_texts = plans[-1].partition("FileScan")[0]
+    assert "Join" in above_texts and "Exchange" not in above_texts
+    assert len(scores.collect()) == 100
+    assert all(table.isTemporary for table in spark.catalog.listTables())
+
+
+def test_long_texts_reach_a_worker_a_few_megabytes_at_a_time(spark, monkeypatch):
+    count_words, too_large = language_model._count_words, spark.sparkContext.accumulator(0)
+
+    def watching(batches):
+        for batch in batches:
+            too_large.add(int(batch.nbytes > 5 << 20))
+            yield from count_words([batch])
+
+    monkeypatch.setattr(language_model, "_count_words", watching)
+    docs = spark.range(600, numPartitions=1).selectExpr("id AS doc_id", "repeat(rpad('a', 50), 400) AS text")
+    before = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    assert LanguageModel.fit(docs, replace(OPTIONS, max_depth=1)).lexicon.train_tokens == 600 * 401
+    assert too_large.value == 0
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == before

@@ -13,13 +13,15 @@ What is frequent does not depend on the size of the corpus, so the tree grows wi
 The commonest words and sequences are broadcast. Other words are fetched by joins, other sequences from shards.
 """
 
+import gc
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.llm import arrays
@@ -28,13 +30,17 @@ from tillcast.llm.documents import ids_and_texts
 from tillcast.llm.sequences import PARCEL
 from tillcast.llm.shipping import ship
 from tillcast.llm.suffix_tree import END, SuffixTree, Weights, count_sequences, count_symbols, sequence_of
-from tillcast.sources.workspace import Store, materialize, temporary_shuffles, temporary_tables
+from tillcast.session import holding_task_count, option_set
+from tillcast.sources.workspace import Store, materialize, temporary_buckets, temporary_shuffles, temporary_tables
 
 # No word is empty, so this cannot be mistaken for one.
 _END_WORD = ""
 _PSEUDO_COUNT = 0.5
 _MAX_LEXICON_WORD_BYTES = 64
 _SLICE_BYTES = 4 << 20
+# Searching the tree takes some forty times the bytes of the symbols.
+_SEARCH_BYTES = 1 << 20
+_MAX_FROZEN_AT_START = 10_000
 # Most words and sequences have small counts, so each count below this one is a class of its own.
 _EXACT_CLASSES = 64
 # Spark's increasing ids hold the partition above so many bits, and the row's place in it below.
@@ -126,7 +132,7 @@ class LanguageModel:
     @classmethod
     def fit(cls, docs: DataFrame, options: TreeOptions = TreeOptions()) -> "LanguageModel":
         """Learn from all rows, repeated ones as often as they are given. A null text is an end token alone."""
-        with temporary_shuffles(docs.sparkSession), temporary_tables(docs.sparkSession) as store:
+        with _sparing(docs.sparkSession), temporary_tables(docs.sparkSession) as store:
             return cls._fit(docs, options, store)
 
     @classmethod
@@ -135,10 +141,9 @@ class LanguageModel:
         counted = texts.mapInArrow(_count_words, "word string, count long")
         vocabulary = materialize(counted.groupBy("word").agg(F.sum("count").alias("count")), "vocabulary")
         lexicon, other_words = _split_vocabulary(vocabulary, options)
-        with temporary_tables(docs.sparkSession) as briefly:
-            encoded = _map_encoded(docs, lexicon, other_words, _only_symbols, "symbols binary", briefly)
+        with _map_encoded(docs, lexicon, other_words, _only_symbols, "symbols binary") as encoded:
             symbols, tokens, longest = store(encoded, "symbols"), lexicon.train_tokens, options.max_depth + 1
-        root = materialize(lexicon.root(count_symbols(symbols)), "tree-root")
+        root = materialize(lexicon.root(count_symbols(_word_symbols(lexicon, other_words))), "tree-root")
         frequent = count_sequences(symbols, tokens, longest, options.min_count, store)
         tree = SuffixTree.grow(root, frequent, tokens, options.prior_weight, options.min_divergence, store)
 
@@ -161,8 +166,8 @@ class LanguageModel:
             return rest.append_column("gain", pa.array(gains)).append_column("parcels", parcels)
 
         schema = f"{_BASE_SCORES}, gain double, parcels array<struct<{PARCEL}>>"
-        with temporary_shuffles(docs.sparkSession), temporary_tables(docs.sparkSession) as store:
-            scored = _map_encoded(docs, self.lexicon, self.other_words, add_gains, schema, store)
+        scoring = _map_encoded(docs, self.lexicon, self.other_words, add_gains, schema)
+        with _sparing(docs.sparkSession), scoring as scored:
             # Storing the table fixes the row numbers, whatever tasks are repeated later.
             partial = materialize(scored.withColumn("row", F.monotonically_increasing_id()), "partial-scores")
         corrections = (
@@ -183,12 +188,29 @@ class LanguageModel:
         )
 
 
+@contextmanager
+def _sparing(spark: SparkSession) -> Iterator[None]:
+    """Drop shuffle files early, and send Python small batches: each lies in several copies outside the JVM's heap."""
+    with temporary_shuffles(spark), option_set(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(_SLICE_BYTES)):
+        yield
+
+
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Slices of texts. Arrow and NumPy cannot use each other's freed memory, so both hand it back at the end."""
+    # A worker collects garbage after every task, and need not search its libraries each time.
+    if gc.get_freeze_count() < _MAX_FROZEN_AT_START:
+        gc.freeze()
+    yield from arrays.batch_slices(batches, _SLICE_BYTES)
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _only_symbols(batch: pa.RecordBatch) -> pa.RecordBatch:
     return batch.select(["symbols"])
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in arrays.batch_slices(batches, _SLICE_BYTES):
+    for batch in _slices(batches):
         counted = pc.value_counts(Words.split(pc.ascii_lower(batch["text"])).values)
         yield pa.record_batch({"word": counted.field("values"), "count": counted.field("counts")})
         yield pa.record_batch({"word": [_END_WORD], "count": [len(batch)]})
@@ -249,64 +271,104 @@ def _number_words(words: DataFrame, first: int) -> tuple[DataFrame, int]:
     return stored.select("word", "count", symbol.cast("int").alias("symbol")), sum(sizes.values())
 
 
+def _word_symbols(lexicon: Lexicon, other_words: DataFrame) -> DataFrame:
+    """``symbol`` and ``count`` of every training word, which spares counting the symbols in the texts."""
+    spark, rare_symbol = other_words.sparkSession, lexicon.rare_symbol
+    counts = ship(spark, lexicon.counts)
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = batch["id"].to_numpy()
+            yield pa.record_batch({"symbol": np.minimum(places, rare_symbol), "count": counts.value[places]})
+
+    common = spark.range(len(lexicon.counts)).mapInArrow(look_up, "symbol long, count long")
+    return common.union(other_words.select(F.coalesce("symbol", F.lit(rare_symbol)), "count"))
+
+
+@contextmanager
 def _map_encoded(
     docs: DataFrame,
     lexicon: Lexicon,
     other_words: DataFrame,
     finish: Callable[[pa.RecordBatch], pa.RecordBatch],
     schema: str,
-    store: Store,
-) -> DataFrame:
-    """Apply ``finish`` to batches of the texts' base scores and their packed 32-bit ``symbols``."""
+) -> Iterator[DataFrame]:
+    """``finish`` applied to batches of the texts' base scores and packed 32-bit ``symbols``, to be read in the block.
+
+    Where symbols must be fetched, slices of texts wait in buckets, so that only their rare words are shuffled.
+    """
     shared, texts = ship(docs.sparkSession, lexicon), ids_and_texts(docs)
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_encode_locally(batch, shared.value) for batch in arrays.batch_slices(batches, _SLICE_BYTES))
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+        return (_encode_locally(batch, shared.value) for batch in _slices(batches))
+
+    def finish_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(finish, arrays.batch_slices(batches, _SEARCH_BYTES, "symbols"))
 
     def encode_and_finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (finish(batch.drop_columns("rare_places")) for batch in encode(batches))
+        return finish_all(batch for batch, _ in encode(batches))
+
+    def encode_and_pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_as_one_row(*encoded) for encoded in encode(batches))
 
     def fill_in_and_finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in arrays.batch_slices(batches, _SLICE_BYTES // 2, "symbols"):
-            symbols, bounds = arrays.unpack(batch["symbols"], np.int32)
-            symbols, fetched = symbols.copy(), batch["fetched"].flatten()
-            starts = np.repeat(bounds[:-1], pc.list_value_length(batch["fetched"]).fill_null(0).to_numpy())
-            symbols[starts + fetched.field("place").to_numpy()] = fetched.field("symbol").to_numpy()
-            rest = batch.drop_columns(["symbols", "fetched"])
-            yield finish(rest.append_column("symbols", arrays.pack(symbols, bounds)))
+        rows = (row for batch in batches for row in zip(batch["texts"], batch["fetched"], strict=True))
+        return finish_all(_filled_in(*row) for row in rows)
 
     if not lexicon.other_symbols:
-        return texts.mapInArrow(encode_and_finish, schema)
-    encoded = texts.mapInArrow(encode, f"{_BASE_SCORES}, rare_places array<long>, symbols binary")
-    encoded = store(encoded.withColumn("row", F.monotonically_increasing_id()), "encoded")
+        yield texts.mapInArrow(encode_and_finish, schema)
+        return
     frequent = other_words.where(F.col("symbol").isNotNull())
     # While the lexicon has room, only very long words are frequent and yet beyond it.
     shortest = frequent.agg(F.min(F.octet_length("word"))).first()[0]
-    fetched = (
-        encoded.select("row", F.inline(F.arrays_zip("rare_words", "rare_places")).alias("word", "place"))
-        .where(F.octet_length("word") >= shortest)
-        .join(frequent, "word")
-        .groupBy("row")
-        .agg(F.collect_list(F.struct("place", "symbol")).alias("fetched"))
-    )
-    joined = encoded.join(store(fetched, "fetched-symbols"), "row", "left")
-    return joined.drop("row", "rare_places").mapInArrow(fill_in_and_finish, schema)
-
-
-def _encode_locally(batch: pa.RecordBatch, lexicon: Lexicon) -> pa.RecordBatch:
-    """Score and encode texts as if the words beyond the lexicon were unknown, and list those with their places."""
+    packed = texts.mapInArrow(encode_and_pack, "texts binary, rare array<struct<word string, place long>>")
+    buckets = holding_task_count(texts)
+    with temporary_buckets(packed.withColumn("slice", F.monotonically_increasing_id()), "slice", buckets) as slices:
+        fetched = (
+            slices.select("slice", F.inline("rare"))
+            .where(F.octet_length("word") >= shortest)
+            .join(frequent, "word")
+            .repartition(buckets, "slice")
+            .groupBy("slice")
+            .agg(F.collect_list(F.struct("place", "symbol")).alias("fetched"))
+        )
+        joined = slices.join(fetched.hint("shuffle_hash"), "slice", "left")
+        yield joined.select("texts", "fetched").mapInArrow(fill_in_and_finish, schema)
+
+
+def _encode_locally(batch: pa.RecordBatch, lexicon: Lexicon) -> tuple[pa.RecordBatch, np.ndarray]:
+    """Texts scored and encoded as if the words beyond the lexicon were unknown; and their places among all symbols."""
     words = Words.split(pc.ascii_lower(batch["text"]))
     places, bounds = lexicon.look_up(words)
-    counts, is_rare, starts = np.append(lexicon.counts, 0), places == len(lexicon.words), bounds[:-1]
-    rare_counts = np.add.reduceat(is_rare, starts)
-    return pa.record_batch(
-        {
-            "doc_id": batch["doc_id"],
-            "n_tokens": np.diff(bounds),
-            "n_known": np.add.reduceat((counts > 0)[places], starts),
-            "base_score": np.add.reduceat(np.log10(lexicon.probabilities(counts))[places], starts),
-            "rare_words": arrays.lists(words.values.filter(is_rare[places != END]), rare_counts),
-            "rare_places": arrays.lists(np.flatnonzero(is_rare) - np.repeat(starts, rare_counts), rare_counts),
-            "symbols": arrays.pack(np.minimum(places, lexicon.rare_symbol), bounds),
-        }
-    )
+    is_rare, starts = places == len(lexicon.words), bounds[:-1]
+    counts = np.where(is_rare, 0, lexicon.counts.take(places, mode="clip"))
+    columns = {
+        "doc_id": batch["doc_id"],
+        "n_tokens": np.diff(bounds),
+        "n_known": np.add.reduceat(counts > 0, starts),
+        "base_score": np.add.reduceat(np.log10(lexicon.probabilities(counts)), starts),
+        "rare_words": arrays.lists(words.values.filter(is_rare[places != END]), np.add.reduceat(is_rare, starts)),
+        "symbols": arrays.pack(np.minimum(places, lexicon.rare_symbol), bounds),
+    }
+    return pa.record_batch(columns), np.flatnonzero(is_rare)
+
+
+def _as_one_row(encoded: pa.RecordBatch, rare_places: np.ndarray) -> pa.RecordBatch:
+    """A slice of encoded ``texts``, compressed, and its ``rare`` words with their places."""
+    packed, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(packed, encoded.schema, options=options) as writer:
+        writer.write_batch(encoded)
+    rare = pa.StructArray.from_arrays([encoded["rare_words"].flatten(), pa.array(rare_places)], ["word", "place"])
+    texts = [packed.getvalue().to_pybytes()]
+    return pa.record_batch({"texts": texts, "rare": arrays.lists(rare, np.array([len(rare)]))})
+
+
+def _filled_in(texts: pa.BinaryScalar, fetched: pa.ListScalar) -> pa.RecordBatch:
+    """The texts of ``_as_one_row`` with the ``fetched`` symbols in their places."""
+    encoded = pa.ipc.open_stream(texts.as_buffer(), options=pa.ipc.IpcReadOptions(use_threads=False)).read_next_batch()
+    if not fetched.is_valid:
+        return encoded
+    symbols, bounds = arrays.unpack(encoded["symbols"], np.int32)
+    symbols = symbols.copy()
+    symbols[fetched.values.field("place").to_numpy()] = fetched.values.field("symbol").to_numpy()
+    return encoded.drop_columns("symbols").append_column("symbols", arrays.pack(symbols, bounds))

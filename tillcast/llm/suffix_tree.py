@@ -223,16 +223,12 @@ def sequence_of(symbol: int) -> bytes:
     return symbol.to_bytes(_SYMBOL_BYTES, "little")
 
 
-def count_symbols(texts: DataFrame) -> DataFrame:
-    """``sequence`` and ``count`` of every symbol in the packed ``symbols`` of ``texts``."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in arrays.batch_slices(batches, 8 * _SLICE_BYTES, "symbols"):
-            symbols, counts = np.unique(arrays.unpack(batch["symbols"], np.int32)[0], return_counts=True)
-            yield pa.record_batch({"sequence": _keys(symbols[None]), "count": counts})
-
-    counted = texts.mapInArrow(count, "sequence binary, count long")
-    return counted.groupBy("sequence").agg(F.sum("count").alias("count"))
+def count_symbols(words: DataFrame) -> DataFrame:
+    """``sequence`` and ``count`` of every symbol that occurs, from the ``symbol`` and ``count`` of all ``words``."""
+    counted = words.where(F.col("count") > 0).groupBy("symbol").agg(F.sum("count").alias("count"))
+    big_endian = F.unhex(F.lpad(F.hex("symbol"), 2 * _SYMBOL_BYTES, "0"))
+    sequence = F.concat(*[F.substring(big_endian, place, 1) for place in range(_SYMBOL_BYTES, 0, -1)])
+    return counted.select(sequence.alias("sequence"), "count")
 
 
 def count_sequences(

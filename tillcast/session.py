@@ -96,3 +96,17 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         yield df
     finally:
         df.unpersist()
+
+
+@contextmanager
+def option_set(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Set a session option for the actions inside the block."""
+    before = spark.conf.get(key)
+    if before == value:
+        yield
+        return
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)

@@ -3,11 +3,11 @@
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillcast.session import is_local
+from tillcast.session import is_local, option_set
 from tillcast.sources import filesystem
 
 Store = Callable[[DataFrame, str], DataFrame]
@@ -60,17 +60,25 @@ def temporary_tables(spark: SparkSession) -> Iterator[Store]:
 
 
 @contextmanager
-def temporary_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Inside the block, Spark drops a query's shuffle files when it ends, and not at a later garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    if before == "true":
-        yield
-        return
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def temporary_buckets(df: DataFrame, key: str, buckets: int) -> Iterator[DataFrame]:
+    """``df`` stored until the end of the block, in such a way that a join on ``key`` does not shuffle it.
+
+    A task writes one file for each bucket that it has rows for, so this suits few and large rows.
+    """
+    spark, name = df.sparkSession, f"tillcast_buckets_{uuid.uuid4().hex}"
+    path = new_folder(spark, "buckets")
+    file_system, folder = filesystem.resolve(spark, path)
     try:
-        yield
+        df.write.bucketBy(buckets, key).saveAsTable(name, "parquet", path=file_system.makeQualified(folder).toString())
+        yield spark.table(name)
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        _discard(spark, [path])
+
+
+def temporary_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Inside the block, Spark drops a query's shuffle files when it ends, and not at a later garbage collection."""
+    return option_set(spark, _SHUFFLE_CLEANUP, "true")
 
 
 def discard_working_tables(spark: SparkSession) -> None:
