@@ -9,21 +9,23 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows
 from tests.frames import configured, physical_plan, recorded_plans, values
 from tests.made_up import day
-from tillcast import LongSeries, session
+from tillcast import DEFAULTS, LongSeries, session
 from tillcast.cli import JOBS
 from tillcast.operators import profile
 from tillcast.operators.joins import attach_summary
+from tillcast.operators.metrics import add_actuals
 from tillcast.operators.ordering import BLOCK, sort_into_blocks
 from tillcast.operators.outliers import iqr_outliers
 from tillcast.operators.profile import count_duplicates, profile_columns
 from tillcast.operators.quantiles import Distribution
 from tillcast.operators.retail import add_days_of_supply, add_promotion_uplift, expected_demand
 from tillcast.operators.rollups import add_traffic, build_training_table, daily_revenue, roll_up_product_days
-from tillcast.operators.series import STORE_PRODUCTS
+from tillcast.operators.series import STORE_PRODUCTS, STORES
 from tillcast.operators.windows import add_lags
 from tillcast.sources.folders import _spread_over_tasks, write_folders
 from tillcast.sources.tables import SALES_MEASURES, read_tables, write_table
 from tillcast.sources.workspace import materialize
+from tillcast.streaming import monitors
 from tillcast.streaming.arrivals import replay
 from tillcast.streaming.refresh import TrainingTableRefresh
 
@@ -293,3 +295,37 @@ def test_a_task_that_holds_product_days_several_times_gets_so_much_fewer_sales(s
     sales = materialize(spark.range(20_000).selectExpr(*keys, *[f"1 AS {name}" for name in SALES_MEASURES]), "sales")
     monkeypatch.setattr(session, "_STORED_BYTES_PER_TASK", 64_000)
     assert largest_share(roll_up_product_days(sales)) < largest_share(session.spread_by(sales, "product_id")) / 3
+
+
+@pytest.mark.parametrize("job", ["stream_performance_monitor", "regression_metrics"])
+def test_no_task_holds_all_actuals_or_all_forecasts_however_small_their_files(spark, small_chain, job):
+    with recorded_plans(spark) as plans:
+        JOBS[job](spark, small_chain).collect()
+    assert set(re.findall(r"(\w+Join) \[date#\d+, store_id#", "".join(plans))) == {"SortMergeJoin"}
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_the_forecasts_of_a_hot_store_day_meet_their_actual_in_several_tasks(crowded):
+    assert largest_share(add_actuals(crowded, daily_revenue(crowded, STORES))) < LARGEST_FAIR_SHARE
+
+
+def test_actuals_are_summed_in_more_tasks_as_the_ledger_grows(spark, tmp_path, monkeypatch):
+    summed = []
+
+    def record_and_add(forecasts, store_days):
+        summed.append(store_days)
+        return add_actuals(forecasts, store_days)
+
+    def largest_task(stores):
+        keys = "DATE '2024-01-01' AS date", "md5(string(id)) AS store_id"
+        sales = spark.range(stores).selectExpr(*keys, "1 AS revenue")
+        forecasts = sales.selectExpr("'a' AS model_name", "date", "store_id", "3 AS predicted_sales")
+        job = monitors.PerformanceMonitor(spark, f"{tmp_path}/{stores}", forecasts, DEFAULTS.monitoring.error_limits)
+        job.apply(sales, 0)
+        assert job.table().select("pair_count", "mae").collect() == [(stores, 2.0)]
+        assert steps_after_scan(summed[-1]) == ["Exchange", "HashAggregate", "HashAggregate"]
+        return stores * largest_share(summed[-1])
+
+    monkeypatch.setattr(monitors, "add_actuals", record_and_add)
+    monkeypatch.setattr(session, "_STORED_BYTES_PER_TASK", 128_000)
+    assert largest_task(80_000) < 1.5 * largest_task(20_000)

@@ -18,7 +18,7 @@ from tillcast.operators.missing import drop_missing_keys
 from tillcast.operators.reshape import melt_measures
 from tillcast.operators.rollups import STORE_DAY, daily_revenue
 from tillcast.operators.series import STORES
-from tillcast.session import cached
+from tillcast.session import cached, spread_by
 from tillcast.sources import filesystem
 from tillcast.sources.folders import WEEKLY, read_paths, write_folders
 from tillcast.streaming.state import Ledger, MaintainedTable
@@ -83,7 +83,9 @@ class PerformanceMonitor(MaintainedTable):
     def apply(self, sales: DataFrame, batch_id: int) -> None:
         partials = _with_week(daily_revenue(sales, STORES))
         ledger = Ledger.record(partials, batch_id, self.ledger_dir, "week_start")
-        actuals = ledger.touched_entries().groupBy(*STORE_DAY).agg(F.sum("sales").alias("sales"))
+        # One task holds its store-days in a partial and a final sum.
+        entries = spread_by(ledger.touched_entries(), *STORE_DAY, copies=2)
+        actuals = entries.groupBy(*STORE_DAY).agg(F.sum("sales").alias("sales"))
         pairs = add_actuals(ledger.on_touched_dates(_with_week(self.forecasts)), actuals)
         weeks = score_errors(pairs, "actual", "predicted_sales", ["model_name", "week_start"])
         _replace_weeks(weeks.withColumn("alert", breaks_a_limit(self.limits)), self.table_dir)
