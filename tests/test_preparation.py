@@ -1,5 +1,6 @@
 """Training sets that must not know their own day, and training sets of the user's own columns."""
 
+import math
 from dataclasses import replace
 
 import pyarrow as pa
@@ -9,8 +10,8 @@ from pyspark.sql import functions as F
 
 from tests import made_up
 from tests.compare import assert_same_rows
-from tests.frames import by, values
-from tests.made_up import day, sale
+from tests.frames import by, configured, recorded_plans, values
+from tests.made_up import NAN, day, sale
 from tillcast.config import DEFAULTS, DatasetSettings
 from tillcast.operators.reshape import small_table
 from tillcast.operators.series import STORES
@@ -49,6 +50,33 @@ def test_only_columns_named_as_known_stay_in_leak_free_sets(spark):
     assert sets.rows.orderBy("date").select("on_offer", "profit_lag_1").collect() == [(0, None), (1, 0), (0, 1)]
 
 
+def test_series_days_are_read_for_their_totals_their_cuts_and_their_features_only(spark, small_chain):
+    with configured(spark, {"spark.sql.maxMetadataStringLength": "1000"}), recorded_plans(spark) as plans:
+        store_product_training_sets(spark, small_chain)
+    reading = [plan for plan in plans if "/series-days-" in plan]
+    assert [plan.count("/series-days-") for plan in reading] == [1, 1, 1]
+    # Sorting by range would read them once more, for its sample.
+    assert "rangepartitioning" not in "".join(reading)
+
+
+def test_means_weigh_every_row_alike_whatever_its_day_keys_and_target(spark):
+    rows = [
+        ("A", day(0), 1.0, 1.0, None, math.inf),
+        ("B", day(0), None, 2.0, NAN, 1.0),
+        (None, day(0), 1.0, 3.0, None, 1.0),
+        ("A", None, 1.0, 10.0, None, -math.inf),
+        ("A", day(1), 1.0, NAN, None, 1.0),
+        ("A", day(2), 1.0, None, None, None),
+    ]
+    schema = "store_id string, date date, sales double, price double, unknown double, extreme double"
+    sets = prepare_training_sets(small_table(spark, rows, schema), STORES)
+    days = by(sets.rows.where("store_id = 'A'"), "date")
+    assert [days[date].price for date in (day(0), day(1), day(2), None)] == [1, 4, 4, 10]
+    assert [days[date].split for date in (day(0), day(1), day(2), None)] == ["train", "train", "test", "test"]
+    assert days[day(2)].unknown is None and math.isnan(days[day(2)].extreme)
+    assert prepare_training_sets(small_table(spark, [], schema), STORES).rows.collect() == []
+
+
 @pytest.fixture
 def own_sales(tmp_path):
     data_dir = made_up.write_tables(tmp_path, stores=[{"store_id": "S1", "size": "large"}])

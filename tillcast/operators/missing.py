@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
@@ -22,17 +22,32 @@ def fillable_columns(df: DataFrame) -> list[str]:
     return [name for name in numeric_columns(df) if df.schema[name].nullable or name in floating]
 
 
-def impute_means(df: DataFrame, columns: Sequence[str] | None = None, fitted_on: DataFrame | None = None) -> DataFrame:
+def mean_parts(columns: Sequence[str]) -> list[Column]:
+    """Aggregates: the sum and the number of each column's values, as ``impute_means`` takes them in ``parts``."""
+    sums = [F.sum(measure(name)).alias(f"_sum_{name}") for name in columns]
+    return sums + [F.count(measure(name)).alias(f"_count_{name}") for name in columns]
+
+
+def impute_means(
+    df: DataFrame,
+    columns: Sequence[str] | None = None,
+    fitted_on: DataFrame | None = None,
+    parts: DataFrame | None = None,
+) -> DataFrame:
     """Fill null and NaN with the column's mean; filled columns become doubles.
 
-    The means come from ``fitted_on``, by default ``df`` itself, in one pass for all columns. A column
-    without any value stays null.
+    The means come from ``fitted_on``, by default ``df`` itself, in one pass for all columns. A caller that groups
+    that table anyway saves the pass by giving the groups' ``mean_parts`` instead. A column without any value stays
+    null.
     """
     columns = fillable_columns(df) if columns is None else columns
     if not columns:
         return df
-    fitted_on = df if fitted_on is None else fitted_on
-    means = fitted_on.agg(*[F.avg(measure(name)).alias(f"_mean_{name}") for name in columns])
+    if parts is None:
+        fitted_on = df if fitted_on is None else fitted_on
+        means = fitted_on.agg(*[F.avg(measure(name)).alias(f"_mean_{name}") for name in columns])
+    else:
+        means = parts.agg(*[_mean_of_parts(name).alias(f"_mean_{name}") for name in columns])
     filled = {name: F.coalesce(measure(name), f"_mean_{name}") for name in columns}
     return attach_summary(df, means).withColumns(filled).drop(*means.columns)
 
@@ -49,5 +64,9 @@ def drop_missing_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df
 
 
+def _mean_of_parts(name: str) -> Column:
+    return F.try_divide(F.sum(f"_sum_{name}"), F.sum(f"_count_{name}"))
+
+
 def _floating_columns(df: DataFrame) -> list[str]:
     return [column.name for column in df.schema if isinstance(column.dataType, FloatType | DoubleType)]

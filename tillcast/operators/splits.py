@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from tillcast.config import DEFAULTS, Settings, TrainingSettings
 from tillcast.operators.features import add_default_features, parse_dates
-from tillcast.operators.missing import drop_missing_target, fillable_columns, impute_means
+from tillcast.operators.missing import drop_missing_target, fillable_columns, impute_means, mean_parts
 from tillcast.operators.ordering import number_rows
-from tillcast.operators.reshape import lead_with, numeric_columns
+from tillcast.operators.reshape import lead_with, numeric_columns, small_table
 from tillcast.operators.schema import require_columns
 from tillcast.operators.series import Series
 from tillcast.operators.windows import add_lags, lag_name
 from tillcast.sources.tables import write_table
+from tillcast.sources.workspace import materialize
 
 SPLITS = ("train", "validation", "test")
 
@@ -97,16 +98,21 @@ def prepare_training_sets(
     keys = [name for name in df.columns if name in series.key_cols]
     given = {target, *keys, *categorical_cols}
     outcomes = [name for name in df.columns if leak_free and name not in {*given, *known_cols}]
-    rows = lead_with(add_split(df, series.time_order, settings.training), [*keys, "split"])
+    if imputed_cols is None:
+        kept_as_is = {*given, *outcomes, *settings.features.date_parts}
+        imputed_cols = [name for name in fillable_columns(df) if name not in kept_as_is]
+    days = _summarize_days(df, series.date_col, [] if leak_free else mean_parts(imputed_cols))
+    rows = lead_with(add_split(df, series.time_order, settings.training, days), [*keys, "split"])
 
     def steps(arranged: DataFrame) -> DataFrame:
         known = _as_known_before(arranged, series, outcomes)
         return add_default_features(known, series, target, settings.features, categorical_cols, leak_free)
 
-    if imputed_cols is None:
-        kept_as_is = {*given, *outcomes, *settings.features.date_parts}
-        imputed_cols = [name for name in fillable_columns(df) if name not in kept_as_is]
-    features = impute_means(series.arranged(rows, steps), imputed_cols, TrainingSets(rows).train if leak_free else df)
+    features = series.arranged(rows, steps)
+    if leak_free:
+        features = impute_means(features, imputed_cols, TrainingSets(rows).train)
+    else:
+        features = impute_means(features, imputed_cols, parts=days)
     return TrainingSets(drop_missing_target(features, target))
 
 
@@ -117,7 +123,12 @@ def _as_known_before(rows: DataFrame, series: Series, outcomes: Sequence[str]) -
     return (series.filled(rows, [lag_name(name, 1) for name in measures]) if measures else rows).drop(*outcomes)
 
 
-def add_split(df: DataFrame, order_cols: Sequence[str], settings: TrainingSettings = DEFAULTS.training) -> DataFrame:
+def add_split(
+    df: DataFrame,
+    order_cols: Sequence[str],
+    settings: TrainingSettings = DEFAULTS.training,
+    day_counts: DataFrame | None = None,
+) -> DataFrame:
     """Add ``split``: the earliest rows are ``train``, the next ``validation`` and the rest ``test``.
 
     ``order_cols`` is the date followed by the columns that break its ties; nulls come last. The sizes
@@ -125,8 +136,10 @@ def add_split(df: DataFrame, order_cols: Sequence[str], settings: TrainingSettin
 
     Only the two rows at the cuts are looked for. The table itself is labelled by comparing with them,
     which neither sorts nor shuffles it. The search reads the order columns twice, so store a costly ``df`` first.
+    It reads them once if given ``day_counts``: each ``day`` of ``df``, null included, with its ``count`` of rows.
     """
-    days = df.groupBy(F.to_date(order_cols[0])).count().collect()
+    day_counts = _summarize_days(df, order_cols[0]) if day_counts is None else day_counts
+    days = day_counts.select("day", "count").collect()
     days.sort(key=lambda day: (day[0] is None, day[0]))
     row_count = sum(count for _, count in days)
     train_rows = int(row_count * (1 - settings.test_size - settings.validation_size))
@@ -142,6 +155,12 @@ def add_split(df: DataFrame, order_cols: Sequence[str], settings: TrainingSettin
     return df.withColumn("split", split)
 
 
+def _summarize_days(df: DataFrame, date_col: str, aggregates: Sequence[Column] = ()) -> DataFrame:
+    """Each ``day`` with its ``count`` of rows and ``aggregates``, computed now. The calendar bounds their number."""
+    days = df.groupBy(F.to_date(date_col).alias("day")).agg(F.count("*").alias("count"), *aggregates)
+    return small_table(df.sparkSession, days.collect(), days.schema)
+
+
 def _rows_at(keys: DataFrame, days: Sequence[Row], positions: Sequence[int]) -> list[Row]:
     """The rows at the given positions of the sorted ``keys``. Only the days that hold one are sorted."""
     if not positions:
@@ -154,6 +173,8 @@ def _rows_at(keys: DataFrame, days: Sequence[Row], positions: Sequence[int]) ->
 
     date, dates = F.to_date(keys.columns[0]), [days[index][0] for index in kept]
     on_kept_days = keys.where(date.isin(dates) | date.isNull() if None in dates else date.isin(dates))
+    # A sort reads its input twice, first to sample it, and each read of these few days would scan the whole table.
+    on_kept_days = materialize(on_kept_days, "cut-days")
     found = number_rows(on_kept_days, keys.columns, "_place").where(F.col("_place").isin(places)).collect()
     by_place = {row["_place"]: row for row in found}
     return [by_place[place] for place in places]
