@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 import time
 from dataclasses import replace
 from pathlib import Path
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tests import made_up
 from tests.compare import assert_matches_sql, assert_same_rows
-from tests.frames import raw, values
+from tests.frames import configured, raw, recorded_plans, values
 from tests.made_up import day, sale
 from tillcast import DEFAULTS
 from tillcast.operators.features import add_history
@@ -131,6 +132,29 @@ def test_a_backlog_in_many_batches_equals_the_batch_job(spark, inbox, tmp_path):
     assert set(job.table().select("has_promotion", "customer_traffic", "is_holiday").collect()) == {(0, None, None)}
 
 
+def test_a_batch_reads_its_ledger_entries_again_only_in_months_that_have_earlier_ones(spark, tmp_path):
+    job = TrainingTableRefresh(spark, f"{tmp_path}/job")
+
+    def months_read(sales, batch_id):
+        with configured(spark, {"spark.sql.maxMetadataStringLength": "1000"}), recorded_plans(spark) as plans:
+            job.apply(raw(spark, "store_sales", sales), batch_id)
+        return sorted(re.findall(rf"/ledger/year=2024/month=(\d+)/batch={batch_id}", "".join(plans)))
+
+    first, second = [sale(1, day(0))], [sale(2, day(0)), sale(3, day(31)), sale(4, day(60))]
+    assert months_read(first, 0) == ["01"]
+    assert months_read(second, 1) == ["01", "01", "02", "03"]
+    assert_same_rows(job.table(), build_training_table(raw(spark, "store_sales", first + second)))
+
+
+def test_batches_without_usable_rows_change_nothing_and_repeated_rows_count(spark, inbox, tmp_path):
+    job, repeated = TrainingTableRefresh(spark, f"{tmp_path}/job"), sale(1, day(0))
+    keyless = [sale(2, None), *[sale(3, day(0), **{key: None}) for key in ("store_id", "product_id", "category")]]
+    for rows in ([], [repeated, repeated], keyless, [repeated, sale(4, day(0), revenue=made_up.NAN), *keyless]):
+        inbox.deliver(rows)
+        job.run(inbox.stream())
+    assert job.table().select("date", "store_id", "sales", "quantity_sold").collect() == [(day(0), "S1", 30, 4)]
+
+
 def test_an_upsert_that_damaged_a_folder_is_finished_from_its_staged_copy(spark, inbox, tmp_path, monkeypatch):
     job = feature_table(spark, f"{tmp_path}/job")
     inbox.deliver(ON_TIME)

incremental_refresh: stop rereading each batch's ledger entries

Symptom: Every batch read the product-days that it had just filed in the ledger three times: for its dates, for its store-days and for the rollup.
Evidence: On 6.6 million sales in three batches the job read 67,718,029 rows in 68 stages, 34 of them scans. The two extra ledger passes read 12.7 million rows, although only months with earlier entries can reopen a store-day.
Fix: The dates are collected while the ledger is written, and the store-days to reopen are looked for only in months that earlier batches have entries in.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2606 -> 2340 s, shuffle 7.62 -> 6.82 GB, spill 0.00 -> 0.00 GB, read 7.19 -> 6.22 GB, longest task 30 -> 28 s, peak JVM execution memory of a task 394 -> 394 MB; at 6 GB of input CPU 10052 -> 5769 s, shuffle 46.91 -> 42.40 GB, spill 0.00 -> 0.00 GB, read 39.28 -> 36.63 GB, longest task 22 -> 16 s, peak JVM execution memory of a task 604 -> 606 MB; with hot keys, at 1 GB of input CPU 2536 -> 1763 s, shuffle 7.41 -> 6.62 GB, spill 0.00 -> 0.00 GB, read 7.30 -> 6.30 GB, longest task 25 -> 21 s, peak JVM execution memory of a task 394 -> 394 MB.

@@ -48,7 +48,7 @@ class TrainingTableRefresh(MaintainedTable):
     def _touched_dates(self, sales: DataFrame, batch_id: int) -> DataFrame:
         """The new rows of the dates that the batch touches. Only its own store-days are rolled up again."""
         ledger = Ledger.record(roll_up_product_days(sales).select(*PRODUCT_DAY, *_SUMMED), batch_id, self.ledger_dir)
-        store_days = ledger.latest_entries.select(*STORE_DAY).distinct().hint("rebalance")
+        store_days = ledger.reopening_entries().select(*STORE_DAY).distinct().hint("rebalance")
         earlier = ledger.touched_entries().where(F.col("batch_id") != batch_id)
         reopened = earlier.join(store_days, list(STORE_DAY), "left_semi")
         entries = spread_by(ledger.latest_entries.unionByName(reopened), *OFFER_DAY)

@@ -9,10 +9,10 @@ import datetime
 from abc import ABC, abstractmethod
 from collections import Counter
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -64,13 +64,17 @@ class MaintainedTable(ABC):
 
 @dataclass(frozen=True)
 class Ledger:
-    """The partial sums of all batches so far, filed by month and batch. ``batch_id`` is the latest."""
+    """The partial sums of all batches so far, filed by month and batch.
+
+    ``batch_id`` is the latest batch, and ``touched`` lists the dates for which it has entries.
+    """
 
     spark: SparkSession
     root: str
     schema: StructType
     date_col: str
     batch_id: int
+    touched: Sequence[datetime.date] = ()
 
     @classmethod
     def record(cls, partials: DataFrame, batch_id: int, root: str, date_col: str = "date") -> "Ledger":
@@ -81,20 +85,22 @@ class Ledger:
         filesystem.make_folder(spark, root)
         ledger = cls(spark, root, entries.schema, date_col, batch_id)
         ledger._compact()
-        writer = entries.withColumns(folders).sortWithinPartitions(*folders, date_col).write
+        written = Observation()
+        observed = entries.observe(written, F.collect_set(date_col).alias("dates"))
+        writer = observed.withColumns(folders).sortWithinPartitions(*folders, date_col).write
         writer.option("partitionOverwriteMode", "dynamic").parquet(root, "overwrite", [*folders])
-        return ledger
+        return replace(ledger, touched=written.get["dates"])
 
     @cached_property
     def latest_entries(self) -> DataFrame:
         """The entries of the latest batch."""
-        own_folders = filesystem.glob(self.spark, f"{self.root}/*/*/batch={self.batch_id}")
-        return read_paths(self.spark, own_folders, self.schema)
+        return read_paths(self.spark, self._latest_folders, self.schema)
 
-    @cached_property
-    def touched(self) -> list[datetime.date]:
-        """The dates for which the latest batch has entries."""
-        return [date for (date,) in self.latest_entries.select(self.date_col).distinct().collect()]
+    def reopening_entries(self) -> DataFrame:
+        """The entries of the latest batch in the months that earlier batches, merged or not, have entries in."""
+        contents = Counter(_month_of(path) for path in filesystem.glob(self.spark, f"{self.root}/*/*/*"))
+        beside_others = [folder for folder in self._latest_folders if contents[_month_of(folder)] > 1]
+        return read_paths(self.spark, beside_others, self.schema)
 
     def touched_entries(self) -> DataFrame:
         """Every batch's entries for the dates that the latest batch touched."""
@@ -107,11 +113,15 @@ class Ledger:
 
     @cached_property
     def _is_touched(self) -> Column:
-        return F.col(self.date_col).isin(self.touched)
+        return F.col(self.date_col).isin(*self.touched)
+
+    @cached_property
+    def _latest_folders(self) -> list[str]:
+        return filesystem.glob(self.spark, f"{self.root}/*/*/batch={self.batch_id}")
 
     def _compact(self) -> None:
         """Merge the earlier batches of crowded months, so that a read opens a bounded number of folders."""
-        batches = Counter(path.rpartition("/")[0] for path in filesystem.glob(self.spark, f"{self.root}/*/*/batch=*"))
+        batches = Counter(_month_of(path) for path in filesystem.glob(self.spark, f"{self.root}/*/*/batch=*"))
         crowded = [month for month, folders in batches.items() if folders >= _MAX_BATCH_FOLDERS]
         staging = Staging(self.spark, f"{self.root}-staging", self.batch_id, self.schema)
         if crowded or staging.is_complete:
@@ -155,3 +165,7 @@ def upserted(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> Data
     versions = stored.withColumn("_is_new", F.lit(False)).unionByName(changes.withColumn("_is_new", F.lit(True)))
     newest = [F.max_by(name, "_is_new").alias(name) for name in stored.columns if name not in keys]
     return versions.groupBy(*keys).agg(*newest).select(*stored.columns)
+
+
+def _month_of(path: str) -> str:
+    return path.rpartition("/")[0]
