@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.frames import configured, physical_plan, recorded_plans, values
-from tests.made_up import day
+from tests.made_up import NAN, day, sale, write_tables
 from tillcast import DEFAULTS, LongSeries, session
 from tillcast.cli import JOBS
 from tillcast.operators import profile
@@ -329,3 +329,22 @@ def test_actuals_are_summed_in_more_tasks_as_the_ledger_grows(spark, tmp_path, m
     monkeypatch.setattr(monitors, "add_actuals", record_and_add)
     monkeypatch.setattr(session, "_STORED_BYTES_PER_TASK", 128_000)
     assert largest_task(80_000) < 1.5 * largest_task(20_000)
+
+
+def test_calendars_are_filled_in_more_tasks_as_the_sales_grow(spark, tmp_path, monkeypatch):
+    def largest_task(products):
+        sales = [sale(n, day(n % 2 * 7), product_id=f"P{n // 2}") for n in range(2 * products)]
+        days = JOBS["calendar_day_features"](spark, write_tables(tmp_path / str(products), store_sales=sales))
+        return products * largest_share(days)
+
+    monkeypatch.setattr(session, "_STORED_BYTES_PER_TASK", 32_000)
+    assert largest_task(8000) < 1.5 * largest_task(2000)
+
+
+def test_a_calendar_with_odd_rows_stays_whole_in_any_number_of_tasks(spark, tmp_path, monkeypatch):
+    keyless = [sale(4, None), sale(5, day(9), store_id=None), sale(6, day(9), product_id=None)]
+    sales = [sale(1, day(0)), sale(1, day(0)), sale(2, day(2), revenue=NAN), sale(3, day(3)), *keyless]
+    monkeypatch.setattr(session, "_STORED_BYTES_PER_TASK", 1000)
+    days = JOBS["calendar_day_features"](spark, write_tables(tmp_path, store_sales=sales))
+    assert values(days, "sales", "date") == [20, 0, 0, 10]
+    assert values(days, "sales_lag_3", "date") == [None, None, None, 20]

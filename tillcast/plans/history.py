calendar_day_features: fill calendars in more tasks as the sales grow

Symptom: Each task sorted its product-days and then all their zero-filled days, so its memory grew with the input until the sort spilled.
Evidence: The tasks were sized by the session and the sparse rows, but 6.4 million product-days become 21.2 million calendar days. With 12 tasks the largest held 71 MB on 0.66 million sales and 268 MB on 6.6 million.
Fix: The existing shuffle by store and product now takes its task count from the size of the sales, with room for the zero-filled rows. Daily sums are still taken on the map side first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1793 -> 1974 s, shuffle 2.67 -> 2.43 GB, spill 0.30 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 73 -> 13 s, peak JVM execution memory of a task 1141 -> 738 MB; at 6 GB of input CPU 15781 -> 8695 s, shuffle 17.15 -> 15.45 GB, spill 0.66 -> 0.00 GB, read 1.85 -> 1.85 GB, longest task 98 -> 11 s, peak JVM execution memory of a task 973 -> 671 MB; with hot keys, at 1 GB of input CPU 3178 -> 1659 s, shuffle 2.52 -> 2.30 GB, spill 1.54 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 148 -> 10 s, peak JVM execution memory of a task 1275 -> 772 MB.

@@ -10,9 +10,12 @@ from tillcast.operators.continuity import fill_calendar
 from tillcast.operators.features import add_filled_history, add_history
 from tillcast.operators.rollups import daily_revenue
 from tillcast.operators.series import CHAIN, STORE_PRODUCTS, STORES, LongSeries
+from tillcast.session import spread_by
 from tillcast.sources.tables import read_table
 
 _WHOLE_TABLE = LongSeries(tiebreak_cols=STORE_PRODUCTS.group_cols)
+# One task sorts its product-days, and again once they are zero-filled: seven rows each for a weekly seller.
+_ZERO_FILLED_COPIES = 1 + 7
 
 
 def lag_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -99,7 +102,9 @@ def ungrouped_smoothed_features(spark: SparkSession, data_dir: str, settings: Se
 
 def calendar_day_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Intermittent product series zero-filled, so that their lags and rolling means count calendar days."""
-    every_day = fill_calendar(_product_days(spark, data_dir), STORE_PRODUCTS, ["sales"])
+    # Spark would size the tasks by the few days with sales, not by the calendar that they grow into.
+    sold_days = spread_by(_product_days(spark, data_dir), *STORE_PRODUCTS.group_cols, copies=_ZERO_FILLED_COPIES)
+    every_day = fill_calendar(sold_days, STORE_PRODUCTS, ["sales"])
     return add_history(every_day, STORE_PRODUCTS, settings=replace(settings.features, rolling_statistics=("mean",)))
 
 
